@@ -1,0 +1,26 @@
+"""The arrival clock of streams that keep their state in tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickreel.functions.time import SECOND_MS
+from clickreel.sources.messages import END_OF_FEED_MS
+from clickreel.storage.scratch import materialize_observed
+from clickreel.storage.store import Commit
+from clickreel.streaming.windows import Tolerance
+
+
+def advance_clock(commit: Commit, batch: DataFrame, tolerance: Tolerance) -> tuple[DataFrame, int]:
+    """Materialize a batch; also return the time before which no more messages will arrive.
+
+    The time is committed with the batch's tables, so it survives restarts and never runs back.
+    """
+    batch, (latest,) = materialize_observed(batch, F.max("arrival_ms"), spark=commit.spark)
+    note = f"{commit.load}_clock_ms"
+    clock_ms = commit.store.note(note, -END_OF_FEED_MS)
+    if latest is not None:
+        clock_ms = max(clock_ms, latest - tolerance.disorder_seconds * SECOND_MS)
+    commit.notes[note] = clock_ms
+    return batch, clock_ms

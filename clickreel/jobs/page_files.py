@@ -1,14 +1,13 @@
 """Loading delivered JSON files into the page tables.
 
-The loaders are file streams that run until they have caught up. Their checkpoints remember the
-files, so each run takes only new deliveries and a stopped run resumes where it was.
+The loaders are file streams, to be left running or to catch up on a schedule. Their checkpoints
+remember the files, so each run takes only new deliveries and a stopped run resumes where it was.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickreel.jobs import page_tables
 from clickreel.session import in_parallel
@@ -16,8 +15,8 @@ from clickreel.sources.json_files import SUMMARY_FIELDS, VIEW_FIELDS, Layout, st
 from clickreel.sources.page_records import check_summaries, check_views
 from clickreel.sources.validation import OnError, accepted, enforce, rejected
 from clickreel.storage.scratch import materialize
-from clickreel.storage.store import Commit, Store, Table
-from clickreel.streaming.runner import start_stream
+from clickreel.storage.store import Commit, Table
+from clickreel.streaming.runner import StreamJob
 
 REJECTED_VIEWS = Table("rejected_views", "file string, record string, reason string")
 REJECTED_SUMMARIES = Table("rejected_summaries", REJECTED_VIEWS.schema)
@@ -29,22 +28,22 @@ VIEW_ARCHIVE = Table(
 
 
 def load_view_files(
-    store: Store, folder: str, layout: Layout = "array", files_per_batch: int | None = None
-) -> StreamingQuery:
+    spark: SparkSession, folder: str, layout: Layout = "array", files_per_batch: int | None = None
+) -> StreamJob:
     """Count each view in the folder's new files under its own time; no period is registered."""
-    records = stream_records(store.spark, folder, VIEW_FIELDS, layout, files_per_batch)
+    records = stream_records(spark, folder, VIEW_FIELDS, layout, files_per_batch)
     tables = [page_tables.CLIENT_VISITS, REJECTED_VIEWS]
-    return start_stream(check_views(records), store, "view_files", _add_view_records, tables)
+    return StreamJob("view_files", check_views(records), _add_view_records, tables)
 
 
 def load_summary_files(
-    store: Store, folder: str, layout: Layout = "array", files_per_batch: int | None = None
-) -> StreamingQuery:
+    spark: SparkSession, folder: str, layout: Layout = "array", files_per_batch: int | None = None
+) -> StreamJob:
     """Insert the visitor counts in the folder's new files and register their periods."""
-    records = stream_records(store.spark, folder, SUMMARY_FIELDS, layout, files_per_batch)
+    records = stream_records(spark, folder, SUMMARY_FIELDS, layout, files_per_batch)
     tables = [page_tables.PAGE_POPULARITY, page_tables.PERIODS, REJECTED_SUMMARIES]
     checked = check_summaries(records)
-    return start_stream(checked, store, "summary_files", _add_summary_records, tables)
+    return StreamJob("summary_files", checked, _add_summary_records, tables)
 
 
 def archive_views(commit: Commit, records: DataFrame, on_error: OnError = "drop") -> None:

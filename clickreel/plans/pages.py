@@ -29,7 +29,7 @@ from clickreel.sources.page_records import check_summaries
 from clickreel.sources.validation import OnError, accepted
 from clickreel.storage.scratch import materialize, temporary_path
 from clickreel.storage.store import Commit, Store
-from clickreel.streaming.replay import DEFAULT_STEPS, Feed, instalments, replay
+from clickreel.streaming.replay import DEFAULT_STEPS, Feed, in_steps, replay
 
 
 def ingest_page_views(
@@ -45,7 +45,8 @@ def ingest_page_views(
         write_json_files(records, path, layout)
         return json_files.read_records(spark, path, json_files.VIEW_FIELDS, layout)
 
-    older, newer = instalments(read_table(spark, data_dir, "page_views"), "delivered_at", 2)
+    halves = in_steps(read_table(spark, data_dir, "page_views"), "delivered_at", 2)
+    older, newer = (halves.where(F.col("step") == half).drop("step") for half in (0, 1))
     records = in_parallel(
         spark, lambda: through_files(older, "array"), lambda: through_files(newer, "lines")
     )
@@ -64,14 +65,14 @@ def ingest_page_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_view_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the delivered view files, in order, into counters under each view's own time."""
     store, files = Store(spark, out), _delivered_files(spark, data_dir, "page_views")
-    replay([files], lambda: page_files.load_view_files(store, files.path))
+    replay(store, [files], page_files.load_view_files(spark, files.path))
     return store.read(CLIENT_VISITS)
 
 
 def load_summary_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the delivered summary files into the ranking, where a changed count is a second row."""
     store, files = Store(spark, out), _delivered_files(spark, data_dir, "page_summaries")
-    replay([files], lambda: page_files.load_summary_files(store, files.path))
+    replay(store, [files], page_files.load_summary_files(spark, files.path))
     return store.read(PAGE_POPULARITY)
 
 
@@ -83,9 +84,10 @@ def recommend_pages_from_files(
     views = _delivered_files(spark, data_dir, "page_views", steps=1)
     summaries = _delivered_files(spark, data_dir, "page_summaries", steps=1)
     replay(
+        store,
         [views, summaries],
-        lambda: page_files.load_view_files(store, views.path),
-        lambda: page_files.load_summary_files(store, summaries.path),
+        page_files.load_view_files(spark, views.path),
+        page_files.load_summary_files(spark, summaries.path),
     )
     requests = inputs.requests(spark, data_dir, "recommendations")
     return page_tables.recommend_from_store(store, requests)
@@ -196,13 +198,14 @@ def label_streamed_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def _delivered_files(
     spark: SparkSession, data_dir: str, table: str, steps: int = DEFAULT_STEPS
 ) -> Feed:
-    return Feed(read_table(spark, data_dir, table), "delivered_at", write_json_files, steps)
+    return Feed.of_deliveries(read_table(spark, data_dir, table), steps)
 
 
 def _apply_summary_deliveries(
     store: Store, data_dir: str, load: Callable[[Commit, DataFrame], None]
 ) -> Store:
-    records = read_table(store.spark, data_dir, "page_summaries")
-    for step, deliveries in enumerate(instalments(records, "delivered_at")):
-        store.apply(load.__name__, load, accepted(check_summaries(deliveries)), batch_id=step)
+    records = in_steps(read_table(store.spark, data_dir, "page_summaries"), "delivered_at")
+    summaries = accepted(check_summaries(records))
+    for step in range(DEFAULT_STEPS):
+        store.apply(load.__name__, load, summaries.where(F.col("step") == step), batch_id=step)
     return store

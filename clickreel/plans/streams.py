@@ -10,7 +10,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickreel.jobs import page_tables
 from clickreel.operators.joins import union_all
@@ -18,12 +17,13 @@ from clickreel.operators.windows import DEFAULT_WINDOWS, Windows
 from clickreel.plans import inputs
 from clickreel.plans.models import fit_on_training_rows
 from clickreel.recommender.model import RatingModel
-from clickreel.sources.dataset import read_table
+from clickreel.sources.dataset import SCHEMAS, read_table
+from clickreel.sources.messages import read_message_stream
 from clickreel.storage.store import Store, Table
 from clickreel.streaming import films, pages, recommendations, sessions
 from clickreel.streaming import windows as windowed
-from clickreel.streaming.replay import Feed, message_feed, replay
-from clickreel.streaming.runner import append_stream
+from clickreel.streaming.replay import Feed, replay
+from clickreel.streaming.runner import StreamJob
 from clickreel.streaming.windows import views_by_arrival, views_by_event_time
 
 
@@ -106,17 +106,17 @@ def stream_live_recommendations(
 ) -> DataFrame:
     """Answer each streamed request from the windows that had ended when it was asked."""
     store = Store(spark, out)
-    views = message_feed(read_table(spark, data_dir, "view_messages"))
-    asks = Feed(read_table(spark, data_dir, "page_requests"), "requested_at")
-    replay([views, asks], lambda: recommendations.answer_live(views.stream(), asks.stream(), store))
+    message_feed, messages = _message_feed(spark, data_dir)
+    request_feed, requests = _feed(spark, data_dir, "page_requests", "requested_at")
+    replay(store, [message_feed, request_feed], recommendations.answer_live(messages, requests))
     return store.read(recommendations.ANSWERS)
 
 
 def stream_new_repeat_fans(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The rating edges with which users became repeat fans of directors."""
     store, directed = Store(spark, out), inputs.graph(spark, data_dir).directed()
-    edges = Feed(read_table(spark, data_dir, "rated_edges"), "edge_id")
-    replay([edges], lambda: films.report_repeat_fans(edges.stream(), directed, store))
+    feed, edges = _feed(spark, data_dir, "rated_edges", "edge_id")
+    replay(store, [feed], films.report_repeat_fans(edges, directed))
     return store.read(films.REPEAT_FANS)
 
 
@@ -125,8 +125,8 @@ def stream_score_pairs(spark: SparkSession, data_dir: str, out: str | None = Non
     store = Store(spark, out)
     trained = fit_on_training_rows(store, data_dir)
     store.apply("fallbacks", films.save_fallbacks, trained.train)
-    lines = Feed(read_table(spark, data_dir, "pair_lines"), "line_no")
-    replay([lines], lambda: films.score_stream(lines.stream(), store))
+    feed, lines = _feed(spark, data_dir, "pair_lines", "line_no")
+    replay(store, [feed], films.score_stream(lines))
     return store.read(films.STREAMED_PREDICTIONS)
 
 
@@ -134,30 +134,34 @@ def stream_refresh_rating_model(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Publish a new model after each batch of streamed ratings, and return the last one."""
-    store, lines = Store(spark, out), Feed(read_table(spark, data_dir, "rating_lines"), "line_no")
-    replay([lines], lambda: films.refresh_model(lines.stream(), store))
+    store = Store(spark, out)
+    feed, lines = _feed(spark, data_dir, "rating_lines", "line_no")
+    replay(store, [feed], films.refresh_model(lines))
     return RatingModel.load(store).stacked()
 
 
-def _consume(
-    store: Store, data_dir: str, job: Callable[[DataFrame, Store], StreamingQuery]
-) -> Store:
-    feed = message_feed(read_table(store.spark, data_dir, "view_messages"))
-    replay([feed], lambda: job(feed.stream(), store))
+def _feed(spark: SparkSession, data_dir: str, table: str, order_by: str) -> tuple[Feed, DataFrame]:
+    feed = Feed.of_rows(read_table(spark, data_dir, table), order_by)
+    return feed, feed.stream(SCHEMAS[table])
+
+
+def _message_feed(spark: SparkSession, data_dir: str) -> tuple[Feed, DataFrame]:
+    feed = Feed.of_messages(read_table(spark, data_dir, "view_messages"))
+    return feed, read_message_stream(spark, "parquet", {"path": feed.path})
+
+
+def _consume(store: Store, data_dir: str, job: Callable[[DataFrame], StreamJob]) -> Store:
+    feed, messages = _message_feed(store.spark, data_dir)
+    replay(store, [feed], job(messages))
     return store
 
 
 def _aggregate(
     store: Store, data_dir: str, aggregate: Callable[[DataFrame], DataFrame], table: Table
 ) -> DataFrame:
-    def job(messages: DataFrame, store: Store) -> StreamingQuery:
-        return append_stream(aggregate(messages), store, table)
-
-    return _consume(store, data_dir, job).read(table)
+    _consume(store, data_dir, lambda messages: StreamJob.appending(aggregate(messages), table))
+    return store.read(table)
 
 
 def _fill_page_tables(store: Store, data_dir: str, windows: Windows) -> Store:
-    def job(messages: DataFrame, store: Store) -> StreamingQuery:
-        return pages.stream_to_tables(views_by_arrival(messages), store, windows)
-
-    return _consume(store, data_dir, job)
+    return _consume(store, data_dir, lambda m: pages.stream_to_tables(views_by_arrival(m), windows))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,31 +16,32 @@ MAX_FILE_RECORDS = 250_000
 
 
 def write_json_files(
-    records: DataFrame, path: str, layout: Layout = "array", max_records: int = MAX_FILE_RECORDS
+    records: DataFrame,
+    path: str,
+    layout: Layout = "array",
+    within: Sequence[str] = (),
+    max_records: int = MAX_FILE_RECORDS,
 ) -> None:
-    """Add one JSON file per ``delivered_at`` and ``file_id`` of view or summary records.
+    """Write one JSON file per ``delivered_at`` and ``file_id`` of view or summary records.
 
-    One task has to write and read a whole array, so a file of more than ``max_records`` records
-    is cut into pieces of about that size.
+    The columns in ``within`` name outer folders. One task has to write and read a whole array, so
+    an array of more than ``max_records`` records is cut into files of about that size.
     """
-    fields = [name for name in records.columns if name not in ("file_id", "delivered_at")]
-    record = F.struct(*[F.col(f).alias("timestamp" if f == "ts_text" else f) for f in fields])
-    objects = records.select(
-        F.unix_millis("delivered_at").alias("delivered_ms"),
-        "file_id",
-        F.to_json(record).alias("value"),
-    )
+    file = [*within, "delivered_ms", "file_id"]
+    dated = records.withColumn("delivered_ms", F.unix_millis("delivered_at")).drop("delivered_at")
+    renamed = dated.withColumnRenamed("ts_text", "timestamp")
+    record = F.struct(*[name for name in renamed.columns if name not in file])
+    objects = renamed.select(*file, record.alias("record"))
     if layout == "lines":
-        writer = objects.write.partitionBy("delivered_ms", "file_id")
+        objects.select(*file, F.to_json("record")).write.partitionBy(*file).text(path)
     else:
-        writer = _as_array_lines(objects, max_records).write.option("maxRecordsPerFile", 0)
-        writer = writer.partitionBy("delivered_ms", "file_id", "piece")
-    writer.mode("append").text(path)
+        lines = _as_array_lines(objects, file, max_records)
+        lines.write.option("maxRecordsPerFile", 0).partitionBy(*file, "piece").text(path)
 
 
-def _as_array_lines(objects: DataFrame, max_records: int) -> DataFrame:
+def _as_array_lines(objects: DataFrame, file: list[str], max_records: int) -> DataFrame:
     """Punctuate each piece's objects so that its lines, in order, are one JSON array."""
-    file, piece = ["delivered_ms", "file_id"], ["delivered_ms", "file_id", "piece"]
+    piece = [*file, "piece"]
     sizes = objects.groupBy(*file).agg(F.ceil(F.count("*") / max_records).alias("pieces"))
     numbered = objects.withColumn("position", F.monotonically_increasing_id())
     in_piece = Window.partitionBy(*piece).orderBy("position")
@@ -48,7 +51,7 @@ def _as_array_lines(objects: DataFrame, max_records: int) -> DataFrame:
         lookup(numbered, sizes, file)
         .withColumn("piece", F.pmod(F.xxhash64("position"), "pieces"))
         .repartition(parallelism(objects.sparkSession), *piece)
-        .withColumn("value", F.concat(opening, "value", closing))
+        .withColumn("value", F.concat(opening, F.to_json("record"), closing))
         .sortWithinPartitions(*piece, "position")
         .select(*piece, "value")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickreel.functions.parsing import evaluated_once, parse_time_ms
 from clickreel.functions.time import SECOND_MS
 from clickreel.sources.dataset import SCHEMAS
+from clickreel.sources.json_files import ANY_FILE_AGE
 
 DEFAULT_LATENESS_SECONDS = 60
 
@@ -29,9 +30,10 @@ def read_message_stream(spark: SparkSession, fmt: str, options: Mapping[str, str
     files with one payload per line, which arrive at their file's modification time and have no
     ids. ``options`` go to Spark's source: the brokers and topic, or the ``path``.
     """
-    reader = spark.readStream.format(fmt).options(**options)
+    reader = spark.readStream.format(fmt)
     if fmt == "kafka":
-        return from_broker_records(reader.load())
+        return from_broker_records(reader.options(**options).load())
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).options(**options)
     if fmt == "parquet":
         return reader.schema(SCHEMAS["view_messages"]).load()
     if fmt == "text":

@@ -15,6 +15,16 @@ class Folder:
         self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        """Make the folder exist."""
+        self._system.mkdirs(self._path)
+
+    def move(self, name: str, destination: str) -> None:
+        """Move an entry into another existing folder of the same file system."""
+        source, target = self._as_path(self._path, name), self._as_path(destination, name)
+        if not self._system.rename(source, target):
+            raise OSError(f"could not move {name} to {destination}")
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._system.exists(self._as_path(self._path, name))
@@ -53,7 +63,7 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.path = f"{parent}/tmp-{uuid4().hex}"
         super().__init__(spark, self.path)
-        self._system.mkdirs(self._path)
+        self.create()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -18,6 +18,7 @@ import json
 import threading
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -48,6 +49,12 @@ class Table:
     merge: Callable[[DataFrame], DataFrame] | None = None
     time_column: str | None = None
 
+    @cached_property
+    def casts(self) -> list[str]:
+        """The expressions that select the table's columns from rows, in their declared types."""
+        fields = StructType.fromDDL(self.schema)
+        return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
+
 
 class Part(NamedTuple):
     """One folder of a table, with its row count and the span of its time column."""
@@ -63,12 +70,23 @@ class Part(NamedTuple):
         return max(self.low, span[0]) <= min(self.high, span[1])
 
 
-class Written(NamedTuple):
-    """Rows that a commit has just written, read back from their folder."""
+@dataclass(frozen=True)
+class Written:
+    """What a commit has just written to a table."""
+
+    store: Store
+    table: Table
+    part: Part
+
+    @property
+    def span(self) -> Span:
+        """The span of the rows' time column."""
+        return self.part.low, self.part.high
 
-    rows: DataFrame
-    row_count: int
-    span: Span
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows, read back from their folder."""
+        return self.store.read_parts(self.table, [self.part])
 
 
 @dataclass(frozen=True)
@@ -227,25 +245,19 @@ class Commit:
 
     def append(self, table: Table, rows: DataFrame, merged: bool = False) -> Written:
         """Merge rows into a table; ``merged`` promises that they hold no key twice."""
-        columns = StructType.fromDDL(table.schema)
-        rows = rows.select([F.col(c.name).cast(c.dataType) for c in columns])
+        rows = rows.selectExpr(*table.casts)
         if table.merge and not merged:
             rows = table.merge(rows)
         if table.time_column:
             rows = rows.sortWithinPartitions(table.time_column)
-        time = F.col(table.time_column) if table.time_column else F.lit(0)
-        folder = f"{table.name}/{uuid4().hex}"
-        seen = Observation()
-        rows.observe(
-            seen,
-            F.count("*").alias("rows"),
-            F.coalesce(F.min(time), F.lit(EMPTY_SPAN[0])).alias("low"),
-            F.coalesce(F.max(time), F.lit(EMPTY_SPAN[1])).alias("high"),
-        ).write.parquet(f"{self.store.root}/{folder}")
-        part = Part(table.name, folder, **seen.get)
-        parts = [part] if part.rows else []
-        self.added.extend(parts)
-        return Written(self.store.read_parts(table, parts), part.rows, (part.low, part.high))
+        time, folder, seen = table.time_column or "0", f"{table.name}/{uuid4().hex}", Observation()
+        extent = F.expr(f"array(count(*), min({time}), max({time})) AS extent")
+        rows.observe(seen, extent).write.parquet(f"{self.store.root}/{folder}")
+        count, *span = seen.get["extent"]
+        part = Part(table.name, folder, count, *(span if count else EMPTY_SPAN))
+        if count:
+            self.added.append(part)
+        return Written(self.store, table, part)
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the table's whole content."""

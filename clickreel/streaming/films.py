@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickreel.graph.fans import REPEAT_FAN_MOVIES
 from clickreel.graph.model import has_stars
@@ -20,8 +19,8 @@ from clickreel.recommender.model import (
 from clickreel.sources.film_lines import parse_scoring_pairs
 from clickreel.sources.validation import accepted
 from clickreel.storage.scratch import materialize
-from clickreel.storage.store import Commit, Store, Table
-from clickreel.streaming.runner import start_stream
+from clickreel.storage.store import Commit, Table
+from clickreel.streaming.runner import StreamJob
 
 REPEAT_FANS = Table("repeat_fans", "director_id bigint, user_id bigint, edge_id bigint, movie_id bigint")
 FIRST_LIKES = Table("first_likes", f"{REPEAT_FANS.schema}, place int")
@@ -32,9 +31,7 @@ STREAMED_PREDICTIONS = Table(
 )
 
 
-def report_repeat_fans(
-    edges: DataFrame, directed: DataFrame, store: Store, trigger_seconds: int | None = None
-) -> StreamingQuery:
+def report_repeat_fans(edges: DataFrame, directed: DataFrame) -> StreamJob:
     """Append to `REPEAT_FANS` the edge with which a user likes a director's second film.
 
     The only state is each user's first two liked films per director, in `FIRST_LIKES`.
@@ -56,7 +53,7 @@ def report_repeat_fans(
         commit.append(REPEAT_FANS, added.where(F.col("place") == REPEAT_FAN_MOVIES))
 
     high, tables = edges.where(has_stars()), [FIRST_LIKES, REPEAT_FANS]
-    return start_stream(high, store, "repeat_fans", advance, tables, trigger_seconds)
+    return StreamJob("repeat_fans", high, advance, tables)
 
 
 def save_fallbacks(commit: Commit, train: DataFrame) -> None:
@@ -67,29 +64,26 @@ def save_fallbacks(commit: Commit, train: DataFrame) -> None:
     commit.notes["overall_mean"] = commit.replace(ITEM_MEANS, per_item).rows.agg(overall).first()[0]
 
 
-def score_stream(
-    pair_lines: DataFrame, store: Store, trigger_seconds: int | None = None
-) -> StreamingQuery:
+def score_stream(pair_lines: DataFrame) -> StreamJob:
     """Append a prediction for every valid pair line to `STREAMED_PREDICTIONS`.
 
     Each batch uses the model and fallbacks that the store holds at that moment.
     """
 
     def score(commit: Commit, pairs: DataFrame) -> None:
+        store = commit.store
         model, means = RatingModel.load(store), store.read(ITEM_MEANS)
         scored = predict_with_fallback(model, pairs, means, store.note("overall_mean"))
         commit.append(STREAMED_PREDICTIONS, scored)
 
     pairs = accepted(parse_scoring_pairs(pair_lines)).drop("raw_line")
-    return start_stream(pairs, store, "scoring", score, [STREAMED_PREDICTIONS], trigger_seconds)
+    return StreamJob("scoring", pairs, score, [STREAMED_PREDICTIONS])
 
 
 def refresh_model(
     rating_lines: DataFrame,
-    store: Store,
     settings: AlsSettings = DEFAULT_SETTINGS,
-    trigger_seconds: int | None = None,
-) -> StreamingQuery:
+) -> StreamJob:
     """Append each batch's ratings and, in the same commit, publish a model of all so far."""
 
     def refresh(commit: Commit, lines: DataFrame) -> None:
@@ -97,4 +91,4 @@ def refresh_model(
         films.train_model(commit, settings=settings)
 
     tables = [films.RATINGS, films.QUARANTINE]
-    return start_stream(rating_lines, store, "model_refresh", refresh, tables, trigger_seconds)
+    return StreamJob("model_refresh", rating_lines, refresh, tables)

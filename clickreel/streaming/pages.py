@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS, add_windows
 from clickreel.operators.joins import lookup, union_all
@@ -17,8 +16,8 @@ from clickreel.session import in_parallel
 from clickreel.sources.messages import is_end_of_feed
 from clickreel.sources.validation import accepted, rejected
 from clickreel.storage.scratch import materialize
-from clickreel.storage.store import Commit, Store, Table
-from clickreel.streaming.runner import append_stream, start_stream
+from clickreel.storage.store import Commit, Table
+from clickreel.streaming.runner import StreamJob
 from clickreel.streaming.windows import (
     DEFAULT_TOLERANCE,
     VIEW_KEY,
@@ -100,11 +99,9 @@ TOP_LISTS = Table(
 
 def stream_to_tables(
     views: DataFrame,
-    store: Store,
     windows: Windows = DEFAULT_WINDOWS,
     label: Label = "min_event",
-    trigger_seconds: int | None = None,
-) -> StreamingQuery:
+) -> StreamJob:
     """Add each window, once it closes, to the counters, the ranking and the period index.
 
     ``views`` comes from `views_by_arrival` or `views_by_event_time`. All of a window's rows close
@@ -112,12 +109,10 @@ def stream_to_tables(
     """
     closed, write = stream_client_visits(views, windows), partial(add_windows, label=label)
     tables = [CLIENT_VISITS, PAGE_POPULARITY, PERIODS]
-    return start_stream(closed, store, "page_tables", write, tables, trigger_seconds)
+    return StreamJob("page_tables", closed, write, tables)
 
 
-def decode_to_table(
-    messages: DataFrame, store: Store, trigger_seconds: int | None = None
-) -> StreamingQuery:
+def decode_to_table(messages: DataFrame) -> StreamJob:
     """Append valid views to `VIEWS` and every other message to `REJECTED_MESSAGES`."""
 
     def write(commit: Commit, batch: DataFrame) -> None:
@@ -130,29 +125,25 @@ def decode_to_table(
 
     kept_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
     checked = monitored(messages).where(~is_end_of_feed()).withColumn("payload", kept_payload)
-    return start_stream(checked, store, "views", write, [VIEWS, REJECTED_MESSAGES], trigger_seconds)
+    return StreamJob("views", checked, write, [VIEWS, REJECTED_MESSAGES])
 
 
 def keep_client_history(
     messages: DataFrame,
-    store: Store,
     tolerance: Tolerance = DEFAULT_TOLERANCE,
-    trigger_seconds: int | None = None,
-) -> StreamingQuery:
+) -> StreamJob:
     """Upsert each client's lifetime views per page, counting a redelivered message once."""
     views = without_redeliveries(views_by_arrival(messages, tolerance))
     time = F.col("event_ms")
     increments = views.withColumns({"views": F.lit(1), "first_event_ms": time, "last_event_ms": time})
-    return append_stream(increments, store, CLIENT_HISTORY, trigger_seconds)
+    return StreamJob.appending(increments, CLIENT_HISTORY)
 
 
 def keep_top_pages(
     messages: DataFrame,
-    store: Store,
     windows: Windows = DEFAULT_WINDOWS,
     n: int = DEFAULT_LIST_LENGTH,
-    trigger_seconds: int | None = None,
-) -> StreamingQuery:
+) -> StreamJob:
     """Publish each topic's top pages per event-time window, and revise them however late views are.
 
     No window ever closes, so who saw what is kept in a table and not in stream state. A batch
@@ -174,4 +165,4 @@ def keep_top_pages(
         commit.append(TOP_LISTS, revised, merged=True)
 
     views = accepted(monitored(messages)).select("event_ms", *VIEW_KEY)
-    return start_stream(views, store, "top_lists", revise, [SIGHTINGS, TOP_LISTS], trigger_seconds)
+    return StreamJob("top_lists", views, revise, [SIGHTINGS, TOP_LISTS])

@@ -6,7 +6,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickreel.functions.time import floor_ms
 from clickreel.jobs.page_tables import CLIENT_VISITS, PERIODS
@@ -17,9 +16,9 @@ from clickreel.operators.windows import DEFAULT_WINDOWS, Windows, label_views, s
 from clickreel.session import in_parallel
 from clickreel.sources.validation import accepted
 from clickreel.storage.scratch import materialize_observed
-from clickreel.storage.store import Commit, Store, Table
+from clickreel.storage.store import Commit, Table
 from clickreel.streaming.clock import advance_clock
-from clickreel.streaming.runner import start_stream
+from clickreel.streaming.runner import StreamJob
 from clickreel.streaming.windows import DEFAULT_TOLERANCE, VIEW_KEY, Tolerance, monitored
 
 # These also hold the windows that are still open, so they are not the published page tables.
@@ -34,12 +33,10 @@ ANSWERS = Table("answers", "request_id bigint, page string, period_ms bigint", t
 def answer_live(
     messages: DataFrame,
     requests: DataFrame,
-    store: Store,
     windows: Windows = DEFAULT_WINDOWS,
     lookback: int = DEFAULT_LOOKBACK,
     tolerance: Tolerance = DEFAULT_TOLERANCE,
-    trigger_seconds: int | None = None,
-) -> StreamingQuery:
+) -> StreamJob:
     """Append to `ANSWERS` what the arrival windows that ended before each request recommend.
 
     A request waits until the view stream has passed the end of those windows. So neither stream
@@ -67,7 +64,7 @@ def answer_live(
         .drop("requested_at")
     )
     both, tables = union_all(views, questions), [LIVE_VISITS, LIVE_PERIODS, ANSWERS]
-    return start_stream(both, store, "answers", advance, tables, trigger_seconds)
+    return StreamJob("answers", both, advance, tables)
 
 
 def _add_views(commit: Commit, views: DataFrame, windows: Windows) -> None:

@@ -2,86 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from clickreel.session import in_parallel, overridden
+from clickreel.session import overridden
+from clickreel.sinks.deliveries import write_json_files
 from clickreel.sources.messages import end_of_feed
+from clickreel.storage.files import Folder
 from clickreel.storage.scratch import temporary_path
-from clickreel.streaming.runner import await_stream
+from clickreel.storage.store import Store
+from clickreel.streaming.runner import StreamJob, await_stream
 
 DEFAULT_STEPS = 3
 
 
-def instalments(rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> list[DataFrame]:
-    """Cut a table into ``steps`` consecutive ranges of a non-null column, of similar size.
+def in_steps(rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> DataFrame:
+    """Add ``step``, from 0, which cuts a table into similar ranges of a non-null column.
 
-    Rows that are equal in that column stay together, so a range may be empty.
+    Rows that are equal in that column stay together, so a step may be empty.
     """
-    if steps == 1:
-        return [rows]
-    column = F.col(order_by)
     is_time = dict(rows.dtypes)[order_by] == "timestamp"
-    number = F.unix_micros(column) if is_time else column
+    position = F.unix_micros(order_by) if is_time else F.col(order_by)
     shares = [step / steps for step in range(1, steps)]
-    quantiles = rows.agg(F.percentile_approx(number, shares, 100)).first()[0] or [0] * len(shares)
-    cuts = [F.timestamp_micros(F.lit(q)) if is_time else F.lit(q) for q in quantiles]
-    above = [F.lit(True), *(column > cut for cut in cuts)]
-    within = [*(column <= cut for cut in cuts), F.lit(True)]
-    return [rows.where(low & high) for low, high in zip(above, within, strict=True)]
-
-
-def _append_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.mode("append").parquet(path)
+    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
+    return rows.withColumn("step", sum(((position > c).cast("int") for c in cuts or []), F.lit(0)))
 
 
 class Feed:
-    """A temporary folder that receives an archived table in instalments, oldest first."""
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        order_by: str,
-        write: Callable[[DataFrame, str], None] = _append_parquet,
-        steps: int = DEFAULT_STEPS,
-    ) -> None:
-        self.spark = rows.sparkSession
-        self.path = temporary_path(self.spark)
-        self.instalments = instalments(rows, order_by, steps)
-        self._schema = rows.schema
-        self._write = write
+    """A temporary folder, ``path``, in which an archived table appears step by step."""
+
+    def __init__(self, spark: SparkSession, steps: int) -> None:
+        root = temporary_path(spark)
+        self.spark, self.steps = spark, steps
+        self.path, self._waiting = f"{root}/delivered", f"{root}/waiting"
+        Folder(spark, self.path).create()
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> Feed:
+        """Any table as Parquet files, in the order of a column."""
+        feed = cls(rows.sparkSession, steps)
+        in_steps(rows, order_by, steps).write.partitionBy("step").parquet(feed._waiting)
+        return feed
+
+    @classmethod
+    def of_messages(cls, messages: DataFrame, steps: int = DEFAULT_STEPS) -> Feed:
+        """Messages as Parquet files in arrival order; the last step announces the feed's end."""
+        feed = cls(messages.sparkSession, steps)
+        end = end_of_feed(feed.spark).withColumn("step", F.lit(steps - 1))
+        stepped = in_steps(messages, "arrival_time", steps).unionByName(end)
+        stepped.write.partitionBy("step").parquet(feed._waiting)
+        return feed
+
+    @classmethod
+    def of_deliveries(cls, records: DataFrame, steps: int = DEFAULT_STEPS) -> Feed:
+        """View or summary records as their JSON array files, whole deliveries at a time."""
+        feed = cls(records.sparkSession, steps)
+        write_json_files(in_steps(records, "delivered_at", steps), feed._waiting, within=["step"])
+        return feed
+
+    def stream(self, schema: str) -> DataFrame:
+        """A feed of Parquet files as a streaming DataFrame."""
+        return self.spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
     def deliver(self, step: int) -> None:
-        """Write one instalment into the folder."""
-        self._write(self.instalments[step], self.path)
-
-    def stream(self) -> DataFrame:
-        """A Parquet feed as a streaming DataFrame."""
-        return self.spark.readStream.schema(self._schema).parquet(self.path)
-
-
-def message_feed(messages: DataFrame, steps: int = DEFAULT_STEPS) -> Feed:
-    """A feed of archived messages in arrival order, which announces its end after the last."""
-    feed = Feed(messages, "arrival_time", steps=steps)
-    feed.instalments[-1] = feed.instalments[-1].unionByName(end_of_feed(feed.spark))
-    return feed
+        """Let one step's files appear."""
+        waiting = Folder(self.spark, self._waiting)
+        if waiting.has(f"step={step}"):
+            waiting.move(f"step={step}", self.path)
 
 
-def replay(feeds: Sequence[Feed], *jobs: Callable[[], StreamingQuery]) -> None:
+def replay(store: Store, feeds: Sequence[Feed], *jobs: StreamJob) -> None:
     """Deliver the feeds step by step, resuming each job from its checkpoint after every step.
 
     Nothing is delivered while a job runs, so the order holds on any file system.
     """
-    spark, steps = feeds[0].spark, len(feeds[0].instalments)
+    steps = max(feed.steps for feed in feeds)
     for step in range(steps):
-        in_parallel(spark, *[partial(feed.deliver, step) for feed in feeds])
+        for feed in feeds:
+            feed.deliver(step)
         # The next step emits what this one closes, so only the last needs an extra batch for it.
         flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(step == steps - 1).lower()}
-        with overridden(spark, flush):
-            queries = [start() for start in jobs]
+        with overridden(store.spark, flush):
+            queries = [job.start(store, trigger_seconds=None) for job in jobs]
         for query in queries:
             await_stream(query)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,47 +26,48 @@ _OFF_HEAP_STATE = {
 }
 
 
-def start_stream(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    write: Callable[[Commit, DataFrame], object],
-    compacting: Sequence[Table] = (),
-    trigger_seconds: int | None = None,
-) -> StreamingQuery:
-    """Start a query that applies ``write(commit, batch)`` to the store once per micro-batch.
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, and the load ``write(commit, batch)`` that each of its micro-batches makes.
 
-    Its checkpoint lies in the store under ``name``, so starting it again resumes it. Without
-    ``trigger_seconds`` it handles what has arrived and stops. The tables in ``compacting`` are
-    kept to a bounded number of parts.
+    The checkpoint lies in the store under ``name``, so starting a job again resumes it. The tables
+    in ``compacting`` are kept to a bounded number of parts.
     """
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if not store.apply(name, write, batch, batch_id=batch_id):
-            # The tables already hold this batch, but stateful operators must still run through it.
-            batch.write.format("noop").mode("append").save()
-        for table in compacting:
-            store.compact(table)
-
-    writer = stream.writeStream.foreachBatch(on_batch)
-    writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
-    if trigger_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    with overridden(store.spark, _stream_settings(store.spark)):
-        return writer.start()
-
-
-def append_stream(
-    stream: DataFrame, store: Store, table: Table, trigger_seconds: int | None = None
-) -> StreamingQuery:
-    """Start a query that merges the stream's output into one stored table."""
-
-    def append(commit: Commit, batch: DataFrame) -> None:
-        commit.append(table, batch)
-
-    return start_stream(stream, store, table.name, append, [table], trigger_seconds)
+    name: str
+    stream: DataFrame
+    write: Callable[[Commit, DataFrame], object]
+    compacting: Sequence[Table] = ()
+
+    @classmethod
+    def appending(cls, stream: DataFrame, table: Table) -> StreamJob:
+        """A job that merges a stream's output into one table."""
+        return cls(table.name, stream, lambda commit, batch: commit.append(table, batch), [table])
+
+    def start(
+        self, store: Store, trigger_seconds: int | None = DEFAULT_TRIGGER_SECONDS
+    ) -> StreamingQuery:
+        """Start or resume the job. Without a trigger it handles what has arrived and stops."""
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            if not store.apply(self.name, self.write, batch, batch_id=batch_id):
+                # The tables hold this batch already, but stream state must still advance over it.
+                batch.write.format("noop").mode("append").save()
+            for table in self.compacting:
+                store.compact(table)
+
+        writer = self.stream.writeStream.foreachBatch(on_batch)
+        writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")
+        if trigger_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+        with overridden(store.spark, _stream_settings(store.spark)):
+            return writer.start()
+
+    def catch_up(self, store: Store) -> Counter[str]:
+        """Handle what has arrived, then stop and return the counts that the stream observed."""
+        return await_stream(self.start(store, trigger_seconds=None))
 
 
 def await_stream(query: StreamingQuery) -> Counter[str]:

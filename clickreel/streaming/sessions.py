@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickreel.functions.time import SECOND_MS, floor_ms
 from clickreel.operators.joins import lookup, union_all
@@ -19,9 +18,9 @@ from clickreel.session import in_parallel
 from clickreel.sources.messages import is_late
 from clickreel.sources.validation import accepted
 from clickreel.storage.scratch import materialize_observed
-from clickreel.storage.store import Commit, Store, Table
+from clickreel.storage.store import Commit, Table
 from clickreel.streaming.clock import advance_clock
-from clickreel.streaming.runner import start_stream
+from clickreel.streaming.runner import StreamJob
 from clickreel.streaming.windows import DEFAULT_TOLERANCE, VIEW_KEY, Tolerance, monitored
 
 OPEN_SESSIONS = Table("open_sessions", "client_id string, start_ms bigint, end_ms bigint, views bigint")
@@ -33,11 +32,9 @@ SESSIONS = Table("sessions", f"{OPEN_SESSIONS.schema}, distinct_pages bigint", t
 
 def keep_sessions(
     messages: DataFrame,
-    store: Store,
     gap_seconds: int = SESSION_GAP_SECONDS,
     tolerance: Tolerance = DEFAULT_TOLERANCE,
-    trigger_seconds: int | None = None,
-) -> StreamingQuery:
+) -> StreamJob:
     """Append each session to `SESSIONS` as soon as no view that is on time can extend it."""
     gap_ms = gap_seconds * SECOND_MS
 
@@ -59,7 +56,7 @@ def keep_sessions(
             commit.append(SESSIONS, _with_page_counts(sessions.where(over), pages, gap_ms))
 
     checked = monitored(messages, tolerance).select("arrival_ms", "event_ms", "reason", *VIEW_KEY)
-    return start_stream(checked, store, "sessions", advance, [SLOT_PAGES, SESSIONS], trigger_seconds)
+    return StreamJob("sessions", checked, advance, [SLOT_PAGES, SESSIONS])
 
 
 def join_spans(spans: DataFrame, gap_ms: int) -> DataFrame:

@@ -1,0 +1,231 @@
+"""Clickstream and film-recommendation jobs on Spark."""
+
+from __future__ import annotations
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from typing import get_args
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickreel.jobs import films, page_files, page_tables
+from clickreel.jobs.film_batch import FilmInputs, run_film_batch
+from clickreel.operators import page_queries
+from clickreel.operators.page_counts import DEFAULT_LOOKBACK
+from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows
+from clickreel.plans.registry import all_queries
+from clickreel.recommender.model import DEFAULT_SETTINGS, AlsSettings, RatingModel
+from clickreel.session import build_session
+from clickreel.sinks.exports import ExportFormat
+from clickreel.sources.dataset import SCHEMAS, read_table
+from clickreel.sources.json_files import Layout, ingest_page_views
+from clickreel.sources.messages import read_message_stream
+from clickreel.sources.text_files import read_lines
+from clickreel.storage.store import Store
+from clickreel.streaming.pages import stream_to_tables
+from clickreel.streaming.runner import DEFAULT_TRIGGER_SECONDS, await_stream
+from clickreel.streaming.windows import views_by_arrival, views_by_event_time
+
+log = logging.getLogger(__name__)
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+PREVIEW_ROWS = 50
+FILM_FILES = ("catalog", "canonical", "ratings", "pairs")
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, and write its result to ``--out`` or show the first rows."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("clickreel").setLevel(logging.INFO)
+    result = args.run(spark or build_session(), args)
+    if result is not None and args.out:
+        result.write.parquet(args.out)
+    elif result is not None:
+        result.show(PREVIEW_ROWS, truncate=False)
+
+
+def load_files(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Load new view and summary files into the page tables, then answer any requests."""
+    store = Store(spark, args.store)
+    loaders = (page_files.load_view_files, page_files.load_summary_files)
+    for folder, loader in zip((args.views, args.summaries), loaders, strict=True):
+        if folder:
+            loader(spark, folder, args.layout, args.files_per_batch).catch_up(store)
+    return recommend_pages(spark, args) if args.requests else None
+
+
+def stream_views(spark: SparkSession, args: Namespace) -> None:
+    """Consume the page-view stream and keep the page tables filled."""
+    options = dict(option.split("=", 1) for option in args.option)
+    messages = read_message_stream(spark, args.source, options)
+    views = views_by_event_time(messages) if args.event_time else views_by_arrival(messages)
+    job = stream_to_tables(views, Windows(args.window, args.slide), args.label)
+    await_stream(job.start(Store(spark, args.store), None if args.once else args.trigger))
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Recount the page tables for the windows that some view files cover."""
+    views = ingest_page_views(spark, args.views, args.layout, on_error="drop")
+    page_tables.backfill(Store(spark, args.store), views, Windows(args.window, args.slide))
+
+
+def top_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List a topic's most visited pages in one period."""
+    ranking = Store(spark, args.store).read(page_tables.PAGE_POPULARITY, (args.period, args.period))
+    return page_queries.top_pages(ranking, args.count, topic=args.topic).orderBy("place")
+
+
+def client_visits(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the pages that a client visited in one period and topic."""
+    visits = Store(spark, args.store).read(page_tables.CLIENT_VISITS, (args.period, args.period))
+    request = _one_request(spark, client_id=args.client, period_ms=args.period, topic=args.topic)
+    return page_queries.client_page_visits(request, visits).drop("request_id").orderBy("place")
+
+
+def recommend_for_client(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the popular pages of a topic that one client has not seen lately."""
+    request = _one_request(spark, client_id=args.client, topic=args.topic, n=args.count)
+    answers = page_tables.recommend_from_store(Store(spark, args.store), request, args.lookback)
+    return answers.select("page").orderBy("page")
+
+
+def recommend_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer a Parquet table of recommendation requests from the page tables."""
+    requests = spark.read.schema(SCHEMAS["page_requests"]).parquet(args.requests)
+    valid = page_queries.valid_requests(requests, "recommendations")
+    return page_tables.recommend_from_store(Store(spark, args.store), valid, args.lookback)
+
+
+def film_batch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run or resume the whole film job."""
+    files = [read_lines(spark, f"{args.input}/{name}*") for name in FILM_FILES]
+    graph = [read_table(spark, args.graph, name) for name in ("movies", "rated_edges")]
+    return run_film_batch(Store(spark, args.store), FilmInputs(*files, *graph), _settings(args))
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Add a ratings file to the store, once, and publish a new model of all training ratings."""
+    store = Store(spark, args.store)
+    store.apply(f"ratings from {args.ratings}", films.add_ratings, read_lines(spark, args.ratings))
+    store.apply("model", films.train_model, settings=_settings(args), batch_id=store.version)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score a file of pairs with the store's model and export the predictions."""
+    store, lines = Store(spark, args.store), read_lines(spark, args.pairs)
+    options = (RatingModel.load(store), lines, not args.item_first, args.format)
+    store.apply("predictions", films.score_pairs, *options, batch_id=store.version)
+    export, unscored = store.note(films.PREDICTION_EXPORT), store.note("unscored_pairs")
+    log.info("predictions are in %s; %d pairs have an unknown id", export, unscored)
+
+
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the ready-made queries on a dataset folder."""
+    return all_queries()[args.name](spark, args.data)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser(prog="clickreel", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(run: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, out=None)
+        for add_options in option_groups:
+            add_options(command)
+        return command
+
+    command = add(load_files, _store, _layout, _lookback, _out)
+    command.add_argument("--views", help="folder of view files")
+    command.add_argument("--summaries", help="folder of summary files")
+    command.add_argument("--files-per-batch", type=int, help="commit after this many files")
+    command.add_argument("--requests", help="Parquet table of requests to answer afterwards")
+
+    command = add(stream_views, _store, _windows)
+    command.add_argument("--source", choices=("kafka", "parquet", "text"), required=True)
+    command.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
+    command.add_argument("--event-time", action="store_true", help="window by view time")
+    command.add_argument("--label", choices=get_args(Label), default="min_event")
+    command.add_argument("--trigger", type=int, default=DEFAULT_TRIGGER_SECONDS, metavar="SECONDS")
+    command.add_argument("--once", action="store_true", help="stop after catching up")
+
+    add(backfill, _store, _layout, _windows).add_argument("--views", required=True)
+    add(top_pages, _store, _period, _topic, _count, _out)
+    add(client_visits, _store, _client, _period, _topic, _out)
+    add(recommend_for_client, _store, _client, _topic, _count, _lookback, _out)
+    add(recommend_pages, _store, _lookback, _out).add_argument("--requests", required=True)
+
+    command = add(film_batch, _store, _model, _out)
+    command.add_argument("--input", required=True, help=f"folder of {'*, '.join(FILM_FILES)}*")
+    command.add_argument("--graph", required=True, help="folder of the movies and rated_edges tables")
+
+    add(train, _store, _model).add_argument("--ratings", required=True)
+
+    command = add(score, _store)
+    command.add_argument("--pairs", required=True)
+    command.add_argument("--item-first", action="store_true", help="lines are item,user")
+    command.add_argument("--format", choices=get_args(ExportFormat), default="text")
+
+    command = add(query, _out)
+    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    command.add_argument("--data", required=True, help="folder of the raw Parquet tables")
+    return parser
+
+
+def _store(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="folder of the stored tables")
+
+
+def _out(parser: ArgumentParser) -> None:
+    parser.add_argument("--out", help="new folder for the whole result as Parquet")
+
+
+def _layout(parser: ArgumentParser) -> None:
+    parser.add_argument("--layout", choices=get_args(Layout), default="array")
+
+
+def _windows(parser: ArgumentParser) -> None:
+    parser.add_argument("--window", type=int, default=DEFAULT_WINDOWS.size_seconds, help="seconds")
+    parser.add_argument("--slide", type=int, default=DEFAULT_WINDOWS.slide_seconds, help="seconds")
+
+
+def _lookback(parser: ArgumentParser) -> None:
+    parser.add_argument("--lookback", type=int, default=DEFAULT_LOOKBACK, metavar="PERIODS")
+
+
+def _client(parser: ArgumentParser) -> None:
+    parser.add_argument("--client", required=True)
+
+
+def _period(parser: ArgumentParser) -> None:
+    parser.add_argument("--period", type=int, required=True, help="label in epoch milliseconds")
+
+
+def _topic(parser: ArgumentParser) -> None:
+    parser.add_argument("--topic", required=True)
+
+
+def _count(parser: ArgumentParser) -> None:
+    parser.add_argument("--count", type=int, default=page_queries.DEFAULT_LIST_LENGTH)
+
+
+def _model(parser: ArgumentParser) -> None:
+    parser.add_argument("--rank", type=int, default=DEFAULT_SETTINGS.rank)
+    parser.add_argument("--iterations", type=int, default=DEFAULT_SETTINGS.iterations)
+    parser.add_argument("--regularisation", type=float, default=DEFAULT_SETTINGS.regularisation)
+    parser.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
+
+
+def _settings(args: Namespace) -> AlsSettings:
+    return AlsSettings(args.rank, args.iterations, args.regularisation, args.seed)
+
+
+def _one_request(spark: SparkSession, **arguments: object) -> DataFrame:
+    values = [F.lit(value).alias(name) for name, value in arguments.items()]
+    return spark.range(1).select(F.col("id").alias("request_id"), *values)

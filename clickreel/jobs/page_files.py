@@ -76,4 +76,5 @@ def _add_summary_records(commit: Commit, checked: DataFrame) -> None:
 
 def _quarantined(checked: DataFrame, value_column: str) -> DataFrame:
     record = F.to_json(F.struct("ts_text", "url", value_column))
-    return rejected(checked).withColumn("record", record)
+    reason = F.when(record == "{}", "bad_json").otherwise(F.col("reason"))
+    return rejected(checked).withColumns({"record": record, "reason": reason})

@@ -14,7 +14,7 @@ from clickreel.operators.ratings import side, split_ratings
 from clickreel.plans import inputs
 from clickreel.recommender import evaluation, implicit, lists
 from clickreel.recommender.fold_in import mark_established
-from clickreel.recommender.model import DEFAULT_SETTINGS, AlsSettings, RatingModel
+from clickreel.recommender.model import DEFAULT_SETTINGS, AlsSettings, RatingModel, stored_factors
 from clickreel.recommender.search import NEARLY_EXACT
 from clickreel.recommender.segments import taste_segments
 from clickreel.session import in_parallel
@@ -74,7 +74,7 @@ def train_rating_model(
     store = Store(spark, out)
     store.apply("ratings", films.add_ratings, inputs.text_file(spark, data_dir, "rating_lines"))
     store.apply("model", films.train_model, settings=settings)
-    return RatingModel.load(store).stacked()
+    return stored_factors(store)
 
 
 def evaluate_rating_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from clickreel.operators.joins import union_all
 from clickreel.operators.windows import DEFAULT_WINDOWS, Windows
 from clickreel.plans import inputs
 from clickreel.plans.models import fit_on_training_rows
-from clickreel.recommender.model import RatingModel
+from clickreel.recommender.model import stored_factors
 from clickreel.sources.dataset import SCHEMAS, read_table
 from clickreel.sources.messages import read_message_stream
 from clickreel.storage.store import Store, Table
@@ -137,7 +137,7 @@ def stream_refresh_rating_model(
     store = Store(spark, out)
     feed, lines = _feed(spark, data_dir, "rating_lines", "line_no")
     replay(store, [feed], films.refresh_model(lines))
-    return RatingModel.load(store).stacked()
+    return stored_factors(store)
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str, order_by: str) -> tuple[Feed, DataFrame]:

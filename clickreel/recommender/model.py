@@ -72,10 +72,6 @@ class RatingModel:
         users, items = (store.read(t, version=version) for t in (USER_FACTORS, ITEM_FACTORS))
         return cls(users, items, rank)
 
-    def stacked(self) -> DataFrame:
-        """Both sides as (side, entity_id, training_rows, factors)."""
-        return stack_sides(self.users, self.items, "training_rows", "factors")
-
 
 @dataclass(frozen=True)
 class IndexedRatings:
@@ -169,6 +165,13 @@ def predict_with_fallback(
     )
 
 
+def stored_factors(store: Store) -> DataFrame:
+    """Both sides of a store's model as (side, entity_id, training_rows, factors), if it has one."""
+    version = store.version
+    users, items = (store.read(table, version=version) for table in (USER_FACTORS, ITEM_FACTORS))
+    return stack_sides(users, items, "training_rows", "factors")
+
+
 def stack_sides(users: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
     """Per-user and per-item rows as one table of (side, entity_id, columns)."""
     return union_all(

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, StructType
 
 from clickreel.sources.dataset import URL_TYPE
 from clickreel.sources.page_records import check_summaries, check_views
@@ -21,6 +23,8 @@ SUMMARY_FIELDS = f"timestamp string, url {URL_TYPE}, visits string"
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_records(
     spark: SparkSession, path: str, fields: str, layout: Layout = "array"
@@ -29,8 +33,7 @@ def read_records(
 
     ``file_id`` comes from a ``file_id=<n>`` folder in the path, and is null without one.
     """
-    reader = spark.read.schema(f"{fields}, file_id bigint")
-    return _with_origin(reader.json(path, multiLine=layout == "array"))
+    return _records(spark.read, path, fields, layout, ["file_id bigint"])
 
 
 def stream_records(
@@ -41,10 +44,10 @@ def stream_records(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The raw records of JSON files as they appear anywhere under ``path``, oldest file first."""
-    reader = spark.readStream.schema(fields).option("maxFileAge", ANY_FILE_AGE)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.json(path, multiLine=layout == "array", recursiveFileLookup=True))
+    return _records(reader, path, fields, layout, [])
 
 
 def ingest_page_views(
@@ -63,6 +66,31 @@ def ingest_page_summaries(
     return accepted(checked, on_error).select("period_ms", "topic", "page", "visits")
 
 
-def _with_origin(records: DataFrame) -> DataFrame:
-    located = records.withColumn("file", F.col("_metadata.file_path"))
-    return located.withColumnRenamed("timestamp", "ts_text")
+def _records(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    fields: str,
+    layout: Layout,
+    folder_fields: list[str],
+) -> DataFrame:
+    file = F.col("_metadata.file_path")
+    if layout == "lines":
+        objects = reader.schema(", ".join([fields, *folder_fields])).json(path)
+        records = objects.withColumn("file", file)
+    else:
+        texts = reader.schema(", ".join(["value string", *folder_fields])).text(path, wholetext=True)
+        elements = texts.withColumn("file", file).withColumn("record", F.explode(_elements(fields)))
+        records = elements.select("record.*", "*").drop("value", "record")
+    return records.withColumnRenamed("timestamp", "ts_text")
+
+
+def _elements(fields: str) -> Column:
+    """A file's records, with null for a bad element; an unreadable file is one null record.
+
+    Spark's own reader gives up a whole array for one element that is not an object. Here such a
+    file is parsed a second time, element by element.
+    """
+    text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda e: F.from_json(e, fields))
+    at_once = F.from_json(text, ArrayType(StructType.fromDDL(fields)))
+    return F.coalesce(at_once, one_by_one, F.array(F.lit(None)))

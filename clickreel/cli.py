@@ -163,7 +163,7 @@ def build_parser() -> ArgumentParser:
 
     command = add(film_batch, _store, _model, _out)
     command.add_argument("--input", required=True, help=f"folder of {'*, '.join(FILM_FILES)}*")
-    command.add_argument("--graph", required=True, help="folder of the movies and rated_edges tables")
+    command.add_argument("--graph", required=True, help="folder of movies and rated_edges tables")
 
     add(train, _store, _model).add_argument("--ratings", required=True)
 

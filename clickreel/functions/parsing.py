@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickreel.functions.time import SECOND_MS
+
 # Spark's casts alone would also take control characters, fractions, zones and partial dates.
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d?-\d\d?T\d\d?:\d\d?:\d\d?\z"
@@ -19,8 +21,8 @@ def parse_integer(text: Column) -> Column:
 
 def parse_time_ms(text: Column) -> Column:
     """Epoch milliseconds of a real ``yyyy-M-dTH:m:s`` time, read as UTC."""
-    instant = F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
-    return F.when(text.rlike(_TIME), F.unix_millis(instant))
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.when(text.rlike(_TIME), since_epoch.cast("bigint") * SECOND_MS)
 
 
 def parse_date(text: Column) -> Column:

@@ -50,12 +50,12 @@ def costar_pairs(acts_in: DataFrame, at_least: int, large_cast: int = LARGE_CAST
         F.transform(own, lambda film: _credit("costar_id", film)),
         F.transform(F.array_except(theirs, own), lambda film: _credit("actor_id", film)),
     )
-    credits = acts_in.select(_credit("actor_id", F.col("movie_id")).alias("credit"), F.lit(1).alias("held"))
+    credits = acts_in.select(_credit("actor_id", F.col("movie_id")), F.lit(True))
     asked = proposed.where(F.col("counted") + F.size(own) + F.size(theirs) >= at_least).select(
         *pair, "counted", F.explode_outer(questions).alias("credit")
     )
     shared = (
-        lookup(asked, credits, "credit", "left")
+        lookup(asked, credits.toDF("credit", "held"), "credit", "left")
         .groupBy(pair)
         .agg((F.max("counted") + F.count("held")).alias("shared_movies"))
         .where(F.col("shared_movies") >= at_least)
@@ -84,7 +84,8 @@ def movies_without_actor(graph: FilmGraph, pairs: DataFrame | None = None) -> Da
         actors = acts_in.select(F.col("actor_id").alias("excluded_id")).distinct()
         known = lookup(pairs, actors, "excluded_id", "left_semi")
         pairs = known.select("actor_id", "excluded_id").distinct()
-    films = _films_without(pairs.toDF("actor_id", "excluded_id"), acts_in, "actor_id", "excluded_id")
+    pairs = pairs.toDF("actor_id", "excluded_id")
+    films = _films_without(pairs, acts_in, "actor_id", "excluded_id")
     return graph.with_title(films).select("actor_id", "excluded_id", "movie_id", "title")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickreel.graph.costars import costar_pairs
 from clickreel.operators.iteration import iterate
-from clickreel.operators.joins import lookup, union_all, with_group_size
+from clickreel.operators.joins import both_directions, lookup, union_all, with_group_size
 from clickreel.storage.scratch import materialize, materialize_counted
 
 _LEVELS_PER_TABLE = 32
@@ -22,8 +22,8 @@ _LEVELS_PER_TABLE = 32
 def components(acts_in: DataFrame) -> DataFrame:
     """Each actor's connected component, named by its smallest actor, and the component's size.
 
-    Every vertex repeatedly joins the neighbour that a fresh hash ranks first, which shrinks any
-    graph by a constant factor whatever its diameter (Bögeholz, Brand and Todor, "In-database
+    Vertices repeatedly merge under a nearby vertex that a fresh hash ranks first, which shrinks any
+    graph by a constant factor whatever its diameter (after Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
     acts_in = materialize(acts_in)
@@ -32,7 +32,7 @@ def components(acts_in: DataFrame) -> DataFrame:
     edges, remaining = materialize_counted(_simple_edges(to_lead, "actor_id", "lead"))
     merges = []
     while remaining:
-        merge = materialize(_first_neighbours(edges, salt=len(merges)))
+        merge = materialize(_contraction(edges, salt=len(merges)))
         merges.append(merge)
         ends = lookup(edges, merge.toDF("a", "new_a"), "a")
         ends = lookup(ends, merge.toDF("b", "new_b"), "b")
@@ -54,15 +54,20 @@ def _simple_edges(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
-def _first_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    """(vertex, group), where the group is the vertex or neighbour with the smallest hash."""
+def _contraction(edges: DataFrame, salt: int) -> DataFrame:
+    """(vertex, group): each vertex's first neighbour or that one's first, whichever ranks first.
+
+    Looking two steps ahead folds a hub and all its leaves together in one pass.
+    """
 
     def rank(vertex: str) -> Column:
         return F.xxhash64(F.lit(salt), vertex)
 
-    first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), first.alias("offer"))
-    return offers.groupBy("vertex").agg(F.min_by("offer", rank("offer")).alias("group"))
+    neighbours = both_directions(edges, "a", "b").groupBy(F.col("a").alias("vertex"))
+    firsts = neighbours.agg(F.min_by("b", rank("b")).alias("near"))
+    group = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
+    two_steps = lookup(firsts, firsts.toDF("near", "far"), "near", "left")
+    return two_steps.select("vertex", group.alias("group"))
 
 
 def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def influence(acts_in: DataFrame, iterations: int = 20, damping: float = 0.85) -
         return lookup(spokes, hubs, hub).groupBy("actor_id").agg(rank)
 
     start = linked.select("actor_id", F.lit(base[0]).alias("influence"))
-    alone = actors.where(F.col("weight") == 0).select("actor_id", F.lit(base[-1]).alias("influence"))
+    alone = actors.where("weight = 0").select("actor_id", F.lit(base[-1]).alias("influence"))
     return union_all(iterate(start, spread, iterations), alone)
 
 

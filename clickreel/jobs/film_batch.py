@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickreel.jobs import films, graph_load
 from clickreel.operators.joins import union_all
-from clickreel.operators.ratings import sample_predictions, side
+from clickreel.operators.ratings import sample_predictions
 from clickreel.recommender.evaluation import rating_rmse
 from clickreel.recommender.model import (
     DEFAULT_SETTINGS,
@@ -57,7 +57,8 @@ def run_film_batch(
 
     in_parallel(store.spark, train, reconcile, import_graph)
     model = RatingModel.load(store)
-    titles, ratings = store.read(films.TITLES), store.read(films.RATINGS)
+    titles, test = store.read(films.TITLES), store.read(films.TEST_RATINGS)
+    ratings = union_all(store.read(films.TRAIN_RATINGS), test)
 
     def score() -> None:
         store.apply("predictions", films.score_pairs, model, inputs.pair_lines)
@@ -68,7 +69,7 @@ def run_film_batch(
         score,
         lambda: store.apply("recommendations", films.recommend_films, model, titles),
         lambda: store.apply("rating_samples", films.sample_ratings, ratings, titles),
-        lambda: store.apply("evaluation", films.evaluate, model, side(ratings, "test")),
+        lambda: store.apply("evaluation", films.evaluate, model, test),
     )
     return report(store)
 

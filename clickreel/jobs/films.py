@@ -31,9 +31,11 @@ from clickreel.sinks.exports import ExportFormat, export_predictions, export_tit
 from clickreel.sources import film_lines
 from clickreel.sources.validation import OnError, accepted, enforce, rejected
 from clickreel.storage.scratch import materialize
-from clickreel.storage.store import Commit, Table
+from clickreel.storage.store import Commit, Table, Written
 
-QUARANTINE = Table("quarantine", "source_name string, line_no bigint, raw_line string, reason string")
+QUARANTINE = Table(
+    "quarantine", "source_name string, line_no bigint, raw_line string, reason string"
+)
 CATALOG = Table(
     "catalog",
     "line_no bigint, item_id bigint, release_year bigint, title string, title_key string, "
@@ -43,11 +45,14 @@ CANONICAL_INDEX = Table(
     "canonical_index", "release_year bigint, title_key string, candidates bigint, title string"
 )
 TITLES = Table(
-    "titles", "item_id bigint, release_year bigint, title string, candidates bigint, matched boolean"
+    "titles",
+    "item_id bigint, release_year bigint, title string, candidates bigint, matched boolean",
 )
-RATINGS = Table(
-    "ratings", "line_no bigint, user_id bigint, item_id bigint, rating double, split_name string"
+TRAIN_RATINGS = Table(
+    "train_ratings",
+    "line_no bigint, user_id bigint, item_id bigint, rating double, split_name string",
 )
+TEST_RATINGS = Table("test_ratings", TRAIN_RATINGS.schema)
 RECOMMENDATIONS = Table(
     "recommendations", "user_id bigint, place int, item_id bigint, title string, score double"
 )
@@ -59,11 +64,15 @@ EVALUATION = Table(
     "line_no bigint, user_id bigint, item_id bigint, rating double, prediction double, "
     "residual double",
 )
-PREDICTIONS = Table("predictions", "line_no bigint, user_id bigint, item_id bigint, prediction double")
+PREDICTIONS = Table(
+    "predictions", "line_no bigint, user_id bigint, item_id bigint, prediction double"
+)
 NEWCOMERS = Table(
     "newcomers", "user_id bigint, training_rows bigint, factors array<float>, fit_rmse double"
 )
 
+DEFAULT_WEIGHTS = tuple(rating_ops.TRAIN_TEST.values())
+
 # The notes under which a store records where each export went.
 RECOMMENDATION_EXPORT = "recommendation_lines"
 RATING_SAMPLE_EXPORT = "rating_sample_lines"
@@ -76,7 +85,7 @@ def quarantine_lines(
     """Set aside the rejected lines of parsed files, given by source name, or fail on any."""
     bad = union_all(
         *[
-            rejected(lines).select(F.lit(name).alias("source_name"), "line_no", "raw_line", "reason")
+            rejected(lines).withColumn("source_name", F.lit(name)).selectExpr(*QUARANTINE.casts)
             for name, lines in checked.items()
         ]
     )
@@ -109,21 +118,26 @@ def reconcile_titles(
 def add_ratings(
     commit: Commit,
     lines: DataFrame,
-    weights: Mapping[str, float] = rating_ops.TRAIN_TEST,
+    weights: tuple[float, float] = DEFAULT_WEIGHTS,
     seed: int = DEFAULT_SEED,
-) -> None:
-    """Append valid rating lines to the stored ratings, each marked with its side of the split."""
-    ratings = _admit(commit, "ratings", film_lines.parse_ratings(lines).drop("day"))
-    commit.append(RATINGS, rating_ops.split_ratings(ratings, weights, seed))
+) -> Written:
+    """Divide valid rating lines between the stored training and test sets; returns the former."""
+    sides = dict(zip(rating_ops.TRAIN_TEST, weights, strict=True))
+    checked = rating_ops.split_ratings(film_lines.parse_ratings(lines).drop("day"), sides, seed)
+    split = _admit(commit, "ratings", checked)
+    train, _ = in_parallel(
+        commit.spark,
+        lambda: commit.append(TRAIN_RATINGS, rating_ops.side(split, "train")),
+        lambda: commit.append(TEST_RATINGS, rating_ops.side(split, "test")),
+    )
+    return train
 
 
 def train_model(
     commit: Commit, train: DataFrame | None = None, settings: AlsSettings = DEFAULT_SETTINGS
 ) -> None:
     """Fit a model on ``train``, or on the stored training ratings, and make it the store's."""
-    if train is None:
-        train = rating_ops.side(commit.read(RATINGS), "train")
-    train_als(train, settings).save(commit)
+    train_als(commit.read(TRAIN_RATINGS) if train is None else train, settings).save(commit)
 
 
 def add_newcomers(

@@ -33,7 +33,8 @@ def load_view_files(
     """Count each view in the folder's new files under its own time; no period is registered."""
     records = stream_records(spark, folder, VIEW_FIELDS, layout, files_per_batch)
     tables = [page_tables.CLIENT_VISITS, REJECTED_VIEWS]
-    return StreamJob("view_files", check_views(records), _add_view_records, tables)
+    checked = _with_evidence(check_views(records), "client_id")
+    return StreamJob("view_files", checked, _add_view_records, tables)
 
 
 def load_summary_files(
@@ -42,7 +43,7 @@ def load_summary_files(
     """Insert the visitor counts in the folder's new files and register their periods."""
     records = stream_records(spark, folder, SUMMARY_FIELDS, layout, files_per_batch)
     tables = [page_tables.PAGE_POPULARITY, page_tables.PERIODS, REJECTED_SUMMARIES]
-    checked = check_summaries(records)
+    checked = _with_evidence(check_summaries(records), "visits_text")
     return StreamJob("summary_files", checked, _add_summary_records, tables)
 
 
@@ -61,7 +62,7 @@ def _add_view_records(commit: Commit, checked: DataFrame) -> None:
     in_parallel(
         commit.spark,
         lambda: page_tables.add_visits(commit, views),
-        lambda: commit.append(REJECTED_VIEWS, _quarantined(checked, "client_id")),
+        lambda: commit.append(REJECTED_VIEWS, rejected(checked)),
     )
 
 
@@ -70,11 +71,17 @@ def _add_summary_records(commit: Commit, checked: DataFrame) -> None:
     in_parallel(
         commit.spark,
         lambda: page_tables.add_summaries(commit, accepted(checked)),
-        lambda: commit.append(REJECTED_SUMMARIES, _quarantined(checked, "visits_text")),
+        lambda: commit.append(REJECTED_SUMMARIES, rejected(checked)),
     )
 
 
-def _quarantined(checked: DataFrame, value_column: str) -> DataFrame:
-    record = F.to_json(F.struct("ts_text", "url", value_column))
-    reason = F.when(record == "{}", "bad_json").otherwise(F.col("reason"))
-    return rejected(checked).withColumns({"record": record, "reason": reason})
+def _with_evidence(checked: DataFrame, value_column: str) -> DataFrame:
+    """Keep the raw ``record`` and its ``file`` for rejected rows only."""
+    is_rejected = F.col("reason").isNotNull()
+    record = F.when(is_rejected, F.to_json(F.struct("ts_text", "url", value_column)))
+    reason = F.when(F.col("record") == "{}", "bad_json").otherwise(F.col("reason"))
+    return (
+        checked.withColumns({"record": record, "file": F.when(is_rejected, F.col("file"))})
+        .withColumn("reason", reason)
+        .drop("ts_text", "url")
+    )

@@ -13,7 +13,7 @@ from clickreel.operators.page_counts import DEFAULT_LOOKBACK
 from clickreel.operators.sketches import merge_topic_hours, sketch_topic_hours
 from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows, in_periods, label_views
 from clickreel.session import in_parallel
-from clickreel.storage.scratch import materialize
+from clickreel.storage.scratch import materialize, materialize_counted
 from clickreel.storage.store import EMPTY_SPAN, Commit, Store, Table
 
 CLIENT_VISITS = Table(
@@ -81,7 +81,10 @@ def add_windows(commit: Commit, window_visits: DataFrame, label: Label) -> None:
     ``window_visits`` has one row per window_start_ms, client_id, topic and page, with ``visits``
     and ``first_event_ms``. Visitors are counted per window, even where windows share a label.
     """
-    labelled = label_views(materialize(window_visits, commit.spark), label, "first_event_ms")
+    window_visits, row_count = materialize_counted(window_visits, commit.spark)
+    if not row_count:
+        return
+    labelled = label_views(window_visits, label, "first_event_ms")
     visitors = labelled.groupBy("window_start_ms", *page_counts.PAGE_KEY).agg(
         F.count("*").alias("visits")
     )

@@ -111,7 +111,7 @@ def recommend_pages(
 def periods_as_of(
     requests: DataFrame, periods: DataFrame, lookback: int = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """Add each request's ``recent`` periods up to its ``as_of_ms``, and the newest as ``period_ms``.
+    """Add each request's ``recent`` periods up to its ``as_of_ms``; the newest is ``period_ms``.
 
     Requests from before the first period drop out. Counting periods along the distinct times gives
     each time the number of its newest period, which makes the as-of join an equi-join.

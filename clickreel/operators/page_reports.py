@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, floor_ms
-from clickreel.operators.joins import lookup, union_all
+from clickreel.functions.time import HOUR_MS, SECOND_MS, floor_ms
+from clickreel.operators.joins import lookup
 from clickreel.operators.page_counts import (
     DEFAULT_LOOKBACK,
     PAGE_KEY,
@@ -16,7 +16,7 @@ from clickreel.operators.page_counts import (
     register_periods,
 )
 from clickreel.operators.page_queries import DEFAULT_LIST_LENGTH, top_pages
-from clickreel.operators.ranking import top_k
+from clickreel.operators.ranking import top_k, with_next
 from clickreel.operators.windows import DEFAULT_WINDOWS, Windows, in_periods
 from clickreel.sources.page_records import REASONS
 from clickreel.storage.scratch import materialize
@@ -82,7 +82,7 @@ def backtest_recommendations(
         ).distinct()
     )
     popularity = page_popularity(count_client_visits(in_periods(sightings, windows)))
-    listed = materialize(top_pages(popularity, n).select(PAGE_KEY))
+    listed = materialize(top_pages(popularity, n).drop("visits"))
 
     # How long after the start of a period a sighting can be and still matter to its offers.
     next_slide = windows.size_ms
@@ -91,15 +91,14 @@ def backtest_recommendations(
     related = sightings.withColumn("offset", F.explode(F.lit(list(offsets)))).withColumn(
         "period_ms", F.col("event_ms") - F.col("offset")
     )
-    on_list = F.col("listed_page").isNotNull()
     per_client = (
-        lookup(related, listed.withColumn("listed_page", F.col("page")), PAGE_KEY, "left")
-        .where(on_list | is_next)
+        lookup(related, listed, PAGE_KEY, "left")
+        .where(F.col("place").isNotNull() | is_next)
         .groupBy("period_ms", "topic", "client_id")
         .agg(
             F.bool_or(is_next).alias("in_audience"),
-            F.size(F.collect_set("listed_page")).alias("touched"),
-            F.size(F.collect_set(F.when(~is_next, F.col("listed_page")))).alias("seen"),
+            _count_places(F.col("place"), n).alias("touched"),
+            _count_places(F.when(~is_next, F.col("place")), n).alias("seen"),
         )
     )
     audiences = (
@@ -118,6 +117,13 @@ def backtest_recommendations(
     )
 
 
+def _count_places(place: Column, n: int) -> Column:
+    """An aggregate that counts distinct places from 1 to ``n`` in fixed-size bit masks."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    masks = [F.when(place.between(low, low + 63), bit).otherwise(0) for low in range(1, n + 1, 64)]
+    return sum((F.bit_count(F.bit_or(mask)) for mask in masks), F.lit(0))
+
+
 def trending_pages(
     popularity: DataFrame, lag_ms: int = DEFAULT_WINDOWS.size_ms, n: int = DEFAULT_LIST_LENGTH
 ) -> DataFrame:
@@ -182,32 +188,12 @@ def audience_rollup(views: DataFrame) -> DataFrame:
 
 
 def page_moves(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each step of a client from one page to another within ``gap_seconds``.
-
-    A gateway's views would swamp the one task that ordered them. So views are ordered within each
-    client and minute, and only the first and last of a minute are ordered across minutes.
-    """
-    view = F.struct("event_ms", "topic", "page")
-    in_minute = Window.partitionBy("client_id", floor_ms("event_ms", MINUTE_MS)).orderBy(view)
-    linked = materialize(
-        views.select("client_id", "event_ms", "topic", "page")
-        .distinct()
-        .select(
-            "client_id",
-            view.alias("view"),
-            F.lead(view).over(in_minute).alias("next"),
-            (F.row_number().over(in_minute) == 1).alias("opens_minute"),
-        )
-    )
-    closes_minute = F.col("next").isNull()
-    across = (
-        linked.where(F.col("opens_minute") | closes_minute)
-        .withColumn("later", F.lead("view").over(Window.partitionBy("client_id").orderBy("view")))
-        .where(closes_minute)
-        .withColumn("next", F.col("later"))
-    )
+    """Each step of a client from one page to another within ``gap_seconds``."""
+    trail = views.select("client_id", "event_ms", "topic", "page").distinct()
+    ordered = trail.select("client_id", F.struct("event_ms", "topic", "page").alias("view"))
+    steps = with_next(ordered, "client_id", "view", "next")
     soon = F.col("next.event_ms") - F.col("view.event_ms") <= gap_seconds * SECOND_MS
-    moves = union_all(linked, across).where(soon).select(
+    moves = steps.where(soon).select(
         "client_id",
         "view.topic",
         "view.page",

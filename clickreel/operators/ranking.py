@@ -29,11 +29,33 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFr
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1, however large the group; keys must not be null."""
-    sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = _in_slices(rows, [*group, *order])
     within = materialize(_total_within_slices(sliced, group, order, F.lit(1), name))
     return _add_earlier_slices(within, group, F.lit(1), name)
 
 
+def with_next(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """Pair each value of ``column`` with the next greater one of its key, however hot the key.
+
+    Values must be distinct within a key, and a key's last row drops out. Rows are linked within
+    range slices, and only a key's first and last in each slice are linked across slices.
+    """
+    in_slice = Window.partitionBy(key, "_slice").orderBy(column)
+    linked = materialize(
+        _in_slices(rows, [key, column]).withColumns(
+            {name: F.lead(column).over(in_slice), "_opens": F.row_number().over(in_slice) == 1}
+        )
+    )
+    closes = F.col(name).isNull()
+    across = (
+        linked.where(F.col("_opens") | closes)
+        .withColumn("_later", F.lead(column).over(Window.partitionBy(key).orderBy(column)))
+        .where(closes)
+        .select(*rows.columns, F.col("_later").alias(name))
+    )
+    return linked.select(across.columns).union(across).where(~closes)
+
+
 def running_total(
     rows: DataFrame, order: Order, slice_by: Column, value: Column, name: str
 ) -> DataFrame:
@@ -47,6 +69,11 @@ def running_total(
     return _add_earlier_slices(within, [], value, name)
 
 
+def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``_slice``, which numbers consecutive ranges of about equal size."""
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+
+
 def _total_within_slices(
     sliced: DataFrame, group: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:

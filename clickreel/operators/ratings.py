@@ -104,5 +104,9 @@ def audit_scoring_pairs(pairs: DataFrame, train: DataFrame) -> DataFrame:
     )
     swapped = F.col("second_is_user") & F.col("first_is_item")
     return pairs.select(
-        "line_no", "user_id", "item_id", status.alias("status"), swapped.alias("scorable_if_swapped")
+        "line_no",
+        "user_id",
+        "item_id",
+        status.alias("status"),
+        swapped.alias("scorable_if_swapped"),
     )

@@ -69,7 +69,7 @@ def topic_overlap(views: DataFrame) -> DataFrame:
     )
     either = F.theta_sketch_estimate(F.theta_union("audience_a", "audience", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("audience_a", "audience"))
-    return earlier.join(topics, "number").select(
+    return earlier.join(topics.hint("shuffle_hash"), "number").select(
         "topic_a",
         F.col("topic").alias("topic_b"),
         F.least(shared, either).alias("shared_clients"),

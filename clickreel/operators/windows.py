@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickreel.functions.time import SECOND_MS
 from clickreel.operators.joins import lookup
+from clickreel.storage.scratch import materialize
 
 Label = Literal["window_start", "min_event"]
 """A window's period is its start, which is unique, or its earliest view time, which may not be."""
@@ -60,11 +61,12 @@ def window_min_timestamp(windowed: DataFrame, time_column: str = "event_ms") ->
 def label_views(
     windowed: DataFrame, label: Label = "window_start", time_column: str = "event_ms"
 ) -> DataFrame:
-    """Give windowed rows their window's label as ``period_ms``."""
+    """Give windowed rows their window's label as ``period_ms``; min_event reads them twice."""
     if label == "window_start":
         return windowed.withColumn("period_ms", F.col("window_start_ms"))
     if label == "min_event":
-        return lookup(windowed, window_min_timestamp(windowed, time_column), "window_start_ms")
+        labels = materialize(window_min_timestamp(windowed, time_column))
+        return lookup(windowed, labels, "window_start_ms")
     raise ValueError(f"unknown label {label!r}")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickreel.functions.sampling import DEFAULT_SEED
@@ -13,6 +11,7 @@ from clickreel.plans import inputs
 from clickreel.recommender.biases import fit_biases
 from clickreel.recommender.evaluation import baseline_errors
 from clickreel.recommender.overlap import similar_by_fans
+from clickreel.sinks.exports import read_title_scores
 from clickreel.sources import film_lines
 from clickreel.sources.dataset import read_for_parsing
 from clickreel.sources.validation import OnError, accepted
@@ -98,13 +97,13 @@ def split_ratings(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
-    weights: Mapping[str, float] = ratings.TRAIN_TEST,
+    weights: tuple[float, float] = films.DEFAULT_WEIGHTS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Parse the ratings file and store it, split repeatably into training and test rows."""
     store, lines = Store(spark, out), inputs.text_file(spark, data_dir, "rating_lines")
     store.apply("ratings", films.add_ratings, lines, weights, seed)
-    return store.read(films.RATINGS)
+    return store.read(films.TRAIN_RATINGS).union(store.read(films.TEST_RATINGS))
 
 
 def sample_user_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -114,9 +113,17 @@ def sample_user_ratings(spark: SparkSession, data_dir: str, out: str | None = No
     return store.read(films.RATING_SAMPLES)
 
 
+def export_title_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every user's rating sample as a reader gets it: the exported ``title (rating)`` lines."""
+    store = Store(spark, out)
+    sample_user_ratings(spark, data_dir, store.root)
+    return read_title_scores(spark, store.note(films.RATING_SAMPLE_EXPORT))
+
+
 def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, raters and mean of every film's ratings, under its resolved title."""
-    return ratings.film_rating_summary(inputs.ratings(spark, data_dir), inputs.titles(spark, data_dir))
+    resolved = inputs.titles(spark, data_dir)
+    return ratings.film_rating_summary(inputs.ratings(spark, data_dir), resolved)
 
 
 def audit_scoring_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

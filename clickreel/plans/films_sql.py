@@ -73,6 +73,12 @@ SELECT user_id,
     item_id, title, rating
 FROM drawn LEFT JOIN titles USING (item_id) WHERE draw % 100 < 10 QUALIFY place <= 10"""
 
+EXPORT_TITLE_SCORES = f"""
+SELECT user_id, place,
+    coalesce(translate(title, chr(13) || chr(10), '  '), '#' || item_id)
+        || ' (' || rating || ')' AS line
+FROM ({SAMPLE_USER_RATINGS})"""
+
 FILM_RATING_SUMMARY = f"""WITH {TITLES}, {RATINGS}
 SELECT item_id, title, count(rating) AS ratings, count(DISTINCT user_id) AS raters,
     count(*) FILTER (rating >= 4) AS high_ratings, avg(rating) AS mean_rating
@@ -114,7 +120,7 @@ users_{this} AS MATERIALIZED (
 )"""
 
 FIT_RATING_BIASES = f"""WITH {RATINGS},
-centred AS MATERIALIZED (SELECT user_id, item_id, rating - avg(rating) OVER () AS excess FROM train),
+centred AS MATERIALIZED (SELECT *, rating - avg(rating) OVER () AS excess FROM train),
 users_0 AS (SELECT DISTINCT user_id, 0 AS bias FROM centred),
 {",".join(_BIAS_SWEEP.format(last=n, this=n + 1) for n in range(10))}
 SELECT 'user' AS side, user_id AS entity_id, m AS training_rows, bias FROM users_10

@@ -50,7 +50,9 @@ def load_predictions_into_graph(
     )
 
 
-def predicted_director_fans(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def predicted_director_fans(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Load predictions into the graph, and find which fans each director gains from them."""
     store = _with_predicted_edges(Store(spark, out), data_dir)
     before = replace(inputs.graph(spark, data_dir), rated=added_by(store, RATED, EXISTING))
@@ -137,7 +139,8 @@ def graph_walk_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_titled_stars(inputs.ratings(spark, data_dir), inputs.titles(spark, data_dir), "rating")
+    ratings, titles = inputs.ratings(spark, data_dir), inputs.titles(spark, data_dir)
+    return as_titled_stars(ratings, titles, "rating")
 
 
 def _with_predicted_edges(store: Store, data_dir: str) -> Store:

@@ -24,7 +24,10 @@ def _stripped(text: str) -> str:
 
 
 def _folds() -> str:
-    """DuckDB has no NFKD, so list what each decomposable character adds to a title's key."""
+    """DuckDB has no NFKD, so list what each decomposable character adds to a title's key.
+
+    The list covers the Basic Multilingual Plane except Hangul syllables.
+    """
     letters = [chr(code) for code in range(0x80, 0x10000) if unicodedata.decomposition(chr(code))]
     forms = [unicodedata.normalize("NFKD", letter) for letter in letters]
     folded = ["".join(map(str.lower, filter(str.isalnum, form))) for form in forms]
@@ -35,7 +38,8 @@ def _folds() -> str:
 
 
 def _title_key(text: str) -> str:
-    return f"""(SELECT coalesce(string_agg(coalesce(folded, lower(letter)), '' ORDER BY position), '')
+    return f"""(
+        SELECT coalesce(string_agg(coalesce(folded, lower(letter)), '' ORDER BY position), '')
         FROM unnest(string_split({text}, '')) WITH ORDINALITY AS letters(letter, position)
         LEFT JOIN folds USING (letter)
         WHERE folded IS NOT NULL OR regexp_full_match(letter, '[\\p{{L}}\\p{{N}}]'))"""

@@ -10,15 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickreel.jobs import films
 from clickreel.jobs.film_batch import FilmInputs, run_film_batch
+from clickreel.operators import ratings as rating_ops
 from clickreel.operators.ratings import side, split_ratings
 from clickreel.plans import inputs
 from clickreel.recommender import evaluation, implicit, lists
 from clickreel.recommender.fold_in import mark_established
-from clickreel.recommender.model import DEFAULT_SETTINGS, AlsSettings, RatingModel, stored_factors
+from clickreel.recommender.model import (
+    DEFAULT_SETTINGS,
+    AlsSettings,
+    RatingModel,
+    predict_ratings,
+    stored_factors,
+)
 from clickreel.recommender.search import NEARLY_EXACT
 from clickreel.recommender.segments import taste_segments
 from clickreel.session import in_parallel
-from clickreel.sinks.exports import ExportFormat
+from clickreel.sinks.exports import ExportFormat, read_predictions
 from clickreel.storage.scratch import materialize
 from clickreel.storage.store import Store
 
@@ -165,6 +172,20 @@ def score_rating_pairs(
     return store.read(films.PREDICTIONS)
 
 
+def export_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The bulk predictions as a consumer gets them: parsed back from the exported text files."""
+    store = Store(spark, out)
+    score_rating_pairs(spark, data_dir, store.root)
+    return read_predictions(spark, store.note(films.PREDICTION_EXPORT))
+
+
+def sample_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The titled 5% of the bulk predictions that a graph load would try to add."""
+    model = fit_on_training_rows(Store(spark, out), data_dir).model
+    predictions = predict_ratings(model, inputs.scoring_pairs(spark, data_dir))
+    return rating_ops.sample_predictions(predictions, inputs.titles(spark, data_dir))
+
+
 def fold_in_new_users(
     spark: SparkSession, data_dir: str, out: str | None = None, cutoff: date = LAST_TRAINING
 ) -> DataFrame:

@@ -33,7 +33,8 @@ def stream_views_to_tables(
     """Fill the three page tables from arrival windows, and return them stacked by name."""
     store = _fill_page_tables(Store(spark, out), data_dir, windows)
     tables = (page_tables.CLIENT_VISITS, page_tables.PAGE_POPULARITY, page_tables.PERIODS)
-    return union_all(*[store.read(t).select(F.lit(t.name).alias("table_name"), "*") for t in tables])
+    named = [store.read(t).select(F.lit(t.name).alias("table_name"), "*") for t in tables]
+    return union_all(*named)
 
 
 def recommend_pages_from_stream(

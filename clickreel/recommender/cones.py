@@ -14,6 +14,8 @@ import numpy as np
 
 _LEAF_SIZE = 128
 _MAX_LEAVES = 512
+# When vectors are grouped, a tenth more length counts about as much as 16 degrees of direction.
+_LENGTH_WEIGHT = 3.0
 # Caps within rounding error of the worst kept score can only tie with it.
 _TIE = 1e-7
 
@@ -54,10 +56,17 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
-def nearest_axis(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """For each vector, the position of the unit axis that is closest in direction."""
-    pieces = np.array_split(vectors, len(vectors) // 4096 + 1)
-    return np.concatenate([(piece @ axes.T).argmax(axis=1) for piece in pieces])
+def nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """For each vector, the position of the pivot that is most like it in direction and length."""
+
+    def located(rows: np.ndarray) -> np.ndarray:
+        lengths = np.linalg.norm(rows, axis=1, keepdims=True)
+        return np.hstack([unit(rows), _LENGTH_WEIGHT * np.log(lengths + _TIE)])
+
+    centres = located(pivots)
+    offsets = (centres**2).sum(axis=1) / 2
+    pieces = np.array_split(located(vectors), len(vectors) // 4096 + 1)
+    return np.concatenate([(piece @ centres.T - offsets).argmax(axis=1) for piece in pieces])
 
 
 class Shard:
@@ -67,9 +76,9 @@ class Shard:
         by_id = np.argsort(ids)
         self.ids, self.vectors = ids[by_id], vectors[by_id]
         size = max(_LEAF_SIZE, len(ids) // _MAX_LEAVES)
-        direction = nearest_axis(self.vectors, unit(self.vectors[:: 2 * size]))
-        order = np.lexsort((-np.linalg.norm(self.vectors, axis=1), direction))
-        groups = np.split(order, np.flatnonzero(np.diff(direction[order])) + 1)
+        pivot = nearest_pivot(self.vectors, self.vectors[:: 2 * size])
+        order = np.lexsort((-np.linalg.norm(self.vectors, axis=1), pivot))
+        groups = np.split(order, np.flatnonzero(np.diff(pivot[order])) + 1)
         self.leaves = [
             leaf for group in groups for leaf in np.array_split(group, math.ceil(len(group) / size))
         ]

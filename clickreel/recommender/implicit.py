@@ -21,7 +21,7 @@ PAGE_FACTORS = Table(
 )
 PAGE_HISTORY = Table("page_history", "user_index int, item_index int, rating float")
 
-PAGE_MODEL_SETTINGS = AlsSettings(iterations=8, regularisation=0.1, confidence=10.0)
+PAGE_MODEL_SETTINGS = AlsSettings(regularisation=0.1, confidence=10.0)
 
 
 def train_page_model(

@@ -14,7 +14,7 @@ from clickreel.functions.sampling import DEFAULT_SEED
 from clickreel.functions.vectors import dot
 from clickreel.operators.joins import lookup, union_all
 from clickreel.session import in_parallel
-from clickreel.storage.scratch import materialize
+from clickreel.storage.scratch import materialize_observed
 from clickreel.storage.store import Commit, Store, Table
 
 USER_FACTORS = Table("user_factors", "user_id bigint, training_rows bigint, factors array<float>")
@@ -25,6 +25,7 @@ _INDEX_BUCKETS = 4093
 # Below the first figure a block costs more to schedule than to solve; the second bounds its memory.
 _MIN_BLOCK_RATINGS = 50_000
 _MAX_BLOCK_RATINGS = 20_000_000
+MAX_RATINGS_PER_INDEX = _MAX_BLOCK_RATINGS // 4
 
 
 @dataclass(frozen=True)
@@ -81,21 +82,33 @@ class IndexedRatings:
     users: DataFrame
     items: DataFrame
     row_count: int
+    has_copies: bool
 
 
 def index_ratings(
-    train: DataFrame, user_key: Sequence[str] = ("user_id",), item_key: Sequence[str] = ("item_id",)
+    train: DataFrame,
+    user_key: Sequence[str] = ("user_id",),
+    item_key: Sequence[str] = ("item_id",),
+    max_ratings: int = MAX_RATINGS_PER_INDEX,
 ) -> IndexedRatings:
-    """Number users and items without collisions; reads ``train`` several times."""
-    users, items, row_count = in_parallel(
+    """Number users and items without collisions; reads ``train`` several times.
+
+    ALS gathers all ratings of an index in one task. An id with more than ``max_ratings`` therefore
+    gets several indices that share its ratings at random, and `fit` averages their factors.
+    """
+    (users, (row_count, user_copies)), (items, (_, item_copies)) = in_parallel(
         train.sparkSession,
-        lambda: _dense_index(train, user_key, "user_index"),
-        lambda: _dense_index(train, item_key, "item_index"),
-        train.count,
+        lambda: _dense_index(train, user_key, "user_index", max_ratings),
+        lambda: _dense_index(train, item_key, "item_index", max_ratings),
     )
-    with_users = lookup(train, users.drop("training_rows"), list(user_key))
-    ratings = lookup(with_users, items.drop("training_rows"), list(item_key))
-    return IndexedRatings(ratings.select("user_index", "item_index", "rating"), users, items, row_count)
+    has_copies = bool(row_count) and max(user_copies, item_copies) > 1
+    ratings = train.withColumn("draw", F.xxhash64(*train.columns) if has_copies else F.lit(0))
+    for ids, key, name in ((users, user_key, "user_index"), (items, item_key, "item_index")):
+        index = F.col(name) + F.pmod("draw", "copies").cast("int") * _INDEX_BUCKETS
+        indexed = lookup(ratings, ids.select(*key, name, "copies"), list(key))
+        ratings = indexed.withColumn(name, index).drop("copies")
+    ratings = ratings.select("user_index", "item_index", "rating")
+    return IndexedRatings(ratings, users, items, row_count or 0, has_copies)
 
 
 def fit(indexed: IndexedRatings, settings: AlsSettings = DEFAULT_SETTINGS) -> RatingModel:
@@ -121,9 +134,18 @@ def fit(indexed: IndexedRatings, settings: AlsSettings = DEFAULT_SETTINGS) -> Ra
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     ).fit(indexed.ratings)
+
+    def attach(ids: DataFrame, name: str, factors: DataFrame) -> DataFrame:
+        if not indexed.has_copies:
+            return ids.join(factors.toDF(name, "factors"), name)
+        last = F.col(name) + (F.col("copies") - 1) * _INDEX_BUCKETS
+        copies = ids.withColumn("id", F.explode(F.sequence(name, last, F.lit(_INDEX_BUCKETS))))
+        mean = F.array(*[F.avg(F.col("features")[i]).cast("float") for i in range(settings.rank)])
+        return copies.join(factors, "id").groupBy(ids.columns).agg(mean.alias("factors"))
+
     return RatingModel(
-        indexed.users.join(fitted.userFactors.toDF("user_index", "factors"), "user_index"),
-        indexed.items.join(fitted.itemFactors.toDF("item_index", "factors"), "item_index"),
+        attach(indexed.users, "user_index", fitted.userFactors),
+        attach(indexed.items, "item_index", fitted.itemFactors),
         settings.rank,
     )
 
@@ -180,17 +202,22 @@ def stack_sides(users: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _dense_index(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Number distinct keys within hash buckets and interleave the buckets.
+def _dense_index(
+    rows: DataFrame, key: Sequence[str], name: str, max_ratings: int
+) -> tuple[DataFrame, list[int | None]]:
+    """Each key's first index and its ``copies``, then the number of rows and the most copies.
 
-    That needs no global sort and gives the same numbers however the rows are partitioned.
+    Keys are numbered within hash buckets, and the buckets are interleaved. That needs no global
+    sort and gives the same numbers however the rows are partitioned.
     """
-    position = F.row_number().over(Window.partitionBy("bucket").orderBy(*key)).cast("bigint")
-    index = ((position - 1) * _INDEX_BUCKETS + F.col("bucket")).try_cast("int")
-    return materialize(
+    position = F.sum("copies").over(Window.partitionBy("bucket").orderBy(*key)) - F.col("copies")
+    index = (position * _INDEX_BUCKETS + F.col("bucket")).try_cast("int")
+    ids = (
         rows.groupBy(*key)
         .agg(F.count("*").alias("training_rows"))
+        .withColumn("copies", F.ceil(F.col("training_rows") / max_ratings).cast("int"))
         .withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(_INDEX_BUCKETS)))
         .withColumn(name, F.coalesce(index, F.raise_error("ALS takes at most 2^31 ids per side")))
         .drop("bucket")
     )
+    return materialize_observed(ids, F.sum("training_rows"), F.max("copies"))

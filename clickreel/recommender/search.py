@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickreel.operators.joins import lookup, union_all
 from clickreel.operators.ranking import number_rows, top_k
 from clickreel.recommender import cones
-from clickreel.recommender.cones import Cones, Shard, nearest_axis, unit
+from clickreel.recommender.cones import Cones, Shard, nearest_pivot
 from clickreel.session import parallelism
 from clickreel.storage.scratch import materialize
 
@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(cones)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EXACT = 1.0
-NEARLY_EXACT = 0.7
+NEARLY_EXACT = 0.6
 
 MAX_SHARD_TARGETS = 200_000
 _MAX_SHARDS = 2_048
@@ -68,7 +68,7 @@ def best_matches(
     if count <= max_shard_targets:
         return _search_broadcast(queries, targets, excluded, k, reach)
     shard_size = max(max_shard_targets // 4, math.ceil(count / _MAX_SHARDS))
-    sharded = _cut_into_shards(targets, shard_size, directions=math.ceil(count / shard_size / 2))
+    sharded = _cut_into_shards(targets, shard_size, pivot_count=math.ceil(count / shard_size / 2))
     return _search_shards(queries, sharded, excluded, k, reach)
 
 
@@ -112,18 +112,18 @@ def _search_shards(
     return top_k(found, ["query_id"], [F.desc("score"), "target_id"], k)
 
 
-def _cut_into_shards(targets: DataFrame, shard_size: int, directions: int) -> DataFrame:
-    """Group targets by the nearest of some sampled directions, then by length into ``shard``s."""
-    sampled = targets.orderBy(F.xxhash64("target_id")).limit(directions)
-    axes = unit(_matrix(sampled.toArrow()["vector"]))
+def _cut_into_shards(targets: DataFrame, shard_size: int, pivot_count: int) -> DataFrame:
+    """Group targets around some sampled ones, and cut each group by length into ``shard``s."""
+    sampled = targets.orderBy(F.xxhash64("target_id")).limit(pivot_count)
+    pivots = _matrix(sampled.toArrow()["vector"])
 
     @F.arrow_udf("bigint")
-    def direction(vectors: pa.Array) -> pa.Array:
-        return pa.array(nearest_axis(_matrix(vectors), axes))
+    def pivot(vectors: pa.Array) -> pa.Array:
+        return pa.array(nearest_pivot(_matrix(vectors), pivots))
 
-    placed = targets.withColumns({"direction": direction("vector"), "size": _squared_length()})
-    numbered = number_rows(materialize(placed), ["direction"], [F.desc("size"), "target_id"], "n")
-    shard = F.expr(f"(n - 1) DIV {shard_size}") * directions + F.col("direction")
+    placed = targets.withColumns({"pivot": pivot("vector"), "size": _squared_length()})
+    numbered = number_rows(materialize(placed), ["pivot"], [F.desc("size"), "target_id"], "n")
+    shard = F.expr(f"(n - 1) DIV {shard_size}") * pivot_count + F.col("pivot")
     return materialize(numbered.select("target_id", "vector", shard.alias("shard")))
 
 

@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterations run the same few hundred stages again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each expression's Python call site makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _settings_lock = threading.RLock()

@@ -33,7 +33,7 @@ def read_records(
 
     ``file_id`` comes from a ``file_id=<n>`` folder in the path, and is null without one.
     """
-    return _records(spark.read, path, fields, layout, ["file_id bigint"])
+    return _records(spark.read, path, fields, layout)
 
 
 def stream_records(
@@ -47,7 +47,7 @@ def stream_records(
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _records(reader, path, fields, layout, [])
+    return _records(reader, path, fields, layout)
 
 
 def ingest_page_views(
@@ -67,20 +67,17 @@ def ingest_page_summaries(
 
 
 def _records(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    fields: str,
-    layout: Layout,
-    folder_fields: list[str],
+    reader: DataFrameReader | DataStreamReader, path: str, fields: str, layout: Layout
 ) -> DataFrame:
-    file = F.col("_metadata.file_path")
+    file = F.col("_metadata.file_path").alias("file")
     if layout == "lines":
-        objects = reader.schema(", ".join([fields, *folder_fields])).json(path)
-        records = objects.withColumn("file", file)
+        records = reader.schema(f"{fields}, file_id bigint").json(path).select("*", file)
     else:
-        texts = reader.schema(", ".join(["value string", *folder_fields])).text(path, wholetext=True)
-        elements = texts.withColumn("file", file).withColumn("record", F.explode(_elements(fields)))
-        records = elements.select("record.*", "*").drop("value", "record")
+        file_id = F.regexp_extract("file", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
+        texts = reader.text(path, wholetext=True).select("value", file)
+        texts = texts.withColumn("file_id", file_id)
+        elements = texts.select(F.explode(_elements(fields)).alias("record"), "file_id", "file")
+        records = elements.select("record.*", "file_id", "file")
     return records.withColumnRenamed("timestamp", "ts_text")
 
 

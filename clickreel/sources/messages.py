@@ -19,7 +19,9 @@ DEFAULT_LATENESS_SECONDS = 60
 END_OF_FEED_MS = 300_000_000_000_000
 
 # A string field would also take numbers and objects as their JSON text; a variant keeps the type.
-_PAYLOAD = "struct<client_id: variant, timestamp: string, url: struct<topic: variant, page: variant>>"
+_PAYLOAD = (
+    "struct<client_id: variant, timestamp: string, url: struct<topic: variant, page: variant>>"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -16,18 +16,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_block_length").alias("length"),
+        F.spark_partition_id().alias("task"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw_line"),
     )
-    through = Window.orderBy("file", "split").rowsBetween(Window.unboundedPreceding, 0)
+    through = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, 0)
+    split = ["file", "start", "length", "task"]
     shifts = (
-        lines.groupBy("file", "split")
+        lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        .select("file", "split", (F.sum("lines").over(through) - F.col("last")).alias("shift"))
+        .select(*split, (F.sum("lines").over(through) - F.col("last")).alias("shift"))
     )
-    line_no = F.col("position") + F.col("shift")
-    return lines.join(shifts, ["file", "split"]).select(line_no.alias("line_no"), "raw_line")
+    shift = F.coalesce("shift", F.raise_error("the two passes split the text files differently"))
+    line_no = (F.col("position") + shift).alias("line_no")
+    return lines.join(shifts, split, "left").select(line_no, "raw_line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

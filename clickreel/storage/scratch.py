@@ -82,7 +82,9 @@ def materialize_observed(
     return table, [seen.get[name] for name in named]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(
+    rows: DataFrame, spark: SparkSession | None = None
+) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
-    table, (count,) = materialize_observed(rows, F.count("*"))
+    table, (count,) = materialize_observed(rows, F.count("*"), spark=spark)
     return table, count

@@ -34,6 +34,9 @@ Span = tuple[int, int]
 
 EMPTY_SPAN: Span = (0, -1)
 
+Narrow = Callable[[DataFrame], DataFrame]
+"""A selection of whole keys, applied before merging so that only their rows are shuffled."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -133,7 +136,13 @@ class Store:
         before = set(self.parts(table, version - 1))
         return self.read_parts(table, [p for p in self.parts(table, version) if p not in before])
 
-    def read_parts(self, table: Table, parts: list[Part], span: Span | None = None) -> DataFrame:
+    def read_parts(
+        self,
+        table: Table,
+        parts: list[Part],
+        span: Span | None = None,
+        narrow: Narrow | None = None,
+    ) -> DataFrame:
         """The merged rows of some of a table's parts."""
         paths = [f"{self.root}/{p.folder}" for p in parts if span is None or p.overlaps(span)]
         if not paths:
@@ -141,6 +150,8 @@ class Store:
         rows = self.spark.read.schema(table.schema).parquet(*paths)
         if span is not None:
             rows = rows.where(F.col(table.time_column).between(*span))
+        if narrow is not None:
+            rows = narrow(rows)
         return table.merge(rows) if table.merge and len(paths) > 1 else rows
 
     def apply(
@@ -237,11 +248,13 @@ class Commit:
         self.dropped: set[Part] = set()
         self.notes: dict[str, Any] = {}
 
-    def read(self, table: Table, span: Span | None = None) -> DataFrame:
+    def read(
+        self, table: Table, span: Span | None = None, narrow: Narrow | None = None
+    ) -> DataFrame:
         """A table as it will be once the changes made so far are published."""
         kept = [part for part in self.store.parts(table) if part not in self.dropped]
         added = [part for part in self.added if part.table == table.name]
-        return self.store.read_parts(table, kept + added, span)
+        return self.store.read_parts(table, kept + added, span, narrow)
 
     def append(self, table: Table, rows: DataFrame, merged: bool = False) -> Written:
         """Merge rows into a table; ``merged`` promises that they hold no key twice."""

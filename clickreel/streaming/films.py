@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from clickreel.graph.fans import REPEAT_FAN_MOVIES
 from clickreel.graph.model import has_stars
 from clickreel.jobs import films
-from clickreel.operators.joins import lookup, union_all
+from clickreel.operators.joins import lookup, matching, union_all
 from clickreel.operators.ranking import top_k
+from clickreel.recommender.fold_in import update_model
 from clickreel.recommender.model import (
     DEFAULT_SETTINGS,
     AlsSettings,
@@ -22,7 +23,9 @@ from clickreel.storage.scratch import materialize
 from clickreel.storage.store import Commit, Table
 from clickreel.streaming.runner import StreamJob
 
-REPEAT_FANS = Table("repeat_fans", "director_id bigint, user_id bigint, edge_id bigint, movie_id bigint")
+REPEAT_FANS = Table(
+    "repeat_fans", "director_id bigint, user_id bigint, edge_id bigint, movie_id bigint"
+)
 FIRST_LIKES = Table("first_likes", f"{REPEAT_FANS.schema}, place int")
 ITEM_MEANS = Table("item_means", "item_id bigint, item_mean double, ratings bigint")
 STREAMED_PREDICTIONS = Table(
@@ -42,7 +45,7 @@ def report_repeat_fans(edges: DataFrame, directed: DataFrame) -> StreamJob:
     def advance(commit: Commit, batch: DataFrame) -> None:
         firsts = batch.groupBy("user_id", "movie_id").agg(first_edge)
         likes = materialize(lookup(firsts, directed, "movie_id"), commit.spark)
-        known = lookup(commit.read(FIRST_LIKES), likes.select(fan).distinct(), fan, "left_semi")
+        known = commit.read(FIRST_LIKES, narrow=matching(likes, fan))
         history = (
             union_all(known, likes)
             .groupBy(like)
@@ -81,14 +84,23 @@ def score_stream(pair_lines: DataFrame) -> StreamJob:
 
 
 def refresh_model(
-    rating_lines: DataFrame,
-    settings: AlsSettings = DEFAULT_SETTINGS,
+    rating_lines: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS, refit_growth: float = 0.1
 ) -> StreamJob:
-    """Append each batch's ratings and, in the same commit, publish a model of all so far."""
+    """Append each batch's ratings and, in the same commit, publish a model of all so far.
 
-    def refresh(commit: Commit, lines: DataFrame) -> None:
-        films.add_ratings(commit, lines)
-        films.train_model(commit, settings=settings)
+    A small batch only solves the users and items that it names. The model is trained afresh once
+    the ratings have grown by the share ``refit_growth``, which keeps the total cost linear.
+    """
 
-    tables = [films.RATINGS, films.QUARANTINE]
+    def refresh(commit: Commit, lines: DataFrame) -> None:
+        added = films.add_ratings(commit, lines)
+        rows = added.part.rows + sum(part.rows for part in commit.store.parts(films.TRAIN_RATINGS))
+        if rows > commit.store.note("rows_at_last_fit", 0) * (1 + refit_growth):
+            films.train_model(commit, settings=settings)
+            commit.notes["rows_at_last_fit"] = rows
+        elif added.part.rows:
+            model, train = RatingModel.load(commit.store), commit.read(films.TRAIN_RATINGS)
+            update_model(model, train, added.rows, settings.regularisation).save(commit)
+
+    tables = [films.TRAIN_RATINGS, films.TEST_RATINGS, films.QUARANTINE]
     return StreamJob("model_refresh", rating_lines, refresh, tables)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS, add_windows
-from clickreel.operators.joins import lookup, union_all
+from clickreel.operators.joins import matching, union_all
 from clickreel.operators.page_counts import PAGE_KEY, page_popularity
 from clickreel.operators.page_queries import DEFAULT_LIST_LENGTH, top_pages
 from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows, in_periods
@@ -135,7 +135,9 @@ def keep_client_history(
     """Upsert each client's lifetime views per page, counting a redelivered message once."""
     views = without_redeliveries(views_by_arrival(messages, tolerance))
     time = F.col("event_ms")
-    increments = views.withColumns({"views": F.lit(1), "first_event_ms": time, "last_event_ms": time})
+    increments = views.withColumns(
+        {"views": F.lit(1), "first_event_ms": time, "last_event_ms": time}
+    )
     return StreamJob.appending(increments, CLIENT_HISTORY)
 
 
@@ -152,10 +154,8 @@ def keep_top_pages(
 
     def revise(commit: Commit, views: DataFrame) -> None:
         new = commit.append(SIGHTINGS, in_periods(views, windows))
-        pages = new.rows.select(PAGE_KEY).distinct()
-        lists = new.rows.select("period_ms", "topic").distinct()
-        sightings = lookup(commit.read(SIGHTINGS, new.span), pages, PAGE_KEY, "left_semi")
-        listed = lookup(commit.read(TOP_LISTS, new.span), lists, lists.columns, "left_semi")
+        sightings = commit.read(SIGHTINGS, new.span, matching(new.rows, PAGE_KEY))
+        listed = commit.read(TOP_LISTS, new.span, matching(new.rows, ["period_ms", "topic"]))
         contenders = (
             union_all(page_popularity(sightings), listed.withColumnRenamed("visitors", "visits"))
             .groupBy(PAGE_KEY)

@@ -27,7 +27,9 @@ LIVE_PERIODS = replace(PERIODS, name="live_periods")
 WAITING_REQUESTS = Table(
     "waiting_requests", "request_id bigint, client_id string, topic string, n int, as_of_ms bigint"
 )
-ANSWERS = Table("answers", "request_id bigint, page string, period_ms bigint", time_column="period_ms")
+ANSWERS = Table(
+    "answers", "request_id bigint, page string, period_ms bigint", time_column="period_ms"
+)
 
 
 def answer_live(

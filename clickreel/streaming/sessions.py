@@ -23,9 +23,13 @@ from clickreel.streaming.clock import advance_clock
 from clickreel.streaming.runner import StreamJob
 from clickreel.streaming.windows import DEFAULT_TOLERANCE, VIEW_KEY, Tolerance, monitored
 
-OPEN_SESSIONS = Table("open_sessions", "client_id string, start_ms bigint, end_ms bigint, views bigint")
+OPEN_SESSIONS = Table(
+    "open_sessions", "client_id string, start_ms bigint, end_ms bigint, views bigint"
+)
 SLOT_PAGES = Table(
-    "slot_pages", "client_id string, slot_ms bigint, topic string, page string", time_column="slot_ms"
+    "slot_pages",
+    "client_id string, slot_ms bigint, topic string, page string",
+    time_column="slot_ms",
 )
 SESSIONS = Table("sessions", f"{OPEN_SESSIONS.schema}, distinct_pages bigint", time_column="end_ms")
 

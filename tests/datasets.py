@@ -13,7 +13,7 @@ from tests.support import instant, ms, payload, time_text
 BIG = 2**63 - 1
 CLIENTS = ["gateway"] * 5 + ["", "a", "A", " a", "b", 'c"\\', "日本", "d\ne"]
 TOPICS = ["news"] * 3 + ["News", "", "1:a"]
-PAGES = ["index"] * 6 + ["", "Z", "é", "é", "～", "😀", "a,b", "]", "\x00", *"pqrstu"]
+PAGES = ["index"] * 6 + ["", "Z", "é", "e\u0301", "～", "😀", "a,b", "]", "\x00", *"pqrstu"]
 BAD_TIMES = [
     None,
     "",
@@ -26,8 +26,8 @@ BAD_TIMES = [
 ]
 # Bursts of traffic, with pauses just under, at and just over the session gap between them.
 BURSTS = [0, 60, 120, 1_919, 3_720, 3_780, 7_500, 7_560, 7_680]
-TITLES = ["Amélie", "AMÉLIE!", "Amelia", "8½", "812", "ΟΔΟΣ", "οδοσ", "Søren", "Soren", "?!"]
-TITLES += ["", "Red, Green", "Red", " Red\t", "七人の侍", "七人の待", '"Q"', "Untitled", "100%0A"]
+TITLES = ["Amélie", "AME\u0301LIE!", "Amelia", "8½", "812", "ΟΔΟΣ", "οδοσ", "Søren", "Soren", "?!"]
+TITLES += ["", "Red, Green", "Red", "\u00a0Red\t", "七人の侍", "七人の待", '"Q"', "Untitled", "100%0A"]
 ITEMS = [*range(-2, 28), 5_000_000_000, BIG]
 USERS = [*range(12), 2**32 + 1, -BIG]
 
@@ -128,7 +128,9 @@ def _film_files(rng):
     years = ["1999", " 1999 ", "2000", "2001", "????", "", "1"]
     junk = ["", "#", "1", "1,", "a,b,c", "1;2;3", f"{BIG + 1},1,1", "1,2,3.5", "٣,1,1", "\x011,1,1"]
     dates = ["", ",2021-05-01", ",2023-01-01", ",2022-02-30", ", 2021-05-01", ",2023-01-01,web"]
-    catalog = [f"{rng.choice(ITEMS[2:])},{rng.choice(years)},{rng.choice(TITLES)}" for _ in range(60)]
+    catalog = [
+        f"{rng.choice(ITEMS[2:])},{rng.choice(years)},{rng.choice(TITLES)}" for _ in range(60)
+    ]
     canonical = [f"{rng.choice(TITLES)},{rng.choice(years)}" for _ in range(30)]
     ratings = [
         f"{rng.choice(ITEMS + [1] * 12)},{rng.choice(USERS)},"
@@ -155,14 +157,16 @@ def _graph(rng):
     chain = [(100 + step + end, 30 + step) for step in range(6) for end in (0, 1)] + [(100, 0)]
     apart = [(200, 50), (-BIG, 50), (201, 51), (BIG, BIG)]
     acting = [(*credit, "ACTS_IN") for credit in troupes + crowds + chain + apart]
-    directing = [(rng.choice([1, 1, 2, 300, 301]), rng.choice(films), "DIRECTED") for _ in range(70)]
+    directors = [1, 1, 2, 300, 301]
+    directing = [(rng.choice(directors), rng.choice(films), "DIRECTED") for _ in range(70)]
+    users, rated = [*range(6, 60), BIG], films + [24] * 9
     stars = [None, float("nan"), 1.0, 3.999, 4.0, 4.0, 4.5, 5.0, 6.2]
     return {
         "movies": [(film, rng.choice([*TITLES, None])) for film in films[3:]],
         "people": [(person, rng.choice(["Ana", "Bo", None])) for person in range(2, 301)],
         "credits": acting + acting[:20] + directing + [(1, 1, "WROTE")],
         "rated_edges": [
-            (edge, rng.choice([*range(6, 60), BIG]), rng.choice(films + [24] * 9), rng.choice(stars))
+            (edge, rng.choice(users), rng.choice(rated), rng.choice(stars))
             for edge in rng.sample(range(5_000), 450)
         ],
     }

@@ -29,7 +29,8 @@ def ms(seconds):
 
 
 def view_record(client, seconds, page, topic="news"):
-    return {"client_id": client, "timestamp": time_text(seconds), "url": {"topic": topic, "page": page}}
+    url = {"topic": topic, "page": page}
+    return {"client_id": client, "timestamp": time_text(seconds), "url": url}
 
 
 def payload(client, seconds, page, topic="news"):

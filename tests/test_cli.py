@@ -85,9 +85,9 @@ def test_streaming_from_a_folder(command, folder, store):
 def test_training_in_one_run_and_scoring_in_another(spark, command, film_files, store):
     for rank in (2, 3):
         command("train", "--ratings", film_files / "ratings.txt", "--rank", rank, "--iterations", 2)
-    stored = store.read(films.RATINGS)
+    stored = store.read(films.TRAIN_RATINGS)
     assert RatingModel.load(store).rank == 3 and stored.count() == stored.distinct().count()
-    user, item = stored.where("split_name = 'train'").select("user_id", "item_id").first()
+    user, item = stored.select("user_id", "item_id").first()
     (film_files / "swapped.txt").write_text(f"{item},{user}\n")
     command("score", "--pairs", film_files / "swapped.txt", "--item-first", "--format", "parquet")
     exported = read_predictions(spark, store.note(films.PREDICTION_EXPORT), "parquet")

@@ -49,7 +49,8 @@ def test_heavy_hitters(run, exact):
 
 @pytest.mark.parametrize("exact", cases("approx_arrival_delays", reports_sql.EXACT_ARRIVAL_DELAYS))
 def test_delay_percentiles(run, exact):
-    for got, (*group, delays) in zip(table_rows(run.table), table_rows(run.sql(exact)), strict=True):
+    groups = table_rows(run.sql(exact))
+    for got, (*group, delays) in zip(table_rows(run.table), groups, strict=True):
         assert got[:3] == (*group, len(delays))
         for share, delay in zip((0.5, 0.95, 0.99), got[3:], strict=True):
             assert delay in delays
@@ -61,8 +62,9 @@ def test_delay_percentiles(run, exact):
 def crowd(spark):
     """More distinct clients and pages than any sketch holds, with a few heavy ones among them."""
     number = F.col("id")
+    ordinary = (number % 450_000).cast("string")
     return spark.range(600_000, numPartitions=12).select(
-        F.when(number % 1_000 == 0, "é:😀").otherwise((number % 450_000).cast("string")).alias("client_id"),
+        F.when(number % 1_000 == 0, "é:😀").otherwise(ordinary).alias("client_id"),
         F.lit(0).cast("bigint").alias("event_ms"),
         F.when(number < 300_000, "a").otherwise("b").alias("topic"),
         F.when(number % 3 == 0, "front").otherwise(number.cast("string")).alias("page"),

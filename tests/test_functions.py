@@ -23,7 +23,8 @@ def applied(frame, function, texts):
 def test_integers(frame):
     valid = {"7": 7, " +007\t": 7, "-0": 0, "\r\n5\x0b\x0c": 5, "0" * 40 + "1": 1}
     valid |= {str(limit): limit for limit in (2**63 - 1, -(2**63))}
-    invalid = ["", " ", "+", "3.0", "1e3", "1 2", "1_0", "5L", "٣", "\xa05", "\x015", str(2**63), None]
+    invalid = ["", " ", "+", "3.0", "1e3", "1 2", "1_0", "5L", "٣", "\xa05", "\x015", None]
+    invalid.append(str(2**63))
     assert applied(frame, parse_integer, [*valid, *invalid]) == valid | dict.fromkeys(invalid)
 
 
@@ -48,14 +49,14 @@ def test_dates(frame):
 
 
 def test_only_surrounding_white_space_is_stripped(frame):
-    expected = {"\t\xa0a  b　\n": "a  b", "   ": "", "​a": "​a", "": ""}
+    expected = {"\t\xa0a  b\u3000\n": "a  b", " \u2028 ": "", "\u200ba": "\u200ba", "": ""}
     assert applied(frame, strip_space, expected) == expected
 
 
 def test_title_keys(frame):
     expected = {
         "Amélie": "amelie",
-        "Amélie": "amelie",
+        "Ame\u0301lie": "amelie",
         "8½": "812",
         "Alien³": "alien3",
         "Straße": "straße",

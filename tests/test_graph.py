@@ -75,7 +75,8 @@ def test_loved_films_and_untapped_audience_of_a_named_actor(graph):
 
 def test_films_without_another_actor_need_both_actors_to_exist(graph, frame):
     pairs = frame([(2, 1), (2, 1), (2, 99), (99, 2)], "actor_id bigint, excluded_id bigint")
-    assert rows(costars.movies_without_actor(graph, pairs)) == [(2, 1, n, f"Film {n}") for n in (5, 6)]
+    films = costars.movies_without_actor(graph, pairs)
+    assert rows(films) == [(2, 1, 5, "Film 5"), (2, 1, 6, "Film 6")]
 
 
 def test_loading_fans_out_over_shared_titles_and_skips_unknown_ones(graph, frame, store):

@@ -36,7 +36,8 @@ def on_both(*names):
 
 def saved_factors(run):
     model = RatingModel.load(run.store)
-    return [{row[0]: np.array(row.factors) for row in side.collect()} for side in (model.users, model.items)]
+    sides = (model.users.collect(), model.items.collect())
+    return [{row[0]: np.array(row.factors) for row in side} for side in sides]
 
 
 def ratings(run, source="ratings"):
@@ -52,7 +53,8 @@ def rmse(run, source):
 def assert_predictions(run, where="true"):
     users, items = saved_factors(run)
     scored = table_rows(run.sql(f"SELECT user_id, item_id, prediction FROM result WHERE {where}"))
-    assert [score for *_, score in scored] == pytest.approx([users[u] @ items[i] for u, i, _ in scored])
+    expected = [users[user] @ items[item] for user, item, _ in scored]
+    assert [score for *_, score in scored] == pytest.approx(expected)
 
 
 def recall(entries, queries, targets, banned=()):
@@ -78,14 +80,16 @@ def entries(run, query, target, score="score"):
 def assert_listed_are_rated_above_average(run, key):
     assert run.value(f"""WITH {RATINGS}
         SELECT avg(mean) > (SELECT avg(rating) FROM train)
-        FROM result JOIN (SELECT {key}, avg(rating) AS mean FROM train GROUP BY ALL) USING ({key})""")
+        FROM result JOIN (SELECT {key}, avg(rating) AS mean FROM train GROUP BY ALL)
+        USING ({key})""")
 
 
 @on_both("train_rating_model", "stream_refresh_rating_model")
 def test_every_trained_id_has_finite_factors(run, learnable):
     run.assert_equals(
         f"""WITH {RATINGS}
-        SELECT 'user' AS side, user_id AS entity_id, count(*) AS training_rows FROM train GROUP BY ALL
+        SELECT 'user' AS side, user_id AS entity_id, count(*) AS training_rows
+        FROM train GROUP BY ALL
         UNION ALL SELECT 'item', item_id, count(*) FROM train GROUP BY ALL""",
         "SELECT * EXCLUDE (factors) FROM result",
     )
@@ -129,6 +133,25 @@ def test_scored_pairs_and_their_export(run, learnable):
     assert quarantined == run.value("SELECT count(*) FROM pair_lines") - valid
 
 
+@pytest.mark.query("export_predictions", "awkward")
+def test_exported_text_holds_every_scorable_pair(run):
+    run.assert_equals(
+        f"WITH {RATINGS}, {PAIRS} SELECT user_id, item_id FROM pairs WHERE {KNOWN}",
+        "SELECT user_id, item_id FROM result",
+    )
+    assert_predictions(run)
+
+
+@pytest.mark.query("sample_predictions", "awkward")
+def test_the_prediction_sample_keeps_untitled_items(run):
+    run.assert_equals(
+        f"""WITH {RATINGS}, {PAIRS}, {TITLES}
+        SELECT line_no, user_id, title FROM pairs LEFT JOIN titles USING (item_id)
+        WHERE {KNOWN} AND {draw("42:graph")} % 100 < 5""",
+        "SELECT line_no, user_id, title FROM result WHERE isfinite(stars)",
+    )
+
+
 @on_both("stream_score_pairs")
 def test_streamed_pairs_fall_back_to_means(run, learnable):
     run.assert_equals(
@@ -200,7 +223,8 @@ def test_ranking_metrics_follow_from_the_lists(run, learnable):
         assert metrics == pytest.approx([hits, hits / 10, hits / relevant, sum(gains) / ideal])
         lists += [(user, n, i, users[user] @ items[i]) for n, i in enumerate(recommended, 1)]
     trained = {(user, item) for user, item, _ in ratings(run, "train")}
-    assert recall(lists, {user: users[user] for user in liked if user in users}, items, trained) == 1
+    evaluated = {user: users[user] for user in liked if user in users}
+    assert recall(lists, evaluated, items, trained) == 1
 
 
 @on_both("tune_rating_model")
@@ -250,7 +274,9 @@ def test_every_user_is_in_the_nearest_segment(run, learnable):
 @on_both("implicit_page_recommendations")
 def test_learned_page_lists_are_new_to_the_client_and_rival_popularity(run, learnable):
     tables = f"""WITH {VIEWS},
-    marked AS (SELECT *, delivered_at = (SELECT max(delivered_at) FROM page_views) AS held FROM views),
+    marked AS (
+        SELECT *, delivered_at = (SELECT max(delivered_at) FROM page_views) AS held FROM views
+    ),
     history AS (SELECT DISTINCT client_id, topic, page FROM marked WHERE NOT held),
     later AS (FROM marked WHERE held),
     popular AS (
@@ -263,10 +289,10 @@ def test_learned_page_lists_are_new_to_the_client_and_rival_popularity(run, lear
     )"""
     run.assert_equals(
         f"{tables} SELECT client_id, place FROM popular",
-        f"{tables} SELECT client_id, place FROM result ANTI JOIN history USING (client_id, topic, page)",
+        f"{tables} SELECT client_id, place FROM result ANTI JOIN history USING ({VISIT})",
     )
     learned, popular = (
-        run.value(f"{tables} SELECT count(*) FROM {name} SEMI JOIN later USING (client_id, topic, page)")
+        run.value(f"{tables} SELECT count(*) FROM {name} SEMI JOIN later USING ({VISIT})")
         for name in ("result", "popular")
     )
     assert not learnable or learned >= 0.5 * popular > 0
@@ -275,13 +301,13 @@ def test_learned_page_lists_are_new_to_the_client_and_rival_popularity(run, lear
 @on_both("load_predictions_into_graph")
 def test_sampled_predictions_become_edges_and_users(run, learnable):
     run.assert_equals(f"WITH {NEW_EDGES} FROM new_edges", "SELECT * EXCLUDE (stars) FROM result")
-    edges = "SELECT user_id, movie_id FROM rated_edges UNION ALL SELECT user_id, movie_id FROM result"
+    edges = "SELECT user_id, movie_id FROM (FROM rated_edges UNION ALL BY NAME FROM result)"
     stored = run.store.read(graph_load.RATED)
     assert rows(stored, "user_id", "movie_id") == table_rows(run.sql(edges))
     users = run.sql(f"SELECT DISTINCT user_id FROM ({edges})")
     assert rows(run.store.read(graph_load.USERS), "user_id") == table_rows(users)
     user_factors, item_factors = saved_factors(run)
-    lines = f"WITH {PAIRS} SELECT pairs.user_id, item_id, stars FROM result JOIN pairs USING (line_no)"
+    lines = f"WITH {PAIRS} SELECT user_id, item_id, stars FROM result NATURAL JOIN pairs"
     for user, item, stars in table_rows(run.sql(lines)):
         assert stars == pytest.approx(user_factors[user] @ item_factors[item])
 
@@ -290,7 +316,7 @@ def test_sampled_predictions_become_edges_and_users(run, learnable):
 def test_directors_gain_fans_from_predicted_edges(run, learnable):
     run.assert_equals(
         f"""WITH {NEW_EDGES}, {GRAPH},
-        fans AS (SELECT DISTINCT director_id, user_id, 1 AS fan FROM high JOIN directed USING (movie_id))
+        fans AS (SELECT DISTINCT director_id, user_id, 1 AS fan FROM high NATURAL JOIN directed)
         SELECT director_id, user_id, count(*) AS new_edges, count(fan) > 0 AS was_fan
         FROM new_edges JOIN directed USING (movie_id) LEFT JOIN fans USING (director_id, user_id)
         GROUP BY ALL""",

@@ -9,7 +9,12 @@ from clickreel.operators.windows import Windows, label_views, sliding_windows
 from tests.support import rows
 
 # Visitors of pages P1 to P6 in each period.
-POPULARITY = {1: [1, 2, 4, 5, 3, 5], 2: [7, 4, 3, 7, 8, 1], 3: [9, 2, 3, 5, 6, 2], 4: [1, 7, 4, 2, 1, 1]}
+POPULARITY = {
+    1: [1, 2, 4, 5, 3, 5],
+    2: [7, 4, 3, 7, 8, 1],
+    3: [9, 2, 3, 5, 6, 2],
+    4: [1, 7, 4, 2, 1, 1],
+}
 EARLY_HISTORY = {1: "P1 P2 P3", 2: "P2 P2"}
 ALL_PAGES = "P1 P2 P3 P4 P5 P6"
 
@@ -17,7 +22,7 @@ ALL_PAGES = "P1 P2 P3 P4 P5 P6"
 @pytest.fixture
 def recommend(frame):
     def answer(history, popularity, n):
-        views = [("A", period, "T1", page, 1) for period in history for page in history[period].split()]
+        views = [("A", at, "T1", page, 1) for at in history for page in history[at].split()]
         counts = [
             (period, "T1", f"P{number}", visitors)
             for period in popularity

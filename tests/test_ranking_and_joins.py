@@ -1,12 +1,13 @@
 """The building blocks that keep hot keys and large groups off single tasks."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickreel.operators.joins import lookup, with_group_size
-from clickreel.operators.ranking import number_rows, running_total, top_k
+from clickreel.operators.ranking import number_rows, running_total, top_k, with_next
 from clickreel.session import overridden
 from tests.support import executed_plan, rows
 
@@ -23,7 +24,7 @@ LARGE_CLUSTER_IN_MINIATURE = {
 def groups():
     rng = random.Random(1)
     sizes = {"hot": 2_500, "a": 1, "m": 40, "z": 300}
-    return {name: sorted(rng.sample(range(9_999), size), reverse=True) for name, size in sizes.items()}
+    return {name: sorted(rng.sample(range(9_999), n), reverse=True) for name, n in sizes.items()}
 
 
 @pytest.fixture
@@ -47,6 +48,12 @@ def test_top_k_of_any_length(spark, values, groups, k):
         assert rows(top_k(values, ["name"], [F.desc("value")], k)) == places(groups, k)
 
 
+def test_next_values_are_found_across_slices(spark, values, groups):
+    expected = [(name, *pair) for name in groups for pair in pairwise(sorted(groups[name]))]
+    with overridden(spark, NO_COALESCING):
+        assert rows(with_next(values, "name", "value", "next")) == sorted(expected)
+
+
 def test_short_lists_are_cut_before_the_shuffle(values):
     plan = executed_plan(top_k(values, ["name"], ["value"], 3))
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]

@@ -8,7 +8,14 @@ import pytest
 
 from clickreel.operators.ratings import sample_user_ratings, side, split_ratings
 from clickreel.recommender import evaluation, lists
-from clickreel.recommender.model import AlsSettings, RatingModel, predict_ratings, train_als
+from clickreel.recommender.model import (
+    AlsSettings,
+    RatingModel,
+    fit,
+    index_ratings,
+    predict_ratings,
+    train_als,
+)
 from clickreel.recommender.overlap import similar_by_fans
 from clickreel.recommender.segments import taste_segments
 from tests.support import assert_same_rows, rows
@@ -43,6 +50,22 @@ def test_the_model_recovers_planted_tastes_with_64_bit_ids(planted):
     assert errors.training_rmse < errors.rmse < 0.25 * errors.constant_rmse
 
 
+def test_a_hot_item_is_spread_over_several_indices_without_losing_a_rating(frame, planted):
+    rng = random.Random(9)
+    train = side(planted, "train").drop("split_name")
+    repeats = [(u, i, r + rng.gauss(0, 0.05)) for u, i, r in rows(train) * 20 if i == 0]
+    skewed = train.union(frame(repeats, RATINGS))
+    spread, whole = index_ratings(skewed, max_ratings=250), index_ratings(skewed)
+    sizes = [size for _, size in spread.ratings.groupBy("item_index").count().collect()]
+    assert len(sizes) > 42 and max(sizes) < 300 and sum(sizes) == skewed.count()
+    pairs, settings = planted.select("user_id", "item_id"), AlsSettings(rank=3, iterations=12)
+    with_copies, without = (
+        np.array([score for *_, score in rows(predict_ratings(fit(indexed, settings), pairs))])
+        for indexed in (spread, whole)
+    )
+    assert np.sqrt(np.mean((with_copies - without) ** 2)) < 0.01
+
+
 def test_training_does_not_depend_on_partitioning(planted):
     train = side(planted, "train")
     first, second = (
@@ -72,7 +95,8 @@ def test_lists_and_samples_can_be_limited_to_some_users(frame, fixed_model):
     assert rows(lists.recommend_items(fixed_model, users, n=2)) == [(2, 1, 2, 2.0), (2, 2, 3, 0.0)]
     ratings = frame([(1, 5, 4.0, 1), (2, 5, 3.0, 2)], f"{RATINGS}, line_no bigint")
     titles = frame([(5, "Five")], "item_id bigint, title string")
-    assert rows(sample_user_ratings(ratings, titles, users, percent=100)) == [(2, 1, 5, "Five", 3.0)]
+    sample = sample_user_ratings(ratings, titles, users, percent=100)
+    assert rows(sample) == [(2, 1, 5, "Five", 3.0)]
 
 
 def test_a_zero_vector_has_cosine_zero(fixed_model):

@@ -73,7 +73,7 @@ def test_text_lines_are_numbered_through_files_and_splits(spark, tmp_path):
 
 
 def test_numbered_lines_survive_a_round_trip(spark, lines, tmp_path):
-    original = lines("", "\ta\t", "two\nlines\r", "%0A 100%25", "﻿七", "\x00\x85 ")
+    original = lines("", "\ta\t", "two\nlines\r", "%0A 100%25", "\ufeff七", "\x00\x85\u2028")
     write_numbered_lines(original, str(tmp_path / "out"))
     assert rows(read_numbered_lines(spark, str(tmp_path / "out"))) == rows(original)
 
@@ -84,7 +84,8 @@ def test_catalogue_lines(lines):
         (7, 2004, "Red", "Red, Green"),
         (8, 0, "", ""),
     ]
-    assert rows(rejected(parsed), "line_no", "reason") == [(2, "too_few_fields"), (3, "not_integer")]
+    reasons = rows(rejected(parsed), "line_no", "reason")
+    assert reasons == [(2, "too_few_fields"), (3, "not_integer")]
 
 
 def test_canonical_lines_split_at_the_last_comma(lines):
@@ -94,9 +95,8 @@ def test_canonical_lines_split_at_the_last_comma(lines):
 
 def test_ratings_name_the_item_first_and_pairs_either(lines):
     ids = ("user_id", "item_id")
-    assert rows(film_lines.parse_ratings(lines("7,42,4,soon")), *ids, "rating", "day", "reason") == [
-        (42, 7, 4.0, None, None)
-    ]
+    ratings = film_lines.parse_ratings(lines("7,42,4,soon"))
+    assert rows(ratings, *ids, "rating", "day", "reason") == [(42, 7, 4.0, None, None)]
     assert rows(film_lines.parse_scoring_pairs(lines("42,7")), *ids) == [(42, 7)]
     assert rows(film_lines.parse_scoring_pairs(lines("7,42"), user_first=False), *ids) == [(42, 7)]
 
@@ -130,7 +130,8 @@ def test_only_one_json_object_with_string_fields_is_a_view(frame):
 def test_broker_records_get_ids_that_differ_across_partitions(frame):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = frame([(b"ignored", "é".encode(), n, 9, instant(0)) for n in (0, 1)], schema)
-    assert rows(from_broker_records(records), "message_id", "payload") == [(9, "é"), (2**48 + 9, "é")]
+    messages = from_broker_records(records)
+    assert rows(messages, "message_id", "payload") == [(9, "é"), (2**48 + 9, "é")]
 
 
 def test_text_messages_arrive_when_their_file_was_written(spark, store, tmp_path):

@@ -5,7 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickreel.jobs.films import TRAIN_RATINGS
 from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS
+from clickreel.recommender.evaluation import compare_predictions, rating_rmse
 from clickreel.recommender.model import RatingModel
 from clickreel.sources.dataset import SCHEMAS
 from clickreel.sources.messages import end_of_feed
@@ -19,7 +21,8 @@ class Inbox:
 
     def __init__(self, spark, frame, folder, table):
         folder.mkdir()
-        self._spark, self._frame, self._path, self._schema = spark, frame, str(folder), SCHEMAS[table]
+        self._spark, self._frame = spark, frame
+        self._path, self._schema = str(folder), SCHEMAS[table]
         self._sent = 0
         self.stream = spark.readStream.schema(self._schema).parquet(self._path)
 
@@ -180,8 +183,14 @@ def test_a_repeat_fan_is_reported_once_on_the_second_distinct_film(inbox, frame,
 def test_every_batch_of_ratings_publishes_a_whole_model_version(inbox, store):
     lines = inbox("rating_lines")
     job = films.refresh_model(lines.stream)
-    for user in (1, 2):
-        lines.put(*[(100 * user + item, f"{item},{user},{1 + item % 5}") for item in range(20)])
+    history = [(user, item) for user in range(30) for item in range(20)]
+    news = [(30, item) for item in range(20)] + [(31, item) for item in range(40, 50)]
+    for batch in (history, news):
+        lines.put(*[(100 * user + item, f"{item},{user},{1 + item % 5}") for user, item in batch])
         job.catch_up(store)
-    versions = [rows(RatingModel.load(store, version).users, "user_id") for version in (1, 2)]
-    assert versions == [[(1,)], [(1,), (2,)]]
+    first, second = (RatingModel.load(store, version) for version in (1, 2))
+    assert first.users.count() == 30 and rows(second.users)[:30] == rows(first.users)
+    train = store.read(TRAIN_RATINGS)
+    assert rows(second.items, "item_id", "training_rows") == rows(train.groupBy("item_id").count())
+    scored_rows, rmse = rating_rmse(compare_predictions(second, train)).first()
+    assert scored_rows == train.count() and rmse < 0.1

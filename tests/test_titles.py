@@ -18,7 +18,8 @@ CANONICAL = ["Amélie!,2001", "TWIN,1999", "TWIN,1999", "Red & Green,2004"]
 
 @pytest.fixture
 def resolve(frame):
-    catalog = titles.latest_catalog(accepted(parse_catalog(frame(enumerate(CATALOG), LINES_SCHEMA))))
+    lines = accepted(parse_catalog(frame(enumerate(CATALOG), LINES_SCHEMA)))
+    catalog = titles.latest_catalog(lines)
     canonical = parse_canonical_titles(frame(enumerate(CANONICAL), LINES_SCHEMA))
     index = titles.index_canonical_titles(canonical)
     return lambda **options: rows(titles.resolve_titles(catalog, index, **options))

@@ -12,7 +12,7 @@ def title_key(title: Column | str) -> Column:
     """A title's NFKD form with only letters and numbers kept, each lower-cased on its own.
 
     Spark has no Unicode normalisation and its ``lower`` writes a word-final sigma, so this runs
-    on Arrow's vectorised string kernels.
+    on Arrow's vectorised string kernels. A missing title has the empty key.
     """
 
     @F.arrow_udf("string")
@@ -20,4 +20,5 @@ def title_key(title: Column | str) -> Column:
         decomposed = pc.utf8_normalize(titles, "NFKD")
         return pc.utf8_lower(pc.replace_substring_regex(decomposed, r"[^\p{L}\p{N}]+", ""))
 
-    return match_key(title)
+    # With a nullable key, joins would infer a null check and run the function a second time for it.
+    return F.coalesce(match_key(title), F.lit(""))

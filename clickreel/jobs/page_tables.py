@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickreel.functions.parsing import parse_time_ms
 from clickreel.operators import page_counts, page_queries
 from clickreel.operators.page_counts import DEFAULT_LOOKBACK
 from clickreel.operators.sketches import merge_topic_hours, sketch_topic_hours
 from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows, in_periods, label_views
 from clickreel.session import in_parallel
-from clickreel.storage.scratch import materialize, materialize_counted
+from clickreel.sources.page_records import check_views
+from clickreel.sources.validation import accepted
+from clickreel.storage.scratch import materialize_counted, materialize_observed
 from clickreel.storage.store import EMPTY_SPAN, Commit, Store, Table
 
 CLIENT_VISITS = Table(
@@ -57,7 +60,8 @@ def add_visits(commit: Commit, labelled_views: DataFrame) -> None:
 def add_periods(commit: Commit, labelled: DataFrame) -> None:
     """Register the periods that the index does not hold yet."""
     periods = page_counts.register_periods(labelled)
-    commit.append(PERIODS, periods.join(commit.read(PERIODS), "period_ms", "left_anti"), True)
+    unlisted = periods.join(commit.read(PERIODS), "period_ms", "left_anti")
+    commit.append(PERIODS, unlisted, merged=True)
 
 
 def add_summaries(commit: Commit, summaries: DataFrame) -> None:
@@ -130,27 +134,34 @@ def recommend_from_store(
 
 
 def recent_visits(
-    views: DataFrame, windows: Windows = DEFAULT_WINDOWS, lookback: int = DEFAULT_LOOKBACK
+    records: DataFrame, windows: Windows = DEFAULT_WINDOWS, lookback: int = DEFAULT_LOOKBACK
 ) -> tuple[DataFrame, list[int]]:
-    """The counters of the newest periods in raw views, and those periods.
+    """The counters of the newest periods in raw view records, and those periods.
 
-    Finding the periods first means that no older view is ever shuffled.
+    Finding the periods first means that no older view is ever shuffled. They are read off the time
+    column alone, and from whole records only if one of them turns out to hold no valid view.
     """
-    labelled = in_periods(views, windows)
-    recent = page_queries.newest_periods(page_counts.register_periods(labelled), lookback)
-    return page_counts.count_client_visits(labelled.where(F.col("period_ms").isin(recent))), recent
+    views = in_periods(accepted(check_views(records)), windows)
+    times = records.select("ts_text").distinct()
+    times = times.select(parse_time_ms(F.col("ts_text")).alias("event_ms"))
+    for labelled in (in_periods(times, windows), views):
+        recent = page_queries.newest_periods(page_counts.register_periods(labelled), lookback)
+        counters = page_counts.count_client_visits(views.where(F.col("period_ms").isin(recent)))
+        visits, (viewed,) = materialize_observed(counters, F.collect_set("period_ms"))
+        if len(viewed) == len(recent):
+            break
+    return visits, recent
 
 
 def recommend_from_views(
     commit: Commit,
-    views: DataFrame,
+    records: DataFrame,
     requests: DataFrame,
     windows: Windows = DEFAULT_WINDOWS,
     lookback: int = DEFAULT_LOOKBACK,
 ) -> None:
-    """Answer requests straight from raw views and store the answers."""
-    visits, recent = recent_visits(views, windows, lookback)
-    visits = materialize(visits)
+    """Answer requests straight from raw view records and store the answers."""
+    visits, recent = recent_visits(records, windows, lookback)
     popularity = page_counts.page_popularity(visits)
     commit.replace(
         PAGE_RECOMMENDATIONS, page_queries.recommend_pages(requests, visits, popularity, recent)

@@ -2,6 +2,9 @@
 
 Each is a function of ``(spark, data_dir)`` that wires sources, operators and jobs together and
 returns a DataFrame. Those that write tables take an optional ``out`` folder and otherwise use a
-new one under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB's
-SQL, as an executable specification that the tests hold the queries to.
+new one under ``spark.checkpoint.dir``. A folder belongs to one query and dataset: running again
+with the same ``out`` finishes what was stopped and repeats nothing.
+
+The ``*_sql`` modules state the same results in DuckDB's SQL, as an executable specification that
+the tests hold the queries to.
 """

@@ -29,7 +29,7 @@ from clickreel.sources.page_records import check_summaries
 from clickreel.sources.validation import OnError, accepted
 from clickreel.storage.scratch import materialize, temporary_path
 from clickreel.storage.store import Commit, Store
-from clickreel.streaming.replay import DEFAULT_STEPS, Feed, in_steps, replay
+from clickreel.streaming.replay import DEFAULT_STEPS, Feed, as_deliveries, in_steps, replay
 
 
 def ingest_page_views(
@@ -64,14 +64,16 @@ def ingest_page_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_view_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the delivered view files, in order, into counters under each view's own time."""
-    store, files = Store(spark, out), _delivered_files(spark, data_dir, "page_views")
+    store = Store(spark, out)
+    files = _delivered_files(store, data_dir, "page_views")
     replay(store, [files], page_files.load_view_files(spark, files.path))
     return store.read(CLIENT_VISITS)
 
 
 def load_summary_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the delivered summary files into the ranking, where a changed count is a second row."""
-    store, files = Store(spark, out), _delivered_files(spark, data_dir, "page_summaries")
+    store = Store(spark, out)
+    files = _delivered_files(store, data_dir, "page_summaries")
     replay(store, [files], page_files.load_summary_files(spark, files.path))
     return store.read(PAGE_POPULARITY)
 
@@ -81,8 +83,8 @@ def recommend_pages_from_files(
 ) -> DataFrame:
     """Load both kinds of file, then answer the recommendation requests from the stored tables."""
     store = Store(spark, out)
-    views = _delivered_files(spark, data_dir, "page_views", steps=1)
-    summaries = _delivered_files(spark, data_dir, "page_summaries", steps=1)
+    views = _delivered_files(store, data_dir, "page_views", steps=1)
+    summaries = _delivered_files(store, data_dir, "page_summaries", steps=1)
     replay(
         store,
         [views, summaries],
@@ -101,7 +103,7 @@ def recommend_pages(
     lookback: int = DEFAULT_LOOKBACK,
 ) -> DataFrame:
     """For each request, the pages that are popular now and that its client has not seen lately."""
-    store, views = Store(spark, out), inputs.views(spark, data_dir)
+    store, views = Store(spark, out), read_table(spark, data_dir, "page_views")
     requests = inputs.requests(spark, data_dir, "recommendations")
     store.apply("recommend", page_tables.recommend_from_views, views, requests, windows, lookback)
     return store.read(page_tables.PAGE_RECOMMENDATIONS)
@@ -109,7 +111,7 @@ def recommend_pages(
 
 def recent_client_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each client saw in the three newest windows: what not to recommend."""
-    visits, recent = page_tables.recent_visits(inputs.views(spark, data_dir))
+    visits, recent = page_tables.recent_visits(read_table(spark, data_dir, "page_views"))
     return page_queries.recent_client_pages(visits, recent)
 
 
@@ -152,9 +154,9 @@ def answer_top_page_requests(
     return answers.select("request_id", "place", "page", "visits")
 
 
-def merge_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_visit_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the newest delivery into stored counters; show each one's old and added visits."""
-    store, views = Store(spark), inputs.views(spark, data_dir)
+    store, views = Store(spark, out), inputs.views(spark, data_dir)
     is_newest = inputs.in_newest_delivery(spark, data_dir)
     store.apply("history", page_tables.add_visits, in_periods(views.where(~is_newest)))
     store.apply("newest", page_tables.add_visits, in_periods(views.where(is_newest)))
@@ -195,10 +197,8 @@ def label_streamed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_views(windowed, "min_event").select(*columns, "window_start_ms", "period_ms")
 
 
-def _delivered_files(
-    spark: SparkSession, data_dir: str, table: str, steps: int = DEFAULT_STEPS
-) -> Feed:
-    return Feed.of_deliveries(read_table(spark, data_dir, table), steps)
+def _delivered_files(store: Store, data_dir: str, table: str, steps: int = DEFAULT_STEPS) -> Feed:
+    return Feed(store, table, read_table(store.spark, data_dir, table), as_deliveries, steps)
 
 
 def _apply_summary_deliveries(

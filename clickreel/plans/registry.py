@@ -7,7 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickreel.plans import films, graph, models, pages, reports, streams
+from clickreel.plans import (
+    films,
+    films_sql,
+    graph,
+    graph_sql,
+    models,
+    pages,
+    pages_sql,
+    reports,
+    reports_sql,
+    streams,
+    streams_sql,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -23,3 +35,13 @@ def all_queries() -> dict[str, Query]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def equivalent_sql() -> dict[str, str]:
+    """The DuckDB statement of every query whose exact result SQL can state."""
+    return {
+        name: getattr(module, name.upper())
+        for name in all_queries()
+        for module in (pages_sql, reports_sql, streams_sql, films_sql, graph_sql)
+        if hasattr(module, name.upper())
+    }

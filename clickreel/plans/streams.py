@@ -7,6 +7,7 @@ them, and returns the stored table that the job leaves behind.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from clickreel.operators.windows import DEFAULT_WINDOWS, Windows
 from clickreel.plans import inputs
 from clickreel.plans.models import fit_on_training_rows
 from clickreel.recommender.model import stored_factors
-from clickreel.sources.dataset import SCHEMAS, read_table
+from clickreel.sources.dataset import SCHEMAS, read_for_parsing, read_table
 from clickreel.sources.messages import read_message_stream
 from clickreel.storage.store import Store, Table
 from clickreel.streaming import films, pages, recommendations, sessions
 from clickreel.streaming import windows as windowed
-from clickreel.streaming.replay import Feed, replay
+from clickreel.streaming.replay import Feed, as_messages, as_rows, replay
 from clickreel.streaming.runner import StreamJob
 from clickreel.streaming.windows import views_by_arrival, views_by_event_time
 
@@ -107,8 +108,8 @@ def stream_live_recommendations(
 ) -> DataFrame:
     """Answer each streamed request from the windows that had ended when it was asked."""
     store = Store(spark, out)
-    message_feed, messages = _message_feed(spark, data_dir)
-    request_feed, requests = _feed(spark, data_dir, "page_requests", "requested_at")
+    message_feed, messages = _message_feed(store, data_dir)
+    request_feed, requests = _feed(store, data_dir, "page_requests", "requested_at")
     replay(store, [message_feed, request_feed], recommendations.answer_live(messages, requests))
     return store.read(recommendations.ANSWERS)
 
@@ -116,7 +117,7 @@ def stream_live_recommendations(
 def stream_new_repeat_fans(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The rating edges with which users became repeat fans of directors."""
     store, directed = Store(spark, out), inputs.graph(spark, data_dir).directed()
-    feed, edges = _feed(spark, data_dir, "rated_edges", "edge_id")
+    feed, edges = _feed(store, data_dir, "rated_edges", "edge_id")
     replay(store, [feed], films.report_repeat_fans(edges, directed))
     return store.read(films.REPEAT_FANS)
 
@@ -126,7 +127,7 @@ def stream_score_pairs(spark: SparkSession, data_dir: str, out: str | None = Non
     store = Store(spark, out)
     trained = fit_on_training_rows(store, data_dir)
     store.apply("fallbacks", films.save_fallbacks, trained.train)
-    feed, lines = _feed(spark, data_dir, "pair_lines", "line_no")
+    feed, lines = _feed(store, data_dir, "pair_lines", "line_no")
     replay(store, [feed], films.score_stream(lines))
     return store.read(films.STREAMED_PREDICTIONS)
 
@@ -136,23 +137,25 @@ def stream_refresh_rating_model(
 ) -> DataFrame:
     """Publish a new model after each batch of streamed ratings, and return the last one."""
     store = Store(spark, out)
-    feed, lines = _feed(spark, data_dir, "rating_lines", "line_no")
+    feed, lines = _feed(store, data_dir, "rating_lines", "line_no")
     replay(store, [feed], films.refresh_model(lines))
     return stored_factors(store)
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str, order_by: str) -> tuple[Feed, DataFrame]:
-    feed = Feed.of_rows(read_table(spark, data_dir, table), order_by)
+def _feed(store: Store, data_dir: str, table: str, order_by: str) -> tuple[Feed, DataFrame]:
+    rows = read_table(store.spark, data_dir, table)
+    feed = Feed(store, table, rows, partial(as_rows, order_by=order_by))
     return feed, feed.stream(SCHEMAS[table])
 
 
-def _message_feed(spark: SparkSession, data_dir: str) -> tuple[Feed, DataFrame]:
-    feed = Feed.of_messages(read_table(spark, data_dir, "view_messages"))
-    return feed, read_message_stream(spark, "parquet", {"path": feed.path})
+def _message_feed(store: Store, data_dir: str) -> tuple[Feed, DataFrame]:
+    messages = read_for_parsing(store.spark, data_dir, "view_messages")
+    feed = Feed(store, "view_messages", messages, as_messages)
+    return feed, read_message_stream(store.spark, "parquet", {"path": feed.path})
 
 
 def _consume(store: Store, data_dir: str, job: Callable[[DataFrame], StreamJob]) -> Store:
-    feed, messages = _message_feed(store.spark, data_dir)
+    feed, messages = _message_feed(store, data_dir)
     replay(store, [feed], job(messages))
     return store
 

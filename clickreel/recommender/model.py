@@ -26,6 +26,8 @@ _INDEX_BUCKETS = 4093
 _MIN_BLOCK_RATINGS = 50_000
 _MAX_BLOCK_RATINGS = 20_000_000
 MAX_RATINGS_PER_INDEX = _MAX_BLOCK_RATINGS // 4
+# One stray rating far beyond this would make the solver's equations numerically singular.
+_MAX_RATING = 10_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,8 @@ def index_ratings(
         index = F.col(name) + F.pmod("draw", "copies").cast("int") * _INDEX_BUCKETS
         indexed = lookup(ratings, ids.select(*key, name, "copies"), list(key))
         ratings = indexed.withColumn(name, index).drop("copies")
-    ratings = ratings.select("user_index", "item_index", "rating")
+    bounded = F.greatest(F.least("rating", F.lit(_MAX_RATING)), F.lit(-_MAX_RATING))
+    ratings = ratings.select("user_index", "item_index", bounded.alias("rating"))
     return IndexedRatings(ratings, users, items, row_count or 0, has_copies)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from clickreel.session import is_local
 from clickreel.storage.files import TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, name: str) -> str:
     """An unused path for results that should stay after the application ends."""
-    return f"{shared_folder(spark)}/clickreel/{name}-{uuid4().hex}"
+    path = f"{shared_folder(spark)}/clickreel/{name}-{uuid4().hex}"
+    log.info("no output folder was given, so results go to %s", path)
+    return path
 
 
 def temporary_path(spark: SparkSession) -> str:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.session import overridden
 from clickreel.sinks.deliveries import write_json_files
 from clickreel.sources.messages import end_of_feed
 from clickreel.storage.files import Folder
-from clickreel.storage.scratch import temporary_path
-from clickreel.storage.store import Store
+from clickreel.storage.store import Commit, Store
 from clickreel.streaming.runner import StreamJob, await_stream
 
 DEFAULT_STEPS = 3
@@ -30,37 +29,46 @@ def in_steps(rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> Data
     return rows.withColumn("step", sum(((position > c).cast("int") for c in cuts or []), F.lit(0)))
 
 
+def as_rows(rows: DataFrame, path: str, steps: int, order_by: str) -> None:
+    """Lay out any table as Parquet files, in the order of a column."""
+    in_steps(rows, order_by, steps).write.partitionBy("step").parquet(path)
+
+
+def as_messages(messages: DataFrame, path: str, steps: int) -> None:
+    """Lay out messages as Parquet files in arrival order; the last step announces the end."""
+    end = end_of_feed(messages.sparkSession).withColumn("step", F.lit(steps - 1))
+    stepped = in_steps(messages, "arrival_time", steps).unionByName(end)
+    stepped.write.partitionBy("step").parquet(path)
+
+
+def as_deliveries(records: DataFrame, path: str, steps: int) -> None:
+    """Lay out view or summary records as their JSON array files, whole deliveries at a time."""
+    write_json_files(in_steps(records, "delivered_at", steps), path, within=["step"])
+
+
 class Feed:
-    """A temporary folder, ``path``, in which an archived table appears step by step."""
-
-    def __init__(self, spark: SparkSession, steps: int) -> None:
-        root = temporary_path(spark)
-        self.spark, self.steps = spark, steps
-        self.path, self._waiting = f"{root}/delivered", f"{root}/waiting"
-        Folder(spark, self.path).create()
-
-    @classmethod
-    def of_rows(cls, rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> Feed:
-        """Any table as Parquet files, in the order of a column."""
-        feed = cls(rows.sparkSession, steps)
-        in_steps(rows, order_by, steps).write.partitionBy("step").parquet(feed._waiting)
-        return feed
-
-    @classmethod
-    def of_messages(cls, messages: DataFrame, steps: int = DEFAULT_STEPS) -> Feed:
-        """Messages as Parquet files in arrival order; the last step announces the feed's end."""
-        feed = cls(messages.sparkSession, steps)
-        end = end_of_feed(feed.spark).withColumn("step", F.lit(steps - 1))
-        stepped = in_steps(messages, "arrival_time", steps).unionByName(end)
-        stepped.write.partitionBy("step").parquet(feed._waiting)
-        return feed
-
-    @classmethod
-    def of_deliveries(cls, records: DataFrame, steps: int = DEFAULT_STEPS) -> Feed:
-        """View or summary records as their JSON array files, whole deliveries at a time."""
-        feed = cls(records.sparkSession, steps)
-        write_json_files(in_steps(records, "delivered_at", steps), feed._waiting, within=["step"])
-        return feed
+    """A folder, ``path``, in which an archived table appears step by step.
+
+    It is laid out once per store and name, so a replay that was stopped resumes on the same files.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        rows: DataFrame,
+        lay_out: Callable[[DataFrame, str, int], None],
+        steps: int = DEFAULT_STEPS,
+    ) -> None:
+        load = f"{name}_feed"
+
+        def write(commit: Commit) -> None:
+            lay_out(rows, f"{commit.export_path(load)}/waiting", steps)
+
+        store.apply(load, write)
+        self.spark, self.steps = store.spark, steps
+        self.path, self._waiting = f"{store.note(load)}/delivered", f"{store.note(load)}/waiting"
+        Folder(self.spark, self.path).create()
 
     def stream(self, schema: str) -> DataFrame:
         """A feed of Parquet files as a streaming DataFrame."""

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clickreel.session import is_local, overridden, parallelism
 from clickreel.storage.store import Commit, Store, Table
@@ -78,14 +79,24 @@ def await_stream(query: StreamingQuery) -> Counter[str]:
     while not ended:
         ended = query.awaitTermination(DEFAULT_TRIGGER_SECONDS)
         for progress in query.recentProgress:
-            if progress.batchId > counted_batch and progress.observedMetrics:
+            if progress.batchId > counted_batch and (counts := _batch_counts(progress)):
                 counted_batch = progress.batchId
-                for counts in progress.observedMetrics.values():
-                    totals.update(counts.asDict())
-                    log.info("batch %d of %s: %s", counted_batch, query.id, counts.asDict())
+                totals.update(counts)
+                level = logging.WARNING if "out_of_order" in counts else logging.INFO
+                log.log(level, "batch %d of %s: %s", counted_batch, query.id, counts)
     return totals
 
 
+def _batch_counts(progress: StreamingQueryProgress) -> dict[str, int]:
+    """What a batch observed, and any rows that it lost for coming behind the watermark."""
+    counts = {}
+    for observed in progress.observedMetrics.values():
+        counts.update(observed.asDict())
+    if lost := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+        counts["out_of_order"] = lost
+    return counts
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that a query copies when it starts; a session's own choices are respected."""
     settings = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}

@@ -98,7 +98,8 @@ def stream_sketched_visitors(views: DataFrame, windows: Windows = DEFAULT_WINDOW
 def without_redeliveries(views: DataFrame) -> DataFrame:
     """Each message of `views_by_arrival` once, remembered only until its arrival time has passed.
 
-    Unlike ``dropDuplicates``, an aggregate folds a flood of copies before the shuffle.
+    The source must give message ids. Unlike ``dropDuplicates``, an aggregate folds a flood of
+    copies before the shuffle.
     """
     return views.groupBy("time", "message_id", "event_ms", *VIEW_KEY).count().drop("count")
 

@@ -66,7 +66,7 @@ def test_title_keys(frame):
         "İⅡ ﬁ Ｚ": "iiifiz",
         "a_b !": "ab",
         "?!": "",
-        None: None,
+        None: "",
     }
     assert applied(frame, title_key, expected) == expected
 

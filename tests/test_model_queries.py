@@ -12,6 +12,7 @@ from clickreel.recommender.model import RatingModel
 from clickreel.sinks.exports import read_predictions, read_title_scores
 from tests.support import rows, table_rows
 
+VISIT = "client_id, topic, page"
 KNOWN = "user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train)"
 NEW_EDGES = f"""{RATINGS}, {PAIRS}, {TITLES},
 new_edges AS (

@@ -67,6 +67,14 @@ def test_the_archive_counts_what_it_drops_or_refuses_the_load(store, frame):
     assert store.read(page_files.VIEW_ARCHIVE).count() == 1 and store.note("dropped_views") == 2
 
 
+def test_invalid_records_do_not_make_a_period_the_newest(frame):
+    url = {"topic": "news", "page": "p"}
+    seen = [("a", 0), ("a", 600), (None, 9_000)]
+    records = [(1, instant(0), client, time_text(second), url) for client, second in seen]
+    visits, recent = page_tables.recent_visits(frame(records, SCHEMAS["page_views"]))
+    assert recent == [ms(600), ms(540), ms(0)] and visits.count() == 3
+
+
 def test_a_backfill_replaces_the_periods_that_it_covers_and_no_others(store, views):
     page_tables.backfill(store, views(("a", 0, "early"), ("a", 600, "wrong"), ("a", 1_200, "late")))
     corrected = views(("a", 600, "right"), ("a", 601, "right"), ("b", 602, "right"))

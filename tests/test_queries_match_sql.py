@@ -2,15 +2,7 @@
 
 import pytest
 
-from clickreel.plans import films_sql, graph_sql, pages_sql, reports_sql, streams_sql
-from clickreel.plans.registry import all_queries
-
-STATEMENTS = {
-    name: getattr(module, name.upper())
-    for name in all_queries()
-    for module in (pages_sql, reports_sql, streams_sql, films_sql, graph_sql)
-    if hasattr(module, name.upper())
-}
+from clickreel.plans.registry import equivalent_sql
 
 
 @pytest.mark.parametrize(
@@ -18,7 +10,7 @@ STATEMENTS = {
     [
         pytest.param(statement, id=f"{name}-{dataset}", marks=pytest.mark.query(name, dataset))
         for dataset in ("awkward", "sf0.001")
-        for name, statement in STATEMENTS.items()
+        for name, statement in equivalent_sql().items()
     ],
 )
 def test_query_equals_its_sql(run, statement):

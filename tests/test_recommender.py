@@ -66,6 +66,12 @@ def test_a_hot_item_is_spread_over_several_indices_without_losing_a_rating(frame
     assert np.sqrt(np.mean((with_copies - without) ** 2)) < 0.01
 
 
+def test_an_absurd_rating_does_not_stop_training(frame, planted):
+    absurd = frame([(0, 0, 9e18), (1, 1, -9e18), (1, 2, 3.0)], RATINGS)
+    model = train_als(planted.drop("split_name").union(absurd))
+    assert np.isfinite(rows(model.users, "factors") + rows(model.items, "factors")).all()
+
+
 def test_training_does_not_depend_on_partitioning(planted):
     train = side(planted, "train")
     first, second = (

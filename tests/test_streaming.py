@@ -7,13 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from clickreel.jobs.films import TRAIN_RATINGS
 from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS
+from clickreel.plans.registry import all_queries, equivalent_sql
 from clickreel.recommender.evaluation import compare_predictions, rating_rmse
 from clickreel.recommender.model import RatingModel
 from clickreel.sources.dataset import SCHEMAS
 from clickreel.sources.messages import end_of_feed
 from clickreel.streaming import films, pages, recommendations, sessions, windows
+from clickreel.streaming.replay import Feed
 from clickreel.streaming.runner import StreamJob
-from tests.support import instant, ms, payload, rows
+from tests.support import Run, instant, ms, payload, rows
 
 
 class Inbox:
@@ -115,6 +117,31 @@ def test_a_client_with_a_fast_clock_does_not_make_others_late(feed, store):
     ]
 
 
+def test_messages_from_behind_the_watermark_are_reported(feed, store):
+    job = pages.stream_to_tables(windows.views_by_arrival(feed.stream))
+    feed.view((900, "A", 900, "P"))
+    assert "out_of_order" not in job.catch_up(store)
+    feed.view((5, "A", 5, "P"))
+    assert job.catch_up(store)["out_of_order"] > 0
+
+
+@pytest.mark.parametrize("query", ["load_view_files", "stream_client_history"])
+def test_a_stopped_replay_resumes_and_a_finished_one_adds_nothing(
+    spark, data_dirs, store, monkeypatch, query
+):
+    def deliver_first_step(feed, step, deliver=Feed.deliver):
+        if step > 0:
+            raise OSError("lost the machine")
+        deliver(feed, step)
+
+    arguments = (spark, all_queries()[query], data_dirs["awkward"], store.root)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Feed, "deliver", deliver_first_step)
+        Run.of(*arguments)
+    for _ in range(2):
+        Run.of(*arguments).assert_equals(equivalent_sql()[query])
+
+
 def test_a_redelivery_in_a_later_batch_counts_once(feed, store):
     job, message = pages.keep_client_history(feed.stream), (7, instant(50), payload("A", 50, "P"))
     feed.put(message)

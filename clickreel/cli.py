@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickreel.jobs import films, page_files, page_tables
 from clickreel.jobs.film_batch import FilmInputs, run_film_batch
+from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY
 from clickreel.operators import page_queries
 from clickreel.operators.page_counts import DEFAULT_LOOKBACK
 from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows
@@ -70,18 +71,19 @@ def stream_views(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recount the page tables for the windows that some view files cover."""
     views = ingest_page_views(spark, args.views, args.layout, on_error="drop")
-    page_tables.backfill(Store(spark, args.store), views, Windows(args.window, args.slide))
+    windows = Windows(args.window, args.slide)
+    page_tables.backfill(Store(spark, args.store), views, windows, args.periods)
 
 
 def top_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     """List a topic's most visited pages in one period."""
-    ranking = Store(spark, args.store).read(page_tables.PAGE_POPULARITY, (args.period, args.period))
+    ranking = _filled_store(spark, args).read(PAGE_POPULARITY, (args.period, args.period))
     return page_queries.top_pages(ranking, args.count, topic=args.topic).orderBy("place")
 
 
 def client_visits(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the pages that a client visited in one period and topic."""
-    visits = Store(spark, args.store).read(page_tables.CLIENT_VISITS, (args.period, args.period))
+    visits = _filled_store(spark, args).read(CLIENT_VISITS, (args.period, args.period))
     request = _one_request(spark, client_id=args.client, period_ms=args.period, topic=args.topic)
     return page_queries.client_page_visits(request, visits).drop("request_id").orderBy("place")
 
@@ -89,7 +91,7 @@ def client_visits(spark: SparkSession, args: Namespace) -> DataFrame:
 def recommend_for_client(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the popular pages of a topic that one client has not seen lately."""
     request = _one_request(spark, client_id=args.client, topic=args.topic, n=args.count)
-    answers = page_tables.recommend_from_store(Store(spark, args.store), request, args.lookback)
+    answers = page_tables.recommend_from_store(_filled_store(spark, args), request, args.lookback)
     return answers.select("page").orderBy("page")
 
 
@@ -97,7 +99,7 @@ def recommend_pages(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a Parquet table of recommendation requests from the page tables."""
     requests = spark.read.schema(SCHEMAS["page_requests"]).parquet(args.requests)
     valid = page_queries.valid_requests(requests, "recommendations")
-    return page_tables.recommend_from_store(Store(spark, args.store), valid, args.lookback)
+    return page_tables.recommend_from_store(_filled_store(spark, args), valid, args.lookback)
 
 
 def film_batch(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -116,7 +118,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a file of pairs with the store's model and export the predictions."""
-    store, lines = Store(spark, args.store), read_lines(spark, args.pairs)
+    store, lines = _filled_store(spark, args), read_lines(spark, args.pairs)
     options = (RatingModel.load(store), lines, not args.item_first, args.format)
     store.apply("predictions", films.score_pairs, *options, batch_id=store.version)
     export, unscored = store.note(films.PREDICTION_EXPORT), store.note("unscored_pairs")
@@ -155,7 +157,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--trigger", type=int, default=DEFAULT_TRIGGER_SECONDS, metavar="SECONDS")
     command.add_argument("--once", action="store_true", help="stop after catching up")
 
-    add(backfill, _store, _layout, _windows).add_argument("--views", required=True)
+    command = add(backfill, _store, _layout, _windows)
+    command.add_argument("--views", required=True, help="folder of view files")
+    command.add_argument("--periods", type=int, nargs=2, metavar=("FIRST_MS", "LAST_MS"))
+
     add(top_pages, _store, _period, _topic, _count, _out)
     add(client_visits, _store, _client, _period, _topic, _out)
     add(recommend_for_client, _store, _client, _topic, _count, _lookback, _out)
@@ -226,6 +231,13 @@ def _settings(args: Namespace) -> AlsSettings:
     return AlsSettings(args.rank, args.iterations, args.regularisation, args.seed)
 
 
+def _filled_store(spark: SparkSession, args: Namespace) -> Store:
+    store = Store(spark, args.store)
+    if store.version == 0:
+        raise SystemExit(f"clickreel: nothing has been stored in {args.store}")
+    return store
+
+
 def _one_request(spark: SparkSession, **arguments: object) -> DataFrame:
     values = [F.lit(value).alias(name) for name, value in arguments.items()]
     return spark.range(1).select(F.col("id").alias("request_id"), *values)

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.graph.model import HIGH_STARS, FilmGraph
-from clickreel.operators.joins import both_directions, lookup, union_all
+from clickreel.operators.joins import both_directions, lookup, matching, union_all
 from clickreel.operators.ranking import top_k
 from clickreel.storage.scratch import materialize
 
 FREQUENT_ABOVE = 3
 LARGE_CAST = 32
 
+_PAIR = ["actor_id", "costar_id"]
+
 
 def costar_pairs(acts_in: DataFrame, at_least: int, large_cast: int = LARGE_CAST) -> DataFrame:
     """(actor_id, costar_id, shared_movies) in both directions, for ``at_least`` shared films.
@@ -22,45 +24,56 @@ def costar_pairs(acts_in: DataFrame, at_least: int, large_cast: int = LARGE_CAST
     credits only, and the films set aside are then checked for those pairs, so a crowd scene never
     pairs its cast. ``acts_in`` is read several times.
     """
-    credit, pair = ["actor_id", "movie_id"], ["actor_id", "costar_id"]
-    large = acts_in.groupBy("movie_id").count().where(F.col("count") > large_cast)
-    in_large = lookup(acts_in, large, "movie_id")
-    aside = top_k(in_large, ["actor_id"], [F.desc("count"), "movie_id"], at_least - 1)
-    aside = aside.groupBy("actor_id").agg(F.collect_list("movie_id").alias("aside"))
-    aside = materialize(aside)
-
+    aside = materialize(_largest_casts(acts_in, at_least - 1, large_cast))
     regulars = acts_in.groupBy("actor_id").count().where(F.col("count") >= at_least)
     proposing = materialize(
         lookup(acts_in, regulars.join(aside, "actor_id", "left"), "actor_id")
         .where("aside IS NULL OR NOT array_contains(aside, movie_id)")
-        .select(credit)
+        .select("actor_id", "movie_id")
     )
     proposed = (
         lookup(proposing, proposing.toDF("costar_id", "movie_id"), "movie_id")
         .where(F.col("actor_id") < F.col("costar_id"))
-        .groupBy(pair)
+        .groupBy(_PAIR)
         .agg(F.count("*").alias("counted"))
     )
-    proposed = lookup(proposed, aside, "actor_id", "left")
-    proposed = lookup(proposed, aside.toDF("costar_id", "costar_aside"), "costar_id", "left")
+    return both_directions(_add_films_set_aside(proposed, aside, acts_in, at_least), *_PAIR)
+
+
+def _largest_casts(acts_in: DataFrame, count: int, large_cast: int) -> DataFrame:
+    """(actor_id, aside): up to ``count`` of each actor's films, those with the largest casts."""
+    large = acts_in.groupBy("movie_id").count().where(F.col("count") > large_cast)
+    in_large = lookup(acts_in, large, "movie_id")
+    largest = top_k(in_large, ["actor_id"], [F.desc("count"), "movie_id"], count)
+    return largest.groupBy("actor_id").agg(F.collect_list("movie_id").alias("aside"))
+
+
+def _add_films_set_aside(
+    proposed: DataFrame, aside: DataFrame, acts_in: DataFrame, at_least: int
+) -> DataFrame:
+    """Count each film that one of a pair set aside if the other acts in it too."""
+
+    def credit(actor: str, film: Column) -> Column:
+        return F.struct(F.col(actor).alias("actor"), film.alias("film"))
 
-    # Each film that one of the two set aside counts if the other has a credit for it.
     own, theirs = (F.coalesce(name, F.array()) for name in ("aside", "costar_aside"))
-    questions = F.concat(
-        F.transform(own, lambda film: _credit("costar_id", film)),
-        F.transform(F.array_except(theirs, own), lambda film: _credit("actor_id", film)),
+    to_check = F.concat(
+        F.transform(own, lambda film: credit("costar_id", film)),
+        F.transform(F.array_except(theirs, own), lambda film: credit("actor_id", film)),
     )
-    credits = acts_in.select(_credit("actor_id", F.col("movie_id")), F.lit(True))
-    asked = proposed.where(F.col("counted") + F.size(own) + F.size(theirs) >= at_least).select(
-        *pair, "counted", F.explode_outer(questions).alias("credit")
+    with_own = lookup(proposed, aside, "actor_id", "left")
+    checks = (
+        lookup(with_own, aside.toDF("costar_id", "costar_aside"), "costar_id", "left")
+        .where(F.col("counted") + F.size(own) + F.size(theirs) >= at_least)
+        .select(*_PAIR, "counted", F.explode_outer(to_check).alias("credit"))
     )
-    shared = (
-        lookup(asked, credits.toDF("credit", "held"), "credit", "left")
-        .groupBy(pair)
-        .agg((F.max("counted") + F.count("held")).alias("shared_movies"))
+    credits = acts_in.select(credit("actor_id", F.col("movie_id")).alias("credit"), "movie_id")
+    return (
+        lookup(checks, credits, "credit", "left")
+        .groupBy(_PAIR)
+        .agg((F.max("counted") + F.count("movie_id")).alias("shared_movies"))
         .where(F.col("shared_movies") >= at_least)
     )
-    return both_directions(shared, *pair)
 
 
 def frequent_costars(
@@ -81,8 +94,7 @@ def movies_without_actor(graph: FilmGraph, pairs: DataFrame | None = None) -> Da
     if pairs is None:
         pairs = costar_pairs(acts_in, FREQUENT_ABOVE + 1).select("actor_id", "costar_id")
     else:
-        actors = acts_in.select(F.col("actor_id").alias("excluded_id")).distinct()
-        known = lookup(pairs, actors, "excluded_id", "left_semi")
+        known = matching(pairs, acts_in.withColumnRenamed("actor_id", "excluded_id"), "excluded_id")
         pairs = known.select("actor_id", "excluded_id").distinct()
     pairs = pairs.toDF("actor_id", "excluded_id")
     films = _films_without(pairs, acts_in, "actor_id", "excluded_id")
@@ -105,8 +117,7 @@ def costar_liked_movies(
     films = graph.with_title(_films_without(pairs, acts_in, "costar_id", "actor_id"))
     loved = graph.rated_above(stars_above)
     if distinct:
-        liked = lookup(films, loved.select("movie_id").distinct(), "movie_id", "left_semi")
-        return liked.select("actor_id", "movie_id", "title").distinct()
+        return matching(films, loved, "movie_id").select("actor_id", "movie_id", "title").distinct()
     edges = lookup(loved, films, "movie_id")
     return edges.select("actor_id", "costar_id", "edge_id", "movie_id", "title")
 
@@ -155,8 +166,7 @@ def _frequent_pairs(
     graph: FilmGraph, acts_in: DataFrame, name: str | None, more_than: int
 ) -> DataFrame:
     if name is not None:
-        own_films = graph.named(acts_in, "actor_id", name).select("movie_id").distinct()
-        acts_in = materialize(lookup(acts_in, own_films, "movie_id", "left_semi"))
+        acts_in = materialize(matching(acts_in, graph.named(acts_in, "actor_id", name), "movie_id"))
     return graph.named(costar_pairs(acts_in, more_than + 1), "actor_id", name)
 
 
@@ -165,7 +175,3 @@ def _films_without(pairs: DataFrame, acts_in: DataFrame, present: str, absent: s
     films = lookup(pairs, acts_in.withColumnRenamed("actor_id", present), present)
     absent_credits = acts_in.withColumnRenamed("actor_id", absent)
     return lookup(films, absent_credits, [absent, "movie_id"], "left_anti")
-
-
-def _credit(actor_column: str, film: Column) -> Column:
-    return F.struct(F.col(actor_column).alias("actor"), film.alias("film"))

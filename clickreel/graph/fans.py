@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.graph.model import HIGH_STARS, FilmGraph, has_stars
-from clickreel.operators.joins import lookup
+from clickreel.operators.joins import lookup, matching
 from clickreel.operators.ranking import number_rows, top_k
 from clickreel.operators.sketches import distinct_sketch
 from clickreel.storage.scratch import materialize
@@ -57,8 +57,7 @@ def directors_with_fans(graph: FilmGraph, min_stars: float = HIGH_STARS) -> Data
 
 def rated_movie_titles(graph: FilmGraph) -> DataFrame:
     """The distinct titles of the films that have a rating edge."""
-    rated = graph.rated.select("movie_id").distinct()
-    return graph.movies.join(rated, "movie_id", "left_semi").select("title").distinct()
+    return matching(graph.movies, graph.rated, "movie_id").select("title").distinct()
 
 
 def director_fan_suggestions(graph: FilmGraph, n: int = 10) -> DataFrame:
@@ -94,8 +93,7 @@ def gained_fans(before: FilmGraph, new_edges: DataFrame) -> DataFrame:
         .groupBy("director_id", "user_id")
         .agg(F.count("*").alias("new_edges"), F.max("stars").alias("best_stars"))
     )
-    raters = new_edges.select("user_id").distinct()
-    old_likes = lookup(before.rated_at_least(), raters, "user_id", "left_semi")
+    old_likes = matching(before.rated_at_least(), new_edges, "user_id")
     old_fans = lookup(old_likes, films, "movie_id").select("director_id", "user_id").distinct()
     return (
         gained.join(old_fans.withColumn("was_fan", F.lit(True)), ["director_id", "user_id"], "left")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.operators.joins import lookup
+from clickreel.operators.joins import lookup, matching
 
 HIGH_STARS = 4.0
 
@@ -52,7 +52,7 @@ class FilmGraph:
         if name is None:
             return rows
         people = self.people.where(F.col("person_name") == name).select("person_id")
-        return lookup(rows, people.toDF(id_column), id_column, "left_semi").select(rows.columns)
+        return matching(rows, people.toDF(id_column), id_column)
 
     def with_name(self, rows: DataFrame, role: str) -> DataFrame:
         """Add ``<role>_name`` for the column ``<role>_id``; null for a missing person."""

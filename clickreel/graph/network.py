@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from clickreel.graph.costars import costar_pairs
 from clickreel.operators.iteration import iterate
 from clickreel.operators.joins import both_directions, lookup, union_all, with_group_size
-from clickreel.storage.scratch import materialize, materialize_counted
+from clickreel.storage.scratch import materialize, materialize_counted, materialize_observed
 
 _LEVELS_PER_TABLE = 32
+_HUB = ["hub_id", "private"]
 
 
 def components(acts_in: DataFrame) -> DataFrame:
@@ -117,43 +118,45 @@ def influence(acts_in: DataFrame, iterations: int = 20, damping: float = 0.85) -
     An actor gives one share to each film and gets back the shares of its whole cast. A private
     hub per actor, weighted by minus their number of films, takes their own shares out again.
     """
-    cast = materialize(with_group_size(materialize(acts_in), "movie_id", "cast"))
-    actors = materialize(
-        cast.groupBy("actor_id").agg(
-            F.sum(F.col("cast") - 1).alias("weight"), F.count_if(F.col("cast") > 1).alias("films")
-        )
+    credits = materialize(with_group_size(materialize(acts_in), "movie_id", "cast"))
+    costars = F.col("cast") - 1
+    actors, (total, unlinked) = materialize_observed(
+        credits.groupBy("actor_id").agg(
+            F.sum(costars).alias("weight"), F.count_if(costars > 0).alias("films")
+        ),
+        F.count("*"),
+        F.count_if(F.col("weight") == 0),
     )
-    total, unlinked = actors.agg(F.count("*"), F.count_if(F.col("weight") == 0)).first()
     # What everyone gets regardless of links, which is all that an unlinked actor ever holds.
     base = [1 / max(total, 1)]
     for _ in range(iterations):
         base.append((1 - damping + damping * unlinked * base[-1]) * base[0])
-
-    linked = actors.where(F.col("weight") > 0)
-    hub = ["hub_id", "private"]
-    spokes = materialize(
-        union_all(
-            lookup(cast.where(F.col("cast") > 1), linked, "actor_id").withColumns(
-                {"hub_id": F.col("movie_id"), "private": F.lit(False), "times": F.lit(1)}
-            ),
-            linked.withColumns(
-                {"hub_id": F.col("actor_id"), "private": F.lit(True), "times": -F.col("films")}
-            ),
-        ).select("actor_id", "weight", *hub, "times")
-    )
+    linked = actors.where("weight > 0")
+    spokes = materialize(_spokes(credits.where(costars > 0), linked))
     given = F.sum(F.col("influence") / F.col("weight")).alias("shares")
-    received = F.sum(F.col("shares") * F.col("times")) * damping
+    received = F.sum(F.col("shares") * F.col("times"))
 
     def spread(ranks: DataFrame, number: int) -> DataFrame:
-        hubs = lookup(spokes, ranks, "actor_id").groupBy(hub).agg(given)
-        rank = (received + base[number + 1]).alias("influence")
-        return lookup(spokes, hubs, hub).groupBy("actor_id").agg(rank)
+        hubs = lookup(spokes, ranks, "actor_id").groupBy(_HUB).agg(given)
+        rank = (base[number + 1] + damping * received).alias("influence")
+        return lookup(spokes, hubs, _HUB).groupBy("actor_id").agg(rank)
 
     start = linked.select("actor_id", F.lit(base[0]).alias("influence"))
     alone = actors.where("weight = 0").select("actor_id", F.lit(base[-1]).alias("influence"))
     return union_all(iterate(start, spread, iterations), alone)
 
 
+def _spokes(credits: DataFrame, actors: DataFrame) -> DataFrame:
+    """The hubs to which each actor gives a share, and how many ``times`` they get its sum back."""
+    to_films = lookup(credits, actors, "actor_id").selectExpr(
+        "actor_id", "weight", "movie_id AS hub_id", "false AS private", "1 AS times"
+    )
+    to_self = actors.selectExpr(
+        "actor_id", "weight", "actor_id AS hub_id", "true AS private", "-films AS times"
+    )
+    return union_all(to_films, to_self)
+
+
 def communities(acts_in: DataFrame, min_shared: int = 2, iterations: int = 10) -> DataFrame:
     """Troupes found by synchronous label propagation over links of ``min_shared`` films or more.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clickreel.operators.joins import lookup
+from clickreel.operators.joins import lookup, matching
 from clickreel.session import in_parallel
 from clickreel.storage.store import Commit, Store, Table
 
@@ -38,8 +38,7 @@ def import_graph(commit: Commit, rated_edges: DataFrame) -> None:
 
 def merge_user_vertices(commit: Commit, movies: DataFrame, scored: DataFrame) -> None:
     """Add the users whom the graph lacks, provided that one of their rows lands on a film."""
-    titles = movies.select("title").distinct()
-    _add_missing_users(commit, lookup(scored, titles, "title", "left_semi"))
+    _add_missing_users(commit, matching(scored, movies, "title"))
 
 
 def append_rating_edges(commit: Commit, movies: DataFrame, scored: DataFrame) -> None:

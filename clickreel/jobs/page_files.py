@@ -32,9 +32,8 @@ def load_view_files(
 ) -> StreamJob:
     """Count each view in the folder's new files under its own time; no period is registered."""
     records = stream_records(spark, folder, VIEW_FIELDS, layout, files_per_batch)
-    tables = [page_tables.CLIENT_VISITS, REJECTED_VIEWS]
     checked = _with_evidence(check_views(records), "client_id")
-    return StreamJob("view_files", checked, _add_view_records, tables)
+    return StreamJob("view_files", checked, _add_view_records)
 
 
 def load_summary_files(
@@ -42,9 +41,8 @@ def load_summary_files(
 ) -> StreamJob:
     """Insert the visitor counts in the folder's new files and register their periods."""
     records = stream_records(spark, folder, SUMMARY_FIELDS, layout, files_per_batch)
-    tables = [page_tables.PAGE_POPULARITY, page_tables.PERIODS, REJECTED_SUMMARIES]
     checked = _with_evidence(check_summaries(records), "visits_text")
-    return StreamJob("summary_files", checked, _add_summary_records, tables)
+    return StreamJob("summary_files", checked, _add_summary_records)
 
 
 def archive_views(commit: Commit, records: DataFrame, on_error: OnError = "drop") -> None:

@@ -17,7 +17,7 @@ from clickreel.session import in_parallel
 from clickreel.sources.page_records import check_views
 from clickreel.sources.validation import accepted
 from clickreel.storage.scratch import materialize_counted, materialize_observed
-from clickreel.storage.store import EMPTY_SPAN, Commit, Store, Table
+from clickreel.storage.store import EMPTY_SPAN, Commit, Span, Store, Table
 
 CLIENT_VISITS = Table(
     "client_visits",
@@ -100,12 +100,17 @@ def add_windows(commit: Commit, window_visits: DataFrame, label: Label) -> None:
     )
 
 
-def backfill(store: Store, views: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> None:
+def backfill(
+    store: Store, views: DataFrame, windows: Windows = DEFAULT_WINDOWS, periods: Span | None = None
+) -> None:
     """Recount the periods that these views cover in all three tables, and leave the others.
 
-    A period is replaced by what the given views say of it, so pass all views of its window.
+    A period is replaced by what the given views say of it. If they are an excerpt of the archive,
+    use ``periods`` to leave out the windows that it covers only in part.
     """
     labelled = in_periods(views, windows)
+    if periods is not None:
+        labelled = labelled.where(F.col("period_ms").between(*periods))
     store.apply("backfill", _rebuild_periods, labelled, batch_id=store.version)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,10 +30,9 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "i
     return splittable(rows.join(splittable(other), on, how))
 
 
-def matching(others: DataFrame, on: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows whose key occurs in ``others``; either side may be skewed."""
-    keys = others.select(on).distinct()
-    return lambda rows: lookup(rows, keys, on, "left_semi")
+def matching(rows: DataFrame, others: DataFrame, on: str | list[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``; either side may have hot keys."""
+    return lookup(rows, others.select(on).distinct(), on, "left_semi").select(rows.columns)
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:

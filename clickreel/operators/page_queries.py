@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickreel.functions.time import DAY_MS, floor_ms
 from clickreel.operators import page_counts
-from clickreel.operators.joins import lookup, splittable, union_all
+from clickreel.operators.joins import lookup, matching, splittable, union_all
 from clickreel.operators.page_counts import DEFAULT_LOOKBACK, latest_periods
 from clickreel.operators.ranking import number_rows, running_total, top_k
 from clickreel.storage.scratch import materialize
@@ -67,9 +67,7 @@ def answer_top_page_requests(requests: DataFrame, page_popularity: DataFrame) ->
 def client_page_visits(requests: DataFrame, client_visits: DataFrame) -> DataFrame:
     """Give each (client_id, period_ms, topic) request its pages and visits, in page order."""
     question = ["client_id", "period_ms", "topic"]
-    asked = materialize(
-        lookup(client_visits, requests.select(question).distinct(), question, "left_semi")
-    )
+    asked = materialize(matching(client_visits, requests, question))
     numbered = number_rows(asked, question, ["page"], "place")
     return lookup(requests, numbered, question).select(
         "request_id", F.col("place").cast("int"), "page", "visits"

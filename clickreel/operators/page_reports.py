@@ -83,40 +83,41 @@ def backtest_recommendations(
     )
     popularity = page_popularity(count_client_visits(in_periods(sightings, windows)))
     listed = materialize(top_pages(popularity, n).drop("visits"))
-
-    # How long after the start of a period a sighting can be and still matter to its offers.
-    next_slide = windows.size_ms
-    offsets = range((1 - lookback) * windows.slide_ms, next_slide + 1, windows.slide_ms)
-    is_next = F.col("offset") == next_slide
-    related = sightings.withColumn("offset", F.explode(F.lit(list(offsets)))).withColumn(
-        "period_ms", F.col("event_ms") - F.col("offset")
-    )
-    per_client = (
-        lookup(related, listed, PAGE_KEY, "left")
-        .where(F.col("place").isNotNull() | is_next)
-        .groupBy("period_ms", "topic", "client_id")
-        .agg(
-            F.bool_or(is_next).alias("in_audience"),
-            _count_places(F.col("place"), n).alias("touched"),
-            _count_places(F.when(~is_next, F.col("place")), n).alias("seen"),
-        )
-    )
+    lengths = listed.groupBy("period_ms", "topic").agg(F.count("*").alias("length"))
     audiences = (
-        per_client.where("in_audience")
+        _audience_members(sightings, listed, windows, n, lookback)
         .groupBy("period_ms", "topic")
-        .agg(
-            F.count("*").alias("clients"),
-            F.sum("seen").alias("seen"),
-            F.sum(F.col("touched") - F.col("seen")).alias("hits"),
-        )
+        .agg(F.count("*").alias("clients"), *[F.sum(name).alias(name) for name in ("seen", "hits")])
     )
-    lengths = listed.groupBy("period_ms", "topic").agg(F.count("*").alias("length"))
     offered = F.col("clients") * F.col("length") - F.col("seen")
     return audiences.join(lengths, ["period_ms", "topic"]).select(
         "period_ms", "topic", "clients", offered.alias("offered"), "hits"
     )
 
 
+def _audience_members(
+    sightings: DataFrame, listed: DataFrame, windows: Windows, n: int, lookback: int
+) -> DataFrame:
+    """Each client of a period's next slide, with the listed pages ``seen`` before and ``hits``."""
+    # The times after a period's start at which a sighting matters: its lookback and next slide.
+    offsets = range((1 - lookback) * windows.slide_ms, windows.size_ms + 1, windows.slide_ms)
+    related = sightings.withColumn("offset", F.explode(F.lit(list(offsets))))
+    related = related.withColumn("period_ms", F.col("event_ms") - F.col("offset"))
+    place, is_next = F.col("place"), F.col("offset") == windows.size_ms
+    seen = _count_places(F.when(~is_next, place), n)
+    return (
+        lookup(related, listed, PAGE_KEY, "left")
+        .where(place.isNotNull() | is_next)
+        .groupBy("period_ms", "topic", "client_id")
+        .agg(
+            F.bool_or(is_next).alias("in_audience"),
+            seen.alias("seen"),
+            (_count_places(place, n) - seen).alias("hits"),
+        )
+        .where("in_audience")
+    )
+
+
 def _count_places(place: Column, n: int) -> Column:
     """An aggregate that counts distinct places from 1 to ``n`` in fixed-size bit masks."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)

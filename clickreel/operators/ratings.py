@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickreel.functions.parsing import evaluated_once
 from clickreel.functions.sampling import DEFAULT_SEED, pair_draw, percent_of
-from clickreel.operators.joins import lookup
+from clickreel.operators.joins import lookup, matching
 from clickreel.operators.ranking import top_k
 from clickreel.operators.titles import attach_titles
 from clickreel.storage.scratch import materialize
@@ -51,7 +51,7 @@ def sample_user_ratings(
 ) -> DataFrame:
     """A repeatable, titled sample of at most ``n`` ratings of each user, or of the given users."""
     if users is not None:
-        ratings = lookup(ratings, users.select("user_id"), "user_id", "left_semi")
+        ratings = matching(ratings, users, "user_id")
     drawn = ratings.withColumn("draw", pair_draw(seed, "sample"))
     kept = drawn.where(percent_of(F.col("draw")) < percent)
     sample = top_k(kept, ["user_id"], ["draw", "item_id", "line_no"], n)

@@ -101,7 +101,7 @@ def heavy_hitters(views: DataFrame, share: float = 0.001, error: float = 0.0002)
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         )
         .select("kind", "total", F.expr(f"inline(approx_top_k_estimate(sketch, {counters}))"))
-        .where(F.col("count") >= F.col("total") * (share - error / 100))
+        .where(F.col("count") >= F.round(F.col("total") * share, 6))
     )
     length, text = (F.split("item", ":", 2)[i] for i in (0, 1))
     return frequent.select(

@@ -75,7 +75,8 @@ TOPIC_AUDIENCE_ROLLUP = f"""WITH {HOURLY_VIEWS}
 SELECT ['hour_topic', 'hour', 'topic', 'all'][grouping(hour_ms, topic) + 1] AS grain,
     hour_ms, topic,
     count(*) AS views, count(DISTINCT client_id) AS visitors, count(DISTINCT url) AS distinct_pages
-FROM (SELECT *, [topic, page] AS url FROM hourly) GROUP BY CUBE (hour_ms, topic)"""
+FROM (SELECT *, [topic, page] AS url FROM hourly) GROUP BY CUBE (hour_ms, topic)
+HAVING count(*) > 0"""
 
 NEXT_PAGE_SUGGESTIONS = f"""WITH {VIEWS},
 steps AS (

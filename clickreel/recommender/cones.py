@@ -36,18 +36,25 @@ class Cones(NamedTuple):
         lengths = [np.linalg.norm(vectors, axis=1).max() for vectors in sets]
         return cls(axes, np.arccos(np.clip(cosines, -1, 1)), np.array(lengths))
 
-    def caps(self, queries: np.ndarray, reach: float) -> np.ndarray:
-        """The score that each query must be below to need each cone.
+    def cap(self, number: int, directions: np.ndarray, reach: float) -> np.ndarray:
+        """The most that one cone's vectors can score with each of some unit queries.
 
-        ``reach`` is the share of a cone's angle taken into account: 1 never misses a match.
+        ``reach`` is the share of the cone's angle taken into account: 1 never misses a match.
         """
-        apart = np.arccos(np.clip(unit(queries) @ self.axes.T, -1, 1))
-        gap = np.clip(apart - reach * self.angles, 0, math.pi / 2)
-        return np.linalg.norm(queries, axis=1)[:, None] * self.lengths * (np.cos(gap) - _TIE)
+        angle = reach * self.angles[number]
+        cosine = np.clip(directions @ self.axes[number], -1, math.cos(angle))
+        at_rim = cosine * math.cos(angle) + np.sqrt(1 - cosine * cosine) * math.sin(angle)
+        return self.lengths[number] * (np.maximum(at_rim, 0) - _TIE)
+
+    def worth_visiting(self, queries: np.ndarray, floors: np.ndarray, reach: float) -> np.ndarray:
+        """For each query and cone, whether the cone may hold a score above the query's floor."""
+        directions, lengths = unit(queries), np.linalg.norm(queries, axis=1)
+        caps = (lengths * self.cap(n, directions, reach) for n in range(len(self.axes)))
+        return np.stack([cap > floors for cap in caps], axis=1)
 
     def likeliest(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the cone whose axis scores best."""
-        return (queries @ self.axes.T * self.lengths).argmax(axis=1)
+        return (queries @ (self.axes.T * self.lengths)).argmax(axis=1)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -101,32 +108,53 @@ class Shard:
         Targets that cannot beat a query's floor may be missed. Query ``banned_rows[i]`` never gets
         target ``banned_ids[i]``, which must be in this shard.
         """
-        scores = np.full((len(queries), k), -np.inf)
-        found = np.zeros((len(queries), k), dtype=np.int64)
-        floors = floors.copy()
-        banned = np.searchsorted(self.ids, banned_ids)
-        by_leaf = np.argsort(self.leaf_of[banned])
-        starts = np.searchsorted(self.leaf_of[banned][by_leaf], np.arange(len(self.leaves) + 1))
+        best = _Leaders(floors, k)
+        bans = self._bans_by_leaf(banned_rows, banned_ids)
 
         def visit(number: int, wanted: np.ndarray) -> None:
             rows, leaf = np.flatnonzero(wanted), self.leaves[number]
-            fresh = queries[rows] @ self.vectors[leaf].T
-            bans = by_leaf[starts[number] : starts[number + 1]]
-            bans = bans[wanted[banned_rows[bans]]]
-            fresh[np.searchsorted(rows, banned_rows[bans]), self.column_of[banned[bans]]] = -np.inf
-            improved = fresh.max(axis=1) > floors[rows]
-            rows, fresh = rows[improved], fresh[improved]
-            pooled = np.hstack([scores[rows], fresh])
-            pooled_ids = np.hstack([found[rows], np.broadcast_to(self.ids[leaf], fresh.shape)])
-            best = np.argpartition(pooled, -k, axis=1)[:, -k:]
-            scores[rows] = np.take_along_axis(pooled, best, axis=1)
-            found[rows] = np.take_along_axis(pooled_ids, best, axis=1)
-            floors[rows] = np.maximum(floors[rows], scores[rows].min(axis=1))
-
-        first, caps = self.cones.likeliest(queries), self.cones.caps(queries, reach)
+            scores = queries[rows] @ self.vectors[leaf].T
+            ban_rows, ban_columns = bans[number][wanted[bans[number][:, 0]]].T
+            scores[np.searchsorted(rows, ban_rows), ban_columns] = -np.inf
+            best.offer(rows, self.ids[leaf], scores)
+
+        first = self.cones.likeliest(queries)
         for number in np.unique(first):
             visit(number, first == number)
+        directions, lengths = unit(queries), np.linalg.norm(queries, axis=1)
         for number in np.argsort(-self.cones.lengths):
-            visit(number, (first != number) & (caps[:, number] > floors))
-        order = np.lexsort((found, -scores), axis=1)
-        return np.take_along_axis(found, order, axis=1), np.take_along_axis(scores, order, axis=1)
+            caps = lengths * self.cones.cap(number, directions, reach)
+            visit(number, (caps > best.floors) & (first != number))
+        return best.ranked()
+
+    def _bans_by_leaf(self, rows: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+        """For each leaf, the banned (query row, column in the leaf) pairs."""
+        positions = np.searchsorted(self.ids, ids)
+        leaves = self.leaf_of[positions]
+        pairs = np.column_stack([rows, self.column_of[positions]])[np.argsort(leaves)]
+        return np.split(pairs, np.bincount(leaves, minlength=len(self.leaves)).cumsum()[:-1])
+
+
+class _Leaders:
+    """The ``k`` best targets so far of each query, and the floor that another has to beat."""
+
+    def __init__(self, floors: np.ndarray, k: int) -> None:
+        self.floors, self.k = floors.copy(), k
+        self.scores = np.full((len(floors), k), -np.inf)
+        self.ids = np.zeros((len(floors), k), dtype=np.int64)
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Consider ``scores[i, j]``, the score of query ``rows[i]`` with target ``ids[j]``."""
+        improved = scores.max(axis=1) > self.floors[rows]
+        rows = rows[improved]
+        pooled = np.hstack([self.scores[rows], scores[improved]])
+        best = np.argpartition(pooled, -self.k, axis=1)[:, -self.k :]
+        kept = np.take_along_axis(self.ids[rows], np.minimum(best, self.k - 1), axis=1)
+        self.ids[rows] = np.where(best < self.k, kept, ids[np.maximum(best - self.k, 0)])
+        self.scores[rows] = np.take_along_axis(pooled, best, axis=1)
+        self.floors[rows] = np.maximum(self.floors[rows], self.scores[rows, 0])
+
+    def ranked(self) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores, best first."""
+        order = np.lexsort((self.ids, -self.scores), axis=1)
+        return np.take_along_axis(self.ids, order, 1), np.take_along_axis(self.scores, order, 1)

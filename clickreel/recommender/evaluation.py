@@ -91,15 +91,16 @@ def ranking_metrics(
     model: RatingModel, train: DataFrame, test: DataFrame, n: int = DEFAULT_LIST_LENGTH
 ) -> DataFrame:
     """Per user, how many of the test items they liked are in their top ``n`` of unseen items."""
+    liked = test.where(F.col("rating") >= HIGH_RATING).select("user_id", "item_id").distinct()
     entries = F.array_sort(F.collect_list(F.struct("place", "item_id")))
-    lists = recommend_items(model, n=n, exclude=train).groupBy("user_id").agg(
-        entries["item_id"].alias("recommended")
+    lists = (
+        recommend_items(model, users=liked, n=n, exclude=train)
+        .groupBy("user_id")
+        .agg(entries["item_id"].alias("recommended"))
     )
-    no_items = F.array().cast("array<bigint>")
     every_list = model.users.join(lists, "user_id", "left").select(
-        "user_id", F.coalesce("recommended", no_items).alias("recommended")
+        "user_id", F.coalesce("recommended", F.array()).alias("recommended")
     )
-    liked = test.where(F.col("rating") >= HIGH_RATING).select("user_id", "item_id").distinct()
     place = F.nullif(F.array_position("recommended", F.col("item_id")), F.lit(0))
     per_user = (
         lookup(liked, every_list, "user_id")

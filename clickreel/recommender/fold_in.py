@@ -44,7 +44,7 @@ def update_model(
     """
 
     def refreshed(old: DataFrame, key: str, fixed: DataFrame, fixed_key: str) -> DataFrame:
-        history = matching(added, [key])(train)
+        history = matching(train, added, key)
         solved = _least_squares(history, key, fixed, fixed_key, model.rank, regularisation)
         solved = materialize(solved.drop("fit_rmse"))
         return union_all(old.join(solved, key, "left_anti"), solved)

@@ -76,15 +76,66 @@ class RatingModel:
         return cls(users, items, rank)
 
 
+@dataclass(frozen=True)
+class Index:
+    """The 32-bit numbers under which ALS knows the users, or the items.
+
+    ALS gathers all ratings of a number in one task. An id with very many therefore gets several
+    ``copies``, which share its ratings at random and whose factors are averaged afterwards.
+    """
+
+    ids: DataFrame
+    key: list[str]
+    name: str
+    rating_count: int
+    has_copies: bool
+
+    @classmethod
+    def of(cls, ratings: DataFrame, key: Sequence[str], name: str, max_ratings: int) -> Index:
+        """Number the distinct keys within hash buckets, and interleave the buckets.
+
+        That needs no global sort and gives the same numbers however the rows are partitioned.
+        """
+        copies = F.col("copies")
+        position = F.sum(copies).over(Window.partitionBy("bucket").orderBy(*key)) - copies
+        number = (position * _INDEX_BUCKETS + F.col("bucket")).try_cast("int")
+        ids, (rating_count, copied) = materialize_observed(
+            ratings.groupBy(*key)
+            .agg(F.count("*").alias("training_rows"))
+            .withColumn("copies", F.ceil(F.col("training_rows") / max_ratings).cast("int"))
+            .withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(_INDEX_BUCKETS)))
+            .withColumn(name, F.coalesce(number, F.raise_error("ALS takes at most 2^31 ids")))
+            .drop("bucket"),
+            F.sum("training_rows"),
+            F.count_if(copies > 1),
+        )
+        return cls(ids, list(key), name, rating_count or 0, copied > 0)
+
+    def number(self, ratings: DataFrame) -> DataFrame:
+        """Add each rating's number."""
+        copy = F.pmod(F.hash(*ratings.columns), "copies") if self.has_copies else 0
+        numbered = lookup(ratings, self.ids.select(*self.key, self.name, "copies"), self.key)
+        number = F.col(self.name) + copy * _INDEX_BUCKETS
+        return numbered.select(*ratings.columns, number.alias(self.name))
+
+    def with_factors(self, fitted: DataFrame, rank: int) -> DataFrame:
+        """The ids with ``factors`` from ALS's (id, features) table."""
+        if not self.has_copies:
+            return self.ids.join(fitted.toDF(self.name, "factors"), self.name)
+        last = F.col(self.name) + (F.col("copies") - 1) * _INDEX_BUCKETS
+        numbers = F.explode(F.sequence(self.name, last, F.lit(_INDEX_BUCKETS)))
+        mean = F.array(*[F.avg(F.col("features")[i]).cast("float") for i in range(rank)])
+        copies = self.ids.withColumn("id", numbers).join(fitted, "id")
+        return copies.groupBy(self.ids.columns).agg(mean.alias("factors"))
+
+
 @dataclass(frozen=True)
 class IndexedRatings:
-    """Ratings under the 32-bit ids that ALS needs, with the tables that map them back."""
+    """(user_index, item_index, rating) rows, with the indexes that map them back."""
 
     ratings: DataFrame
-    users: DataFrame
-    items: DataFrame
-    row_count: int
-    has_copies: bool
+    users: Index
+    items: Index
 
 
 def index_ratings(
@@ -93,42 +144,32 @@ def index_ratings(
     item_key: Sequence[str] = ("item_id",),
     max_ratings: int = MAX_RATINGS_PER_INDEX,
 ) -> IndexedRatings:
-    """Number users and items without collisions; reads ``train`` several times.
-
-    ALS gathers all ratings of an index in one task. An id with more than ``max_ratings`` therefore
-    gets several indices that share its ratings at random, and `fit` averages their factors.
-    """
-    (users, (row_count, user_copies)), (items, (_, item_copies)) = in_parallel(
+    """Number users and items without collisions; reads ``train`` several times."""
+    users, items = in_parallel(
         train.sparkSession,
-        lambda: _dense_index(train, user_key, "user_index", max_ratings),
-        lambda: _dense_index(train, item_key, "item_index", max_ratings),
+        lambda: Index.of(train, user_key, "user_index", max_ratings),
+        lambda: Index.of(train, item_key, "item_index", max_ratings),
     )
-    has_copies = bool(row_count) and max(user_copies, item_copies) > 1
-    ratings = train.withColumn("draw", F.xxhash64(*train.columns) if has_copies else F.lit(0))
-    for ids, key, name in ((users, user_key, "user_index"), (items, item_key, "item_index")):
-        index = F.col(name) + F.pmod("draw", "copies").cast("int") * _INDEX_BUCKETS
-        indexed = lookup(ratings, ids.select(*key, name, "copies"), list(key))
-        ratings = indexed.withColumn(name, index).drop("copies")
-    bounded = F.greatest(F.least("rating", F.lit(_MAX_RATING)), F.lit(-_MAX_RATING))
-    ratings = ratings.select("user_index", "item_index", bounded.alias("rating"))
-    return IndexedRatings(ratings, users, items, row_count or 0, has_copies)
+    bounded = F.greatest(F.least("rating", F.lit(_MAX_RATING)), F.lit(-_MAX_RATING)).alias("rating")
+    ratings = items.number(users.number(train)).select(users.name, items.name, bounded)
+    return IndexedRatings(ratings, users, items)
 
 
 def fit(indexed: IndexedRatings, settings: AlsSettings = DEFAULT_SETTINGS) -> RatingModel:
     """Fit one model; index once and call this repeatedly to compare settings."""
-    if indexed.row_count == 0:
-        none = F.lit(None).cast("array<float>")
-        users, items = (ids.withColumn("factors", none) for ids in (indexed.users, indexed.items))
-        return RatingModel(users, items, settings.rank)
+    users, items, rank = indexed.users, indexed.items, settings.rank
+    if users.rating_count == 0:
+        none = F.lit(None).cast("array<float>").alias("factors")
+        return RatingModel(users.ids.select("*", none), items.ids.select("*", none), rank)
     cores = indexed.ratings.sparkSession.sparkContext.defaultParallelism
     blocks = max(
-        min(cores, math.ceil(indexed.row_count / _MIN_BLOCK_RATINGS)),
-        math.ceil(indexed.row_count / _MAX_BLOCK_RATINGS),
+        min(cores, math.ceil(users.rating_count / _MIN_BLOCK_RATINGS)),
+        math.ceil(users.rating_count / _MAX_BLOCK_RATINGS),
     )
     fitted = ALS(
-        userCol="user_index",
-        itemCol="item_index",
-        rank=settings.rank,
+        userCol=users.name,
+        itemCol=items.name,
+        rank=rank,
         maxIter=settings.iterations,
         regParam=settings.regularisation,
         seed=settings.seed,
@@ -137,20 +178,8 @@ def fit(indexed: IndexedRatings, settings: AlsSettings = DEFAULT_SETTINGS) -> Ra
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     ).fit(indexed.ratings)
-
-    def attach(ids: DataFrame, name: str, factors: DataFrame) -> DataFrame:
-        if not indexed.has_copies:
-            return ids.join(factors.toDF(name, "factors"), name)
-        last = F.col(name) + (F.col("copies") - 1) * _INDEX_BUCKETS
-        copies = ids.withColumn("id", F.explode(F.sequence(name, last, F.lit(_INDEX_BUCKETS))))
-        mean = F.array(*[F.avg(F.col("features")[i]).cast("float") for i in range(settings.rank)])
-        return copies.join(factors, "id").groupBy(ids.columns).agg(mean.alias("factors"))
-
-    return RatingModel(
-        attach(indexed.users, "user_index", fitted.userFactors),
-        attach(indexed.items, "item_index", fitted.itemFactors),
-        settings.rank,
-    )
+    user_factors = users.with_factors(fitted.userFactors, rank)
+    return RatingModel(user_factors, items.with_factors(fitted.itemFactors, rank), rank)
 
 
 def train_als(train: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> RatingModel:
@@ -203,24 +232,3 @@ def stack_sides(users: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
         users.select(F.lit("user").alias("side"), F.col("user_id").alias("entity_id"), *columns),
         items.select(F.lit("item").alias("side"), F.col("item_id").alias("entity_id"), *columns),
     )
-
-
-def _dense_index(
-    rows: DataFrame, key: Sequence[str], name: str, max_ratings: int
-) -> tuple[DataFrame, list[int | None]]:
-    """Each key's first index and its ``copies``, then the number of rows and the most copies.
-
-    Keys are numbered within hash buckets, and the buckets are interleaved. That needs no global
-    sort and gives the same numbers however the rows are partitioned.
-    """
-    position = F.sum("copies").over(Window.partitionBy("bucket").orderBy(*key)) - F.col("copies")
-    index = (position * _INDEX_BUCKETS + F.col("bucket")).try_cast("int")
-    ids = (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("training_rows"))
-        .withColumn("copies", F.ceil(F.col("training_rows") / max_ratings).cast("int"))
-        .withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(_INDEX_BUCKETS)))
-        .withColumn(name, F.coalesce(index, F.raise_error("ALS takes at most 2^31 ids per side")))
-        .drop("bucket")
-    )
-    return materialize_observed(ids, F.sum("training_rows"), F.max("copies"))

@@ -27,6 +27,9 @@ from clickreel.storage.scratch import materialize, materialize_counted
 PROLIFIC_LIKES = 2_000
 _MASK_BITS = 10
 _ITEMS_PER_BLOCK = 16_384
+_LIKES_PER_TASK = 100_000
+_TILES_PER_TASK = 8
+_PROFILE = ("id", "fans", "mask")
 
 
 def similar_by_fans(
@@ -34,7 +37,7 @@ def similar_by_fans(
 ) -> DataFrame:
     """Each item's ``n`` most similar items among those that share a fan with it."""
     liked = ratings.where(F.col("rating") >= HIGH_RATING)
-    likes = materialize(liked.select("user_id", "item_id").distinct())
+    likes, like_count = materialize_counted(liked.select("user_id", "item_id").distinct())
     prolific = _prolific_users(likes, prolific_likes)
     bits = [F.when(F.col("user_id") == user, 1 << bit) for bit, user in enumerate(prolific)]
     profile = F.struct(
@@ -44,7 +47,8 @@ def similar_by_fans(
     )
     items, item_count = materialize_counted(likes.groupBy("item_id").agg(profile.alias("item")))
     ordinary = lookup(likes.where(~F.col("user_id").isin(prolific)), items, "item_id")
-    best = _best(both_directions(_count_shared(ordinary, item_count), "item", "other"), n)
+    tasks = max(parallelism(likes.sparkSession), like_count // _LIKES_PER_TASK)
+    best = _best(both_directions(_count_shared(ordinary, item_count, tasks), "item", "other"), n)
     if prolific:
         # A pair found both ways has its whole count in the product's row, which is the greater.
         both_ways = union_all(best, _best(_pairs_through_masks(items, len(prolific), n), n))
@@ -60,33 +64,28 @@ def _prolific_users(likes: DataFrame, more_than: int) -> list[int]:
     return [row.user_id for row in counts.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)]
 
 
-def _count_shared(likes: DataFrame, item_count: int) -> DataFrame:
+def _count_shared(likes: DataFrame, item_count: int, tasks: int) -> DataFrame:
     """(item, other, counted) once for each two items that share a fan in ``likes``."""
-    tasks = parallelism(likes.sparkSession)
-    blocks = max(math.ceil(item_count / _ITEMS_PER_BLOCK), math.isqrt(16 * tasks))
-    lists = likes.groupBy("user_id", F.pmod(F.xxhash64("item_id"), F.lit(blocks)).alias("row")).agg(
-        F.collect_list("item").alias("items")
-    )
-    lists = materialize(lists)
-    tiles = (
+    blocks = max(math.ceil(item_count / _ITEMS_PER_BLOCK), math.isqrt(2 * _TILES_PER_TASK * tasks))
+    block = F.pmod(F.hash("item_id"), F.lit(blocks)).alias("row")
+    lists = materialize(likes.groupBy("user_id", block).agg(F.collect_list("item").alias("items")))
+    # Flat grouping columns keep the aggregation in Spark's fast hash map.
+    item, other = ([f"{side}_{field}" for field in _PROFILE] for side in ("item", "other"))
+    return (
         lookup(lists, lists.toDF("user_id", "column", "others"), "user_id")
         .where(F.col("row") <= F.col("column"))
         .repartition(tasks, "row", "column")
-    )
-    fields = ("id", "fans", "mask")
-    sides = {side: [f"{side}_{field}" for field in fields] for side in ("item", "other")}
-    counts = (
-        tiles.select("row", "column", "others", F.inline("items").alias(*sides["item"]))
-        .select("*", F.inline("others").alias(*sides["other"]))
+        .select("row", "column", "others", F.inline("items").alias(*item))
+        .select("*", F.inline("others").alias(*other))
         .where((F.col("row") < F.col("column")) | (F.col("item_id") < F.col("other_id")))
-        .groupBy("row", "column", *sides["item"], *sides["other"])
+        .groupBy("row", "column", *item, *other)
         .agg(F.count("*").alias("counted"))
+        .select(_profile("item"), _profile("other"), "counted")
     )
-    profiles = [
-        F.struct(*[F.col(f"{side}_{field}").alias(field) for field in fields]).alias(side)
-        for side in sides
-    ]
-    return counts.select(*profiles, "counted")
+
+
+def _profile(side: str) -> Column:
+    return F.struct([F.col(f"{side}_{field}").alias(field) for field in _PROFILE]).alias(side)
 
 
 def _pairs_through_masks(items: DataFrame, bit_count: int, n: int) -> DataFrame:

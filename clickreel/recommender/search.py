@@ -34,7 +34,7 @@ NEARLY_EXACT = 0.6
 
 MAX_SHARD_TARGETS = 200_000
 _MAX_SHARDS = 2_048
-_QUERIES_PER_TASK = 100_000
+_QUERIES_PER_TASK = 50_000
 _QUERIES_PER_BATCH = 10_000
 
 _MATCHES = "query_id bigint, place int, target_id bigint, score double"
@@ -95,7 +95,7 @@ def _search_shards(
     @F.arrow_udf("array<bigint>")
     def still_open(vectors: pa.Array, floors: pa.Array) -> pa.Array:
         matrix = _matrix(vectors)
-        wanted = enclosing.caps(matrix, reach) > floors.to_numpy()[:, None]
+        wanted = enclosing.worth_visiting(matrix, floors.to_numpy(), reach)
         wanted[np.arange(len(matrix)), enclosing.likeliest(matrix)] = False
         offsets = np.concatenate([[0], wanted.sum(axis=1).cumsum()]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, names[wanted.nonzero()[1]])

@@ -17,8 +17,10 @@ def taste_segments(
 ) -> DataFrame:
     """Run k-means on the user factors; gives each user's segment, its centre and their distance."""
     users = model.users.select("user_id", "factors")
-    if users.isEmpty():
-        assigned, centres = users.withColumn("segment", F.lit(0)), [[0.0] * model.rank]
+    tastes = [row.factors for row in users.select("factors").distinct().take(2)]
+    if len(tastes) < 2:
+        # Spark's k-means fails unless there are two different points.
+        assigned, centres = users.withColumn("segment", F.lit(0)), tastes or [[0.0] * model.rank]
     else:
         points = users.withColumn("features", array_to_vector("factors"))
         clustering = KMeans(predictionCol="segment", k=segments, maxIter=iterations, seed=seed)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickreel.storage.files import Folder
+
 URL_TYPE = "struct<topic: string, page: string>"
 LINES_SCHEMA = "line_no bigint, raw_line string"
 
@@ -30,6 +34,9 @@ SCHEMAS = {
     "rated_edges": "edge_id bigint, user_id bigint, movie_id bigint, stars double",
 }
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_PARSE_TASK_BYTES = 256 << 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table, under its declared schema."""
@@ -37,13 +44,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table, spread over the cores if it has too few splits to occupy them.
+    """One raw table, spread over the cores if it is too small for its splits to occupy them.
 
     Raw text compresses so well that a single split can hold seconds of parsing. A large table
     has splits enough and is not shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores // 2:
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores, F.col("_metadata.row_index"))
+    size = Folder(spark, data_dir).size_of(f"{name}.parquet")
+    splits, wanted = math.ceil(size / _SMALLEST_SPLIT_BYTES), min(cores, size // _PARSE_TASK_BYTES)
+    return rows.repartition(wanted, F.col("_metadata.row_index")) if wanted > 2 * splits else rows

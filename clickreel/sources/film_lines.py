@@ -59,26 +59,23 @@ def parse_scoring_pairs(lines: DataFrame, user_first: bool = True) -> DataFrame:
 
 def _parse_fields(lines: DataFrame, schema: str) -> DataFrame:
     """Add a typed column for each declared field, and the ``reason`` for rejecting the line."""
-    required, optional = {}, {}
-    for position, field in enumerate(StructType.fromDDL(schema)):
-        value = _CONVERSIONS[field.dataType](F.get("_fields", position))
-        (optional if field.nullable else required)[field.name] = value.alias(field.name)
-    missing = [F.col(name).isNull() for name in required]
-    reason = F.when(F.size("_fields") < _fields_needed(schema), "too_few_fields").when(
-        F.greatest(*missing), "not_integer"
-    )
+    fields = StructType.fromDDL(schema).fields
+    values = [
+        _CONVERSIONS[field.dataType](F.get("_fields", position)).alias(field.name)
+        for position, field in enumerate(fields)
+    ]
+    required = [position for position, field in enumerate(fields) if not field.nullable]
+    optional = [value for value, field in zip(values, fields, strict=True) if field.nullable]
+    is_short = F.size("_fields") <= max(required)
+    is_unreadable = F.greatest(*[F.isnull(fields[position].name) for position in required])
     return (
         lines.withColumn("_fields", F.split("raw_line", ","))
-        .withColumn("_required", evaluated_once(F.struct(*required.values())))
-        .select("*", "_required.*", *optional.values())
-        .withColumn("reason", reason)
+        .withColumn("_required", evaluated_once(F.struct([values[n] for n in required])))
+        .select("*", "_required.*", *optional)
+        .withColumn("reason", F.when(is_short, "too_few_fields").when(is_unreadable, "not_integer"))
         .drop("_fields", "_required")
     )
 
 
-def _fields_needed(schema: str) -> int:
-    return max(n for n, field in enumerate(StructType.fromDDL(schema), 1) if not field.nullable)
-
-
 def _year_or_unknown(year: Column) -> Column:
     return F.coalesce(year, F.lit(UNKNOWN_YEAR))

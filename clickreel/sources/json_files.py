@@ -87,7 +87,7 @@ def _elements(fields: str) -> Column:
     Spark's own reader gives up a whole array for one element that is not an object. Here such a
     file is parsed a second time, element by element.
     """
-    text = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    text = F.btrim("value", F.lit(_BYTE_ORDER_MARK))
     one_by_one = F.transform(F.from_json(text, "array<string>"), lambda e: F.from_json(e, fields))
     at_once = F.from_json(text, ArrayType(StructType.fromDDL(fields)))
     return F.coalesce(at_once, one_by_one, F.array(F.lit(None)))

@@ -35,6 +35,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._as_path(self._path, name)).getLength()
+
     def read(self, name: str) -> str:
         """The text of a small UTF-8 file."""
         stream = self._system.open(self._as_path(self._path, name))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickreel.operators.joins import matching
 from clickreel.storage.files import Folder
 from clickreel.storage.scratch import output_path, scratch_scope
 
@@ -34,8 +36,9 @@ Span = tuple[int, int]
 
 EMPTY_SPAN: Span = (0, -1)
 
-Narrow = Callable[[DataFrame], DataFrame]
-"""A selection of whole keys, applied before merging so that only their rows are shuffled."""
+
+class ConflictError(RuntimeError):
+    """Another writer replaced rows that a load rewrote; the load can be run again."""
 
 
 @dataclass(frozen=True)
@@ -141,17 +144,17 @@ class Store:
         table: Table,
         parts: list[Part],
         span: Span | None = None,
-        narrow: Narrow | None = None,
+        keys: DataFrame | None = None,
     ) -> DataFrame:
-        """The merged rows of some of a table's parts."""
+        """The merged rows of some parts; ``span`` and ``keys`` select rows before they merge."""
         paths = [f"{self.root}/{p.folder}" for p in parts if span is None or p.overlaps(span)]
         if not paths:
             return self.spark.createDataFrame([], table.schema).limit(0)
         rows = self.spark.read.schema(table.schema).parquet(*paths)
         if span is not None:
             rows = rows.where(F.col(table.time_column).between(*span))
-        if narrow is not None:
-            rows = narrow(rows)
+        if keys is not None:
+            rows = matching(rows, keys, keys.columns)
         return table.merge(rows) if table.merge and len(paths) > 1 else rows
 
     def apply(
@@ -167,6 +170,8 @@ class Store:
         with scratch_scope(self.spark):
             write(commit, *args, **kwargs)
         self._publish(commit, {load: batch_id})
+        for table in commit.tables:
+            self.compact(table)
         return True
 
     def compact(self, table: Table, max_parts: int = 16) -> None:
@@ -184,7 +189,9 @@ class Store:
         commit = Commit(self, "compaction")
         commit.append(table, self.read_parts(table, parts[:count]), merged=True)
         commit.dropped.update(parts[:count])
-        self._publish(commit, {})
+        # Losing to another writer costs nothing here: a later load compacts again.
+        with suppress(ConflictError):
+            self._publish(commit, {})
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders outside the table's current version, for a retention policy to expire.
@@ -225,7 +232,7 @@ class Store:
                 if any(base.loads.get(load, -1) >= batch for load, batch in loads.items()):
                     return
                 if not commit.dropped.issubset(base.parts):
-                    raise RuntimeError(f"another writer replaced rows that {commit.load} rewrote")
+                    raise ConflictError(f"another writer replaced rows that {commit.load} rewrote")
                 manifest = _Manifest(
                     version=base.version + 1,
                     loads={**base.loads, **loads},
@@ -244,17 +251,18 @@ class Commit:
         self.store = store
         self.spark = store.spark
         self.load = load
+        self.tables: set[Table] = set()
         self.added: list[Part] = []
         self.dropped: set[Part] = set()
         self.notes: dict[str, Any] = {}
 
     def read(
-        self, table: Table, span: Span | None = None, narrow: Narrow | None = None
+        self, table: Table, span: Span | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
         """A table as it will be once the changes made so far are published."""
         kept = [part for part in self.store.parts(table) if part not in self.dropped]
         added = [part for part in self.added if part.table == table.name]
-        return self.store.read_parts(table, kept + added, span, narrow)
+        return self.store.read_parts(table, kept + added, span, keys)
 
     def append(self, table: Table, rows: DataFrame, merged: bool = False) -> Written:
         """Merge rows into a table; ``merged`` promises that they hold no key twice."""
@@ -269,6 +277,7 @@ class Commit:
         count, *span = seen.get["extent"]
         part = Part(table.name, folder, count, *(span if count else EMPTY_SPAN))
         if count:
+            self.tables.add(table)
             self.added.append(part)
         return Written(self.store, table, part)
 

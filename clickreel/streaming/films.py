@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickreel.graph.fans import REPEAT_FAN_MOVIES
 from clickreel.graph.model import has_stars
 from clickreel.jobs import films
-from clickreel.operators.joins import lookup, matching, union_all
+from clickreel.operators.joins import lookup, union_all
 from clickreel.operators.ranking import top_k
 from clickreel.recommender.fold_in import update_model
 from clickreel.recommender.model import (
@@ -45,7 +45,7 @@ def report_repeat_fans(edges: DataFrame, directed: DataFrame) -> StreamJob:
     def advance(commit: Commit, batch: DataFrame) -> None:
         firsts = batch.groupBy("user_id", "movie_id").agg(first_edge)
         likes = materialize(lookup(firsts, directed, "movie_id"), commit.spark)
-        known = commit.read(FIRST_LIKES, narrow=matching(likes, fan))
+        known = commit.read(FIRST_LIKES, keys=likes.select(fan))
         history = (
             union_all(known, likes)
             .groupBy(like)
@@ -55,8 +55,7 @@ def report_repeat_fans(edges: DataFrame, directed: DataFrame) -> StreamJob:
         added = commit.append(FIRST_LIKES, earliest.where("is_new")).rows
         commit.append(REPEAT_FANS, added.where(F.col("place") == REPEAT_FAN_MOVIES))
 
-    high, tables = edges.where(has_stars()), [FIRST_LIKES, REPEAT_FANS]
-    return StreamJob("repeat_fans", high, advance, tables)
+    return StreamJob("repeat_fans", edges.where(has_stars()), advance)
 
 
 def save_fallbacks(commit: Commit, train: DataFrame) -> None:
@@ -80,7 +79,7 @@ def score_stream(pair_lines: DataFrame) -> StreamJob:
         commit.append(STREAMED_PREDICTIONS, scored)
 
     pairs = accepted(parse_scoring_pairs(pair_lines)).drop("raw_line")
-    return StreamJob("scoring", pairs, score, [STREAMED_PREDICTIONS])
+    return StreamJob("scoring", pairs, score)
 
 
 def refresh_model(
@@ -102,5 +101,4 @@ def refresh_model(
             model, train = RatingModel.load(commit.store), commit.read(films.TRAIN_RATINGS)
             update_model(model, train, added.rows, settings.regularisation).save(commit)
 
-    tables = [films.TRAIN_RATINGS, films.TEST_RATINGS, films.QUARANTINE]
-    return StreamJob("model_refresh", rating_lines, refresh, tables)
+    return StreamJob("model_refresh", rating_lines, refresh)

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS, add_windows
-from clickreel.operators.joins import matching, union_all
+from clickreel.jobs.page_tables import add_windows
+from clickreel.operators.joins import union_all
 from clickreel.operators.page_counts import PAGE_KEY, page_popularity
 from clickreel.operators.page_queries import DEFAULT_LIST_LENGTH, top_pages
 from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows, in_periods
@@ -108,8 +108,7 @@ def stream_to_tables(
     in one batch, and one commit publishes its period together with its data.
     """
     closed, write = stream_client_visits(views, windows), partial(add_windows, label=label)
-    tables = [CLIENT_VISITS, PAGE_POPULARITY, PERIODS]
-    return StreamJob("page_tables", closed, write, tables)
+    return StreamJob("page_tables", closed, write)
 
 
 def decode_to_table(messages: DataFrame) -> StreamJob:
@@ -125,7 +124,7 @@ def decode_to_table(messages: DataFrame) -> StreamJob:
 
     kept_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
     checked = monitored(messages).where(~is_end_of_feed()).withColumn("payload", kept_payload)
-    return StreamJob("views", checked, write, [VIEWS, REJECTED_MESSAGES])
+    return StreamJob("views", checked, write)
 
 
 def keep_client_history(
@@ -154,8 +153,8 @@ def keep_top_pages(
 
     def revise(commit: Commit, views: DataFrame) -> None:
         new = commit.append(SIGHTINGS, in_periods(views, windows))
-        sightings = commit.read(SIGHTINGS, new.span, matching(new.rows, PAGE_KEY))
-        listed = commit.read(TOP_LISTS, new.span, matching(new.rows, ["period_ms", "topic"]))
+        sightings = commit.read(SIGHTINGS, new.span, new.rows.select(PAGE_KEY))
+        listed = commit.read(TOP_LISTS, new.span, new.rows.select("period_ms", "topic"))
         contenders = (
             union_all(page_popularity(sightings), listed.withColumnRenamed("visitors", "visits"))
             .groupBy(PAGE_KEY)
@@ -165,4 +164,4 @@ def keep_top_pages(
         commit.append(TOP_LISTS, revised, merged=True)
 
     views = accepted(monitored(messages)).select("event_ms", *VIEW_KEY)
-    return StreamJob("top_lists", views, revise, [SIGHTINGS, TOP_LISTS])
+    return StreamJob("top_lists", views, revise)

@@ -65,8 +65,7 @@ def answer_live(
         .withColumn("as_of_ms", floor_ms("as_of_ms", windows.slide_ms))
         .drop("requested_at")
     )
-    both, tables = union_all(views, questions), [LIVE_VISITS, LIVE_PERIODS, ANSWERS]
-    return StreamJob("answers", both, advance, tables)
+    return StreamJob("answers", union_all(views, questions), advance)
 
 
 def _add_views(commit: Commit, views: DataFrame, windows: Windows) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +32,17 @@ _OFF_HEAP_STATE = {
 class StreamJob:
     """A stream, and the load ``write(commit, batch)`` that each of its micro-batches makes.
 
-    The checkpoint lies in the store under ``name``, so starting a job again resumes it. The tables
-    in ``compacting`` are kept to a bounded number of parts.
+    The checkpoint lies in the store under ``name``, so starting a job again resumes it.
     """
 
     name: str
     stream: DataFrame
     write: Callable[[Commit, DataFrame], object]
-    compacting: Sequence[Table] = ()
 
     @classmethod
     def appending(cls, stream: DataFrame, table: Table) -> StreamJob:
         """A job that merges a stream's output into one table."""
-        return cls(table.name, stream, lambda commit, batch: commit.append(table, batch), [table])
+        return cls(table.name, stream, lambda commit, batch: commit.append(table, batch))
 
     def start(
         self, store: Store, trigger_seconds: int | None = DEFAULT_TRIGGER_SECONDS
@@ -55,8 +53,6 @@ class StreamJob:
             if not store.apply(self.name, self.write, batch, batch_id=batch_id):
                 # The tables hold this batch already, but stream state must still advance over it.
                 batch.write.format("noop").mode("append").save()
-            for table in self.compacting:
-                store.compact(table)
 
         writer = self.stream.writeStream.foreachBatch(on_batch)
         writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")

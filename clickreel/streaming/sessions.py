@@ -60,7 +60,7 @@ def keep_sessions(
             commit.append(SESSIONS, _with_page_counts(sessions.where(over), pages, gap_ms))
 
     checked = monitored(messages, tolerance).select("arrival_ms", "event_ms", "reason", *VIEW_KEY)
-    return StreamJob("sessions", checked, advance, [SLOT_PAGES, SESSIONS])
+    return StreamJob("sessions", checked, advance)
 
 
 def join_spans(spans: DataFrame, gap_ms: int) -> DataFrame:

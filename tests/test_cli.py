@@ -68,10 +68,18 @@ def test_loading_files_and_asking_questions(answer, folder, frame, tmp_path):
 
 def test_backfilling_with_other_windows(command, folder, store):
     views = folder("views", payload("A", 45, "x"))
-    command("backfill", "--views", views, "--layout", "lines", "--window", 30, "--slide", 10)
+    backfill = ("backfill", "--views", views, "--layout", "lines", "--window", 30, "--slide", 10)
+    command(*backfill, "--periods", ms(30), ms(30))
+    assert rows(store.read(page_tables.PERIODS)) == [(ms(30),)]
+    command(*backfill)
     assert rows(store.read(page_tables.PERIODS)) == [(ms(20),), (ms(30),), (ms(40),)]
 
 
+def test_asking_a_store_that_does_not_exist_is_an_error(command):
+    with pytest.raises(SystemExit, match="nothing has been stored"):
+        command("top-pages", "--period", 1, "--topic", "news")
+
+
 def test_streaming_from_a_folder(command, folder, store):
     inbox = folder("inbox", payload("A", 3, "x"))
     (inbox / "later").write_text(payload("A", 500, "y"))

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -114,6 +115,8 @@ def test_a_zero_vector_has_cosine_zero(fixed_model):
 def test_there_are_no_more_segments_than_distinct_tastes(fixed_model):
     first, second, third = rows(taste_segments(fixed_model), "user_id", "segment", "distance")
     assert first[1] != second[1] == third[1] and first[2] == second[2] == 0
+    alike = replace(fixed_model, users=fixed_model.users.where("user_id > 1"))
+    assert rows(taste_segments(alike), "segment", "centre", "distance") == [(0, [0, 1], 0)] * 2
 
 
 @pytest.mark.parametrize("prolific_likes", [1_000, 30, 1], ids=["none", "a few", "more than fit"])

@@ -66,6 +66,6 @@ def test_cones_rule_out_most_of_a_catalogue_with_a_long_tail():
     rng = np.random.default_rng(3)
     targets = rng.normal(0, 1, (40_000, 4)) * rng.lognormal(0, 0.5, (40_000, 1))
     queries = rng.normal(0, 1, (50, 4))
-    tenth = np.sort(queries @ targets.T, axis=1)[:, -10:-9]
-    caps = Shard(np.arange(len(targets)), targets).cones.caps(queries, EXACT)
-    assert (caps > tenth).mean() < 0.2
+    tenth = np.sort(queries @ targets.T, axis=1)[:, -10]
+    cones = Shard(np.arange(len(targets)), targets).cones
+    assert cones.worth_visiting(queries, tenth, EXACT).mean() < 0.2

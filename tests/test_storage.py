@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickreel.session import overridden
 from clickreel.storage.scratch import materialize, scratch_scope
-from clickreel.storage.store import Store, Table
+from clickreel.storage.store import ConflictError, Store, Table
 from tests.support import rows
 
 COUNTERS = Table(
@@ -93,7 +93,7 @@ def test_rewriting_rows_that_another_writer_replaced_is_refused(spark, store, ad
             Store(spark, store.root).apply("theirs", rewrite, False)
 
     store.apply("first", add, (1, 1))
-    with pytest.raises(RuntimeError, match="another writer"):
+    with pytest.raises(ConflictError):
         store.apply("mine", rewrite, True)
     assert rows(store.read(LOG)) == [(1, 1)]
 

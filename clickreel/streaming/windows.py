@@ -35,6 +35,11 @@ class Tolerance:
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS
     disorder_seconds: int = 10
 
+    def __post_init__(self) -> None:
+        # Without any delay, messages of equal arrival time would be lost at a batch boundary.
+        if self.lateness_seconds < 0 or self.disorder_seconds < 1:
+            raise ValueError("lateness must not be negative, and disorder must be at least 1")
+
 
 DEFAULT_TOLERANCE = Tolerance()
 

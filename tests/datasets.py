@@ -106,6 +106,9 @@ def _messages(rng):
         broken = [None, "", "ping", body[:-1], f"{body} x", f"[{body}]", payload(7, second, "p")]
         delay = _sometimes(rng, rng.choice([0, 2.5, 60]), [60.001, 900, 4_000, -45, -3_000], 0.15)
         messages.append((message_id, instant(second + delay), _sometimes(rng, body, broken, 0.06)))
+    for message_id, text in enumerate(["0001-1-1T0:0:0", "9999-12-31T23:59:59"], len(messages)):
+        wrong_clock = payload("a", 0, "index").replace(time_text(0), text)
+        messages.append((message_id, instant(70), wrong_clock))
     return messages + messages[:60] + messages[:1] * 50
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -127,7 +128,12 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a dataset folder."""
-    return all_queries()[args.name](spark, args.data)
+    function = all_queries()[args.query]
+    given = {"out": args.store, "name": args.person, "centre": args.centre}
+    options = {key: value for key, value in given.items() if value is not None}
+    if not options.keys() <= inspect.signature(function).parameters.keys():
+        raise SystemExit(f"clickreel: {args.query} does not take all of these options")
+    return function(spark, args.data, **options)
 
 
 def build_parser() -> ArgumentParser:
@@ -178,8 +184,11 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--format", choices=get_args(ExportFormat), default="text")
 
     command = add(query, _out)
-    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    command.add_argument("query", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     command.add_argument("--data", required=True, help="folder of the raw Parquet tables")
+    command.add_argument("--store", help="folder for the tables that the query writes")
+    command.add_argument("--person", help="limit a graph query to the people of this name")
+    command.add_argument("--centre", type=int, help="the actor from whom separation is measured")
     return parser
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickreel.graph.filmographies import FAN, Filmographies
 from clickreel.graph.model import HIGH_STARS, FilmGraph, has_stars
-from clickreel.operators.joins import lookup, matching
+from clickreel.operators.joins import lookup, matching, union_all
 from clickreel.operators.ranking import number_rows, top_k
 from clickreel.operators.sketches import distinct_sketch
 from clickreel.storage.scratch import materialize
@@ -34,8 +35,9 @@ def director_repeat_fans(
     """The users who rated at least ``min_movies`` different films of a director highly."""
     likes = graph.rated_at_least(min_stars).select("user_id", "movie_id").distinct()
     fans = (
-        lookup(likes, graph.directed(name), "movie_id")
-        .groupBy("director_id", "user_id")
+        Filmographies.of(graph.directed(name))
+        .join(likes)
+        .groupBy(FAN)
         .agg(F.count("*").alias("liked_movies"))
         .where(F.col("liked_movies") >= min_movies)
     )
@@ -46,10 +48,23 @@ def director_repeat_fans(
 def directors_with_fans(graph: FilmGraph, min_stars: float = HIGH_STARS) -> DataFrame:
     """The directors who have a high rating, with how many they have and from how many users."""
     likes = graph.rated_at_least(min_stars).groupBy("user_id", "movie_id").count()
+    filmographies = Filmographies.of(graph.directed())
+    per_film = likes.groupBy("movie_id").agg(
+        F.sum("count").alias("high_ratings"), F.count("*").alias("fans")
+    )
+    totals = lookup(filmographies.films, per_film, "movie_id").withColumn(
+        "fans", F.when(F.col("aside"), F.col("fans"))
+    )
+    # A film set aside brings its fans as one number, so only the other fans are counted singly.
+    others = (
+        filmographies.join(likes)
+        .groupBy(FAN)
+        .agg(F.when(~F.bool_or("aside"), 1).alias("fans"))
+    )
     counts = (
-        lookup(likes, graph.directed(), "movie_id")
+        union_all(totals, others)
         .groupBy("director_id")
-        .agg(F.sum("count").alias("high_ratings"), F.count_distinct("user_id").alias("fans"))
+        .agg(F.sum("high_ratings").alias("high_ratings"), F.sum("fans").alias("fans"))
     )
     named = graph.with_name(counts, "director")
     return named.select("director_id", "director_name", "high_ratings", "fans")
@@ -66,11 +81,13 @@ def director_fan_suggestions(graph: FilmGraph, n: int = 10) -> DataFrame:
     Only a director's first ``n`` unrated films can make a fan's list, and they lie within the
     first ``n`` plus as many as the fan has rated. So fans never meet a whole filmography.
     """
-    films = number_rows(materialize(graph.directed()), ["director_id"], ["movie_id"], "position")
+    directed = materialize(graph.directed())
+    films = number_rows(directed, ["director_id"], ["movie_id"], "position")
     seen = graph.rated.groupBy("user_id", "movie_id").agg(F.bool_or(has_stars()).alias("liked"))
     wanted = (
-        lookup(seen, films, "movie_id")
-        .groupBy("director_id", "user_id")
+        Filmographies.of(directed)
+        .join(seen)
+        .groupBy(FAN)
         .agg(F.count_if("liked").alias("strength"), F.count("*").alias("rated"))
         .where(F.col("strength") >= REPEAT_FAN_MOVIES)
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("rated") + n)))
@@ -90,13 +107,13 @@ def gained_fans(before: FilmGraph, new_edges: DataFrame) -> DataFrame:
     films = before.directed()
     gained = (
         lookup(new_edges, films, "movie_id")
-        .groupBy("director_id", "user_id")
+        .groupBy(FAN)
         .agg(F.count("*").alias("new_edges"), F.max("stars").alias("best_stars"))
     )
     old_likes = matching(before.rated_at_least(), new_edges, "user_id")
     old_fans = lookup(old_likes, films, "movie_id").select("director_id", "user_id").distinct()
     return (
-        gained.join(old_fans.withColumn("was_fan", F.lit(True)), ["director_id", "user_id"], "left")
+        gained.join(old_fans.withColumn("was_fan", F.lit(True)), FAN, "left")
         .fillna(False, "was_fan")
         .withColumn("is_fan", F.col("was_fan") | (F.col("best_stars") >= HIGH_STARS))
     )

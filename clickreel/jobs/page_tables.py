@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickreel.functions.parsing import parse_time_ms
 from clickreel.operators import page_counts, page_queries
+from clickreel.operators.joins import union_all
 from clickreel.operators.page_counts import DEFAULT_LOOKBACK
 from clickreel.operators.sketches import merge_topic_hours, sketch_topic_hours
 from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows, in_periods, label_views
@@ -123,6 +124,16 @@ def _rebuild_periods(commit: Commit, labelled_views: DataFrame) -> None:
         commit.retract(table, covered.rows, covered.span)
 
 
+def stacked(store: Store) -> DataFrame:
+    """One version of the three page tables on top of each other, named by ``table_name``."""
+    version = store.version
+    named = [
+        store.read(table, version=version).select(F.lit(table.name).alias("table_name"), "*")
+        for table in (CLIENT_VISITS, PAGE_POPULARITY, PERIODS)
+    ]
+    return union_all(*named)
+
+
 def recommend_from_store(
     store: Store, requests: DataFrame, lookback: int = DEFAULT_LOOKBACK
 ) -> DataFrame:

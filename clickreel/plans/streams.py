@@ -10,10 +10,8 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickreel.jobs import page_tables
-from clickreel.operators.joins import union_all
 from clickreel.operators.windows import DEFAULT_WINDOWS, Windows
 from clickreel.plans import inputs
 from clickreel.plans.models import fit_on_training_rows
@@ -32,10 +30,18 @@ def stream_views_to_tables(
     spark: SparkSession, data_dir: str, out: str | None = None, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Fill the three page tables from arrival windows, and return them stacked by name."""
-    store = _fill_page_tables(Store(spark, out), data_dir, windows)
-    tables = (page_tables.CLIENT_VISITS, page_tables.PAGE_POPULARITY, page_tables.PERIODS)
-    named = [store.read(t).select(F.lit(t.name).alias("table_name"), "*") for t in tables]
-    return union_all(*named)
+    return page_tables.stacked(_fill_page_tables(Store(spark, out), data_dir, windows))
+
+
+def stream_event_time_tables(
+    spark: SparkSession, data_dir: str, out: str | None = None, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
+    """Fill the page tables from event-time windows under their start, as a backfill labels them."""
+
+    def job(messages: DataFrame) -> StreamJob:
+        return pages.stream_to_tables(views_by_event_time(messages), windows, "window_start")
+
+    return page_tables.stacked(_consume(Store(spark, out), data_dir, job))
 
 
 def recommend_pages_from_stream(

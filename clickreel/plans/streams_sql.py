@@ -12,11 +12,22 @@ page_popularity AS (
     FROM arrival_windows GROUP BY window_start_ms, period_ms, topic, page
 )"""
 
-STREAM_VIEWS_TO_TABLES = f"""WITH {STREAMED_TABLES}
+STACKED_TABLES = """
 SELECT 'client_visits' AS table_name, * FROM client_visits
 UNION ALL BY NAME SELECT 'page_popularity' AS table_name, * FROM page_popularity
 UNION ALL BY NAME SELECT DISTINCT 'periods' AS table_name, period_ms FROM client_visits"""
 
+STREAM_VIEWS_TO_TABLES = f"WITH {STREAMED_TABLES} {STACKED_TABLES}"
+
+STREAM_EVENT_TIME_TABLES = f"""WITH {MESSAGES},
+client_visits AS (
+    SELECT client_id, period_ms, topic, page, count(*) AS visits
+    FROM ({windowed("on_time", "event_ms")}) GROUP BY ALL
+),
+page_popularity AS (
+    SELECT period_ms, topic, page, count(*) AS visits FROM client_visits GROUP BY ALL
+) {STACKED_TABLES}"""
+
 RECOMMEND_PAGES_FROM_STREAM = f"WITH {STREAMED_TABLES}, {UNSEEN_POPULAR_PAGES}"
 
 STREAM_DECODE_VIEWS = f"WITH {MESSAGES} SELECT * FROM streamed"

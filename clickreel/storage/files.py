@@ -58,6 +58,8 @@ class Folder:
         if not self.has(name) and self._system.rename(draft, self._as_path(self._path, name)):
             return True
         self._system.delete(draft, False)
+        if not self.has(name):
+            raise OSError(f"could not publish {name}")
         return False
 
 

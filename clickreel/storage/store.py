@@ -8,8 +8,8 @@ or none of it, a repeated load is skipped, and no published file is ever changed
     <root>/<table>/<part>/*.parquet
     <root>/_commits/<version>.json
 
-Several writers may share a store where renames are atomic, as on HDFS. On an object store, keep
-to one writing application.
+Several writers may share a store where renames are atomic and never overwrite, as on HDFS.
+Elsewhere, keep to one writing application.
 """
 
 from __future__ import annotations

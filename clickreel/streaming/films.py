@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.graph.fans import REPEAT_FAN_MOVIES
+from clickreel.graph.filmographies import FAN, Filmographies
 from clickreel.graph.model import has_stars
 from clickreel.jobs import films
-from clickreel.operators.joins import lookup, union_all
 from clickreel.operators.ranking import top_k
 from clickreel.recommender.fold_in import update_model
 from clickreel.recommender.model import (
@@ -26,7 +26,11 @@ from clickreel.streaming.runner import StreamJob
 REPEAT_FANS = Table(
     "repeat_fans", "director_id bigint, user_id bigint, edge_id bigint, movie_id bigint"
 )
-FIRST_LIKES = Table("first_likes", f"{REPEAT_FANS.schema}, place int")
+FIRST_LIKES = Table(
+    "first_likes",
+    "user_id bigint, movie_id bigint, edge_id bigint",
+    merge=lambda likes: likes.groupBy("user_id", "movie_id").agg(F.min("edge_id").alias("edge_id")),
+)
 ITEM_MEANS = Table("item_means", "item_id bigint, item_mean double, ratings bigint")
 STREAMED_PREDICTIONS = Table(
     "streamed_predictions",
@@ -37,23 +41,17 @@ STREAMED_PREDICTIONS = Table(
 def report_repeat_fans(edges: DataFrame, directed: DataFrame) -> StreamJob:
     """Append to `REPEAT_FANS` the edge with which a user likes a director's second film.
 
-    The only state is each user's first two liked films per director, in `FIRST_LIKES`.
+    `FIRST_LIKES` keeps each user's first high rating of a film. A batch looks again only at the
+    users whom it names.
     """
-    fan, like = ["director_id", "user_id"], ["director_id", "user_id", "movie_id"]
-    first_edge = F.min("edge_id").alias("edge_id")
+    filmographies = Filmographies.of(materialize(directed))
 
     def advance(commit: Commit, batch: DataFrame) -> None:
-        firsts = batch.groupBy("user_id", "movie_id").agg(first_edge)
-        likes = materialize(lookup(firsts, directed, "movie_id"), commit.spark)
-        known = commit.read(FIRST_LIKES, keys=likes.select(fan))
-        history = (
-            union_all(known, likes)
-            .groupBy(like)
-            .agg(first_edge, (F.count("place") == 0).alias("is_new"))
-        )
-        earliest = top_k(history, fan, ["is_new", "edge_id"], REPEAT_FAN_MOVIES)
-        added = commit.append(FIRST_LIKES, earliest.where("is_new")).rows
-        commit.append(REPEAT_FANS, added.where(F.col("place") == REPEAT_FAN_MOVIES))
+        active = commit.append(FIRST_LIKES, batch).rows.select("user_id")
+        likes = filmographies.join(commit.read(FIRST_LIKES, keys=active))
+        earliest = top_k(likes, FAN, ["edge_id"], REPEAT_FAN_MOVIES)
+        fans = earliest.where(F.col("place") == REPEAT_FAN_MOVIES)
+        commit.append(REPEAT_FANS, fans.join(commit.read(REPEAT_FANS, keys=active), FAN, "anti"))
 
     return StreamJob("repeat_fans", edges.where(has_stars()), advance)
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clickreel.session import is_local, overridden, parallelism
+from clickreel.storage.files import Folder
 from clickreel.storage.store import Commit, Store, Table
 
 log = logging.getLogger(__name__)
@@ -54,8 +55,12 @@ class StreamJob:
                 # The tables hold this batch already, but stream state must still advance over it.
                 batch.write.format("noop").mode("append").save()
 
+        checkpoints = f"{store.root}/_checkpoints"
+        if store.has(self.name) and not Folder(store.spark, checkpoints).has(self.name):
+            # Its batches would be numbered from 0 again, and be skipped as already applied.
+            raise FileNotFoundError(f"the checkpoint of {self.name} is missing from {checkpoints}")
         writer = self.stream.writeStream.foreachBatch(on_batch)
-        writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{self.name}")
+        writer = writer.option("checkpointLocation", f"{checkpoints}/{self.name}")
         if trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:

@@ -162,6 +162,8 @@ def _graph(rng):
     acting = [(*credit, "ACTS_IN") for credit in troupes + crowds + chain + apart]
     directors = [1, 1, 2, 300, 301]
     directing = [(rng.choice(directors), rng.choice(films), "DIRECTED") for _ in range(70)]
+    anthologies = {24: [1, 2, *range(310, 340)], 25: [2, *range(330, 350)]}
+    directing += [(who, film, "DIRECTED") for film in anthologies for who in anthologies[film]]
     users, rated = [*range(6, 60), BIG], films + [24] * 9
     stars = [None, float("nan"), 1.0, 3.999, 4.0, 4.0, 4.5, 5.0, 6.2]
     return {

@@ -119,5 +119,8 @@ def test_a_stopped_film_batch_resumes_without_repeating_outputs(
 
 
 def test_a_named_query_prints_its_first_rows(spark, data_dirs, capsys):
-    cli.main(["query", "baseline_rating_rmse", "--data", data_dirs["sf0.001"]], spark)
-    assert "overall_mean" in capsys.readouterr().out
+    options = ["--data", data_dirs["awkward"], "--person", "Ana"]
+    cli.main(["query", "frequent_costars", *options], spark)
+    assert "|Bo " in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="does not take"):
+        cli.main(["query", "top_pages", *options], spark)

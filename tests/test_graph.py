@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
@@ -111,6 +112,19 @@ def test_crowd_scenes_are_never_paired(spark, frame):
     assert rows(costars.costar_pairs(acts_in, 4)) == [(5, 6, 4), (6, 5, 4)]
 
 
+def test_an_anthology_s_directors_are_never_paired_with_its_audience(spark, build):
+    """Joining this film's directors and raters would take ten thousand million rows."""
+    crowd, small = spark.range(100_000), build([], [(5, 1)], [(7, 1, 5.0), (-1, 1, 5.0)])
+    graph = replace(
+        small,
+        credits=small.credits.union(crowd.selectExpr("id", "0", "'DIRECTED'")),
+        rated=small.rated.union(crowd.selectExpr("id + 2", "id", "0", "5.0")),
+    )
+    assert rows(fans.director_repeat_fans(graph)) == [(5, None, 7, 2)]
+    counts = fans.directors_with_fans(graph).groupBy("high_ratings", "fans").count()
+    assert rows(counts) == [(100_000, 100_000, 99_999), (100_002, 100_001, 1)]
+
+
 def test_a_very_long_chain_is_one_component(spark):
     chain = spark.range(4_000).selectExpr("(id + 1) DIV 2 AS actor_id", "id DIV 2 AS movie_id")
     assert rows(network.components(chain)) == [(actor, 0, 2_001) for actor in range(2_001)]

@@ -31,7 +31,7 @@ def test_each_view_file_counts_once_and_bad_records_are_quarantined(spark, store
     (inbox / "first.json").write_text(json.dumps(first))
     page_files.load_view_files(spark, str(inbox)).catch_up(store)
     (inbox / "second.json").write_text(json.dumps(first[:1]))
-    (inbox / "torn.json").write_text('[{"client_id": "a", "times')
+    (inbox / "torn.json").write_text(json.dumps(first)[:-20])
     for _ in range(2):
         page_files.load_view_files(spark, str(inbox), files_per_batch=1).catch_up(store)
     assert rows(store.read(CLIENT_VISITS)) == [("a", ms(1), "news", "p", 3)]

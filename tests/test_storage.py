@@ -1,13 +1,14 @@
 """Atomic, once-only loads and the shared scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickreel.session import overridden
-from clickreel.storage.scratch import materialize, scratch_scope
+from clickreel.storage.scratch import materialize, scratch_scope, shared_folder
 from clickreel.storage.store import ConflictError, Store, Table
 from tests.support import rows
 
@@ -105,3 +106,10 @@ def test_intermediate_results_go_to_the_configured_folder_and_end_with_their_sco
             file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
             assert file.is_relative_to(tmp_path) and file.exists()
     assert not file.exists() and (tmp_path / "keep.txt").exists()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

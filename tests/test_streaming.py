@@ -100,6 +100,13 @@ def test_a_crash_around_the_commit_neither_loses_nor_recounts(feed, store, monke
     ]
 
 
+def test_a_job_whose_checkpoint_is_gone_refuses_to_start(feed, store):
+    job = pages.decode_to_table(feed.stream)
+    store.apply(job.name, lambda commit: None, batch_id=41)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.start(store)
+
+
 def test_a_client_with_a_fast_clock_does_not_make_others_late(feed, store):
     visits = windows.stream_client_visits(windows.views_by_event_time(feed.stream))
     job = StreamJob.appending(visits, pages.WINDOW_VISITS)

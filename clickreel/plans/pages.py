@@ -83,8 +83,8 @@ def recommend_pages_from_files(
 ) -> DataFrame:
     """Load both kinds of file, then answer the recommendation requests from the stored tables."""
     store = Store(spark, out)
-    views = _delivered_files(store, data_dir, "page_views", steps=1)
-    summaries = _delivered_files(store, data_dir, "page_summaries", steps=1)
+    views = _delivered_files(store, data_dir, "page_views", min_steps=1)
+    summaries = _delivered_files(store, data_dir, "page_summaries", min_steps=1)
     replay(
         store,
         [views, summaries],
@@ -197,8 +197,10 @@ def label_streamed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_views(windowed, "min_event").select(*columns, "window_start_ms", "period_ms")
 
 
-def _delivered_files(store: Store, data_dir: str, table: str, steps: int = DEFAULT_STEPS) -> Feed:
-    return Feed(store, table, read_table(store.spark, data_dir, table), as_deliveries, steps)
+def _delivered_files(
+    store: Store, data_dir: str, table: str, min_steps: int = DEFAULT_STEPS
+) -> Feed:
+    return Feed(store, table, read_table(store.spark, data_dir, table), as_deliveries, min_steps)
 
 
 def _apply_summary_deliveries(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from clickreel.storage.store import Commit, Store
 from clickreel.streaming.runner import StreamJob, await_stream
 
 DEFAULT_STEPS = 3
+_STEP_ROWS_PER_CORE = 1_000_000
 
 
 def in_steps(rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> DataFrame:
@@ -25,8 +27,9 @@ def in_steps(rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> Data
     is_time = dict(rows.dtypes)[order_by] == "timestamp"
     position = F.unix_micros(order_by) if is_time else F.col(order_by)
     shares = [step / steps for step in range(1, steps)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
-    return rows.withColumn("step", sum(((position > c).cast("int") for c in cuts or []), F.lit(0)))
+    cuts = rows.agg(F.percentile_approx(position, shares, 30 * steps)).first()[0] if shares else []
+    passed = F.filter(F.lit(cuts or []).cast("array<bigint>"), lambda cut: cut < position)
+    return rows.withColumn("step", F.size(passed))
 
 
 def as_rows(rows: DataFrame, path: str, steps: int, order_by: str) -> None:
@@ -49,6 +52,7 @@ def as_deliveries(records: DataFrame, path: str, steps: int) -> None:
 class Feed:
     """A folder, ``path``, in which an archived table appears step by step.
 
+    A large table gets more than ``min_steps``, so that a batch and its state stay bounded per core.
     It is laid out once per store and name, so a replay that was stopped resumes on the same files.
     """
 
@@ -58,15 +62,18 @@ class Feed:
         name: str,
         rows: DataFrame,
         lay_out: Callable[[DataFrame, str, int], None],
-        steps: int = DEFAULT_STEPS,
+        min_steps: int = DEFAULT_STEPS,
     ) -> None:
         load = f"{name}_feed"
 
         def write(commit: Commit) -> None:
+            step_rows = _STEP_ROWS_PER_CORE * store.spark.sparkContext.defaultParallelism
+            steps = max(min_steps, math.ceil(rows.count() / step_rows))
             lay_out(rows, f"{commit.export_path(load)}/waiting", steps)
+            commit.notes[f"{load}_steps"] = steps
 
         store.apply(load, write)
-        self.spark, self.steps = store.spark, steps
+        self.spark, self.steps = store.spark, store.note(f"{load}_steps")
         self.path, self._waiting = f"{store.note(load)}/delivered", f"{store.note(load)}/waiting"
         Folder(self.spark, self.path).create()
 

@@ -72,7 +72,7 @@ def module_runs(request, spark, data_dirs, tmp_path_factory):
     tests = [item for item in request.session.items if item.module is request.module]
     wanted = dict.fromkeys(mark.args for item in tests for mark in item.iter_markers("query"))
     queries = all_queries()
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (name, dataset): pool.submit(
             Run.of, spark, queries[name], data_dirs[dataset], str(tmp_path_factory.mktemp(name))

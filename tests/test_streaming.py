@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickreel.jobs.films import TRAIN_RATINGS
-from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS
+from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS, stacked
 from clickreel.plans.registry import all_queries, equivalent_sql
 from clickreel.recommender.evaluation import compare_predictions, rating_rmse
 from clickreel.recommender.model import RatingModel
-from clickreel.sources.dataset import SCHEMAS
+from clickreel.sources.dataset import SCHEMAS, read_table
 from clickreel.sources.messages import end_of_feed
 from clickreel.streaming import films, pages, recommendations, sessions, windows
-from clickreel.streaming.replay import Feed
+from clickreel.streaming.replay import Feed, as_messages, replay
 from clickreel.streaming.runner import StreamJob
 from tests.support import Run, instant, ms, payload, rows
 
@@ -149,6 +149,21 @@ def test_a_stopped_replay_resumes_and_a_finished_one_adds_nothing(
         Run.of(*arguments).assert_equals(equivalent_sql()[query])
 
 
+@pytest.mark.parametrize("steps", [1, 6])
+def test_the_number_of_batches_changes_nothing(spark, data_dirs, store, steps):
+    archive = read_table(spark, data_dirs["awkward"], "view_messages")
+    feed = Feed(store, "messages", archive, as_messages, steps)
+    messages = feed.stream(SCHEMAS["view_messages"])
+    page_job = pages.stream_to_tables(windows.views_by_arrival(messages))
+    replay(store, [feed], page_job, sessions.keep_sessions(messages))
+    stored = {
+        "stream_views_to_tables": stacked(store),
+        "stream_client_sessions": store.read(sessions.SESSIONS),
+    }
+    for query, table in stored.items():
+        Run(table.toArrow(), "", data_dirs["awkward"], store).assert_equals(equivalent_sql()[query])
+
+
 def test_a_redelivery_in_a_later_batch_counts_once(feed, store):
     job, message = pages.keep_client_history(feed.stream), (7, instant(50), payload("A", 50, "P"))
     feed.put(message)

@@ -153,7 +153,8 @@ def test_walk_scores_approach_the_exact_visit_probabilities(graph):
     matrix = np.array(list(weights.values()))
     to_film = matrix / matrix.sum(axis=1, keepdims=True)
     hop = (matrix / np.maximum(matrix.sum(axis=0), 1)).T @ to_film
-    exact = sum(0.5 ** (n + 1) * to_film @ np.linalg.matrix_power(hop, n) for n in (1, 2, 3))
+    exact = sum(0.5 ** (n + 1) * to_film @ np.linalg.matrix_power(hop, n) for n in (1, 2))
+    exact += 0.5**3 * matrix.sum(axis=0) / matrix.sum()
     found = rows(walks.walk_recommendations(graph, walkers=20_000))
     assert len(found) == 4 * 7 - graph.rated.count()
     for user, _, film, score in found:

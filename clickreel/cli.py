@@ -27,7 +27,7 @@ from clickreel.sources.messages import read_message_stream
 from clickreel.sources.text_files import read_lines
 from clickreel.storage.store import Store
 from clickreel.streaming.pages import stream_to_tables
-from clickreel.streaming.runner import DEFAULT_TRIGGER_SECONDS, await_stream
+from clickreel.streaming.runner import DEFAULT_TRIGGER_SECONDS
 from clickreel.streaming.windows import views_by_arrival, views_by_event_time
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,8 @@ def stream_views(spark: SparkSession, args: Namespace) -> None:
     messages = read_message_stream(spark, args.source, options)
     views = views_by_event_time(messages) if args.event_time else views_by_arrival(messages)
     job = stream_to_tables(views, Windows(args.window, args.slide), args.label)
-    await_stream(job.start(Store(spark, args.store), None if args.once else args.trigger))
+    store = Store(spark, args.store)
+    job.finish(store, job.start(store, None if args.once else args.trigger))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:

@@ -13,7 +13,7 @@ from clickreel.sinks.deliveries import write_json_files
 from clickreel.sources.messages import end_of_feed
 from clickreel.storage.files import Folder
 from clickreel.storage.store import Commit, Store
-from clickreel.streaming.runner import StreamJob, await_stream
+from clickreel.streaming.runner import StreamJob
 
 DEFAULT_STEPS = 3
 _STEP_ROWS_PER_CORE = 1_000_000
@@ -101,5 +101,5 @@ def replay(store: Store, feeds: Sequence[Feed], *jobs: StreamJob) -> None:
         flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(step == steps - 1).lower()}
         with overridden(store.spark, flush):
             queries = [job.start(store, trigger_seconds=None) for job in jobs]
-        for query in queries:
-            await_stream(query)
+        for job, query in zip(jobs, queries, strict=True):
+            job.finish(store, query)

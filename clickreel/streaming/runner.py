@@ -70,7 +70,18 @@ class StreamJob:
 
     def catch_up(self, store: Store) -> Counter[str]:
         """Handle what has arrived, then stop and return the counts that the stream observed."""
-        return await_stream(self.start(store, trigger_seconds=None))
+        return self.finish(store, self.start(store, trigger_seconds=None))
+
+    def finish(self, store: Store, query: StreamingQuery) -> Counter[str]:
+        """Wait for a run to end, and add the counts it observed to the note ``<name>_counts``."""
+        counts, note = await_stream(query), f"{self.name}_counts"
+
+        def record(commit: Commit) -> None:
+            commit.notes[note] = dict(Counter(store.note(note, {})) + counts)
+
+        if counts:
+            store.apply(note, record, batch_id=store.version)
+        return counts
 
 
 def await_stream(query: StreamingQuery) -> Counter[str]:

@@ -2,12 +2,14 @@
 
 import json
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from clickreel import cli
 from clickreel.jobs import films, page_tables
+from clickreel.plans.registry import all_queries
 from clickreel.recommender.model import RatingModel
 from clickreel.sinks.exports import read_predictions
 from clickreel.sources.dataset import SCHEMAS
@@ -124,3 +126,8 @@ def test_a_named_query_prints_its_first_rows(spark, data_dirs, capsys):
     assert "|Bo " in capsys.readouterr().out
     with pytest.raises(SystemExit, match="does not take"):
         cli.main(["query", "top_pages", *options], spark)
+
+
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []

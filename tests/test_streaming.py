@@ -116,6 +116,7 @@ def test_a_client_with_a_fast_clock_does_not_make_others_late(feed, store):
     feed.put((99, instant(111), "ping"))
     feed.end()
     assert job.catch_up(store) == {"messages": 3, "invalid": 1, "late": 1}
+    assert store.note("window_visits_counts") == {"messages": 4, "invalid": 1, "late": 1}
     assert rows(store.read(pages.WINDOW_VISITS), "client_id", "window_start_ms") == [
         ("fast clock", ms(89_940)),
         ("fast clock", ms(90_000)),

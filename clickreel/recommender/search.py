@@ -94,19 +94,19 @@ def _search_shards(
 
     @F.arrow_udf("array<bigint>")
     def still_open(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-        matrix = _matrix(vectors)
-        wanted = enclosing.worth_visiting(matrix, floors.to_numpy(), reach)
-        wanted[np.arange(len(matrix)), enclosing.likeliest(matrix)] = False
+        wanted = enclosing.worth_visiting(_matrix(vectors), floors.to_numpy(), reach)
         offsets = np.concatenate([[0], wanted.sum(axis=1).cumsum()]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, names[wanted.nonzero()[1]])
 
-    opening = queries.withColumn("shard", likeliest("vector"))
+    opening = materialize(queries.withColumn("shard", likeliest("vector")))
     first = materialize(_visit_shards(opening, targets, excluded, k, reach))
     floors = first.where(F.col("place") == k).select("query_id", "score")
     closing = (
-        queries.join(floors, "query_id", "left")
-        .select("query_id", "vector", F.coalesce("score", "floor").alias("floor"))
-        .withColumn("shard", F.explode(still_open("vector", "floor")))
+        opening.join(floors, "query_id", "left")
+        .withColumn("floor", F.coalesce("score", "floor"))
+        .withColumn("other", F.explode(still_open("vector", "floor")))
+        .where(F.col("other") != F.col("shard"))
+        .select("query_id", "vector", "floor", F.col("other").alias("shard"))
     )
     found = union_all(first, _visit_shards(closing, targets, excluded, k, reach))
     return top_k(found, ["query_id"], [F.desc("score"), "target_id"], k)

@@ -33,6 +33,8 @@ def director_repeat_fans(
     min_movies: int = REPEAT_FAN_MOVIES,
 ) -> DataFrame:
     """The users who rated at least ``min_movies`` different films of a director highly."""
+    if min_movies < REPEAT_FAN_MOVIES:
+        raise ValueError("a repeat fan likes at least two films; use director_fans for one")
     likes = graph.rated_at_least(min_stars).select("user_id", "movie_id").distinct()
     fans = (
         Filmographies.of(graph.directed(name))
@@ -56,11 +58,8 @@ def directors_with_fans(graph: FilmGraph, min_stars: float = HIGH_STARS) -> Data
         "fans", F.when(F.col("aside"), F.col("fans"))
     )
     # A film set aside brings its fans as one number, so only the other fans are counted singly.
-    others = (
-        filmographies.join(likes)
-        .groupBy(FAN)
-        .agg(F.when(~F.bool_or("aside"), 1).alias("fans"))
-    )
+    is_other = ~F.bool_or("aside")
+    others = filmographies.join(likes).groupBy(FAN).agg(F.when(is_other, 1).alias("fans"))
     counts = (
         union_all(totals, others)
         .groupBy("director_id")
@@ -111,7 +110,7 @@ def gained_fans(before: FilmGraph, new_edges: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_edges"), F.max("stars").alias("best_stars"))
     )
     old_likes = matching(before.rated_at_least(), new_edges, "user_id")
-    old_fans = lookup(old_likes, films, "movie_id").select("director_id", "user_id").distinct()
+    old_fans = lookup(old_likes, films, "movie_id").select(FAN).distinct()
     return (
         gained.join(old_fans.withColumn("was_fan", F.lit(True)), FAN, "left")
         .fillna(False, "was_fan")

@@ -16,7 +16,7 @@ from clickreel.operators.iteration import iterate
 from clickreel.operators.joins import both_directions, lookup, union_all, with_group_size
 from clickreel.storage.scratch import materialize, materialize_counted, materialize_observed
 
-_LEVELS_PER_TABLE = 32
+_LEVELS_PER_TABLE = 10
 _HUB = ["hub_id", "private"]
 
 
@@ -93,22 +93,25 @@ def separation(acts_in: DataFrame, centre: int | None = None) -> DataFrame:
     frontier, size = materialize_counted(
         start.select("actor_id", no_actor.alias("via_id"), F.lit(0).alias("hops"))
     )
-    levels, behind, hops = [frontier], frontier, 0
+    levels, behind, remaining, hops = [frontier], frontier, acts_in, 0
     while size:
         hops += 1
-        films = lookup(acts_in, frontier, "actor_id", "left_semi").groupBy("movie_id")
+        films = lookup(remaining, frontier, "actor_id", "left_semi").groupBy("movie_id")
         films = films.agg(F.min("actor_id").alias("via_id"))
         # Links go both ways, so a neighbour can only have been seen on this level or the last.
         reached = (
-            lookup(acts_in, films, "movie_id")
+            lookup(remaining, films, "movie_id")
             .groupBy("actor_id")
             .agg(F.min("via_id").alias("via_id"), F.lit(hops).alias("hops"))
             .join(union_all(behind, frontier), "actor_id", "left_anti")
         )
         behind, (frontier, size) = frontier, materialize_counted(reached)
         levels.append(frontier)
-        if len(levels) == _LEVELS_PER_TABLE:
+        if size and len(levels) == _LEVELS_PER_TABLE:
+            # Most actors are a few hops away, so a long tail need not read their credits again.
             levels = [materialize(union_all(*levels))]
+            passed = levels[0].where(F.col("hops") < hops)
+            remaining = materialize(lookup(remaining, passed, "actor_id", "left_anti"))
     return actors.join(union_all(*levels), "actor_id", "left").select("actor_id", "hops", "via_id")
 
 

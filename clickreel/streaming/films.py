@@ -86,7 +86,7 @@ def refresh_model(
     """Append each batch's ratings and, in the same commit, publish a model of all so far.
 
     A small batch only solves the users and items that it names. The model is trained afresh once
-    the ratings have grown by the share ``refit_growth``, which keeps the total cost linear.
+    the ratings have grown by the share ``refit_growth``, so full fits get ever rarer.
     """
 
     def refresh(commit: Commit, lines: DataFrame) -> None:

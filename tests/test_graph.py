@@ -130,6 +130,12 @@ def test_a_very_long_chain_is_one_component(spark):
     assert rows(network.components(chain)) == [(actor, 0, 2_001) for actor in range(2_001)]
 
 
+def test_separation_follows_a_long_chain_to_its_end(spark):
+    chain = spark.range(24).selectExpr("(id + 1) DIV 2 AS actor_id", "id DIV 2 AS movie_id")
+    expected = [(0, 0, None)] + [(actor, actor, actor - 1) for actor in range(1, 13)]
+    assert rows(network.separation(chain, centre=0)) == expected
+
+
 def test_separation_from_a_chosen_centre(frame):
     casts = [[1, 5], [1, 3], [5, 4], [3, 4], [4, 2], [8, 9]]
     acts_in = frame([(actor, film) for film, cast in enumerate(casts) for actor in cast], ACTS_IN)

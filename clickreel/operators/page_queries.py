@@ -14,6 +14,7 @@ from clickreel.storage.scratch import materialize
 
 DEFAULT_LIST_LENGTH = 10
 
+_LIST_KEY = ["period_ms", "topic", "n"]
 _REQUIRED_ARGUMENTS = {
     "recommendations": ["client_id", "topic", "n"],
     "client_visits": ["client_id", "period_ms", "topic"],
@@ -49,19 +50,20 @@ def top_pages(
 
 
 def answer_top_page_requests(requests: DataFrame, page_popularity: DataFrame) -> DataFrame:
-    """Give each (period_ms, topic, n) request its first ``n`` pages, with place and visits.
+    """Give each (period_ms, topic, n) request its first ``n`` pages, with place and visits."""
+    return lookup(requests, _requested_lists(requests, page_popularity), _LIST_KEY)
 
-    Pages are ranked once and each distinct list is cut once, so one request for a very long list
-    does not make the others pay for it.
+
+def _requested_lists(requests: DataFrame, page_popularity: DataFrame) -> DataFrame:
+    """The rows of each distinct (period_ms, topic, n) list that is asked for.
+
+    Pages are ranked once and each list is cut once, so one request for a very long list does not
+    make the others pay for it.
     """
     longest = requests.agg(F.max("n")).first()[0] or 1
-    question = ["period_ms", "topic", "n"]
-    lists = lookup(
-        top_pages(page_popularity, longest).transform(splittable),
-        requests.select(question).distinct(),
-        ["period_ms", "topic"],
-    ).where(F.col("place") <= F.col("n"))
-    return lookup(requests, lists, question)
+    ranked = splittable(top_pages(page_popularity, longest))
+    lists = lookup(ranked, requests.select(_LIST_KEY).distinct(), ["period_ms", "topic"])
+    return lists.where(F.col("place") <= F.col("n"))
 
 
 def client_page_visits(requests: DataFrame, client_visits: DataFrame) -> DataFrame:
@@ -97,13 +99,13 @@ def recommend_pages(
     that the client saw in any of them are then removed, so fewer than ``n`` may remain.
     """
     newest = F.lit(max(recent, default=None)).cast("bigint")
-    candidates = answer_top_page_requests(
-        requests.withColumn("period_ms", newest),
-        page_popularity.where(F.col("period_ms") == newest),
-    )
+    dated = requests.withColumn("period_ms", newest)
+    lists = _requested_lists(dated, page_popularity.where(F.col("period_ms") == newest))
+    # A page that is stored with two counts takes two places but is offered once.
+    candidates = lookup(requests, lists.select("topic", "n", "page").distinct(), ["topic", "n"])
     seen = recent_client_pages(client_visits, recent)
     unseen = lookup(candidates, seen, ["client_id", "topic", "page"], "left_anti")
-    return unseen.select("request_id", "client_id", "topic", "page").distinct()
+    return unseen.select("request_id", "client_id", "topic", "page")
 
 
 def periods_as_of(

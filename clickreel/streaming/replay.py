@@ -28,8 +28,9 @@ def in_steps(rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> Data
     position = F.unix_micros(order_by) if is_time else F.col(order_by)
     shares = [step / steps for step in range(1, steps)]
     cuts = rows.agg(F.percentile_approx(position, shares, 30 * steps)).first()[0] if shares else []
-    passed = F.filter(F.lit(cuts or []).cast("array<bigint>"), lambda cut: cut < position)
-    return rows.withColumn("step", F.size(passed))
+    # Not a lambda over the cuts: Spark 4.1 can infer an invalid filter when that is a join key.
+    within = [F.when(position <= cut, step) for step, cut in enumerate(cuts or [])]
+    return rows.withColumn("step", F.coalesce(*within, F.lit(len(within))))
 
 
 def as_rows(rows: DataFrame, path: str, steps: int, order_by: str) -> None:

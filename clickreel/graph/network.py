@@ -6,14 +6,13 @@ work in time linear in the credits. Each takes distinct (actor_id, movie_id) row
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.graph.costars import costar_pairs
+from clickreel.operators.components import connected_groups
 from clickreel.operators.iteration import iterate
-from clickreel.operators.joins import both_directions, lookup, union_all, with_group_size
+from clickreel.operators.joins import lookup, union_all, with_group_size
 from clickreel.storage.scratch import materialize, materialize_counted, materialize_observed
 
 _LEVELS_PER_TABLE = 10
@@ -21,27 +20,13 @@ _HUB = ["hub_id", "private"]
 
 
 def components(acts_in: DataFrame) -> DataFrame:
-    """Each actor's connected component, named by its smallest actor, and the component's size.
-
-    Vertices repeatedly merge under a nearby vertex that a fresh hash ranks first, which shrinks any
-    graph by a constant factor whatever its diameter (after Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
-    """
+    """Each actor's connected component, named by its smallest actor, and the component's size."""
     acts_in = materialize(acts_in)
     leads = acts_in.groupBy("movie_id").agg(F.min("actor_id").alias("lead"))
-    to_lead = lookup(acts_in, leads, "movie_id")
-    edges, remaining = materialize_counted(_simple_edges(to_lead, "actor_id", "lead"))
-    merges = []
-    while remaining:
-        merge = materialize(_contraction(edges, salt=len(merges)))
-        merges.append(merge)
-        ends = lookup(edges, merge.toDF("a", "new_a"), "a")
-        ends = lookup(ends, merge.toDF("b", "new_b"), "b")
-        edges, remaining = materialize_counted(_simple_edges(ends, "new_a", "new_b"))
-
+    linked = connected_groups(lookup(acts_in, leads, "movie_id"), "actor_id", "lead")
     actors = acts_in.select(F.col("actor_id").alias("vertex")).distinct()
-    chain = [actors.withColumn("group", F.col("vertex")), *merges]
-    grouped = materialize(reduce(_preceded_by, reversed(chain)))
+    grouped = lookup(actors, linked, "vertex", "left")
+    grouped = materialize(grouped.withColumn("group", F.coalesce("group", "vertex")))
     groups = grouped.groupBy("group").agg(
         F.min("vertex").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -50,33 +35,6 @@ def components(acts_in: DataFrame) -> DataFrame:
     )
 
 
-def _simple_edges(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    edges = pairs.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
-    return edges.where(F.col("a") != F.col("b")).distinct()
-
-
-def _contraction(edges: DataFrame, salt: int) -> DataFrame:
-    """(vertex, group): each vertex's first neighbour or that one's first, whichever ranks first.
-
-    Looking two steps ahead folds a hub and all its leaves together in one pass.
-    """
-
-    def rank(vertex: str) -> Column:
-        return F.xxhash64(F.lit(salt), vertex)
-
-    neighbours = both_directions(edges, "a", "b").groupBy(F.col("a").alias("vertex"))
-    firsts = neighbours.agg(F.min_by("b", rank("b")).alias("near"))
-    group = F.when(rank("near") < rank("far"), F.col("near")).otherwise(F.col("far"))
-    two_steps = lookup(firsts, firsts.toDF("near", "far"), "near", "left")
-    return two_steps.select("vertex", group.alias("group"))
-
-
-def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Compose two (vertex, group) maps; a group that the later one lacks was already final."""
-    joined = lookup(earlier, later.toDF("group", "final"), "group", "left")
-    return joined.select("vertex", F.coalesce("final", "group").alias("group"))
-
-
 def separation(acts_in: DataFrame, centre: int | None = None) -> DataFrame:
     """Each actor's ``hops`` from the centre, and the smallest co-star ``via_id`` one hop nearer.
 

@@ -34,7 +34,7 @@ SCHEMAS = {
     "rated_edges": "edge_id bigint, user_id bigint, movie_id bigint, stars double",
 }
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALLEST_SPLIT_BYTES = 16 << 20
 _PARSE_TASK_BYTES = 256 << 10
 
 
@@ -44,14 +44,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table, spread over the cores if it is too small for its splits to occupy them.
+    """One raw table, spread over the cores if it is too small for its splits to occupy them."""
+    return spread_small_table(read_table(spark, data_dir, name), data_dir, name)
+
+
+def spread_small_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal the scan of a small table out over the cores.
 
     Raw text compresses so well that a single split can hold seconds of parsing. A large table
     has splits enough and is not shuffled.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if len(rows.inputFiles()) >= cores:
         return rows
-    size = Folder(spark, data_dir).size_of(f"{name}.parquet")
+    size = Folder(rows.sparkSession, data_dir).size_of(f"{name}.parquet")
     splits, wanted = math.ceil(size / _SMALLEST_SPLIT_BYTES), min(cores, size // _PARSE_TASK_BYTES)
     return rows.repartition(wanted, F.col("_metadata.row_index")) if wanted > 2 * splits else rows

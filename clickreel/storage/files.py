@@ -19,6 +19,10 @@ class Folder:
         """Make the folder exist."""
         self._system.mkdirs(self._path)
 
+    def qualified(self) -> str:
+        """The folder's absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def move(self, name: str, destination: str) -> None:
         """Move an entry into another existing folder of the same file system."""
         source, target = self._as_path(self._path, name), self._as_path(destination, name)

@@ -32,7 +32,20 @@ class Tree:
             return cls(label)
         low = rows[:, feature] <= threshold
         sides = [cls.grow(rows[s], labels[s], max_depth - 1, min_leaf) for s in (low, ~low)]
-        return cls(label, feature, threshold, *sides)
+        return cls(label) if sides == [cls(label)] * 2 else cls(label, feature, threshold, *sides)
+
+    @classmethod
+    def grow_by(
+        cls, feature: int, rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
+    ) -> Tree:
+        """First tell apart all values of one feature, so that no rule carries over between them."""
+        values = np.unique(rows[:, feature])
+        if len(values) < 2:
+            return cls.grow(rows, labels, max_depth, min_leaf)
+        threshold = float(values[len(values) // 2 - 1 :][:2].mean())
+        low = rows[:, feature] <= threshold
+        sides = [cls.grow_by(feature, rows[s], labels[s], max_depth, min_leaf) for s in (low, ~low)]
+        return cls(False, feature, threshold, *sides)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The label of each row."""

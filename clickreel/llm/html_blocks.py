@@ -38,7 +38,8 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
-NO_CONTAINER, NAMED_CONTAINER, MAIN_CONTAINER, ARTICLE_CONTAINER = range(4)
+# Where a block lies, from the least to the most promising zone.
+FURNITURE, BESIDE_ARTICLE, NO_CONTAINER, NAMED_CONTAINER, MAIN_CONTAINER, ARTICLE_CONTAINER = range(6)
 FEATURES = (
     "words",
     "link_density",
@@ -47,9 +48,7 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "heading",
-    "furniture",
-    "container",
-    "outside_article",
+    "zone",
 )
 
 _MARKUP = re.compile(
@@ -97,18 +96,26 @@ class Block(NamedTuple):
     link_density: float
     context: _Context
 
+    def in_furniture(self) -> bool:
+        """Whether an enclosing element names itself a menu, advert, comment or the like."""
+        return bool(self.context.region and self.context.region.is_furniture)
+
+    def zone(self, article_container: int) -> int:
+        """Where the block lies on a page whose article has this kind of container."""
+        if self.in_furniture():
+            return FURNITURE
+        container = self.context.container
+        return container if container >= article_container else BESIDE_ARTICLE
+
 
 def page_blocks(html: str) -> tuple[list[str], list[tuple]]:
     """The texts of a page's blocks in page order, and a row of FEATURES for each."""
     blocks = _PageReader().read(html)
-    furniture = [bool(b.context.region and b.context.region.is_furniture) for b in blocks]
-    best = _article_container([b for b, dropped in zip(blocks, furniture) if not dropped])
+    best = _article_container([block for block in blocks if not block.in_furniture()])
     measures = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     rows = [
-        (*own, *before, *after, bool(c.heading), dropped, c.container, c.container < best)
-        for (*_, c), dropped, before, own, after in zip(
-            blocks, furniture, measures, measures[1:], measures[2:]
-        )
+        (*own, *before, *after, bool(block.context.heading), block.zone(best))
+        for block, before, own, after in zip(blocks, measures, measures[1:], measures[2:])
     ]
     return [block.text for block in blocks], rows
 

@@ -1,7 +1,7 @@
 """The main text of web pages: flat text blocks, kept or dropped by a decision tree.
 
-The tree sees the word counts and link densities of a block and its neighbours (Kohlschütter,
-Fankhauser and Nejdl, 2010), and what the enclosing elements call themselves.
+The tree first asks what the enclosing elements call themselves. Where that leaves doubt, it goes by
+the word counts and link densities of a block and its neighbours (Kohlschütter et al., 2010).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from clickreel.llm.decision_tree import Tree
 from clickreel.llm.html_blocks import FEATURES, page_blocks
 from clickreel.llm.html_layouts import labelled_pages
 
-_MAX_DEPTH, _MIN_LEAF = 8, 3
+_MAX_DEPTH, _MIN_LEAF = 5, 6
 
 
 def train_block_tree(
@@ -47,7 +47,8 @@ def _grow(pages: Iterable[tuple[str, str]]) -> Tree:
         texts, features = page_blocks(html)
         rows += features
         labels += [text in wanted for text in texts]
-    return Tree.grow(_matrix(rows), np.array(labels, bool), _MAX_DEPTH, _MIN_LEAF)
+    zone = FEATURES.index("zone")
+    return Tree.grow_by(zone, _matrix(rows), np.array(labels, bool), _MAX_DEPTH, _MIN_LEAF)
 
 
 def _matrix(rows: list[tuple]) -> np.ndarray:

@@ -9,17 +9,18 @@ from __future__ import annotations
 from itertools import count
 from random import Random
 
-# Layouts that mark their article with an element, with a class name, or not at all.
+# Layouts that mark their article exactly, name the part of the page that holds it, or do neither.
 MARKED_LAYOUTS = (
     "<header>{line}</header><nav>{menu}</nav><div class=ad>{blurb}</div><article>{article}"
     "</article><aside>{blurb}{teasers}</aside><footer>{blurb}</footer>",
     "<div>{menu}</div>{blurb}<main>{line}<article>{article}<div class=share>{menu}</div>"
     "<section id=comments>{talk}</section></article>{teasers}{talk}</main>{blurb}",
-    "<div class=cookie-notice>{blurb}</div>{menu}{line}<main>{article}<form>{line}</form>"
-    "<div class=related>{teasers}</div></main>{talk}{line}",
     "<article>{article}</article>",
 )
 NAMED_LAYOUTS = (
+    "<div class=cookie-notice>{blurb}</div>{menu}{line}<main>{article}<form>{line}</form>"
+    "<div class=related>{teasers}</div></main>{talk}{line}",
+    "<header>{line}</header><main>{menu}{article}{teasers}</main>{blurb}",
     "<div id=header>{line}{menu}</div><div class=post>{article}</div><div class=comments>{talk}"
     "</div><div id=sidebar>{blurb}{teasers}</div><div id=footer>{line}</div>",
     "<div>{menu}</div>{blurb}<div id=content>{menu}{article}{teasers}</div>{talk}{menu}{line}",
@@ -27,6 +28,7 @@ NAMED_LAYOUTS = (
 BARE_LAYOUTS = (
     "<table><tr><td>{line}{menu}<td>{article}<td>{teasers}</table>{menu}{line}",
     "{line}<div>{menu}</div><div>{article}</div><div>{teasers}{line}{menu}</div>{line}",
+    "{menu}{article}{menu}",
     "<nav>{menu}</nav>{article}<div class=comments>{talk}</div><footer>{blurb}</footer>",
     "{article}",
 )

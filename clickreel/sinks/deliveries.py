@@ -7,25 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickreel.operators.joins import lookup
 from clickreel.session import parallelism
 from clickreel.sources.json_files import Layout
 from clickreel.sources.text_files import LINE_ESCAPES
 
-MAX_FILE_RECORDS = 250_000
-
 
 def write_json_files(
-    records: DataFrame,
-    path: str,
-    layout: Layout = "array",
-    within: Sequence[str] = (),
-    max_records: int = MAX_FILE_RECORDS,
+    records: DataFrame, path: str, layout: Layout = "array", within: Sequence[str] = ()
 ) -> None:
     """Write one JSON file per ``delivered_at`` and ``file_id`` of view or summary records.
 
-    The columns in ``within`` name outer folders. One task has to write and read a whole array, so
-    an array of more than ``max_records`` records is cut into files of about that size.
+    The columns in ``within`` name outer folders. An array is streamed out by one task, whatever its
+    size, while a file of lines may be written in several pieces.
     """
     file = [*within, "delivered_ms", "file_id"]
     dated = records.withColumn("delivered_ms", F.unix_millis("delivered_at")).drop("delivered_at")
@@ -35,25 +28,21 @@ def write_json_files(
     if layout == "lines":
         objects.select(*file, F.to_json("record")).write.partitionBy(*file).text(path)
     else:
-        lines = _as_array_lines(objects, file, max_records)
-        lines.write.option("maxRecordsPerFile", 0).partitionBy(*file, "piece").text(path)
+        lines = _as_array_lines(objects, file)
+        lines.write.option("maxRecordsPerFile", 0).partitionBy(*file).text(path)
 
 
-def _as_array_lines(objects: DataFrame, file: list[str], max_records: int) -> DataFrame:
-    """Punctuate each piece's objects so that its lines, in order, are one JSON array."""
-    piece = [*file, "piece"]
-    sizes = objects.groupBy(*file).agg(F.ceil(F.count("*") / max_records).alias("pieces"))
-    numbered = objects.withColumn("position", F.monotonically_increasing_id())
-    in_piece = Window.partitionBy(*piece).orderBy("position")
-    opening = F.when(F.lag("position").over(in_piece).isNull(), "[").otherwise(",")
-    closing = F.when(F.lead("position").over(in_piece).isNull(), "]").otherwise("")
+def _as_array_lines(objects: DataFrame, file: list[str]) -> DataFrame:
+    """Punctuate each file's objects so that its lines, in order, are one JSON array."""
+    gathered = objects.repartition(parallelism(objects.sparkSession), *file)
+    in_file = Window.partitionBy(*file).orderBy("position")
+    opening = F.when(F.lag("position").over(in_file).isNull(), "[").otherwise(",")
+    closing = F.when(F.lead("position").over(in_file).isNull(), "]").otherwise("")
     return (
-        lookup(numbered, sizes, file)
-        .withColumn("piece", F.pmod(F.xxhash64("position"), "pieces"))
-        .repartition(parallelism(objects.sparkSession), *piece)
+        gathered.withColumn("position", F.monotonically_increasing_id())
         .withColumn("value", F.concat(opening, F.to_json("record"), closing))
-        .sortWithinPartitions(*piece, "position")
-        .select(*piece, "value")
+        .sortWithinPartitions(*file, "position")
+        .select(*file, "value")
     )
 
 

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from clickreel.sources.dataset import URL_TYPE
 from clickreel.sources.page_records import check_summaries, check_views
@@ -24,6 +24,7 @@ SUMMARY_FIELDS = f"timestamp string, url {URL_TYPE}, visits string"
 ANY_FILE_AGE = "36500d"
 
 _BYTE_ORDER_MARK = "\ufeff"
+_UNREAD = "_unread_file"
 
 
 def read_records(
@@ -74,20 +75,25 @@ def _records(
         records = reader.schema(f"{fields}, file_id bigint").json(path).select("*", file)
     else:
         file_id = F.regexp_extract("file", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
-        texts = reader.text(path, wholetext=True).select("value", file)
-        texts = texts.withColumn("file_id", file_id)
-        elements = texts.select(F.explode(_elements(fields)).alias("record"), "file_id", "file")
-        records = elements.select("record.*", "file_id", "file")
+        names = StructType.fromDDL(fields).names
+        as_text = ", ".join(f"{name} string" for name in names)
+        rows = reader.schema(f"{as_text}, {_UNREAD} string").json(
+            path, multiLine=True, columnNameOfCorruptRecord=_UNREAD
+        )
+        records = rows.select(F.inline(_elements(names, as_text)), file)
+        records = records.withColumns({"url": F.from_json("url", URL_TYPE), "file_id": file_id})
+        records = records.select(*names, "file_id", "file")
     return records.withColumnRenamed("timestamp", "ts_text")
 
 
-def _elements(fields: str) -> Column:
-    """A file's records, with null for a bad element; an unreadable file is one null record.
+def _elements(names: list[str], schema: str) -> Column:
+    """A row's own record or, for a file that Spark's reader gave up, all that can be saved of it.
 
-    Spark's own reader gives up a whole array for one element that is not an object. Here such a
-    file is parsed a second time, element by element.
+    One element that is not an object makes the reader return the file's text instead. That is
+    parsed element by element, with null for a bad one; a file that is not JSON is one null record.
+    Fields are read as text first, since a field of the wrong type would attach the file's text to
+    every one of its rows.
     """
-    text = F.btrim("value", F.lit(_BYTE_ORDER_MARK))
-    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda e: F.from_json(e, fields))
-    at_once = F.from_json(text, ArrayType(StructType.fromDDL(fields)))
-    return F.coalesce(at_once, one_by_one, F.array(F.lit(None)))
+    elements = F.from_json(F.btrim(_UNREAD, F.lit(_BYTE_ORDER_MARK)), "array<string>")
+    saved = F.transform(elements, lambda element: F.from_json(element, schema))
+    return F.coalesce(saved, F.array(F.struct(*names)))

@@ -78,11 +78,12 @@ def is_late(lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> Column:
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add ``arrival_ms``, the view's fields and ``reason`` to batch or streaming messages."""
-    # from_json stops at the end of the first value. As an array element with another behind it,
-    # a payload only parses if nothing trails it.
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
+    # from_json stops at the end of the first value. In an array, only a payload that nothing trails
+    # is directly followed by the seal, which holds its hash and so cannot be part of it.
+    seal = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"timestamp":"'), seal, F.lit('"}]'))
     values = evaluated_once(F.from_json(wrapped, f"array<{_PAYLOAD}>", _STRICT_JSON))
-    body = F.when(F.size("_values") == 2, F.get("_values", 0))
+    body = F.when(F.get("_values", 1)["timestamp"] == seal, F.get("_values", 0))
     view = F.struct(
         _json_string("_body.client_id").alias("client_id"),
         parse_time_ms(F.col("_body.timestamp")).alias("event_ms"),

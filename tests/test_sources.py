@@ -52,16 +52,16 @@ def test_summary_counts_may_be_numbers_or_text(spark, tmp_path):
     assert rows(summaries) == [(ms(0), "t", "p", 3), (ms(0), "t", "p", 4)]
 
 
-def test_each_delivered_file_is_one_array_and_only_huge_ones_are_cut(frame, tmp_path):
+def test_each_delivered_file_is_one_array(frame, tmp_path):
     url = {"topic": "news", "page": "p"}
     records = [(1 if n < 5 else 2, instant(0), f"c{n}", time_text(n), url) for n in range(205)]
-    write_json_files(frame(records, SCHEMAS["page_views"]), str(tmp_path / "out"), max_records=50)
+    write_json_files(frame(records, SCHEMAS["page_views"]), str(tmp_path / "out"))
     small, large = (
-        [json.loads(file.read_text()) for file in tmp_path.glob(f"**/file_id={n}/*/part-*")]
+        [json.loads(file.read_text()) for file in tmp_path.glob(f"**/file_id={n}/part-*")]
         for n in (1, 2)
     )
     assert small == [[view_record(f"c{n}", n, "p") for n in range(5)]]
-    assert len(large) == 4 and sum(map(len, large)) == 200 and max(map(len, large)) < 100
+    assert [len(array) for array in large] == [200]
 
 
 def test_text_lines_are_numbered_through_files_and_splits(spark, tmp_path):
@@ -114,6 +114,8 @@ def test_only_one_json_object_with_string_fields_is_a_view(frame):
         good + good: "bad_json",
         f"{good},{good}": "bad_json",
         f"{good}]": "bad_json",
+        f"{good},{good}]": "bad_json",
+        f"{good},null] junk": "bad_json",
         f"[{good}]": "bad_json",
         good.replace('"', "'"): "bad_json",
         good.replace("T23", " 23"): "bad_time",

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.functions.time import DAY_MS, floor_ms
 from clickreel.operators import page_counts
 from clickreel.operators.joins import lookup, matching, splittable, union_all
 from clickreel.operators.page_counts import DEFAULT_LOOKBACK, latest_periods
-from clickreel.operators.ranking import number_rows, running_total, top_k
+from clickreel.operators.ranking import number_rows, running_total, top_k, top_of_each
 from clickreel.storage.scratch import materialize
 
 DEFAULT_LIST_LENGTH = 10
@@ -45,10 +45,14 @@ def top_pages(
         page_popularity = page_popularity.where(F.col("period_ms") == period_ms)
     if topic is not None:
         page_popularity = page_popularity.where(F.col("topic") == topic)
-    ranked = top_k(page_popularity, ["period_ms", "topic"], [F.desc("visits"), F.desc("page")], n)
+    ranked = top_k(page_popularity, ["period_ms", "topic"], _most_visited(), n)
     return ranked.select("period_ms", "topic", "place", "page", "visits")
 
 
+def _most_visited() -> list[Column]:
+    return [F.desc("visits"), F.desc("page")]
+
+
 def answer_top_page_requests(requests: DataFrame, page_popularity: DataFrame) -> DataFrame:
     """Give each (period_ms, topic, n) request its first ``n`` pages, with place and visits."""
     return lookup(requests, _requested_lists(requests, page_popularity), _LIST_KEY)
@@ -57,13 +61,16 @@ def answer_top_page_requests(requests: DataFrame, page_popularity: DataFrame) ->
 def _requested_lists(requests: DataFrame, page_popularity: DataFrame) -> DataFrame:
     """The rows of each distinct (period_ms, topic, n) list that is asked for.
 
-    Pages are ranked once and each list is cut once, so one request for a very long list does not
-    make the others pay for it.
+    Only the requested periods and topics are ranked, each as far as its own longest list. Places
+    meet lists by their number of binary digits, so no list is joined to twice the rows it keeps.
     """
-    longest = requests.agg(F.max("n")).first()[0] or 1
-    ranked = splittable(top_pages(page_popularity, longest))
-    lists = lookup(ranked, requests.select(_LIST_KEY).distinct(), ["period_ms", "topic"])
-    return lists.where(F.col("place") <= F.col("n"))
+    group = ["period_ms", "topic"]
+    asked = materialize(requests.select(_LIST_KEY).distinct())
+    ranked = top_of_each(page_popularity, asked.groupBy(group).agg(F.max("n").alias("k")), _most_visited())
+    places = ranked.withColumn("digits", F.length(F.bin("place")))
+    lists = asked.withColumn("digits", F.explode(F.sequence(F.lit(1), F.length(F.bin("n")))))
+    met = lookup(splittable(places), lists, [*group, "digits"])
+    return met.where(F.col("place") <= F.col("n")).select(*_LIST_KEY, "place", "page", "visits")
 
 
 def client_page_visits(requests: DataFrame, client_visits: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickreel.operators.joins import lookup
 from clickreel.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -18,8 +19,7 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFr
     Up to a threshold Spark cuts each group to ``k`` rows in every map task, before the shuffle.
     Longer lists are numbered in slices instead.
     """
-    threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if k <= int(threshold):
+    if k <= _longest_cut_early(rows):
         window = Window.partitionBy(*group).orderBy(*order)
         numbered = rows.withColumn("place", F.row_number().over(window))
     else:
@@ -27,6 +27,24 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFr
     return numbered.where(F.col("place") <= k).withColumn("place", F.col("place").cast("int"))
 
 
+def top_of_each(rows: DataFrame, limits: DataFrame, order: Order) -> DataFrame:
+    """Like `top_k` for just the groups in ``limits``, each of which has its own ``k`` there.
+
+    Groups with long lists take the slower way on their own. ``limits`` is read several times.
+    """
+    group, k = [name for name in limits.columns if name != "k"], F.col("k")
+    is_short = k <= _longest_cut_early(rows)
+    short, long = limits.agg(F.max(F.when(is_short, k)), F.max(F.when(~is_short, k))).first()
+    ranked = top_k(lookup(rows, limits.where(is_short), group), group, order, short or 1)
+    if long:
+        ranked = ranked.unionByName(top_k(lookup(rows, limits.where(~is_short), group), group, order, long))
+    return ranked.where(F.col("place") <= k).drop("k")
+
+
+def _longest_cut_early(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1, however large the group; keys must not be null."""
     sliced = _in_slices(rows, [*group, *order])

@@ -6,6 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from clickreel.operators import ranking
 from clickreel.operators.joins import lookup, with_group_size
 from clickreel.operators.ranking import number_rows, running_total, top_k, with_next
 from clickreel.session import overridden
@@ -80,3 +81,17 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
 def test_group_sizes(frame):
     members = frame([(1, "a"), (2, "a"), (3, "b")], "id int, team string")
     assert rows(with_group_size(members, "team", "size")) == [(1, "a", 2), (2, "a", 2), (3, "b", 1)]
+
+
+def test_only_groups_with_long_lists_take_the_slow_way(spark, frame, monkeypatch):
+    def recording(rows_given, *args, original=ranking.number_rows):
+        numbered_in_slices.extend(rows(rows_given.select("g").distinct()))
+        return original(rows_given, *args)
+
+    numbered_in_slices = []
+    monkeypatch.setattr(ranking, "number_rows", recording)
+    table = spark.range(8_000).selectExpr("id % 4 AS g", "id")
+    limits = frame([(0, 2), (1, 3), (2, 1_500)], "g bigint, k int")
+    found = rows(ranking.top_of_each(table, limits, ["id"]), "g", "place", "id")
+    assert found == [(g, n + 1, g + 4 * n) for g, k in rows(limits) for n in range(k)]
+    assert numbered_in_slices == [(2,)]

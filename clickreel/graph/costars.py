@@ -6,23 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.graph.model import HIGH_STARS, FilmGraph
-from clickreel.operators.joins import both_directions, lookup, matching, union_all
+from clickreel.operators.joins import both_directions, lookup, matching, union_all, with_group_size
 from clickreel.operators.ranking import top_k
+from clickreel.session import parallelism
 from clickreel.storage.scratch import materialize
 
 FREQUENT_ABOVE = 3
 LARGE_CAST = 32
+TILE_ACTORS = 256
 
 _PAIR = ["actor_id", "costar_id"]
 
 
-def costar_pairs(acts_in: DataFrame, at_least: int, large_cast: int = LARGE_CAST) -> DataFrame:
+def costar_pairs(
+    acts_in: DataFrame, at_least: int, large_cast: int = LARGE_CAST, tile_actors: int = TILE_ACTORS
+) -> DataFrame:
     """(actor_id, costar_id, shared_movies) in both directions, for ``at_least`` shared films.
 
     Two actors who share that many films still share one after each sets aside their
     ``at_least - 1`` largest casts (prefix filtering). Pairs are proposed from the remaining
-    credits only, and the films set aside are then checked for those pairs, so a crowd scene never
-    pairs its cast. ``acts_in`` is read several times.
+    credits only, and the films set aside are then checked for those pairs. Actors with more
+    large casts than that are still paired within the others, tile by tile over many tasks.
+    ``acts_in`` is read several times.
     """
     aside = materialize(_largest_casts(acts_in, at_least - 1, large_cast))
     regulars = acts_in.groupBy("actor_id").count().where(F.col("count") >= at_least)
@@ -32,14 +37,33 @@ def costar_pairs(acts_in: DataFrame, at_least: int, large_cast: int = LARGE_CAST
         .select("actor_id", "movie_id")
     )
     proposed = (
-        lookup(proposing, proposing.toDF("costar_id", "movie_id"), "movie_id")
-        .where(F.col("actor_id") < F.col("costar_id"))
-        .groupBy(_PAIR)
+        cast_tiles(proposing, tile_actors)
+        .select(F.explode("actors").alias("actor_id"), "costars", "diagonal")
+        .select("actor_id", F.explode("costars").alias("costar_id"), "diagonal")
+        .where(~F.col("diagonal") | (F.col("actor_id") < F.col("costar_id")))
+        .groupBy(F.least(*_PAIR).alias("actor_id"), F.greatest(*_PAIR).alias("costar_id"))
         .agg(F.count("*").alias("counted"))
     )
     return both_directions(_add_films_set_aside(proposed, aside, acts_in, at_least), *_PAIR)
 
 
+def cast_tiles(acts_in: DataFrame, tile_actors: int) -> DataFrame:
+    """(actors, costars, diagonal) for every two blocks of about ``tile_actors`` of a film's cast.
+
+    The tiles are dealt over the tasks before they are expanded, since their small size hides the
+    work from adaptive execution.
+    """
+    sized = with_group_size(acts_in, "movie_id", "cast").where(F.col("cast") > 1)
+    block = F.pmod(F.hash("actor_id"), F.ceil(F.col("cast") / tile_actors)).alias("block")
+    blocks = sized.groupBy("movie_id", block).agg(F.collect_list("actor_id").alias("actors"))
+    return (
+        lookup(blocks, blocks.toDF("movie_id", "other_block", "costars"), "movie_id")
+        .where(F.col("block") <= F.col("other_block"))
+        .repartition(parallelism(acts_in.sparkSession), "movie_id", "block", "other_block")
+        .select("actors", "costars", (F.col("block") == F.col("other_block")).alias("diagonal"))
+    )
+
+
 def _largest_casts(acts_in: DataFrame, count: int, large_cast: int) -> DataFrame:
     """(actor_id, aside): up to ``count`` of each actor's films, those with the largest casts."""
     large = acts_in.groupBy("movie_id").count().where(F.col("count") > large_cast)
@@ -101,6 +125,22 @@ def movies_without_actor(graph: FilmGraph, pairs: DataFrame | None = None) -> Da
     return graph.with_title(films).select("actor_id", "excluded_id", "movie_id", "title")
 
 
+def answer_name_requests(graph: FilmGraph, requests: DataFrame) -> DataFrame:
+    """For each (request_id, actor_name, excluded_name), the first's films without the second.
+
+    A name selects every actor so named, and namesakes stay apart. Each distinct question is
+    answered once, however many requests put it.
+    """
+    actors = matching(graph.people.toDF("actor_id", "actor_name"), graph.acts_in(), "actor_id")
+    actors, names = materialize(actors), ["actor_name", "excluded_name"]
+    questions = lookup(requests.select(names).distinct(), actors, "actor_name")
+    pairs = materialize(lookup(questions, actors.toDF("excluded_id", "excluded_name"), "excluded_name"))
+    answers = lookup(movies_without_actor(graph, pairs), pairs, ["actor_id", "excluded_id"])
+    return lookup(requests, answers, names).select(
+        "request_id", "actor_id", "excluded_id", "movie_id", "title"
+    )
+
+
 def costar_liked_movies(
     graph: FilmGraph,
     name: str | None = None,
@@ -165,9 +205,17 @@ def _already_reached(prospects: DataFrame, acts_in: DataFrame, rated: DataFrame)
 def _frequent_pairs(
     graph: FilmGraph, acts_in: DataFrame, name: str | None, more_than: int
 ) -> DataFrame:
-    if name is not None:
-        acts_in = materialize(matching(acts_in, graph.named(acts_in, "actor_id", name), "movie_id"))
-    return graph.named(costar_pairs(acts_in, more_than + 1), "actor_id", name)
+    """For a name, only that person's credits meet the casts, which is linear in those casts."""
+    if name is None:
+        return costar_pairs(acts_in, more_than + 1)
+    own = materialize(graph.named(acts_in, "actor_id", name))
+    return (
+        lookup(acts_in.toDF("costar_id", "movie_id"), own, "movie_id")
+        .where(F.col("actor_id") != F.col("costar_id"))
+        .groupBy(_PAIR)
+        .agg(F.count("*").alias("shared_movies"))
+        .where(F.col("shared_movies") > more_than)
+    )
 
 
 def _films_without(pairs: DataFrame, acts_in: DataFrame, present: str, absent: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Pattern queries, loads and network algorithms on hand-made graphs."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import replace
 from itertools import permutations
 
@@ -11,6 +11,7 @@ import pytest
 from clickreel.graph import costars, fans, network, walks
 from clickreel.graph.model import FilmGraph
 from clickreel.jobs import graph_load
+from clickreel.plans import inputs
 from clickreel.sources.dataset import SCHEMAS
 from tests.support import rows
 
@@ -102,10 +103,27 @@ def test_setting_large_casts_aside_loses_no_pair(frame, at_least, large_cast):
     shared = Counter(pair for cast in casts for pair in permutations(cast, 2))
     acts_in = frame([(actor, film) for film, cast in enumerate(casts) for actor in cast], ACTS_IN)
     expected = sorted((*pair, count) for pair, count in shared.items() if count >= at_least)
-    assert rows(costars.costar_pairs(acts_in, at_least, large_cast)) == expected
+    assert rows(costars.costar_pairs(acts_in, at_least, large_cast, tile_actors=5)) == expected
 
 
-def test_crowd_scenes_are_never_paired(spark, frame):
+def test_one_large_cast_is_paired_by_many_tasks(spark):
+    cast = spark.range(5_000).selectExpr("id AS actor_id", "7 AS movie_id")
+    work = costars.cast_tiles(cast, 256).selectExpr(
+        "spark_partition_id() AS task", "size(actors) * size(costars) AS pairs"
+    )
+    per_task = [pairs for _, pairs in work.groupBy("task").sum("pairs").collect()]
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_a_named_actor_s_costars_are_never_paired_with_each_other(spark, build):
+    """Pairing these six casts would take fifteen thousand million rows even with three set aside."""
+    crowds = spark.range(600_000).selectExpr("id DIV 6", "id % 6", "'ACTS_IN'")
+    small = build([], [], [], people=[(5, "Ana")])
+    found = costars.frequent_costars(replace(small, credits=small.credits.union(crowds)), "Ana")
+    assert rows(found.groupBy("actor_id", "shared_movies").count()) == [(5, 6, 99_999)]
+
+
+def test_three_crowd_scenes_are_never_paired(spark, frame):
     """Pairing these three casts would take thirty thousand million rows."""
     crowds = spark.range(300_000).selectExpr("id DIV 3 AS actor_id", "id % 3 AS movie_id")
     acts_in = crowds.union(frame([(5, 9), (6, 9)], ACTS_IN))
@@ -150,22 +168,47 @@ def test_separation_from_a_chosen_centre(frame):
     ]
 
 
-def test_walk_scores_approach_the_exact_visit_probabilities(graph):
-    weights = defaultdict(lambda: np.zeros(8))
-    for person, film, _ in set(rows(graph.credits)):
-        weights["person", person][film] += 1
+def exact_walk_scores(graph):
+    """Per user, the personalised PageRank of every film that they have not rated."""
+    weights = Counter((("person", person), film) for person, film, _ in set(rows(graph.credits)))
     for _, user, film, stars in rows(graph.rated):
-        weights["user", user][film] = walks.LIKE_WEIGHT if stars >= 4 else 1
-    matrix = np.array(list(weights.values()))
+        liked = stars is not None and stars >= 4
+        weights[user, film] = max(weights[user, film], walks.LIKE_WEIGHT if liked else 1)
+    members, films = ({key: n for n, key in enumerate(set(keys))} for keys in zip(*weights))
+    matrix = np.zeros((len(members), len(films)))
+    for (member, film), weight in weights.items():
+        matrix[members[member], films[film]] = weight
     to_film = matrix / matrix.sum(axis=1, keepdims=True)
-    hop = (matrix / np.maximum(matrix.sum(axis=0), 1)).T @ to_film
-    exact = sum(0.5 ** (n + 1) * to_film @ np.linalg.matrix_power(hop, n) for n in (1, 2))
-    exact += 0.5**3 * matrix.sum(axis=0) / matrix.sum()
-    found = rows(walks.walk_recommendations(graph, walkers=20_000))
-    assert len(found) == 4 * 7 - graph.rated.count()
+    hop = (matrix / matrix.sum(axis=0)).T @ to_film
+    exact = 0.25 * to_film @ hop @ np.linalg.inv(np.eye(len(films)) - 0.5 * hop)
+    return {
+        user: {film: exact[row, n] for film, n in films.items() if not matrix[row, n]}
+        for user, row in members.items()
+        if isinstance(user, int)
+    }
+
+
+@pytest.mark.parametrize(("n", "hubs"), [(10, 64), (2, 0)], ids=["all hubs", "some simulated"])
+def test_walk_scores_approach_the_exact_visit_probabilities(graph, n, hubs):
+    exact = exact_walk_scores(graph)
+    found = rows(walks.walk_recommendations(graph, n, walkers=20_000, hubs=hubs))
+    assert len(found) == sum(min(n, len(scores)) for scores in exact.values())
     for user, _, film, score in found:
-        assert weights["user", user][film] == 0
-        assert score == pytest.approx(exact[list(weights).index(("user", user)), film], abs=0.004)
+        assert score == pytest.approx(exact[user][film], abs=0.004)
+
+
+def test_default_walks_find_nearly_as_many_held_out_films_as_exact_ones(spark, data_dirs):
+    whole = inputs.graph(spark, data_dirs["sf0.01"])
+    graph = replace(whole, rated=whole.rated.where("hash(edge_id) % 5 != 0"))
+    liked = set(rows(whole.rated_at_least().where("hash(edge_id) % 5 = 0"), "user_id", "movie_id"))
+    exact = {
+        (user, film)
+        for user, scores in exact_walk_scores(graph).items()
+        for film in sorted(scores, key=scores.get)[-10:]
+    }
+    found = set(rows(walks.walk_recommendations(graph), "user_id", "movie_id"))
+    assert len(found & exact) > 0.8 * len(exact)
+    assert len(found & liked) >= 0.9 * len(exact & liked) > 0
 
 
 def test_walks_find_held_out_likes_and_serve_isolated_users(build):

@@ -1,17 +1,15 @@
-"""Bringing a model up to date with new ratings, without training it again."""
+"""Giving new users their factors, without training the model again."""
 
 from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.operators.joins import lookup, matching, union_all
+from clickreel.operators.joins import lookup
 from clickreel.recommender.model import DEFAULT_SETTINGS, RatingModel
-from clickreel.storage.scratch import materialize
+from clickreel.recommender.ridge import least_squares
 
 
 def mark_established(ratings: DataFrame, cutoff: date) -> DataFrame:
@@ -29,62 +27,5 @@ def fold_in_users(
     Returns (user_id, training_rows, factors, fit_rmse). Spark sums the normal equations, so a user
     with any number of ratings reaches the solver as one row.
     """
-    return _least_squares(ratings, "user_id", model.items, "item_id", model.rank, regularisation)
-
-
-def update_model(
-    model: RatingModel,
-    train: DataFrame,
-    added: DataFrame,
-    regularisation: float = DEFAULT_SETTINGS.regularisation,
-) -> RatingModel:
-    """Solve again the users, and then the items, that occur in ``added``, a part of ``train``.
-
-    New items start as the average item, so that users who rated nothing else get factors too.
-    """
-
-    def refreshed(old: DataFrame, key: str, fixed: DataFrame, fixed_key: str) -> DataFrame:
-        history = matching(train, added, key)
-        solved = _least_squares(history, key, fixed, fixed_key, model.rank, regularisation)
-        solved = materialize(solved.drop("fit_rmse"))
-        return union_all(old.join(solved, key, "left_anti"), solved)
-
-    average = model.items.agg(*[F.avg(F.col("factors")[i]) for i in range(model.rank)]).first()
-    new_items = added.select("item_id").distinct().join(model.items, "item_id", "left_anti")
-    guesses = new_items.withColumn("factors", F.lit(list(average)).cast("array<float>"))
-    users = refreshed(model.users, "user_id", union_all(model.items, guesses), "item_id")
-    return RatingModel(users, refreshed(model.items, "item_id", users, "user_id"), model.rank)
-
-
-def _least_squares(
-    ratings: DataFrame, key: str, fixed: DataFrame, fixed_key: str, rank: int, regularisation: float
-) -> DataFrame:
-    # The rating is one more coordinate, so one symmetric matrix holds X'X, X'y and y'y.
-    terms = [f"double(factors[{i}])" for i in range(rank)] + ["rating"]
-    upper = zip(*np.triu_indices(rank + 1), strict=True)
-    moments = F.expr(f"array({', '.join(f'sum({terms[i]} * {terms[j]})' for i, j in upper)})")
-    return (
-        lookup(ratings, fixed.select(fixed_key, "factors"), fixed_key)
-        .groupBy(key)
-        .agg(F.count("*").alias("training_rows"), moments.alias("moments"))
-        .withColumn("solution", _solve("moments", "training_rows", rank, regularisation))
-        .select(key, "training_rows", "solution.*")
-    )
-
-
-def _solve(moments: str, rows: str, rank: int, regularisation: float) -> Column:
-    @F.arrow_udf("factors array<float>, fit_rmse double")
-    def solve(sums: pa.Array, counts: pa.Array) -> pa.Array:
-        means = sums.flatten().to_numpy().reshape(len(sums), -1) / counts.to_numpy()[:, None]
-        i, j = np.triu_indices(rank + 1)
-        matrix = np.empty((len(means), rank + 1, rank + 1))
-        matrix[:, i, j] = matrix[:, j, i] = means
-        ridge = matrix[:, :rank, :rank] + regularisation * np.eye(rank)
-        factors = np.linalg.solve(ridge, matrix[:, :rank, rank:])[..., 0].astype(np.float32)
-        weights = np.hstack([factors, np.full((len(factors), 1), -1.0)])
-        error = np.einsum("ui,uij,uj->u", weights, matrix, weights).clip(min=0)
-        offsets = np.arange(0, factors.size + 1, rank, dtype=np.int32)
-        columns = [pa.ListArray.from_arrays(offsets, factors.ravel()), pa.array(np.sqrt(error))]
-        return pa.StructArray.from_arrays(columns, ["factors", "fit_rmse"])
-
-    return solve(moments, rows)
+    rated = lookup(ratings, model.items.select("item_id", "factors"), "item_id")
+    return least_squares(rated, ["user_id"], model.rank, regularisation)

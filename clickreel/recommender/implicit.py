@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +32,10 @@ def train_page_model(
     """
     visits = views.groupBy("client_id", "topic", "page").agg(F.log1p(F.count("*")).alias("rating"))
     indexed = index_ratings(materialize(visits), ["client_id"], ["topic", "page"])
-    history = commit.replace(PAGE_HISTORY, indexed.ratings).rows
-    model = fit(replace(indexed, ratings=history), settings)
+    model = fit(indexed, settings)
     in_parallel(
         commit.spark,
+        lambda: commit.replace(PAGE_HISTORY, indexed.ratings),
         lambda: commit.replace(CLIENT_FACTORS, model.users),
         lambda: commit.replace(PAGE_FACTORS, model.items),
     )

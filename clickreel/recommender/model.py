@@ -6,15 +6,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+from py4j.protocol import Py4JJavaError
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickreel.functions.sampling import DEFAULT_SEED
 from clickreel.functions.vectors import dot
 from clickreel.operators.joins import lookup, union_all
+from clickreel.recommender.ridge import implicit_least_squares, least_squares
 from clickreel.session import in_parallel
-from clickreel.storage.scratch import materialize_observed
+from clickreel.storage.scratch import materialize, materialize_observed
 from clickreel.storage.store import Commit, Store, Table
 
 USER_FACTORS = Table("user_factors", "user_id bigint, training_rows bigint, factors array<float>")
@@ -26,8 +28,6 @@ _INDEX_BUCKETS = 4093
 _MIN_BLOCK_RATINGS = 50_000
 _MAX_BLOCK_RATINGS = 20_000_000
 MAX_RATINGS_PER_INDEX = _MAX_BLOCK_RATINGS // 4
-# One stray rating far beyond this would make the solver's equations numerically singular.
-_MAX_RATING = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,17 +63,15 @@ class RatingModel:
             lambda: commit.replace(ITEM_FACTORS, self.items),
         )
         commit.notes["model_rank"] = self.rank
-        return RatingModel(users.rows, items.rows, self.rank)
+        return RatingModel(users, items, self.rank)
 
     @classmethod
-    def load(cls, store: Store, version: int | None = None) -> RatingModel:
-        """The model that a store holds now, or held at ``version``."""
-        version = store.version if version is None else version
-        rank = store.note("model_rank", version=version)
-        if rank is None:
+    def load(cls, store: Store) -> RatingModel:
+        """The model that a store holds now."""
+        now = store.snapshot()
+        if "model_rank" not in now.notes:
             raise FileNotFoundError(f"no model has been saved in {store.root}")
-        users, items = (store.read(t, version=version) for t in (USER_FACTORS, ITEM_FACTORS))
-        return cls(users, items, rank)
+        return cls(now.read(USER_FACTORS), now.read(ITEM_FACTORS), now.notes["model_rank"])
 
 
 @dataclass(frozen=True)
@@ -81,7 +79,8 @@ class Index:
     """The 32-bit numbers under which ALS knows the users, or the items.
 
     ALS gathers all ratings of a number in one task. An id with very many therefore gets several
-    ``copies``, which share its ratings at random and whose factors are averaged afterwards.
+    ``copies``, which share its ratings evenly while ALS iterates. Its factors are then solved from
+    the summed normal equations of all its ratings.
     """
 
     ids: DataFrame
@@ -112,14 +111,16 @@ class Index:
         return cls(ids, list(key), name, rating_count or 0, copied > 0)
 
     def number(self, ratings: DataFrame) -> DataFrame:
-        """Add each rating's number."""
-        copy = F.pmod(F.hash(*ratings.columns), "copies") if self.has_copies else 0
+        """Add each rating's number. Copies go by row position, so that is stored at once."""
         numbered = lookup(ratings, self.ids.select(*self.key, self.name, "copies"), self.key)
+        if not self.has_copies:
+            return numbered.drop("copies")
+        copy = F.pmod(F.hash(F.monotonically_increasing_id()), "copies")
         number = F.col(self.name) + copy * _INDEX_BUCKETS
-        return numbered.select(*ratings.columns, number.alias(self.name))
+        return materialize(numbered.withColumn(self.name, number).drop("copies"))
 
     def with_factors(self, fitted: DataFrame, rank: int) -> DataFrame:
-        """The ids with ``factors`` from ALS's (id, features) table."""
+        """The ids with ``factors`` from ALS's (id, features); copies give a first estimate."""
         if not self.has_copies:
             return self.ids.join(fitted.toDF(self.name, "factors"), self.name)
         last = F.col(self.name) + (F.col("copies") - 1) * _INDEX_BUCKETS
@@ -131,7 +132,7 @@ class Index:
 
 @dataclass(frozen=True)
 class IndexedRatings:
-    """(user_index, item_index, rating) rows, with the indexes that map them back."""
+    """Ratings with their keys, user_index and item_index, and the indexes that gave those."""
 
     ratings: DataFrame
     users: Index
@@ -150,26 +151,31 @@ def index_ratings(
         lambda: Index.of(train, user_key, "user_index", max_ratings),
         lambda: Index.of(train, item_key, "item_index", max_ratings),
     )
-    bounded = F.greatest(F.least("rating", F.lit(_MAX_RATING)), F.lit(-_MAX_RATING)).alias("rating")
-    ratings = items.number(users.number(train)).select(users.name, items.name, bounded)
-    return IndexedRatings(ratings, users, items)
+    ratings = train.select(*user_key, *item_key, "rating")
+    return IndexedRatings(items.number(users.number(ratings)), users, items)
 
 
 def fit(indexed: IndexedRatings, settings: AlsSettings = DEFAULT_SETTINGS) -> RatingModel:
-    """Fit one model; index once and call this repeatedly to compare settings."""
+    """Fit one model on the ratings as they are; index once and call this to compare settings."""
     users, items, rank = indexed.users, indexed.items, settings.rank
     if users.rating_count == 0:
         none = F.lit(None).cast("array<float>").alias("factors")
         return RatingModel(users.ids.select("*", none), items.ids.select("*", none), rank)
-    cores = indexed.ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(
-        min(cores, math.ceil(users.rating_count / _MIN_BLOCK_RATINGS)),
-        math.ceil(users.rating_count / _MAX_BLOCK_RATINGS),
-    )
-    fitted = ALS(
-        userCol=users.name,
-        itemCol=items.name,
-        rank=rank,
+    fitted = _alternate(indexed, settings)
+    user_factors = users.with_factors(fitted.userFactors, rank)
+    item_factors = items.with_factors(fitted.itemFactors, rank)
+    item_factors = _solve_copied(indexed.ratings, items, item_factors, users, user_factors, settings)
+    user_factors = _solve_copied(indexed.ratings, users, user_factors, items, item_factors, settings)
+    return RatingModel(user_factors, item_factors, rank)
+
+
+def _alternate(indexed: IndexedRatings, settings: AlsSettings) -> ALSModel:
+    count, cores = indexed.users.rating_count, indexed.ratings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(min(cores, math.ceil(count / _MIN_BLOCK_RATINGS)), math.ceil(count / _MAX_BLOCK_RATINGS))
+    als = ALS(
+        userCol=indexed.users.name,
+        itemCol=indexed.items.name,
+        rank=settings.rank,
         maxIter=settings.iterations,
         regParam=settings.regularisation,
         seed=settings.seed,
@@ -177,9 +183,40 @@ def fit(indexed: IndexedRatings, settings: AlsSettings = DEFAULT_SETTINGS) -> Ra
         alpha=settings.confidence or 0.0,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-    ).fit(indexed.ratings)
-    user_factors = users.with_factors(fitted.userFactors, rank)
-    return RatingModel(user_factors, items.with_factors(fitted.itemFactors, rank), rank)
+    )
+    try:
+        return als.fit(indexed.ratings)
+    except Py4JJavaError as error:
+        if "SingularMatrixException" not in str(error):
+            raise
+        named = indexed.ratings.select(*indexed.users.key, *indexed.items.key, "rating")
+        extremes = [row.asDict() for row in named.orderBy(F.abs("rating").desc()).take(5)]
+        raise ValueError(
+            "the ratings differ too much in size to be solved with this regularisation; "
+            f"the most extreme are {extremes}"
+        ) from error
+
+
+def _solve_copied(
+    ratings: DataFrame,
+    side: Index,
+    factors: DataFrame,
+    other_side: Index,
+    other_factors: DataFrame,
+    settings: AlsSettings,
+) -> DataFrame:
+    """Give the ids that had copies the exact solution for all their ratings."""
+    if not side.has_copies:
+        return factors
+    copied, others = side.ids.where("copies > 1"), other_factors.select(*other_side.key, "factors")
+    rated = lookup(lookup(ratings, copied, side.key, "left_semi"), others, other_side.key)
+    terms = (settings.rank, settings.regularisation)
+    if settings.confidence is None:
+        solved = least_squares(rated, side.key, *terms)
+    else:
+        solved = implicit_least_squares(rated, side.key, others, *terms, settings.confidence)
+    solved = materialize(copied.join(solved.select(*side.key, "factors"), side.key))
+    return factors.where("copies = 1").unionByName(solved)
 
 
 def train_als(train: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> RatingModel:

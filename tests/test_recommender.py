@@ -67,10 +67,35 @@ def test_a_hot_item_is_spread_over_several_indices_without_losing_a_rating(frame
     assert np.sqrt(np.mean((with_copies - without) ** 2)) < 0.01
 
 
-def test_an_absurd_rating_does_not_stop_training(frame, planted):
+@pytest.mark.parametrize("confidence", [None, 10.0], ids=["explicit", "implicit"])
+def test_an_id_with_copies_solves_the_normal_equations_of_all_its_ratings(frame, planted, confidence):
+    train = planted.drop("split_name").union(frame([(0, 0, 3.0)] * 5_000, RATINGS))
+    indexed = index_ratings(train, max_ratings=500)
+    for number in ("user_index", "item_index"):
+        assert max(size for _, size in indexed.ratings.groupBy(number).count().collect()) < 600
+    model = fit(indexed, AlsSettings(rank=3, confidence=confidence))
+    items = dict(rows(model.items, "item_id", "factors"))
+    rated = rows(train.where("user_id = 0"), "item_id", "rating")
+    x, y = np.array([items[item] for item, _ in rated]), np.array([rating for _, rating in rated])
+    matrix, target = x.T @ x, x.T @ y
+    if confidence:
+        everything = np.array(list(items.values()))
+        matrix = everything.T @ everything + (x.T * confidence * y) @ x
+        target = x.T @ (1 + confidence * y)
+    expected = np.linalg.solve(matrix + 0.01 * len(y) * np.eye(3), target)
+    np.testing.assert_allclose(model.users.where("user_id = 0").first().factors, expected, rtol=1e-4)
+
+
+def test_large_ratings_are_fitted_as_they_are(planted):
+    large = planted.selectExpr("user_id", "item_id", "20000 * rating AS rating")
+    model = train_als(large, AlsSettings(rank=3, iterations=12))
+    assert evaluation.rating_rmse(evaluation.compare_predictions(model, large)).first().rmse < 1_100
+
+
+def test_ratings_that_the_solver_cannot_take_are_named(frame, planted):
     absurd = frame([(0, 0, 9e18), (1, 1, -9e18), (1, 2, 3.0)], RATINGS)
-    model = train_als(planted.drop("split_name").union(absurd))
-    assert np.isfinite(rows(model.users, "factors") + rows(model.items, "factors")).all()
+    with pytest.raises(ValueError, match=r"'item_id': 1, 'rating': -9e\+18"):
+        train_als(planted.drop("split_name").union(absurd))
 
 
 def test_training_does_not_depend_on_partitioning(planted):

@@ -31,7 +31,7 @@ from clickreel.sinks.exports import ExportFormat, export_predictions, export_tit
 from clickreel.sources import film_lines
 from clickreel.sources.validation import OnError, accepted, enforce, rejected
 from clickreel.storage.scratch import materialize
-from clickreel.storage.store import Commit, Table, Written
+from clickreel.storage.store import Commit, Store, Table
 
 QUARANTINE = Table(
     "quarantine", "source_name string, line_no bigint, raw_line string, reason string"
@@ -70,9 +70,13 @@ PREDICTIONS = Table(
 NEWCOMERS = Table(
     "newcomers", "user_id bigint, training_rows bigint, factors array<float>, fit_rmse double"
 )
+UNKNOWN_USERS = Table("unknown_users", "user_id bigint")
 
 DEFAULT_WEIGHTS = tuple(rating_ops.TRAIN_TEST.values())
 
+# The folder, inside a saved model's, of the store that holds reports on single users.
+USER_REPORTS = "user_reports"
+
 # The notes under which a store records where each export went.
 RECOMMENDATION_EXPORT = "recommendation_lines"
 RATING_SAMPLE_EXPORT = "rating_sample_lines"
@@ -89,7 +93,7 @@ def quarantine_lines(
             for name, lines in checked.items()
         ]
     )
-    enforce(commit.append(QUARANTINE, bad).rows, on_error)
+    enforce(commit.append(QUARANTINE, bad), on_error)
 
 
 def ingest_catalog(commit: Commit, lines: DataFrame) -> None:
@@ -120,17 +124,16 @@ def add_ratings(
     lines: DataFrame,
     weights: tuple[float, float] = DEFAULT_WEIGHTS,
     seed: int = DEFAULT_SEED,
-) -> Written:
-    """Divide valid rating lines between the stored training and test sets; returns the former."""
+) -> None:
+    """Divide valid rating lines between the stored training and test sets."""
     sides = dict(zip(rating_ops.TRAIN_TEST, weights, strict=True))
     checked = rating_ops.split_ratings(film_lines.parse_ratings(lines).drop("day"), sides, seed)
     split = _admit(commit, "ratings", checked)
-    train, _ = in_parallel(
+    in_parallel(
         commit.spark,
         lambda: commit.append(TRAIN_RATINGS, rating_ops.side(split, "train")),
         lambda: commit.append(TEST_RATINGS, rating_ops.side(split, "test")),
     )
-    return train
 
 
 def train_model(
@@ -147,7 +150,7 @@ def add_newcomers(
     model = RatingModel.load(commit.store)
     unknown = lookup(ratings, model.users, "user_id", "left_anti")
     newcomers = commit.replace(NEWCOMERS, fold_in_users(model, unknown, regularisation))
-    commit.append(USER_FACTORS, newcomers.rows)
+    commit.append(USER_FACTORS, newcomers)
 
 
 def recommend_films(
@@ -155,16 +158,46 @@ def recommend_films(
 ) -> None:
     """Store and export the ten best-scoring films of every user, or of the given users."""
     lists = title_ops.attach_titles(recommend_items(model, users), titles)
-    stored = commit.replace(RECOMMENDATIONS, lists).rows
+    stored = commit.replace(RECOMMENDATIONS, lists)
     export_title_scores(stored, commit.export_path(RECOMMENDATION_EXPORT))
 
 
-def sample_ratings(commit: Commit, ratings: DataFrame, titles: DataFrame) -> None:
-    """Store and export a few real ratings of every user, to read beside their recommendations."""
-    stored = commit.replace(RATING_SAMPLES, rating_ops.sample_user_ratings(ratings, titles)).rows
+def sample_ratings(
+    commit: Commit, ratings: DataFrame, titles: DataFrame, users: DataFrame | None = None
+) -> None:
+    """Store and export a few real ratings of every user, or of the given users."""
+    stored = commit.replace(RATING_SAMPLES, rating_ops.sample_user_ratings(ratings, titles, users))
     export_title_scores(stored, commit.export_path(RATING_SAMPLE_EXPORT), "rating")
 
 
+def report_on_users(commit: Commit, saved: Store, users: DataFrame) -> None:
+    """Store and export some users' best films and rating samples, from what ``saved`` holds.
+
+    Nothing is trained, and ``saved`` is only read. `user_reports` returns the result.
+    """
+    model, titles = RatingModel.load(saved), saved.read(TITLES)
+    ratings = saved.read(TRAIN_RATINGS).union(saved.read(TEST_RATINGS))
+    users = materialize(users.select("user_id").distinct())
+    in_parallel(
+        commit.spark,
+        lambda: recommend_films(commit, model, titles, users),
+        lambda: sample_ratings(commit, ratings, titles, users),
+        lambda: commit.replace(UNKNOWN_USERS, users.join(model.users, "user_id", "anti")),
+    )
+
+
+def user_reports(store: Store) -> DataFrame:
+    """The last reports as one table, in the sections "recommended", "rated" and "unknown"."""
+    now = store.snapshot()
+    sections = {
+        "recommended": now.read(RECOMMENDATIONS).withColumnRenamed("score", "stars"),
+        "rated": now.read(RATING_SAMPLES).withColumnRenamed("rating", "stars"),
+        "unknown": now.read(UNKNOWN_USERS).withColumn("place", F.lit(1)),
+    }
+    stacked = union_all(*[rows.withColumn("section", F.lit(n)) for n, rows in sections.items()])
+    return stacked.select("user_id", "section", "place", "item_id", "title", "stars")
+
+
 def evaluate(commit: Commit, model: RatingModel, test: DataFrame) -> None:
     """Store each held-out rating that the model can score beside its prediction."""
     commit.replace(EVALUATION, compare_predictions(model, test))
@@ -183,7 +216,7 @@ def score_pairs(
     pairs = _admit(commit, "pairs", film_lines.parse_scoring_pairs(lines, user_first))
     scored = predict_ratings(model, pairs, keep_unscored=True)
     scored = scored.observe(seen, F.count_if(~is_scored).alias("unscored")).where(is_scored)
-    stored = commit.replace(PREDICTIONS, scored).rows
+    stored = commit.replace(PREDICTIONS, scored)
     export_predictions(stored, commit.export_path(PREDICTION_EXPORT), fmt)
     commit.notes["unscored_pairs"] = seen.get["unscored"]
 

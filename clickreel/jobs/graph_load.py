@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clickreel.graph.model import FilmGraph
 from clickreel.operators.joins import lookup, matching
 from clickreel.session import in_parallel
+from clickreel.sources.dataset import SCHEMAS
 from clickreel.storage.store import Commit, Store, Table
 
 USERS = Table("users", "user_id bigint, load string")
@@ -19,10 +21,29 @@ RATED = Table(
     "rated",
     "edge_id bigint, user_id bigint, movie_id bigint, stars double, line_no bigint, load string",
 )
+MOVIES, PEOPLE, CREDITS = (Table(name, SCHEMAS[name]) for name in ("movies", "people", "credits"))
 
 EXISTING = "existing_graph"
 
 
+def import_films(commit: Commit, graph: FilmGraph) -> None:
+    """Store a graph's films, people and credits in place of any stored before."""
+    in_parallel(
+        commit.spark,
+        lambda: commit.replace(MOVIES, graph.movies),
+        lambda: commit.replace(PEOPLE, graph.people),
+        lambda: commit.replace(CREDITS, graph.credits),
+    )
+
+
+def stored_graph(store: Store) -> FilmGraph:
+    """The graph that a store holds now, with the edges of all its loads."""
+    now = store.snapshot()
+    if not now.locate(MOVIES)[0]:
+        raise FileNotFoundError(f"no films have been imported into {store.root}")
+    return FilmGraph(*(now.read(table) for table in (MOVIES, PEOPLE, CREDITS, RATED)))
+
+
 def import_users(commit: Commit, rated_edges: DataFrame) -> None:
     """Store the users of a graph that was built elsewhere."""
     _add_missing_users(commit, rated_edges)
@@ -55,7 +76,7 @@ def append_rating_edges(commit: Commit, movies: DataFrame, scored: DataFrame) ->
         .withColumn("load", F.lit(commit.load))
         .withColumn("edge_id", F.xxhash64("load", "line_no", "movie_id"))
     )
-    _add_missing_users(commit, commit.append(RATED, edges).rows)
+    _add_missing_users(commit, commit.append(RATED, edges))
     commit.notes["unmatched_rows"] = seen.get["unmatched"]
 
 

@@ -5,19 +5,22 @@ Functions that take a `Commit` are loads: run them with `Store.apply` or from a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.functions.parsing import parse_time_ms
+from clickreel.functions.time import DAY_MS
 from clickreel.operators import page_counts, page_queries
 from clickreel.operators.joins import union_all
 from clickreel.operators.page_counts import DEFAULT_LOOKBACK
 from clickreel.operators.sketches import merge_topic_hours, sketch_topic_hours
-from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows, in_periods, label_views
-from clickreel.session import in_parallel
+from clickreel.operators.windows import DEFAULT_WINDOWS, Windows, in_periods
 from clickreel.sources.page_records import check_views
 from clickreel.sources.validation import accepted
-from clickreel.storage.scratch import materialize_counted, materialize_observed
+from clickreel.storage.scratch import materialize, materialize_observed
 from clickreel.storage.store import EMPTY_SPAN, Commit, Span, Store, Table
 
 CLIENT_VISITS = Table(
@@ -33,8 +36,14 @@ PAGE_POPULARITY = Table(
     time_column="period_ms",
 )
 PERIODS = Table(
-    "periods", "period_ms bigint", merge=page_counts.register_periods, time_column="period_ms"
+    "periods",
+    "period_ms bigint",
+    merge=page_counts.register_periods,
+    time_column="period_ms",
+    bucket_ms=DAY_MS,
 )
+PAGE_TABLES = (CLIENT_VISITS, PAGE_POPULARITY, PERIODS)
+MERGED_INCREMENTS = Table("merged_increments", CLIENT_VISITS.schema)
 LATEST_SUMMARIES = Table(
     "latest_summaries",
     "period_ms bigint, topic string, page string, delivered_at timestamp, file_id bigint, "
@@ -47,6 +56,7 @@ TOPIC_HOURS = Table(
     "topic string, hour_ms bigint, views bigint, clients binary",
     merge=merge_topic_hours,
     time_column="hour_ms",
+    bucket_ms=DAY_MS,
 )
 PAGE_RECOMMENDATIONS = Table(
     "page_recommendations", "request_id bigint, client_id string, topic string, page string"
@@ -58,6 +68,12 @@ def add_visits(commit: Commit, labelled_views: DataFrame) -> None:
     commit.append(CLIENT_VISITS, page_counts.count_client_visits(labelled_views), merged=True)
 
 
+def merge_delivery(commit: Commit, labelled_views: DataFrame) -> None:
+    """Like `add_visits`, and keep what this delivery added in `MERGED_INCREMENTS`."""
+    increments = commit.replace(MERGED_INCREMENTS, page_counts.count_client_visits(labelled_views))
+    commit.append(CLIENT_VISITS, increments, merged=True)
+
+
 def add_periods(commit: Commit, labelled: DataFrame) -> None:
     """Register the periods that the index does not hold yet."""
     periods = page_counts.register_periods(labelled)
@@ -67,7 +83,7 @@ def add_periods(commit: Commit, labelled: DataFrame) -> None:
 
 def add_summaries(commit: Commit, summaries: DataFrame) -> None:
     """Insert visitor counts into the ranking and register their periods."""
-    add_periods(commit, commit.append(PAGE_POPULARITY, summaries).rows)
+    add_periods(commit, commit.append(PAGE_POPULARITY, summaries))
 
 
 def upsert_summaries(commit: Commit, summaries: DataFrame) -> None:
@@ -80,73 +96,46 @@ def add_topic_sketches(commit: Commit, views: DataFrame) -> None:
     commit.append(TOPIC_HOURS, sketch_topic_hours(views), merged=True)
 
 
-def add_windows(commit: Commit, window_visits: DataFrame, label: Label) -> None:
-    """Add whole windows to all three page tables.
-
-    ``window_visits`` has one row per window_start_ms, client_id, topic and page, with ``visits``
-    and ``first_event_ms``. Visitors are counted per window, even where windows share a label.
-    """
-    window_visits, row_count = materialize_counted(window_visits, commit.spark)
-    if not row_count:
-        return
-    labelled = label_views(window_visits, label, "first_event_ms")
-    visitors = labelled.groupBy("window_start_ms", *page_counts.PAGE_KEY).agg(
-        F.count("*").alias("visits")
-    )
-    in_parallel(
-        commit.spark,
-        lambda: commit.append(CLIENT_VISITS, labelled),
-        lambda: commit.append(PAGE_POPULARITY, visitors),
-        lambda: add_periods(commit, labelled),
-    )
-
-
 def backfill(
     store: Store, views: DataFrame, windows: Windows = DEFAULT_WINDOWS, periods: Span | None = None
 ) -> None:
     """Recount the periods that these views cover in all three tables, and leave the others.
 
     A period is replaced by what the given views say of it. If they are an excerpt of the archive,
-    use ``periods`` to leave out the windows that it covers only in part.
+    use ``periods`` to leave out the windows that it covers only in part. Only the hours that
+    hold such periods are rewritten.
     """
     labelled = in_periods(views, windows)
     if periods is not None:
         labelled = labelled.where(F.col("period_ms").between(*periods))
-    store.apply("backfill", _rebuild_periods, labelled, batch_id=store.version)
+    store.refresh(rebuild_periods, labelled)
 
 
-def _rebuild_periods(commit: Commit, labelled_views: DataFrame) -> None:
+def rebuild_periods(commit: Commit, labelled_views: DataFrame) -> None:
+    """Replace, in all three tables, the periods that these views fall into."""
     counters = page_counts.count_client_visits(labelled_views)
     visits = commit.append(CLIENT_VISITS, counters, merged=True)
-    ranking = commit.append(PAGE_POPULARITY, page_counts.page_popularity(visits.rows), merged=True)
-    covered = commit.append(PERIODS, ranking.rows)
-    for table in (CLIENT_VISITS, PAGE_POPULARITY, PERIODS):
-        commit.retract(table, covered.rows, covered.span)
+    ranking = commit.append(PAGE_POPULARITY, page_counts.page_popularity(visits), merged=True)
+    covered = commit.append(PERIODS, ranking)
+    for table in PAGE_TABLES:
+        commit.retract(table, covered)
 
 
-def stacked(store: Store) -> DataFrame:
-    """One version of the three page tables on top of each other, named by ``table_name``."""
-    version = store.version
-    named = [
-        store.read(table, version=version).select(F.lit(table.name).alias("table_name"), "*")
-        for table in (CLIENT_VISITS, PAGE_POPULARITY, PERIODS)
-    ]
-    return union_all(*named)
+def stacked(store: Store, tables: tuple[Table, ...] = PAGE_TABLES) -> DataFrame:
+    """The page tables as of one moment, on top of each other and named by ``table_name``."""
+    now = store.snapshot()
+    return union_all(*[now.read(t).select(F.lit(t.name).alias("table_name"), "*") for t in tables])
 
 
 def recommend_from_store(
     store: Store, requests: DataFrame, lookback: int = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """Answer (request_id, client_id, topic, n) requests from one version of the stored tables."""
-    version = store.version
-    recent = page_queries.newest_periods(store.read(PERIODS, version=version), lookback)
+    """Answer (request_id, client_id, topic, n) requests from the stored tables as of one moment."""
+    now = store.snapshot()
+    recent = page_queries.newest_periods(now.read(PERIODS), lookback)
     span = (min(recent), max(recent)) if recent else EMPTY_SPAN
-    return page_queries.recommend_pages(
-        requests,
-        store.read(CLIENT_VISITS, span, version),
-        store.read(PAGE_POPULARITY, span, version),
-        recent,
-    )
+    visits, ranking = now.read(CLIENT_VISITS, span), now.read(PAGE_POPULARITY, span)
+    return page_queries.recommend_pages(requests, visits, ranking, recent)
 
 
 def recent_visits(
@@ -154,21 +143,31 @@ def recent_visits(
 ) -> tuple[DataFrame, list[int]]:
     """The counters of the newest periods in raw view records, and those periods.
 
-    Finding the periods first means that no older view is ever shuffled. They are read off the time
-    column alone, and from whole records only if one of them turns out to hold no valid view.
+    The periods are read off the distinct time texts, and their texts then filter the scan, so older
+    records are neither parsed nor shuffled. Only if one of those periods turns out to hold no valid
+    view are whole records consulted to find them.
     """
-    views = in_periods(accepted(check_views(records)), windows)
-    times = records.select("ts_text").distinct()
-    times = times.select(parse_time_ms(F.col("ts_text")).alias("event_ms"))
-    for labelled in (in_periods(times, windows), views):
-        recent = page_queries.newest_periods(page_counts.register_periods(labelled), lookback)
-        counters = page_counts.count_client_visits(views.where(F.col("period_ms").isin(recent)))
+    for candidates in (records, accepted(check_views(records))):
+        times = candidates.select("ts_text").distinct()
+        times = times.withColumn("event_ms", parse_time_ms(F.col("ts_text")))
+        times = materialize(in_periods(times, windows))
+        recent = page_queries.newest_periods(page_counts.register_periods(times), lookback)
+        is_recent = F.col("period_ms").isin(recent)
+        views = accepted(check_views(records.where(spanning_times(times.where(is_recent)))))
+        counters = page_counts.count_client_visits(in_periods(views, windows).where(is_recent))
         visits, (viewed,) = materialize_observed(counters, F.collect_set("period_ms"))
         if len(viewed) == len(recent):
             break
     return visits, recent
 
 
+def spanning_times(times: DataFrame) -> Column:
+    """A filter that Parquet can apply and all these ``ts_text`` pass: a range per spelt hour."""
+    hours = times.groupBy(F.substring_index("ts_text", ":", 1))
+    ranges = hours.agg(F.min("ts_text"), F.max("ts_text")).collect()
+    return reduce(or_, [F.col("ts_text").between(low, high) for _, low, high in ranges], F.lit(False))
+
+
 def recommend_from_views(
     commit: Commit,
     records: DataFrame,

@@ -44,15 +44,15 @@ def merge_visit_counts(*counters: DataFrame) -> DataFrame:
     return union_all(*counters).groupBy(*COUNTER_KEY).agg(F.sum("visits").alias("visits"))
 
 
-def explain_merge(old: DataFrame, added: DataFrame) -> DataFrame:
-    """Merged counters, each with the ``old_visits`` and ``added_visits`` that make it up."""
-    visits, none = F.col("visits"), F.lit(0)
-    sides = union_all(
-        old.withColumns({"old_visits": visits, "added_visits": none}),
-        added.withColumns({"old_visits": none, "added_visits": visits}),
+def explain_merge(merged: DataFrame, added: DataFrame) -> DataFrame:
+    """Counters that include ``added``, each with its ``old_visits`` and ``added_visits``."""
+    sides = union_all(merged, added.withColumnRenamed("visits", "added_visits"))
+    visits, added_visits = (F.coalesce(F.sum(n), F.lit(0)) for n in ("visits", "added_visits"))
+    return sides.groupBy(*COUNTER_KEY).agg(
+        (visits - added_visits).alias("old_visits"),
+        added_visits.alias("added_visits"),
+        visits.alias("visits"),
     )
-    sums = [F.sum(name).alias(name) for name in ("old_visits", "added_visits", "visits")]
-    return sides.groupBy(*COUNTER_KEY).agg(*sums)
 
 
 def merge_page_summaries(*summaries: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ class Folder:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published: set[str] = set()
 
     def create(self) -> None:
         """Make the folder exist."""
@@ -51,32 +53,61 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> bool:
-        """Make a file appear whole under ``name``; return False if that name is already taken."""
+    def publish(self, name: str, text: str) -> None:
+        """Make a file appear whole under ``name``, which must not be taken."""
+        if self.has(name):
+            raise FileExistsError(f"another writer has published {name}")
         draft = self._as_path(self._path, f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.has(name) and self._system.rename(draft, self._as_path(self._path, name)):
-            return True
-        self._system.delete(draft, False)
-        if not self.has(name):
+        if not self._system.rename(draft, self._as_path(self._path, name)):
             raise OSError(f"could not publish {name}")
-        return False
+        self._published.add(name)
 
+    def withdraw(self, name: str) -> None:
+        """Remove a file if this very object published it."""
+        if name in self._published:
+            self._published.remove(name)
+            self._system.delete(self._as_path(self._path, name), False)
 
-class TemporaryFolder(Folder):
-    """A uniquely named folder that this run creates, and removes at the latest when it exits."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/tmp-{uuid4().hex}"
+class OwnFolder(Folder):
+    """A uniquely named folder that only this run writes to, and that it may therefore clear."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.path = f"{parent}/{prefix}{uuid4().hex}"
         super().__init__(spark, self.path)
+
+    def remove(self, name: str = "") -> None:
+        """Remove one entry, or the whole folder."""
+        self._system.delete(self._as_path(self._path, name) if name else self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder of this run's own that goes at the latest when the run exits."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent, "tmp-")
         self.create()
         self._system.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        """Remove the folder and everything written into it."""
-        self._system.delete(self._path, True)
+    def close(self) -> None:
+        """Remove the folder and everything written into it now."""
+        self.remove()
         self._system.cancelDeleteOnExit(self._path)
+
+
+def fingerprint(spark: SparkSession, *patterns: str) -> str:
+    """A short digest of the names, sizes and times of the files and folders that patterns match."""
+    facts = []
+    for pattern in patterns:
+        path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        for status in system.globStatus(path) or ():
+            found = status.getPath()
+            size = system.getContentSummary(found).getLength()
+            facts.append((found.getName(), size, status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()[:16]

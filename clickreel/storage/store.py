@@ -1,34 +1,31 @@
-"""Parquet tables that change together, exactly once per load.
+"""Parquet tables, partitioned by time, that a load changes together and exactly once.
 
-Plain Parquet has neither ``MERGE`` nor transactions, and counters are wrong as soon as a retry
-adds to them twice. So a load writes its rows to new folders and then publishes one small JSON
-manifest that lists every table's folders and the loads applied so far. Readers see all of a load
-or none of it, a repeated load is skipped, and no published file is ever changed or removed.
+Counters are wrong as soon as a retry adds to them twice. So a load writes to new folders and then
+puts down one marker file, which names the current folders and the loads applied so far. Readers
+see all of a load or none of it. One application writes to a store at a time.
 
-    <root>/<table>/<part>/*.parquet
-    <root>/_commits/<version>.json
-
-Several writers may share a store where renames are atomic and never overwrite, as on HDFS.
-Elsewhere, keep to one writing application.
+    <root>/<table>/<write>/bucket=<first millisecond>/*.parquet
+    <root>/_commits/<number>.json
 """
 
 from __future__ import annotations
 
+import inspect
 import json
 import threading
+from collections import Counter
 from collections.abc import Callable
-from contextlib import suppress
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any, NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickreel.operators.joins import matching
-from clickreel.storage.files import Folder
+from clickreel.functions.time import HOUR_MS, floor_ms
+from clickreel.operators.joins import lookup, matching
+from clickreel.storage.files import Folder, OwnFolder
 from clickreel.storage.scratch import output_path, scratch_scope
 
 Span = tuple[int, int]
@@ -37,8 +34,8 @@ Span = tuple[int, int]
 EMPTY_SPAN: Span = (0, -1)
 
 
-class ConflictError(RuntimeError):
-    """Another writer replaced rows that a load rewrote; the load can be run again."""
+class ChangedLoadError(ValueError):
+    """A store already holds a load of this name, made from other input or with other settings."""
 
 
 @dataclass(frozen=True)
@@ -46,14 +43,15 @@ class Table:
     """The definition of a stored table.
 
     ``merge`` folds rows that share a key, such as by adding counters or keeping the newest. It
-    must be associative: a load writes only its own rows, and they meet the older ones on reading
-    or compaction. ``time_column`` names epoch milliseconds by which readers skip parts.
+    must be associative, since a load writes only its own rows. ``time_column`` names epoch
+    milliseconds by which the table is partitioned into buckets of ``bucket_ms``.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     time_column: str | None = None
+    bucket_ms: int = HOUR_MS
 
     @cached_property
     def casts(self) -> list[str]:
@@ -61,240 +59,269 @@ class Table:
         fields = StructType.fromDDL(self.schema)
         return [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
 
+    def bucket(self) -> Column:
+        """The first millisecond of a row's bucket."""
+        return floor_ms(self.time_column, self.bucket_ms)
+
 
 class Part(NamedTuple):
-    """One folder of a table, with its row count and the span of its time column."""
+    """A folder with the rows that one write put into one bucket of a table."""
 
     table: str
     folder: str
-    rows: int
-    low: int
-    high: int
-
-    def overlaps(self, span: Span) -> bool:
-        """Whether the part may hold rows within ``span``."""
-        return max(self.low, span[0]) <= min(self.high, span[1])
+    bucket: int | None
 
 
 @dataclass(frozen=True)
-class Written:
-    """What a commit has just written to a table."""
+class Snapshot:
+    """The tables and notes as one marker describes them, for reads that must agree."""
 
-    store: Store
-    table: Table
-    part: Part
+    spark: SparkSession
+    root: str
+    parts: list[Part] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+    loads: dict[str, dict] = field(default_factory=dict)
+    number: int = 0
 
-    @property
-    def span(self) -> Span:
-        """The span of the rows' time column."""
-        return self.part.low, self.part.high
+    def read(
+        self, table: Table, span: Span | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's rows, or only those within ``span`` that match a row of ``keys``.
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The rows, read back from their folder."""
-        return self.store.read_parts(self.table, [self.part])
+        Only the buckets that the span or the keys' times fall into are opened.
+        """
+        parts, span = self.locate(table, span, keys)
+        if not parts:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        paths = [f"{self.root}/{part.folder}" for part in parts]
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        if span is not None:
+            rows = rows.where(F.col(table.time_column).between(*span))
+        if keys is not None:
+            rows = matching(rows, keys, keys.columns)
+        return table.merge(rows) if table.merge and _share_a_bucket(parts) else rows
 
+    def locate(
+        self, table: Table, span: Span | None = None, keys: DataFrame | None = None
+    ) -> tuple[list[Part], Span | None]:
+        """The parts that may hold such rows, and the span narrowed to the keys' times."""
+        parts = [part for part in self.parts if part.table == table.name]
+        if parts and keys is not None and (time := table.time_column) in keys.columns:
+            keys = keys if span is None else keys.where(F.col(time).between(*span))
+            buckets, *span = keys.agg(F.collect_set(table.bucket()), F.min(time), F.max(time)).first()
+            buckets = set(buckets)
+            return [part for part in parts if part.bucket in buckets], tuple(span)
+        if span is not None:
+            parts = [part for part in parts if span[0] - table.bucket_ms < part.bucket <= span[1]]
+        return parts, span
 
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    loads: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-    parts: list[Part] = field(default_factory=list)
+
+def _share_a_bucket(parts: list[Part]) -> bool:
+    return len({part.bucket for part in parts}) < len(parts)
 
 
 class Store:
-    """The tables under one root folder; without a root, a new folder in the shared one."""
+    """The tables under one root folder; without a root, a new folder in the shared one.
+
+    ``source`` identifies the input that this run's loads are made from, as `fingerprint` does.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str | None = None, source: str = "") -> None:
+        self.spark, self.source = spark, source
         self.root = root.rstrip("/") if root else output_path(spark, "store")
-        self._commits = Folder(spark, f"{self.root}/_commits")
-        self._known = _Manifest()
+        self._markers = Folder(spark, f"{self.root}/_commits")
+        self._known = Snapshot(spark, self.root)
+        self._own_folders: dict[str, OwnFolder] = {}
         self._lock = threading.RLock()
 
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return self._manifest().version
-
-    def has(self, load: str, batch_id: int = 0) -> bool:
-        """Whether a load, or this batch of a numbered series of loads, has been applied."""
-        return self._manifest().loads.get(load, -1) >= batch_id
-
-    def note(self, key: str, default: Any = None, version: int | None = None) -> Any:
-        """A small value that a commit recorded beside its tables."""
-        return self._manifest(version).notes.get(key, default)
+    def snapshot(self) -> Snapshot:
+        """The store as its newest marker describes it."""
+        with self._lock:
+            names = [name for name in self._markers.names() if name.endswith(".json")]
+            number = max((int(name.removesuffix(".json")) for name in names), default=0)
+            if number > self._known.number:
+                saved = json.loads(self._markers.read(f"{number}.json"))
+                saved["parts"] = [Part(*part) for part in saved["parts"]]
+                self._known = replace(self._known, number=number, **saved)
+            return self._known
 
-    def parts(self, table: Table, version: int | None = None) -> list[Part]:
-        """The folders that make up a table, oldest first."""
-        return [part for part in self._manifest(version).parts if part.table == table.name]
+    def read(
+        self, table: Table, span: Span | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """A table as it is now; see `Snapshot.read`."""
+        return self.snapshot().read(table, span, keys)
 
-    def read(self, table: Table, span: Span | None = None, version: int | None = None) -> DataFrame:
-        """A table as it is now, or was at ``version``, optionally only within a time span."""
-        return self.read_parts(table, self.parts(table, version), span)
+    def note(self, key: str, default: Any = None) -> Any:
+        """A small value that a load recorded beside its tables."""
+        return self.snapshot().notes.get(key, default)
 
-    def read_added(self, table: Table, version: int) -> DataFrame:
-        """The rows that the commit numbered ``version`` wrote to a table."""
-        before = set(self.parts(table, version - 1))
-        return self.read_parts(table, [p for p in self.parts(table, version) if p not in before])
-
-    def read_parts(
-        self,
-        table: Table,
-        parts: list[Part],
-        span: Span | None = None,
-        keys: DataFrame | None = None,
-    ) -> DataFrame:
-        """The merged rows of some parts; ``span`` and ``keys`` select rows before they merge."""
-        paths = [f"{self.root}/{p.folder}" for p in parts if span is None or p.overlaps(span)]
-        if not paths:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        if span is not None:
-            rows = rows.where(F.col(table.time_column).between(*span))
-        if keys is not None:
-            rows = matching(rows, keys, keys.columns)
-        return table.merge(rows) if table.merge and len(paths) > 1 else rows
+    def has(self, load: str) -> bool:
+        """Whether a load of this name has been applied."""
+        return load in self.snapshot().loads
 
     def apply(
-        self, load: str, write: Callable[..., Any], *args: Any, batch_id: int = 0, **kwargs: Any
+        self,
+        load: str,
+        write: Callable[..., Any],
+        *args: Any,
+        batch_id: int = 0,
+        given: object = None,
+        **kwargs: Any,
     ) -> bool:
-        """Call ``write(commit, *args, **kwargs)`` and publish what it wrote, once per load.
+        """Call ``write(commit, *args, **kwargs)`` and publish what it wrote, once per load and batch.
 
-        Returns False, without calling it, if the load has been applied before.
+        A retry returns False without calling it. It must have the same source and the same plain
+        arguments, or `ChangedLoadError` is raised. DataFrames are taken to follow from the source;
+        pass whatever else they depend on as ``given``.
         """
-        if self.has(load, batch_id):
-            return False
-        commit = Commit(self, load)
-        with scratch_scope(self.spark):
-            write(commit, *args, **kwargs)
-        self._publish(commit, {load: batch_id})
-        for table in commit.tables:
-            self.compact(table)
+        made_from = f"{self.source} {_plain_arguments(write, args, kwargs)} {given}"
+        if earlier := self.snapshot().loads.get(load):
+            if earlier["made_from"] != made_from:
+                raise ChangedLoadError(
+                    f"{self.root} holds {load!r} made from [{earlier['made_from']}], not from "
+                    f"[{made_from}]; use another folder"
+                )
+            if earlier["batch_id"] >= batch_id:
+                return False
+        record = {load: {"batch_id": batch_id, "made_from": made_from}}
+        self._commit(load, lambda commit: write(commit, *args, **kwargs), record)
         return True
 
-    def compact(self, table: Table, max_parts: int = 16) -> None:
-        """Fold a table's smallest parts into one if it has more than ``max_parts``.
-
-        A part is rewritten only together with at least as many other rows, or to get under the
-        limit, so the cost follows the recent loads and not the table's history.
-        """
-        parts = sorted(self.parts(table), key=lambda part: part.rows)
-        if len(parts) <= max_parts:
-            return
-        count = max(len(parts) - max_parts // 2, 2)
-        while count < len(parts) and parts[count].rows <= sum(p.rows for p in parts[:count]):
-            count += 1
-        commit = Commit(self, "compaction")
-        commit.append(table, self.read_parts(table, parts[:count]), merged=True)
-        commit.dropped.update(parts[:count])
-        # Losing to another writer costs nothing here: a later load compacts again.
-        with suppress(ConflictError):
-            self._publish(commit, {})
-
-    def superseded_folders(self, table: Table) -> list[str]:
-        """Folders outside the table's current version, for a retention policy to expire.
-
-        A load that is still running has such folders too, so expire only old ones.
-        """
-        names = Folder(self.spark, f"{self.root}/{table.name}").names()
-        live = {part.folder for part in self.parts(table)}
-        folders = {f"{table.name}/{name}" for name in names} - live
-        return sorted(f"{self.root}/{folder}" for folder in folders)
-
-    def _manifest(self, version: int | None = None) -> _Manifest:
-        if version == 0:
-            return _Manifest()
-        if version is not None:
-            saved = json.loads(self._commits.read(f"{version}.json"))
-            return _Manifest(**{**saved, "parts": [Part(*part) for part in saved["parts"]]})
-        with self._lock:
-            newest = self._newest_version()
-            if newest != self._known.version:
-                self._known = self._manifest(newest)
-            return self._known
+    def refresh(self, write: Callable[..., Any], *args: Any, **kwargs: Any) -> None:
+        """Like `apply`, but every time: for loads whose repetition does no harm."""
+        self._commit(write.__name__, lambda commit: write(commit, *args, **kwargs), {})
 
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so growing strides find the last without listing them all."""
-        version, stride = self._known.version, 1
-        while stride:
-            if self._commits.has(f"{version + stride}.json"):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        return version
-
-    def _publish(self, commit: Commit, loads: dict[str, int]) -> None:
+    def _commit(self, load: str, write: Callable[[Commit], Any], record: dict[str, dict]) -> None:
+        commit = Commit(self, load)
+        with scratch_scope(self.spark):
+            write(commit)
         with self._lock:
-            while True:
-                base = self._manifest()
-                if any(base.loads.get(load, -1) >= batch for load, batch in loads.items()):
-                    return
-                if not commit.dropped.issubset(base.parts):
-                    raise ConflictError(f"another writer replaced rows that {commit.load} rewrote")
-                manifest = _Manifest(
-                    version=base.version + 1,
-                    loads={**base.loads, **loads},
-                    notes={**base.notes, **commit.notes},
-                    parts=[p for p in base.parts if p not in commit.dropped] + commit.added,
-                )
-                if self._commits.publish(f"{manifest.version}.json", json.dumps(asdict(manifest))):
-                    self._known = manifest
-                    return
+            after = commit.preview()
+            saved = {"parts": after.parts, "notes": after.notes, "loads": after.loads | record}
+            self._markers.publish(f"{after.number + 1}.json", json.dumps(saved))
+            self._known = replace(after, number=after.number + 1, **saved)
+            # The marker before this one stays, for a reader who has just found its name.
+            self._markers.withdraw(f"{after.number - 1}.json")
+
+    def new_folder(self, name: str) -> OwnFolder:
+        """An unused folder for one write to the table or export of this name."""
+        folder = OwnFolder(self.spark, f"{self.root}/{name}")
+        self._own_folders[folder.path] = folder
+        return folder
+
+    def purge(self, *tables: Table) -> list[str]:
+        """Remove the files that this run wrote to the tables and that are no longer part of them.
+
+        Files of earlier runs are never removed. Returns the folders of those that are obsolete, for
+        the store's owner to delete. Call this only while no load is running.
+        """
+        current, left = {f"{self.root}/{part.folder}" for part in self.snapshot().parts}, []
+        for table in tables:
+            for write in Folder(self.spark, f"{self.root}/{table.name}").names():
+                path = f"{self.root}/{table.name}/{write}"
+                obsolete = [part for part in _part_paths(self.spark, table, path) if part not in current]
+                if path not in self._own_folders:
+                    left += obsolete
+                    continue
+                for part in obsolete:
+                    self._own_folders[path].remove(part[len(path) + 1 :])
+        return sorted(left)
+
+
+def _part_paths(spark: SparkSession, table: Table, write: str) -> list[str]:
+    """The folders of one write that hold rows, with those that a failed write left unfinished."""
+    if not table.time_column:
+        return [write]
+    names = Folder(spark, write).names()
+    return [f"{write}/{name}" for name in names if name.startswith(("bucket=", "_temporary"))]
+
+
+def _plain_arguments(write: Callable[..., Any], args: tuple, kwargs: dict) -> dict[str, Any]:
+    bound = inspect.signature(write).bind(None, *args, **kwargs)
+    bound.apply_defaults()
+    return {
+        name: value
+        for name, value in bound.arguments.items()
+        if value is not None and not isinstance(value, DataFrame)
+    }
 
 
 class Commit:
     """The changes of one load, which readers see only after all of them are written."""
 
     def __init__(self, store: Store, load: str) -> None:
-        self.store = store
-        self.spark = store.spark
-        self.load = load
-        self.tables: set[Table] = set()
+        self.store, self.spark, self.load = store, store.spark, load
         self.added: list[Part] = []
         self.dropped: set[Part] = set()
         self.notes: dict[str, Any] = {}
 
+    def preview(self) -> Snapshot:
+        """The store as it will be once the changes made so far are published."""
+        now = self.store.snapshot()
+        parts = [part for part in now.parts + self.added if part not in self.dropped]
+        return replace(now, parts=parts, notes=now.notes | self.notes)
+
     def read(
         self, table: Table, span: Span | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
-        """A table as it will be once the changes made so far are published."""
-        kept = [part for part in self.store.parts(table) if part not in self.dropped]
-        added = [part for part in self.added if part.table == table.name]
-        return self.store.read_parts(table, kept + added, span, keys)
-
-    def append(self, table: Table, rows: DataFrame, merged: bool = False) -> Written:
-        """Merge rows into a table; ``merged`` promises that they hold no key twice."""
-        rows = rows.selectExpr(*table.casts)
+        """A table with the changes made so far; see `Snapshot.read`."""
+        return self.preview().read(table, span, keys)
+
+    def append(self, table: Table, rows: DataFrame, merged: bool = False) -> DataFrame:
+        """Merge rows into a table and return them as written; ``merged`` promises unique keys."""
+        rows, folder = rows.selectExpr(*table.casts), self.store.new_folder(table.name)
         if table.merge and not merged:
             rows = table.merge(rows)
         if table.time_column:
-            rows = rows.sortWithinPartitions(table.time_column)
-        time, folder, seen = table.time_column or "0", f"{table.name}/{uuid4().hex}", Observation()
-        extent = F.expr(f"array(count(*), min({time}), max({time})) AS extent")
-        rows.observe(seen, extent).write.parquet(f"{self.store.root}/{folder}")
-        count, *span = seen.get["extent"]
-        part = Part(table.name, folder, count, *(span if count else EMPTY_SPAN))
-        if count:
-            self.tables.add(table)
-            self.added.append(part)
-        return Written(self.store, table, part)
-
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Make ``rows`` the table's whole content."""
-        self.dropped.update(self.store.parts(table))
+            rows = rows.withColumn("bucket", table.bucket())
+            # Merging deals every bucket out over all tasks, each of which would write a file.
+            rows = rows.hint("rebalance", "bucket") if table.merge else rows
+            rows = rows.sortWithinPartitions("bucket", table.time_column)
+        rows.write.parquet(folder.path, partitionBy="bucket" if table.time_column else None)
+        parts = [
+            Part(table.name, path[len(self.store.root) + 1 :], bucket)
+            for path in _part_paths(self.spark, table, folder.path)
+            for bucket in [int(path.rpartition("=")[2]) if table.time_column else None]
+        ]
+        self.added += parts
+        return self._rows_of(table, parts)
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return them as written."""
+        self.dropped.update(self.preview().locate(table)[0])
         return self.append(table, rows)
 
-    def retract(self, table: Table, keys: DataFrame, span: Span) -> None:
-        """Take out earlier loads' rows that match ``keys``, rewriting only parts in ``span``."""
-        parts = [part for part in self.store.parts(table) if part.overlaps(span)]
-        if parts:
-            kept = self.store.read_parts(table, parts).join(keys, keys.columns, "left_anti")
-            self.append(table, kept, merged=True)
-            self.dropped.update(parts)
+    def rewrite(
+        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the published buckets that the keys' times fall into by ``change`` of their rows.
+
+        Rows that this load has appended are not affected.
+        """
+        parts, _ = self.store.snapshot().locate(table, keys=keys)
+        self._rewrite(table, [part for part in parts if part not in self.dropped], change)
+
+    def retract(self, table: Table, keys: DataFrame) -> None:
+        """Take out earlier loads' rows that match ``keys``, rewriting only their buckets."""
+        self.rewrite(table, keys, lambda rows: lookup(rows, keys.distinct(), keys.columns, "anti"))
+
+    def compact(self, table: Table) -> None:
+        """Rewrite each bucket that several loads have added to as one folder."""
+        parts, _ = self.preview().locate(table)
+        writes = Counter(part.bucket for part in parts)
+        self._rewrite(table, [part for part in parts if writes[part.bucket] > 1], lambda rows: rows)
 
     def export_path(self, name: str) -> str:
         """An unused path for exported files, which ``store.note(name)`` gives once published."""
-        self.notes[name] = f"{self.store.root}/{name}/{uuid4().hex}"
+        self.notes[name] = self.store.new_folder(name).path
         return self.notes[name]
+
+    def _rewrite(
+        self, table: Table, parts: list[Part], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        if parts:
+            self.append(table, change(self._rows_of(table, parts)), merged=True)
+            self.dropped.update(parts)
+
+    def _rows_of(self, table: Table, parts: list[Part]) -> DataFrame:
+        return Snapshot(self.spark, self.store.root, parts).read(table)

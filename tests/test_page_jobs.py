@@ -1,15 +1,20 @@
 """Loads into the stored page tables. The broken records are made up for the tests."""
 
 import json
+import shutil
+from pathlib import Path
 
 import pytest
 
-from clickreel.jobs import page_files, page_tables
+from clickreel.jobs import page_files, page_tables, retention
 from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS
 from clickreel.operators.sketches import topic_reach
-from clickreel.sources.dataset import SCHEMAS
+from clickreel.operators.windows import Windows
+from clickreel.plans import films, pages
+from clickreel.sources.dataset import SCHEMAS, read_table
 from clickreel.sources.validation import InvalidInputError
-from tests.support import instant, ms, rows, time_text, view_record
+from clickreel.storage.store import ChangedLoadError, Store
+from tests.support import executed_plan, instant, ms, rows, time_text, view_record
 
 
 @pytest.fixture
@@ -53,7 +58,7 @@ def test_summary_files_register_each_period_once(spark, store, inbox):
     ranking = rows(store.read(PAGE_POPULARITY), "period_ms", "visits")
     assert ranking == [(ms(0), 4), (ms(0), 5), (ms(300), 1)]
     assert rows(store.read(PERIODS)) == [(ms(0),), (ms(300),)]
-    assert sum(part.rows for part in store.parts(PERIODS)) == 2
+    assert spark.read.parquet(*store.read(PERIODS).inputFiles()).count() == 2
     assert rows(store.read(page_files.REJECTED_SUMMARIES), "reason") == [("bad_value",)]
 
 
@@ -89,6 +94,67 @@ def test_a_backfill_replaces_the_periods_that_it_covers_and_no_others(store, vie
         assert store.read(PERIODS).count() == 6
 
 
+def test_correcting_one_period_rewrites_one_hour(store, views):
+    page_tables.backfill(store, views(*[("a", 3_600 * hour + 600, "p") for hour in range(5)]))
+    before = set(store.read(CLIENT_VISITS).inputFiles())
+    page_tables.backfill(store, views(("b", 600, "p")), periods=(ms(600), ms(600)))
+    assert len(before) == 5 and len(before - set(store.read(CLIENT_VISITS).inputFiles())) == 1
+    assert rows(store.read(CLIENT_VISITS, (0, ms(600))), "client_id") == [("a",), ("b",)]
+
+
+def test_the_newest_time_texts_filter_the_scan(spark, frame, data_dirs):
+    texts = ["2024-03-01T02:58:10", "2024-03-01T02:59:59", "2024-3-1T2:58:7"]
+    newest = page_tables.spanning_times(frame([(text,) for text in texts], "ts_text string"))
+    records = read_table(spark, data_dirs["sf0.001"], "page_views")
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(ts_text" in executed_plan(records.where(newest))
+    assert 0 < records.where(newest).count() < records.count() / 5
+
+
+def test_a_used_folder_gives_the_fresh_answer_or_a_clear_error(spark, data_dirs, store, tmp_path):
+    small, wide = data_dirs["sf0.001"], {"windows": Windows(600, 300)}
+    first = rows(pages.recommend_pages(spark, small, store.root))
+    second = rows(pages.recommend_pages(spark, small, store.root, **wide))
+    assert first != second == rows(pages.recommend_pages(spark, small, **wide))
+
+    shutil.copyfile(f"{small}/rating_lines.parquet", tmp_path / "rating_lines.parquet")
+    split = [films.split_ratings(spark, str(tmp_path), store.root).count() for _ in range(2)]
+    assert split[0] == split[1]
+    with pytest.raises(ChangedLoadError):
+        films.split_ratings(spark, str(tmp_path), store.root, weights=(0.5, 0.5))
+    shutil.copyfile(f"{data_dirs['sf0.01']}/rating_lines.parquet", tmp_path / "rating_lines.parquet")
+    with pytest.raises(ChangedLoadError):
+        films.split_ratings(spark, str(tmp_path), store.root)
+
+
+def test_a_retried_merge_explains_itself_alike_after_other_commits(spark, data_dirs, store):
+    first = rows(pages.merge_visit_counts(spark, data_dirs["awkward"], store.root))
+    retention.compact_page_tables(store)
+    assert rows(pages.merge_visit_counts(spark, data_dirs["awkward"], store.root)) == first
+
+
+def test_expiry_archives_each_view_once_and_keeps_the_lookback(store, views):
+    seen = [("a", 0, "p"), ("a", 70, "p"), ("a", 130, "p"), ("b", 3_600, "p"), ("b", 20_000, "q")]
+    page_tables.backfill(store, views(*seen))
+    for hours in (5, 2, 2):
+        assert retention.expire_history(store, hours * 3_600_000) == []
+    assert rows(store.read(retention.HOURLY_VISITS)) == [("a", ms(0), "news", "p", 3)]
+    for table in page_tables.PAGE_TABLES:
+        assert rows(store.read(table), "period_ms") == [(ms(s),) for s in (3_600, 19_920, 19_980)]
+
+
+def test_erasing_in_portions_equals_never_having_seen_the_clients(spark, frame, store, views):
+    others = [("b", 0, "shared"), ("A", 7_200, "p")]
+    page_tables.backfill(store, views(*others, ("a", 0, "shared"), ("a", 0, "own"), ("", 900, "p")))
+    for portion in (["a", "a", "nobody", None], ["", "a"]):
+        clients = frame([(client,) for client in portion], "client_id string")
+        assert retention.erase_clients(store, clients) == []
+    fresh = Store(spark)
+    page_tables.backfill(fresh, views(*others))
+    assert rows(page_tables.stacked(store)) == rows(page_tables.stacked(fresh))
+    every_file = map(str, Path(store.root, CLIENT_VISITS.name).rglob("*.parquet"))
+    assert set(rows(spark.read.parquet(*every_file), "client_id")) == {("A",), ("b",)}
+
+
 def test_sketches_of_separate_loads_count_a_client_once(store, views):
     store.apply("first", page_tables.add_topic_sketches, views(("", 0, "p"), ("b", 0, "p")))
     store.apply("second", page_tables.add_topic_sketches, views(("b", 9, "p"), ("c", 3_600, "p")))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickreel.session import overridden
+from clickreel.storage.files import fingerprint
 from clickreel.storage.scratch import materialize, scratch_scope, shared_folder
-from clickreel.storage.store import ConflictError, Store, Table
+from clickreel.storage.store import ChangedLoadError, Store, Table
 from tests.support import rows
 
 COUNTERS = Table(
@@ -17,6 +18,7 @@ COUNTERS = Table(
     "time_ms bigint, total bigint",
     merge=lambda counters: counters.groupBy("time_ms").agg(F.sum("total").alias("total")),
     time_column="time_ms",
+    bucket_ms=10,
 )
 LOG = Table("log", COUNTERS.schema)
 
@@ -32,17 +34,31 @@ def add(frame):
 
 def test_an_unwritten_table_is_empty_but_typed(store):
     assert store.read(COUNTERS).dtypes == [("time_ms", "bigint"), ("total", "bigint")]
-    assert rows(store.read(COUNTERS)) == [] and store.version == 0
+    assert rows(store.read(COUNTERS)) == [] and not Path(store.root).exists()
 
 
 def test_loads_merge_and_a_repeated_load_is_skipped(spark, store, add):
     assert store.apply("monday", add, (1, 1), (1, 2), (2, 5))
     assert store.apply("tuesday", add, (1, 10))
     reopened = Store(spark, store.root)
-    assert not reopened.apply("monday", add, (1, 1000))
+    assert not reopened.apply("monday", add, (1, 1), (1, 2), (2, 5))
     assert rows(reopened.read(COUNTERS)) == [(1, 13), (2, 5)]
-    assert rows(reopened.read(COUNTERS, version=1)) == [(1, 3), (2, 5)]
-    assert rows(reopened.read_added(COUNTERS, 2)) == [(1, 10)]
+
+
+def test_a_load_with_other_arguments_or_from_other_input_is_refused(spark, store, add):
+    store.apply("monday", add, (1, 1))
+    for source, increment, given in [("", (1, 1000), None), ("other", (1, 1), None), ("", (1, 1), 7)]:
+        with pytest.raises(ChangedLoadError, match="monday"):
+            Store(spark, store.root, source).apply("monday", add, increment, given=given)
+    assert rows(store.read(COUNTERS)) == [(1, 1)]
+
+
+def test_a_fingerprint_changes_with_the_files_that_it_matches(spark, tmp_path):
+    prints = []
+    for name, text in [("a.txt", "1"), ("a.txt", "12"), ("b.txt", ""), ("other.csv", "")]:
+        (tmp_path / name).write_text(text)
+        prints.append(fingerprint(spark, f"{tmp_path}/*.txt"))
+    assert len(set(prints)) == 3 and prints[2] == prints[3]
 
 
 def test_a_load_that_fails_midway_shows_nothing_and_can_be_retried(store, add):
@@ -56,47 +72,51 @@ def test_a_load_that_fails_midway_shows_nothing_and_can_be_retried(store, add):
     assert rows(store.read(COUNTERS)) == []
     assert store.apply("monday", add, (1, 1))
     assert rows(store.read(COUNTERS)) == rows(store.read(LOG)) == [(1, 1)]
-    assert len(store.superseded_folders(LOG)) == 1
 
 
-def test_a_span_opens_only_the_parts_that_it_touches(store, add):
-    store.apply("old", add, (1, 1), (5, 1))
-    store.apply("new", add, (10, 1), (20, 1))
-    recent = store.read(COUNTERS, (6, 10))
-    assert rows(recent) == [(10, 1)]
-    assert all(store.parts(COUNTERS)[1].folder in file for file in recent.inputFiles())
+def buckets(table):
+    return sorted(Path(file).parent.name for file in table.inputFiles())
 
 
-def test_compaction_bounds_the_parts_and_leaves_large_ones_alone(store, add):
-    store.apply("history", add, *[(time, 1) for time in range(100)])
-    history = store.parts(COUNTERS)[0]
-    for batch in range(6):
-        store.apply("stream", add, (0, 1), batch_id=batch)
-        store.compact(COUNTERS, max_parts=4)
-        assert len(store.parts(COUNTERS)) <= 4 and history in store.parts(COUNTERS)
-    assert rows(store.read(COUNTERS)) == [(0, 7)] + [(time, 1) for time in range(1, 100)]
+def files_on_disk(store, table):
+    return {f"file://{file}" for file in Path(store.root, table.name).rglob("*.parquet")}
 
 
-def test_two_writers_keep_each_other_s_loads_and_apply_a_shared_one_once(spark, store, add):
-    def overtaken(commit, rival_load):
-        Store(spark, store.root).apply(rival_load, add, (1, 1))
-        add(commit, (1, 1))
+def test_spans_and_keys_open_only_their_buckets(frame, store, add):
+    store.apply("all", add, *[(time, 1) for time in (-1, 5, 10, 19, 25, 990)])
+    recent = store.read(COUNTERS, (10, 11))
+    assert rows(recent) == [(10, 1)] and buckets(recent) == ["bucket=10"]
+    ends = store.read(COUNTERS, keys=frame([(-1,), (990,), (991,), (500,)], "time_ms bigint"))
+    assert rows(ends) == [(-1, 1), (990, 1)] and buckets(ends) == ["bucket=-10", "bucket=990"]
+
 
-    store.apply("mine", overtaken, "theirs")
-    store.apply("shared", overtaken, "shared")
-    assert rows(store.read(COUNTERS)) == [(1, 3)]
+def test_retracting_and_compacting_rewrite_only_the_buckets_concerned(frame, store, add):
+    store.apply("history", add, *[(time, 1) for time in range(40)])
+    history = set(store.read(COUNTERS).inputFiles())
+    store.apply("late", add, (0, 6))
+    store.refresh(lambda commit: commit.retract(COUNTERS, frame([(15,)], "time_ms bigint")))
+    store.refresh(lambda commit: commit.compact(COUNTERS))
+    counters = store.read(COUNTERS)
+    assert rows(counters) == [(0, 7)] + [(time, 1) for time in range(1, 40) if time != 15]
+    assert len(counters.inputFiles()) == 4 and len(history & set(counters.inputFiles())) == 2
+    assert len(list(Path(store.root, "_commits").glob("*.json"))) == 2
 
 
-def test_rewriting_rows_that_another_writer_replaced_is_refused(spark, store, add):
-    def rewrite(commit, interrupt):
-        commit.replace(LOG, store.read(LOG))
-        if interrupt:
-            Store(spark, store.root).apply("theirs", rewrite, False)
+def test_a_purge_removes_only_what_its_own_run_wrote(spark, frame, store, add):
+    def start_over(commit):
+        for table in (COUNTERS, LOG):
+            commit.replace(table, frame([(3, 3)], table.schema))
 
-    store.apply("first", add, (1, 1))
-    with pytest.raises(ConflictError):
-        store.apply("mine", rewrite, True)
-    assert rows(store.read(LOG)) == [(1, 1)]
+    store.apply("first", add, (1, 1), (50, 1))
+    earlier = files_on_disk(store, COUNTERS)
+    later_run = Store(spark, store.root)
+    for _ in range(2):
+        later_run.refresh(start_over)
+    assert len(later_run.purge(COUNTERS, LOG)) == 3
+    assert files_on_disk(store, COUNTERS) == earlier | set(store.read(COUNTERS).inputFiles())
+    assert store.purge(COUNTERS, LOG) == []
+    assert [len(files_on_disk(store, table)) for table in (COUNTERS, LOG)] == [1, 1]
+    assert rows(store.read(COUNTERS)) == rows(store.read(LOG)) == [(3, 3)]
 
 
 def test_intermediate_results_go_to_the_configured_folder_and_end_with_their_scope(spark, tmp_path):

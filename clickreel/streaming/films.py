@@ -1,16 +1,11 @@
-"""Streams of rating edges, pairs to score and ratings."""
+"""Streams of pairs to score and of ratings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.graph.fans import REPEAT_FAN_MOVIES
-from clickreel.graph.filmographies import FAN, Filmographies
-from clickreel.graph.model import has_stars
 from clickreel.jobs import films
-from clickreel.operators.ranking import top_k
-from clickreel.recommender.fold_in import update_model
 from clickreel.recommender.model import (
     DEFAULT_SETTINGS,
     AlsSettings,
@@ -19,18 +14,9 @@ from clickreel.recommender.model import (
 )
 from clickreel.sources.film_lines import parse_scoring_pairs
 from clickreel.sources.validation import accepted
-from clickreel.storage.scratch import materialize
 from clickreel.storage.store import Commit, Table
 from clickreel.streaming.runner import StreamJob
 
-REPEAT_FANS = Table(
-    "repeat_fans", "director_id bigint, user_id bigint, edge_id bigint, movie_id bigint"
-)
-FIRST_LIKES = Table(
-    "first_likes",
-    "user_id bigint, movie_id bigint, edge_id bigint",
-    merge=lambda likes: likes.groupBy("user_id", "movie_id").agg(F.min("edge_id").alias("edge_id")),
-)
 ITEM_MEANS = Table("item_means", "item_id bigint, item_mean double, ratings bigint")
 STREAMED_PREDICTIONS = Table(
     "streamed_predictions",
@@ -38,30 +24,12 @@ STREAMED_PREDICTIONS = Table(
 )
 
 
-def report_repeat_fans(edges: DataFrame, directed: DataFrame) -> StreamJob:
-    """Append to `REPEAT_FANS` the edge with which a user likes a director's second film.
-
-    `FIRST_LIKES` keeps each user's first high rating of a film. A batch looks again only at the
-    users whom it names.
-    """
-    filmographies = Filmographies.of(materialize(directed))
-
-    def advance(commit: Commit, batch: DataFrame) -> None:
-        active = commit.append(FIRST_LIKES, batch).rows.select("user_id")
-        likes = filmographies.join(commit.read(FIRST_LIKES, keys=active))
-        earliest = top_k(likes, FAN, ["edge_id"], REPEAT_FAN_MOVIES)
-        fans = earliest.where(F.col("place") == REPEAT_FAN_MOVIES)
-        commit.append(REPEAT_FANS, fans.join(commit.read(REPEAT_FANS, keys=active), FAN, "anti"))
-
-    return StreamJob("repeat_fans", edges.where(has_stars()), advance)
-
-
 def save_fallbacks(commit: Commit, train: DataFrame) -> None:
     """Store the mean ratings with which `score_stream` predicts what the model cannot."""
     ratings = F.count("*").alias("ratings")
     per_item = train.groupBy("item_id").agg(F.avg("rating").alias("item_mean"), ratings)
     overall = F.sum(F.col("item_mean") * F.col("ratings")) / F.sum("ratings")
-    commit.notes["overall_mean"] = commit.replace(ITEM_MEANS, per_item).rows.agg(overall).first()[0]
+    commit.notes["overall_mean"] = commit.replace(ITEM_MEANS, per_item).agg(overall).first()[0]
 
 
 def score_stream(pair_lines: DataFrame) -> StreamJob:
@@ -80,23 +48,15 @@ def score_stream(pair_lines: DataFrame) -> StreamJob:
     return StreamJob("scoring", pairs, score)
 
 
-def refresh_model(
-    rating_lines: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS, refit_growth: float = 0.1
-) -> StreamJob:
-    """Append each batch's ratings and, in the same commit, publish a model of all so far.
+def refresh_model(rating_lines: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> StreamJob:
+    """Append each batch's ratings and, in the same commit, publish a model fitted on all so far.
 
-    A small batch only solves the users and items that it names. The model is trained afresh once
-    the ratings have grown by the share ``refit_growth``, so full fits get ever rarer.
+    A version thus depends on the ratings alone, not on how they were batched. Choose a trigger
+    longer than a fit, and serve new users in between with `films.add_newcomers`.
     """
 
     def refresh(commit: Commit, lines: DataFrame) -> None:
-        added = films.add_ratings(commit, lines)
-        rows = added.part.rows + sum(part.rows for part in commit.store.parts(films.TRAIN_RATINGS))
-        if rows > commit.store.note("rows_at_last_fit", 0) * (1 + refit_growth):
-            films.train_model(commit, settings=settings)
-            commit.notes["rows_at_last_fit"] = rows
-        elif added.part.rows:
-            model, train = RatingModel.load(commit.store), commit.read(films.TRAIN_RATINGS)
-            update_model(model, train, added.rows, settings.regularisation).save(commit)
-
-    return StreamJob("model_refresh", rating_lines, refresh)
+        films.add_ratings(commit, lines)
+        films.train_model(commit, settings=settings)
+
+    return StreamJob("model_refresh", rating_lines, refresh, settings)

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.jobs.page_tables import add_windows
+from clickreel.functions.time import SECOND_MS
+from clickreel.jobs.publication import Publisher
 from clickreel.operators.joins import union_all
 from clickreel.operators.page_counts import PAGE_KEY, page_popularity
 from clickreel.operators.page_queries import DEFAULT_LIST_LENGTH, top_pages
-from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows, in_periods
+from clickreel.operators.windows import DEFAULT_WINDOWS, Label, Windows, in_periods, sliding_windows
 from clickreel.session import in_parallel
-from clickreel.sources.messages import is_end_of_feed
+from clickreel.sources.messages import is_late
 from clickreel.sources.validation import accepted, rejected
 from clickreel.storage.scratch import materialize
 from clickreel.storage.store import Commit, Table
+from clickreel.streaming import windows as windowed
+from clickreel.streaming.accounting import add_counts, decode_batch, in_arrival_order
 from clickreel.streaming.runner import StreamJob
-from clickreel.streaming.windows import (
-    DEFAULT_TOLERANCE,
-    VIEW_KEY,
-    Tolerance,
-    monitored,
-    stream_client_visits,
-    views_by_arrival,
-    without_redeliveries,
-)
+from clickreel.streaming.windows import DEFAULT_TOLERANCE, VIEW_KEY, Tolerance
 
 
 def _merge_histories(histories: DataFrame) -> DataFrame:
@@ -83,6 +79,9 @@ CLIENT_HISTORY = Table(
     "last_event_ms bigint",
     merge=_merge_histories,
 )
+COUNTED_MESSAGES = Table(
+    "counted_messages", "message_id bigint, arrival_ms bigint", time_column="arrival_ms"
+)
 SIGHTINGS = Table(
     "sightings",
     "period_ms bigint, topic string, page string, client_id string",
@@ -98,46 +97,119 @@ TOP_LISTS = Table(
 
 
 def stream_to_tables(
-    views: DataFrame,
+    messages: DataFrame,
     windows: Windows = DEFAULT_WINDOWS,
     label: Label = "min_event",
+    event_time: bool = False,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
 ) -> StreamJob:
-    """Add each window, once it closes, to the counters, the ranking and the period index.
+    """Add each window, once the clock has passed it, to the counters, ranking and period index.
 
-    ``views`` comes from `views_by_arrival` or `views_by_event_time`. All of a window's rows close
-    in one batch, and one commit publishes its period together with its data.
+    The clock is a batch's newest arrival, or what `StreamJob.tell_time` says during silence. One
+    commit publishes a period together with its data, and a message from any time earlier corrects
+    its windows. They follow arrival or, with ``event_time``, the timestamps of views not late.
     """
-    closed, write = stream_client_visits(views, windows), partial(add_windows, label=label)
-    return StreamJob("page_tables", closed, write)
+    delay_seconds = tolerance.disorder_seconds + (tolerance.lateness_seconds if event_time else 0)
+    publisher = Publisher(windows, label, delay_seconds * SECOND_MS)
+
+    def write(commit: Commit, batch: DataFrame) -> None:
+        checked, clock_ms = decode_batch(commit, batch, tolerance)
+        views = accepted(checked)
+        if event_time:
+            views = views.where(~is_late(tolerance.lateness_seconds))
+        time_column = "event_ms" if event_time else "arrival_ms"
+        publisher.add_views(commit, sliding_windows(views, windows, time_column), clock_ms)
+
+    settings = (windows, label, event_time and tolerance.lateness_seconds)
+    return StreamJob("page_tables", messages, write, settings, on_clock=publisher.tell_time)
 
 
 def decode_to_table(messages: DataFrame) -> StreamJob:
     """Append valid views to `VIEWS` and every other message to `REJECTED_MESSAGES`."""
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        checked = materialize(batch, commit.spark)
+        checked, _ = decode_batch(commit, batch)
         in_parallel(
             commit.spark,
             lambda: commit.append(VIEWS, accepted(checked)),
             lambda: commit.append(REJECTED_MESSAGES, rejected(checked)),
         )
 
-    kept_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
-    checked = monitored(messages).where(~is_end_of_feed()).withColumn("payload", kept_payload)
-    return StreamJob("views", checked, write)
+    return StreamJob("views", messages, write)
+
+
+def keep_window_visits(
+    messages: DataFrame, windows: Windows = DEFAULT_WINDOWS, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> StreamJob:
+    """Append closed event-time windows to `WINDOW_VISITS`, and count the messages dropped."""
+    return _by_event_time(messages, windowed.stream_client_visits, WINDOW_VISITS, windows, tolerance)
+
 
+def keep_window_visitors(
+    messages: DataFrame, windows: Windows = DEFAULT_WINDOWS, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> StreamJob:
+    """Append closed event-time windows to `WINDOW_VISITORS`, and count the messages dropped."""
+    aggregate = windowed.stream_unique_visitors
+    return _by_event_time(messages, aggregate, WINDOW_VISITORS, windows, tolerance)
 
-def keep_client_history(
+
+def _by_event_time(
     messages: DataFrame,
-    tolerance: Tolerance = DEFAULT_TOLERANCE,
+    aggregate: Callable[[DataFrame, Windows], DataFrame],
+    table: Table,
+    windows: Windows,
+    tolerance: Tolerance,
 ) -> StreamJob:
-    """Upsert each client's lifetime views per page, counting a redelivered message once."""
-    views = without_redeliveries(views_by_arrival(messages, tolerance))
-    time = F.col("event_ms")
-    increments = views.withColumns(
-        {"views": F.lit(1), "first_event_ms": time, "last_event_ms": time}
-    )
-    return StreamJob.appending(increments, CLIENT_HISTORY)
+    def write(commit: Commit, closed: DataFrame) -> None:
+        is_view = F.col("dropped").isNull()
+        dropped, _ = in_parallel(
+            commit.spark,
+            closed.where(~is_view).groupBy("dropped").sum("messages").collect,
+            lambda: commit.append(table, closed.where(is_view)),
+        )
+        add_counts(commit, **dict(dropped))
+
+    stream = aggregate(windowed.messages_by_event_time(messages, tolerance), windows)
+    return in_arrival_order(StreamJob(table.name, stream, write, windows), messages, tolerance)
+
+
+def keep_estimated_visitors(
+    messages: DataFrame, windows: Windows = DEFAULT_WINDOWS, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> StreamJob:
+    """Append closed arrival windows to `ESTIMATED_VISITORS`."""
+    views = windowed.views_by_arrival(messages, tolerance)
+    job = StreamJob.appending(windowed.stream_sketched_visitors(views, windows), ESTIMATED_VISITORS)
+    return in_arrival_order(replace(job, settings=windows), messages, tolerance)
+
+
+def keep_feed_health(messages: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> StreamJob:
+    """Append every closed ten seconds of the feed to `FEED_HEALTH`."""
+    health = windowed.stream_feed_health(messages, tolerance=tolerance)
+    return in_arrival_order(StreamJob.appending(health, FEED_HEALTH), messages, tolerance)
+
+
+def keep_client_history(messages: DataFrame) -> StreamJob:
+    """Upsert each client's lifetime views per page, counting a redelivered message once.
+
+    A redelivery repeats its message's id and arrival time. However late it comes, it is therefore
+    looked up in just one hour of `COUNTED_MESSAGES`. Messages without an id all count.
+    """
+    identity = ["message_id", "arrival_ms"]
+
+    def write(commit: Commit, batch: DataFrame) -> None:
+        views = accepted(decode_batch(commit, batch)[0])
+        counted = commit.read(COUNTED_MESSAGES, keys=views.select("arrival_ms"))
+        worth = F.when(F.col("message_id").isNull(), F.count("*")).otherwise(1).alias("views")
+        distinct = views.groupBy(*identity, "event_ms", *VIEW_KEY).agg(worth)
+        new = materialize(distinct.join(counted, identity, "anti"))
+        times = dict.fromkeys(("first_event_ms", "last_event_ms"), F.col("event_ms"))
+        in_parallel(
+            commit.spark,
+            lambda: commit.append(COUNTED_MESSAGES, new),
+            lambda: commit.append(CLIENT_HISTORY, new.withColumns(times)),
+        )
+
+    return StreamJob("client_history", messages, write)
 
 
 def keep_top_pages(
@@ -148,13 +220,18 @@ def keep_top_pages(
     """Publish each topic's top pages per event-time window, and revise them however late views are.
 
     No window ever closes, so who saw what is kept in a table and not in stream state. A batch
-    recounts only the pages that it touches: no other page can enter a list.
+    recounts only the pages that it touches, from only the hours that it touches: no other page can
+    enter a list.
     """
 
-    def revise(commit: Commit, views: DataFrame) -> None:
+    def revise(commit: Commit, batch: DataFrame) -> None:
+        views = accepted(decode_batch(commit, batch)[0])
         new = commit.append(SIGHTINGS, in_periods(views, windows))
-        sightings = commit.read(SIGHTINGS, new.span, new.rows.select(PAGE_KEY))
-        listed = commit.read(TOP_LISTS, new.span, new.rows.select("period_ms", "topic"))
+        sightings, listed = in_parallel(
+            commit.spark,
+            lambda: commit.read(SIGHTINGS, keys=new.select(PAGE_KEY)),
+            lambda: commit.read(TOP_LISTS, keys=new.select("period_ms", "topic")),
+        )
         contenders = (
             union_all(page_popularity(sightings), listed.withColumnRenamed("visitors", "visits"))
             .groupBy(PAGE_KEY)
@@ -163,5 +240,4 @@ def keep_top_pages(
         revised = top_pages(contenders, n).withColumnRenamed("visits", "visitors")
         commit.append(TOP_LISTS, revised, merged=True)
 
-    views = accepted(monitored(messages)).select("event_ms", *VIEW_KEY)
-    return StreamJob("top_lists", views, revise)
+    return StreamJob("top_lists", messages, revise, settings=(windows, n))

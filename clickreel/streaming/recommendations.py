@@ -7,30 +7,39 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.functions.time import floor_ms
+from clickreel.functions.time import DAY_MS, floor_ms
 from clickreel.jobs.page_tables import CLIENT_VISITS, PERIODS
 from clickreel.operators.joins import union_all
-from clickreel.operators.page_counts import DEFAULT_LOOKBACK, count_client_visits
+from clickreel.operators.page_counts import DEFAULT_LOOKBACK
 from clickreel.operators.page_queries import periods_as_of, recommend_pages_as_of, valid_requests
-from clickreel.operators.windows import DEFAULT_WINDOWS, Windows, label_views, sliding_windows
+from clickreel.operators.windows import DEFAULT_WINDOWS, Windows
 from clickreel.session import in_parallel
-from clickreel.sources.validation import accepted
-from clickreel.storage.scratch import materialize_observed
+from clickreel.sources.messages import END_OF_FEED_MS, is_end_of_feed
+from clickreel.storage.scratch import materialize_counted
 from clickreel.storage.store import Commit, Table
-from clickreel.streaming.clock import advance_clock
+from clickreel.streaming.accounting import in_arrival_order
 from clickreel.streaming.runner import StreamJob
-from clickreel.streaming.windows import DEFAULT_TOLERANCE, VIEW_KEY, Tolerance, monitored
+from clickreel.streaming.windows import (
+    DEFAULT_TOLERANCE,
+    Tolerance,
+    stream_client_visits,
+    views_by_arrival,
+)
 
-# These also hold the windows that are still open, so they are not the published page tables.
-LIVE_VISITS = replace(CLIENT_VISITS, name="live_visits")
+# Closed arrival windows under their start; each is written once, so nothing needs merging.
+LIVE_VISITS = replace(CLIENT_VISITS, name="live_visits", merge=None)
 LIVE_PERIODS = replace(PERIODS, name="live_periods")
-WAITING_REQUESTS = Table(
-    "waiting_requests", "request_id bigint, client_id string, topic string, n int, as_of_ms bigint"
+EARLY_REQUESTS = Table(
+    "early_requests",
+    "request_id bigint, client_id string, topic string, n int, as_of_ms bigint",
+    time_column="as_of_ms",
 )
 ANSWERS = Table(
     "answers", "request_id bigint, page string, period_ms bigint", time_column="period_ms"
 )
 
+_NEWEST_CLOSED = "newest_closed_window_ms"
+
 
 def answer_live(
     messages: DataFrame,
@@ -41,44 +50,44 @@ def answer_live(
 ) -> StreamJob:
     """Append to `ANSWERS` what the arrival windows that ended before each request recommend.
 
-    A request waits until the view stream has passed the end of those windows. So neither stream
+    Open windows are Spark's state. A request that comes before its newest window has closed is
+    filed under that window, and read once more when that or a later one closes. So neither stream
     has to keep pace with the other, and later views never change an answer.
     """
 
     def advance(commit: Commit, batch: DataFrame) -> None:
-        batch, clock_ms = advance_clock(commit, batch, tolerance)
-        is_request = F.col("request_id").isNotNull()
-        waiting = commit.read(WAITING_REQUESTS)
-        waiting = union_all(waiting, batch.where(is_request).select(waiting.columns))
-        is_due = F.col("as_of_ms") + windows.size_ms <= clock_ms
+        before = commit.store.note(_NEWEST_CLOSED, -END_OF_FEED_MS)
+        (closed,) = batch.agg(F.greatest(F.max("period_ms"), F.lit(before))).first()
+        commit.notes[_NEWEST_CLOSED] = closed
+        released = commit.read(EARLY_REQUESTS, (before + 1, closed))
+        visits = batch.where("visits > 0 AND dropped IS NULL")
         in_parallel(
             commit.spark,
-            lambda: _add_views(commit, accepted(batch.where(~is_request)), windows),
-            lambda: commit.replace(WAITING_REQUESTS, waiting.where(~is_due)),
+            lambda: commit.append(LIVE_PERIODS, commit.append(LIVE_VISITS, visits)),
+            lambda: commit.append(EARLY_REQUESTS, batch.where(F.col("as_of_ms") > closed)),
         )
-        _answer(commit, waiting.where(is_due), lookback)
+        timely = batch.where(F.col("as_of_ms") <= closed).select(released.columns)
+        _answer(commit, released.union(timely), lookback)
 
-    views = monitored(messages, tolerance).select("arrival_ms", "reason", *VIEW_KEY)
+    # A window after every real one, which closes with them, releases the last requests.
+    last_window = messages.where(is_end_of_feed()).select(
+        F.timestamp_millis(F.lit(END_OF_FEED_MS - 365 * DAY_MS)).alias("time"),
+        F.lit("end").alias("dropped"),
+    )
+    visits = stream_client_visits(union_all(views_by_arrival(messages, tolerance), last_window), windows)
     questions = (
         valid_requests(requests, "recommendations")
         .withColumn("as_of_ms", F.unix_millis("requested_at") - windows.size_ms)
         .withColumn("as_of_ms", floor_ms("as_of_ms", windows.slide_ms))
         .drop("requested_at")
     )
-    return StreamJob("answers", union_all(views, questions), advance)
-
-
-def _add_views(commit: Commit, views: DataFrame, windows: Windows) -> None:
-    visits = count_client_visits(label_views(sliding_windows(views, windows, "arrival_ms")))
-    commit.append(LIVE_PERIODS, commit.append(LIVE_VISITS, visits, merged=True).rows)
+    stream = union_all(visits.withColumnRenamed("window_start_ms", "period_ms"), questions)
+    job = StreamJob("answers", stream, advance, settings=(windows, lookback))
+    return in_arrival_order(job, messages, tolerance)
 
 
 def _answer(commit: Commit, requests: DataFrame, lookback: int) -> None:
-    dated, (oldest, newest) = materialize_observed(
-        periods_as_of(requests, commit.read(LIVE_PERIODS), lookback),
-        F.min(F.array_min("recent")),
-        F.max("period_ms"),
-    )
-    if newest is not None:
-        visits = commit.read(LIVE_VISITS, (oldest, newest))
-        commit.append(ANSWERS, recommend_pages_as_of(dated, visits))
+    dated, count = materialize_counted(periods_as_of(requests, commit.read(LIVE_PERIODS), lookback))
+    if count:
+        needed = dated.select(F.explode("recent").alias("period_ms"))
+        commit.append(ANSWERS, recommend_pages_as_of(dated, commit.read(LIVE_VISITS, keys=needed)))

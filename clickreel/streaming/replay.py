@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.session import overridden
 from clickreel.sinks.deliveries import write_json_files
 from clickreel.sources.messages import end_of_feed
 from clickreel.storage.files import Folder
@@ -19,7 +19,13 @@ DEFAULT_STEPS = 3
 _STEP_ROWS_PER_CORE = 1_000_000
 
 
-def in_steps(rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> DataFrame:
+def step_count(rows: DataFrame) -> int:
+    """How many steps keep a batch, and the state that it builds, bounded per core."""
+    step_rows = _STEP_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return max(DEFAULT_STEPS, math.ceil(rows.count() / step_rows))
+
+
+def in_steps(rows: DataFrame, order_by: str, steps: int) -> DataFrame:
     """Add ``step``, from 0, which cuts a table into similar ranges of a non-null column.
 
     Rows that are equal in that column stay together, so a step may be empty.
@@ -33,74 +39,82 @@ def in_steps(rows: DataFrame, order_by: str, steps: int = DEFAULT_STEPS) -> Data
     return rows.withColumn("step", F.coalesce(*within, F.lit(len(within))))
 
 
-def as_rows(rows: DataFrame, path: str, steps: int, order_by: str) -> None:
+def as_rows(rows: DataFrame, path: str, order_by: str) -> None:
     """Lay out any table as Parquet files, in the order of a column."""
-    in_steps(rows, order_by, steps).write.partitionBy("step").parquet(path)
+    in_steps(rows, order_by, step_count(rows)).write.partitionBy("step").parquet(path)
 
 
-def as_messages(messages: DataFrame, path: str, steps: int) -> None:
+def as_messages(messages: DataFrame, path: str, steps: int | None = None) -> None:
     """Lay out messages as Parquet files in arrival order; the last step announces the end."""
+    steps = steps or step_count(messages)
     end = end_of_feed(messages.sparkSession).withColumn("step", F.lit(steps - 1))
     stepped = in_steps(messages, "arrival_time", steps).unionByName(end)
     stepped.write.partitionBy("step").parquet(path)
 
 
-def as_deliveries(records: DataFrame, path: str, steps: int) -> None:
-    """Lay out view or summary records as their JSON array files, whole deliveries at a time."""
-    write_json_files(in_steps(records, "delivered_at", steps), path, within=["step"])
+def by_delivery(records: DataFrame) -> DataFrame:
+    """Add ``step``, one for each time at which files were delivered."""
+    return records.withColumn("step", F.unix_micros("delivered_at"))
+
+
+def as_deliveries(records: DataFrame, path: str) -> None:
+    """Lay out view or summary records as their JSON array files, one delivery per step."""
+    write_json_files(by_delivery(records), path, within=["step"])
 
 
 class Feed:
     """A folder, ``path``, in which an archived table appears step by step.
 
-    A large table gets more than ``min_steps``, so that a batch and its state stay bounded per core.
     It is laid out once per store and name, so a replay that was stopped resumes on the same files.
+    A step appears by renaming its folder, which the file system must do atomically.
     """
 
     def __init__(
-        self,
-        store: Store,
-        name: str,
-        rows: DataFrame,
-        lay_out: Callable[[DataFrame, str, int], None],
-        min_steps: int = DEFAULT_STEPS,
+        self, store: Store, name: str, rows: DataFrame, lay_out: Callable[[DataFrame, str], None]
     ) -> None:
         load = f"{name}_feed"
 
         def write(commit: Commit) -> None:
-            step_rows = _STEP_ROWS_PER_CORE * store.spark.sparkContext.defaultParallelism
-            steps = max(min_steps, math.ceil(rows.count() / step_rows))
-            lay_out(rows, f"{commit.export_path(load)}/waiting", steps)
-            commit.notes[f"{load}_steps"] = steps
+            lay_out(rows, f"{commit.export_path(load)}/waiting")
 
         store.apply(load, write)
-        self.spark, self.steps = store.spark, store.note(f"{load}_steps")
-        self.path, self._waiting = f"{store.note(load)}/delivered", f"{store.note(load)}/waiting"
+        self.spark, self.path = store.spark, f"{store.note(load)}/delivered"
+        self._waiting = Folder(self.spark, f"{store.note(load)}/waiting")
         Folder(self.spark, self.path).create()
 
     def stream(self, schema: str) -> DataFrame:
         """A feed of Parquet files as a streaming DataFrame."""
         return self.spark.readStream.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-    def deliver(self, step: int) -> None:
-        """Let one step's files appear."""
-        waiting = Folder(self.spark, self._waiting)
-        if waiting.has(f"step={step}"):
-            waiting.move(f"step={step}", self.path)
+    def waiting_steps(self) -> list[int]:
+        """The steps that have yet to appear, in order."""
+        names = [name for name in self._waiting.names() if name.startswith("step=")]
+        return sorted(int(name.removeprefix("step=")) for name in names)
+
+    def deliver(self, *steps: int) -> None:
+        """Let the files of some steps appear."""
+        for step in steps:
+            self._waiting.move(f"step={step}", self.path)
+
+
+@contextmanager
+def replayed(store: Store, feeds: Sequence[Feed], *jobs: StreamJob) -> Iterator[None]:
+    """Run the jobs over the feeds, one batch per step, and keep them running during a block."""
+    waiting = [feed.waiting_steps() for feed in feeds]
+    with ExitStack() as running:
+        queries = [running.enter_context(job.running(store, trigger_seconds=0)) for job in jobs]
+        while True:
+            for query in queries:
+                query.processAllAvailable()
+            if not any(waiting):
+                break
+            for feed, steps in zip(feeds, waiting, strict=True):
+                if steps:
+                    feed.deliver(steps.pop(0))
+        yield
 
 
 def replay(store: Store, feeds: Sequence[Feed], *jobs: StreamJob) -> None:
-    """Deliver the feeds step by step, resuming each job from its checkpoint after every step.
-
-    Nothing is delivered while a job runs, so the order holds on any file system.
-    """
-    steps = max(feed.steps for feed in feeds)
-    for step in range(steps):
-        for feed in feeds:
-            feed.deliver(step)
-        # The next step emits what this one closes, so only the last needs an extra batch for it.
-        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(step == steps - 1).lower()}
-        with overridden(store.spark, flush):
-            queries = [job.start(store, trigger_seconds=None) for job in jobs]
-        for job, query in zip(jobs, queries, strict=True):
-            job.finish(store, query)
+    """Run the jobs over the feeds, one batch per step, and stop them."""
+    with replayed(store, feeds, *jobs):
+        pass

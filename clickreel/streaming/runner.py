@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
+import threading
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from clickreel.functions.time import SECOND_MS
 from clickreel.session import is_local, overridden, parallelism
 from clickreel.storage.files import Folder
 from clickreel.storage.store import Commit, Store, Table
 
-log = logging.getLogger(__name__)
-
 DEFAULT_TRIGGER_SECONDS = 10
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -33,12 +32,17 @@ _OFF_HEAP_STATE = {
 class StreamJob:
     """A stream, and the load ``write(commit, batch)`` that each of its micro-batches makes.
 
-    The checkpoint lies in the store under ``name``, so starting a job again resumes it.
+    The checkpoint lies in the store under ``name``, so starting a job again resumes it, provided
+    that its ``settings`` are the same. ``on_clock(store, epoch_ms)`` does the work that falls due
+    while no message arrives.
     """
 
     name: str
     stream: DataFrame
     write: Callable[[Commit, DataFrame], object]
+    settings: object = None
+    on_clock: Callable[[Store, int], None] | None = None
+    _turn: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @classmethod
     def appending(cls, stream: DataFrame, table: Table) -> StreamJob:
@@ -51,7 +55,9 @@ class StreamJob:
         """Start or resume the job. Without a trigger it handles what has arrived and stops."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            if not store.apply(self.name, self.write, batch, batch_id=batch_id):
+            with self._turn:
+                applied = store.apply(self.name, self.write, batch, batch_id=batch_id)
+            if not applied:
                 # The tables hold this batch already, but stream state must still advance over it.
                 batch.write.format("noop").mode("append").save()
 
@@ -59,6 +65,7 @@ class StreamJob:
         if store.has(self.name) and not Folder(store.spark, checkpoints).has(self.name):
             # Its batches would be numbered from 0 again, and be skipped as already applied.
             raise FileNotFoundError(f"the checkpoint of {self.name} is missing from {checkpoints}")
+        store.apply(f"{self.name}_settings", lambda commit: None, given=self.settings)
         writer = self.stream.writeStream.foreachBatch(on_batch)
         writer = writer.option("checkpointLocation", f"{checkpoints}/{self.name}")
         if trigger_seconds is None:
@@ -68,45 +75,30 @@ class StreamJob:
         with overridden(store.spark, _stream_settings(store.spark)):
             return writer.start()
 
-    def catch_up(self, store: Store) -> Counter[str]:
-        """Handle what has arrived, then stop and return the counts that the stream observed."""
-        return self.finish(store, self.start(store, trigger_seconds=None))
-
-    def finish(self, store: Store, query: StreamingQuery) -> Counter[str]:
-        """Wait for a run to end, and add the counts it observed to the note ``<name>_counts``."""
-        counts, note = await_stream(query), f"{self.name}_counts"
-
-        def record(commit: Commit) -> None:
-            commit.notes[note] = dict(Counter(store.note(note, {})) + counts)
-
-        if counts:
-            store.apply(note, record, batch_id=store.version)
-        return counts
-
-
-def await_stream(query: StreamingQuery) -> Counter[str]:
-    """Wait for a query to end, logging its observed counts as it goes, and return their totals."""
-    totals: Counter[str] = Counter()
-    counted_batch, ended = -1, False
-    while not ended:
-        ended = query.awaitTermination(DEFAULT_TRIGGER_SECONDS)
-        for progress in query.recentProgress:
-            if progress.batchId > counted_batch and (counts := _batch_counts(progress)):
-                counted_batch = progress.batchId
-                totals.update(counts)
-                level = logging.WARNING if "out_of_order" in counts else logging.INFO
-                log.log(level, "batch %d of %s: %s", counted_batch, query.id, counts)
-    return totals
-
-
-def _batch_counts(progress: StreamingQueryProgress) -> dict[str, int]:
-    """What a batch observed, and any rows that it lost for coming behind the watermark."""
-    counts = {}
-    for observed in progress.observedMetrics.values():
-        counts.update(observed.asDict())
-    if lost := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-        counts["out_of_order"] = lost
-    return counts
+    @contextmanager
+    def running(self, store: Store, trigger_seconds: int) -> Iterator[StreamingQuery]:
+        """Keep the job running for the length of a block."""
+        query = self.start(store, trigger_seconds)
+        try:
+            yield query
+        finally:
+            query.stop()
+
+    def catch_up(self, store: Store) -> None:
+        """Handle what has arrived, then stop."""
+        self.start(store, trigger_seconds=None).awaitTermination()
+
+    def run(self, store: Store, trigger_seconds: int = DEFAULT_TRIGGER_SECONDS) -> None:
+        """Run until the query is stopped, telling the job the real time once per trigger."""
+        with self.running(store, trigger_seconds) as query:
+            while not query.awaitTermination(max(1, trigger_seconds)):
+                self.tell_time(store, int(time.time() * SECOND_MS))
+
+    def tell_time(self, store: Store, clock_ms: int) -> None:
+        """Let the job act on the time, between two of its batches."""
+        if self.on_clock:
+            with self._turn:
+                self.on_clock(store, clock_ms)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

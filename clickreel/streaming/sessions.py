@@ -1,98 +1,55 @@
-"""Browsing sessions from the live stream.
-
-A gateway's session may hold a large share of all views and never end, so ``session_window`` with a
-set of pages would grow without bound in one task. Here time is cut into slots one gap long, within
-which a session cannot break. Sessions are built from one row per client and slot, and their pages
-stay ordinary rows, to be counted once when the session closes.
-"""
+"""Browsing sessions from the live stream, kept in Spark's state until the watermark closes them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.functions.time import SECOND_MS, floor_ms
-from clickreel.operators.joins import lookup, union_all
+from clickreel.functions.time import SECOND_MS
 from clickreel.operators.page_reports import SESSION_GAP_SECONDS
-from clickreel.session import in_parallel
-from clickreel.sources.messages import is_late
-from clickreel.sources.validation import accepted
-from clickreel.storage.scratch import materialize_observed
 from clickreel.storage.store import Commit, Table
-from clickreel.streaming.clock import advance_clock
+from clickreel.streaming.accounting import in_arrival_order
 from clickreel.streaming.runner import StreamJob
-from clickreel.streaming.windows import DEFAULT_TOLERANCE, VIEW_KEY, Tolerance, monitored
+from clickreel.streaming.windows import DEFAULT_TOLERANCE, Tolerance, views_by_event_time
 
-OPEN_SESSIONS = Table(
-    "open_sessions", "client_id string, start_ms bigint, end_ms bigint, views bigint"
-)
-SLOT_PAGES = Table(
-    "slot_pages",
-    "client_id string, slot_ms bigint, topic string, page string",
-    time_column="slot_ms",
+SESSIONS = Table(
+    "sessions",
+    "client_id string, start_ms bigint, end_ms bigint, views bigint, distinct_pages bigint",
+    time_column="end_ms",
 )
-SESSIONS = Table("sessions", f"{OPEN_SESSIONS.schema}, distinct_pages bigint", time_column="end_ms")
 
 
 def keep_sessions(
     messages: DataFrame,
     gap_seconds: int = SESSION_GAP_SECONDS,
     tolerance: Tolerance = DEFAULT_TOLERANCE,
+    lanes: int = 4,
 ) -> StreamJob:
-    """Append each session to `SESSIONS` as soon as no view that is on time can extend it."""
-    gap_ms = gap_seconds * SECOND_MS
-
-    def advance(commit: Commit, batch: DataFrame) -> None:
-        batch, clock_ms = advance_clock(commit, batch, tolerance)
-        views = accepted(batch).where(~is_late(tolerance.lateness_seconds))
-        views = views.withColumn("slot_ms", floor_ms("event_ms", gap_ms))
-        extended = join_spans(union_all(commit.read(OPEN_SESSIONS), _spans(views)), gap_ms)
-        over = F.col("end_ms") + gap_ms < clock_ms - tolerance.lateness_seconds * SECOND_MS
-        earliest = F.min(F.when(over, floor_ms("start_ms", gap_ms)))
-        (sessions, (first_slot,)), _ = in_parallel(
-            commit.spark,
-            lambda: materialize_observed(extended, earliest),
-            lambda: commit.append(SLOT_PAGES, views.select("slot_ms", *VIEW_KEY).distinct()),
-        )
-        commit.replace(OPEN_SESSIONS, sessions.where(~over))
-        if first_slot is not None:
-            pages = commit.read(SLOT_PAGES, (first_slot, clock_ms))
-            commit.append(SESSIONS, _with_page_counts(sessions.where(over), pages, gap_ms))
-
-    checked = monitored(messages, tolerance).select("arrival_ms", "event_ms", "reason", *VIEW_KEY)
-    return StreamJob("sessions", checked, advance)
-
-
-def join_spans(spans: DataFrame, gap_ms: int) -> DataFrame:
-    """Join each client's (start_ms, end_ms, views) spans that lie at most ``gap_ms`` apart."""
-    in_order = Window.partitionBy("client_id").orderBy("start_ms", "end_ms")
-    reached = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_gap", F.col("start_ms") - reached > gap_ms)
-        .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy("client_id", "session")
+    """Append each session to `SESSIONS` as soon as no view that is on time can extend it.
+
+    A gateway's session may never end and see most of the site. So each client's pages are hashed
+    over ``lanes`` state rows. Every lane learns the times of all the client's views, so all lanes
+    find the same sessions and close them in the same batch, where their counts are added up.
+    """
+    page = F.struct("topic", "page")
+    own_page = F.when(F.pmod(F.hash(page), F.lit(lanes)) == F.col("lane"), page)
+    session = F.session_window("time", f"{gap_seconds * SECOND_MS + 1} milliseconds")
+    closed_lanes = (
+        views_by_event_time(messages, tolerance)
+        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+        .groupBy("client_id", "lane", session)
         .agg(
-            F.min("start_ms").alias("start_ms"),
-            F.max("end_ms").alias("end_ms"),
-            F.sum("views").alias("views"),
+            F.min("event_ms").alias("start_ms"),
+            F.max("event_ms").alias("end_ms"),
+            F.count("*").alias("views"),
+            F.size(F.collect_set(own_page)).alias("pages"),
         )
-        .drop("session")
+        .drop("session_window")
     )
 
+    def write(commit: Commit, batch: DataFrame) -> None:
+        sessions = batch.groupBy("client_id", "start_ms", "end_ms", "views")
+        commit.append(SESSIONS, sessions.agg(F.sum("pages").alias("distinct_pages")))
 
-def _spans(views: DataFrame) -> DataFrame:
-    return views.groupBy("client_id", "slot_ms").agg(
-        F.min("event_ms").alias("start_ms"),
-        F.max("event_ms").alias("end_ms"),
-        F.count("*").alias("views"),
-    )
-
-
-def _with_page_counts(sessions: DataFrame, pages: DataFrame, gap_ms: int) -> DataFrame:
-    slots = F.sequence(floor_ms("start_ms", gap_ms), floor_ms("end_ms", gap_ms), F.lit(gap_ms))
-    covered = sessions.withColumn("slot_ms", F.explode(slots))
-    return (
-        lookup(pages, covered, ["client_id", "slot_ms"])
-        .groupBy(sessions.columns)
-        .agg(F.count_distinct("topic", "page").alias("distinct_pages"))
-    )
+    job = StreamJob("sessions", closed_lanes, write, settings=(gap_seconds, lanes))
+    return in_arrival_order(job, messages, tolerance)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickreel.operators.joins import union_all
 from clickreel.operators.sketches import distinct_sketch
 from clickreel.operators.windows import DEFAULT_WINDOWS, Windows
 from clickreel.sources.messages import (
@@ -28,8 +29,8 @@ class Tolerance:
     """How long results wait for stragglers.
 
     A view is late if it arrives more than ``lateness_seconds`` after its own timestamp. The source
-    may hand over messages up to ``disorder_seconds`` out of arrival order, as a broker does across
-    partitions.
+    may hand over messages less than ``disorder_seconds`` out of arrival order, as a broker does
+    across partitions. Beyond that a job either corrects its results or stops; none loses a message.
     """
 
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS
@@ -44,53 +45,52 @@ class Tolerance:
 DEFAULT_TOLERANCE = Tolerance()
 
 
-def monitored(messages: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
-    """Checked messages, whose invalid and late ones are counted in the query's progress."""
-    return check_messages(messages).observe(
-        "feed",
-        F.count_if(~is_end_of_feed()).alias("messages"),
-        F.count_if(F.col("reason").isNotNull() & ~is_end_of_feed()).alias("invalid"),
-        F.count_if(_is_view() & is_late(tolerance.lateness_seconds)).alias("late"),
-    )
-
-
 def views_by_arrival(messages: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """All valid views, with their arrival as the watermarked ``time``; none is late."""
-    timed = monitored(messages, tolerance).withColumn("time", F.col("arrival_time"))
-    marked = timed.withWatermark("time", f"{tolerance.disorder_seconds} seconds")
-    return marked.where(_is_view() | is_end_of_feed("time"))
+    timed = check_messages(messages).withColumnsRenamed({"arrival_time": "time", "reason": "dropped"})
+    return _without_dropped(timed.withWatermark("time", f"{tolerance.disorder_seconds} seconds"))
 
 
-def views_by_event_time(messages: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
-    """The valid views that are not late, with their own timestamp as the watermarked ``time``.
+def messages_by_event_time(
+    messages: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Every message, where a view that counts has its own timestamp as the watermarked ``time``.
 
+    The others keep nothing but their arrival as that time, and "invalid" or "late" as ``dropped``.
     One view stamped in the future would push a plain event-time watermark past views that are on
     time. A second branch carries only arrival times, and the query follows the slower of the two.
     """
     delay = f"{tolerance.lateness_seconds + tolerance.disorder_seconds} seconds"
-    counts = _is_view() & ~is_late(tolerance.lateness_seconds)
-    time = F.when(counts, F.timestamp_millis("event_ms")).otherwise(F.col("arrival_time"))
-    views = monitored(messages, tolerance).withColumn("time", time).withWatermark("time", delay)
+    dropped = F.when(~_is_view(), "invalid").when(is_late(tolerance.lateness_seconds), "late")
+    time = F.when(dropped.isNull(), F.timestamp_millis("event_ms")).otherwise(F.col("arrival_time"))
+    fields = [F.when(dropped.isNull(), F.col(name)).alias(name) for name in ("event_ms", *VIEW_KEY)]
+    timed = check_messages(messages).select(time.alias("time"), dropped.alias("dropped"), *fields)
     clock = messages.select(F.col("arrival_time").alias("time")).withWatermark("time", delay)
-    return (
-        views.where(counts | is_end_of_feed("time"))
-        .select("time", "event_ms", *VIEW_KEY)
-        .unionByName(clock.where(is_end_of_feed("time")), allowMissingColumns=True)
-    )
+    return union_all(timed.withWatermark("time", delay), clock.where(is_end_of_feed("time")))
+
+
+def views_by_event_time(messages: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+    """The valid views that are not late, with their own timestamp as the watermarked ``time``."""
+    return _without_dropped(messages_by_event_time(messages, tolerance))
 
 
 def stream_client_visits(views: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Per window, client, topic and page: the views and the earliest of their timestamps."""
+    """Per window, client, topic and page: the views and the earliest of their timestamps.
+
+    Dropped messages pass through the same state, and so are counted exactly once: they come out as
+    rows with ``dropped`` and a number of ``messages``.
+    """
     return _with_start(_visits_per_window(views, windows))
 
 
 def stream_unique_visitors(views: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Exact distinct clients per window, topic and page.
+    """Exact distinct clients per window, topic and page; dropped messages are counted as above.
 
     State is keyed by client as well, so a hot page's visitors spread over all partitions.
     """
-    per_page = _visits_per_window(views, windows).groupBy("window", "topic", "page")
-    return _with_start(per_page.agg(F.count("*").alias("visitors")))
+    per_page = _visits_per_window(views, windows).groupBy("window", "dropped", "topic", "page")
+    counts = F.count("*").alias("visitors"), F.sum("messages").alias("messages")
+    return _with_start(per_page.agg(*counts))
 
 
 def stream_sketched_visitors(views: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
@@ -100,15 +100,6 @@ def stream_sketched_visitors(views: DataFrame, windows: Windows = DEFAULT_WINDOW
     return _with_start(per_page.agg(F.count("*").alias("views"), visitors))
 
 
-def without_redeliveries(views: DataFrame) -> DataFrame:
-    """Each message of `views_by_arrival` once, remembered only until its arrival time has passed.
-
-    The source must give message ids. Unlike ``dropDuplicates``, an aggregate folds a flood of
-    copies before the shuffle.
-    """
-    return views.groupBy("time", "message_id", "event_ms", *VIEW_KEY).count().drop("count")
-
-
 def stream_feed_health(
     messages: DataFrame, interval_seconds: int = 10, tolerance: Tolerance = DEFAULT_TOLERANCE
 ) -> DataFrame:
@@ -137,11 +128,23 @@ def stream_feed_health(
 
 
 def _visits_per_window(views: DataFrame, windows: Windows) -> DataFrame:
-    return views.groupBy(windows.of("time"), *VIEW_KEY).agg(
-        F.count("*").alias("visits"), F.min("event_ms").alias("first_event_ms")
+    in_last_window = F.unix_millis("time") - F.unix_millis("window.start") < windows.slide_ms
+    return (
+        views.withColumn("window", windows.of("time"))
+        .groupBy("window", "dropped", *VIEW_KEY)
+        .agg(
+            F.count("*").alias("visits"),
+            F.min("event_ms").alias("first_event_ms"),
+            F.count_if(in_last_window).alias("messages"),
+        )
     )
 
 
+def _without_dropped(timed: DataFrame) -> DataFrame:
+    """Naming ``time`` keeps the filter above the watermark, which every message should advance."""
+    return timed.where(F.col("dropped").isNull() | is_end_of_feed("time"))
+
+
 def _with_start(windowed: DataFrame) -> DataFrame:
     return windowed.withColumn("window_start_ms", F.unix_millis("window.start")).drop("window")
 

@@ -1,21 +1,29 @@
 """What the streams publish, and when, across batches, stops and crashes."""
 
+import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickreel.jobs import retention
 from clickreel.jobs.films import TRAIN_RATINGS
 from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS, stacked
+from clickreel.jobs.publication import WINDOW_COUNTS, publication_log
+from clickreel.operators.windows import Windows
 from clickreel.plans.registry import all_queries, equivalent_sql
 from clickreel.recommender.evaluation import compare_predictions, rating_rmse
-from clickreel.recommender.model import RatingModel
+from clickreel.recommender.model import RatingModel, train_als
 from clickreel.sources.dataset import SCHEMAS, read_table
-from clickreel.sources.messages import end_of_feed
-from clickreel.streaming import films, pages, recommendations, sessions, windows
+from clickreel.sources.messages import END_OF_FEED_MS, end_of_feed
+from clickreel.storage.store import Snapshot
+from clickreel.streaming import fans, films, pages, recommendations, sessions
 from clickreel.streaming.replay import Feed, as_messages, replay
-from clickreel.streaming.runner import StreamJob
-from tests.support import Run, instant, ms, payload, rows
+from clickreel.streaming.windows import Tolerance
+from tests.support import START, Run, instant, ms, payload, rows
 
 
 class Inbox:
@@ -52,7 +60,7 @@ def feed(inbox):
 
 
 def test_a_period_appears_with_its_data_when_its_window_closes(feed, store):
-    job = pages.stream_to_tables(windows.views_by_arrival(feed.stream))
+    job = pages.stream_to_tables(feed.stream)
     feed.view((5, "A", 5, "P1"), (20, "A", 20, "P1"), (30, "B", 30, "P1"))
     job.catch_up(store)
     assert rows(store.read(PERIODS)) == rows(store.read(CLIENT_VISITS)) == []
@@ -76,28 +84,32 @@ def test_a_crash_around_the_commit_neither_loses_nor_recounts(feed, store, monke
     def crash(*_):
         raise OSError("lost the machine")
 
-    job = pages.stream_to_tables(windows.views_by_arrival(feed.stream), label="window_start")
+    job = pages.stream_to_tables(feed.stream, label="window_start")
     feed.view((5, "A", 5, "P"), (100, "A", 100, "P"))
     job.catch_up(store)
     feed.view((110, "A", 110, "P"), (400, "A", 400, "P"))
-    written = len(store.parts(CLIENT_VISITS))
+    feed.put((99, instant(401), "ping"))
 
     def write_then_crash(commit, batch):
         job.write(commit, batch)
-        if commit.added and moment == "before":
+        if moment == "before":
             crash()
-        if commit.added:
-            monkeypatch.setattr(store, "compact", crash)
 
+    def apply_then_crash(load, *args, apply=store.apply, **kwargs):
+        if apply(load, *args, **kwargs) and load == job.name:
+            crash()
+
+    monkeypatch.setattr(store, "apply", apply_then_crash)
     with pytest.raises(StreamingQueryException, match="lost the machine"):
         replace(job, write=write_then_crash).catch_up(store)
-    assert len(store.parts(CLIENT_VISITS)) == written + (moment == "after")
+    assert store.read(CLIENT_VISITS).count() == (3 if moment == "after" else 1)
     monkeypatch.undo()
     feed.end()
     job.catch_up(store)
     assert rows(store.read(CLIENT_VISITS), "period_ms", "visits") == [
         (ms(start), visits) for start, visits in [(-60, 1), (0, 3), (60, 2), (300, 1), (360, 1)]
     ]
+    assert store.note("page_tables_counts") == {"messages": 5, "invalid": 1, "late": 0}
 
 
 def test_a_job_whose_checkpoint_is_gone_refuses_to_start(feed, store):
@@ -108,15 +120,14 @@ def test_a_job_whose_checkpoint_is_gone_refuses_to_start(feed, store):
 
 
 def test_a_client_with_a_fast_clock_does_not_make_others_late(feed, store):
-    visits = windows.stream_client_visits(windows.views_by_event_time(feed.stream))
-    job = StreamJob.appending(visits, pages.WINDOW_VISITS)
+    job = pages.keep_window_visits(feed.stream)
     feed.view((100, "fast clock", 90_000, "P"))
     job.catch_up(store)
     feed.view((110, "just in time", 50, "P"), (110, "late", 49, "P"))
     feed.put((99, instant(111), "ping"))
     feed.end()
-    assert job.catch_up(store) == {"messages": 3, "invalid": 1, "late": 1}
-    assert store.note("window_visits_counts") == {"messages": 4, "invalid": 1, "late": 1}
+    job.catch_up(store)
+    assert store.note("window_visits_counts") == {"invalid": 1, "late": 1}
     assert rows(store.read(pages.WINDOW_VISITS), "client_id", "window_start_ms") == [
         ("fast clock", ms(89_940)),
         ("fast clock", ms(90_000)),
@@ -125,12 +136,86 @@ def test_a_client_with_a_fast_clock_does_not_make_others_late(feed, store):
     ]
 
 
-def test_messages_from_behind_the_watermark_are_reported(feed, store):
-    job = pages.stream_to_tables(windows.views_by_arrival(feed.stream))
-    feed.view((900, "A", 900, "P"))
-    assert "out_of_order" not in job.catch_up(store)
+@pytest.mark.parametrize("disorder_seconds", [10, 900])
+def test_a_job_with_a_watermark_waits_for_a_straggler_or_fails(feed, store, disorder_seconds):
+    job = pages.keep_window_visitors(feed.stream, tolerance=Tolerance(60, disorder_seconds))
+    feed.view((900, "A", 900, "P"), (901, "A", 901, "P"), (902, "B", 899, "P"))
+    job.catch_up(store)
     feed.view((5, "A", 5, "P"))
-    assert job.catch_up(store)["out_of_order"] > 0
+    feed.end()
+    if disorder_seconds == 10:
+        with pytest.raises(StreamingQueryException, match="897 s out of order"):
+            job.catch_up(store)
+        assert rows(store.read(pages.WINDOW_VISITORS)) == []
+    else:
+        job.catch_up(store)
+        assert rows(store.read(pages.WINDOW_VISITORS), "window_start_ms", "visitors") == [
+            (ms(start), n) for start, n in [(-60, 1), (0, 1), (780, 1), (840, 2), (900, 1)]
+        ]
+
+
+def test_messages_in_any_order_end_in_the_same_tables_and_log(spark, data_dirs, feed, store):
+    archive = read_table(spark, data_dirs["sf0.001"], "view_messages").toArrow().to_pylist()
+    random.Random(1).shuffle(archive)
+    job = pages.stream_to_tables(feed.stream)
+    for portion in (archive[:700], archive[700:720], archive[720:]):
+        feed.put(*[tuple(message.values()) for message in portion])
+        job.catch_up(store)
+    job.tell_time(store, END_OF_FEED_MS)
+    stored = {"stream_views_to_tables": stacked(store), "stream_publish_by_clock": publication_log(store)}
+    for query, table in stored.items():
+        Run(table.toArrow(), "", data_dirs["sf0.001"], store).assert_equals(equivalent_sql()[query])
+
+
+def test_a_silent_feed_is_published_by_the_real_clock_after_a_restart(spark, feed, store):
+    job = pages.stream_to_tables(feed.stream, Windows(2, 1), tolerance=Tolerance(60, 1))
+    feed.view((time.time() - START.timestamp(), "A", 5, "P"))
+    job.catch_up(store)
+    assert rows(store.read(CLIENT_VISITS)) == []
+    with ThreadPoolExecutor() as pool:
+        live, deadline = pool.submit(job.run, store, 1), time.monotonic() + 120
+        while publication_log(store).count() < 2 and time.monotonic() < deadline and not live.done():
+            time.sleep(0.5)
+        for query in spark.streams.active:
+            query.stop()
+        live.result()
+    assert rows(store.read(CLIENT_VISITS)) == [("A", ms(5), "news", "P", 2)]
+
+
+def test_a_straggler_revives_neither_an_erased_client_nor_an_archived_view(feed, frame, store):
+    job = pages.stream_to_tables(feed.stream, Windows(60, 60), "window_start")
+    feed.view(*[(second, client, second, "P") for client in "AB" for second in (0, 9_000)])
+    feed.end()
+    job.catch_up(store)
+    expire = partial(retention.expire_history, store, windows=Windows(60, 60), lookback=1)
+    expire()
+    retention.erase_clients(store, frame([("A",)], "client_id string"))
+    feed.view((1, "B", 1, "P"), (9_001, "C", 9_001, "P"))
+    feed.end()
+    job.catch_up(store)
+    expire()
+    assert rows(store.read(retention.HOURLY_VISITS)) == [("B", ms(0), "news", "P", 2)]
+    assert rows(store.read(PAGE_POPULARITY)) == [(ms(9_000), "news", "P", 2)]
+    for table in (CLIENT_VISITS, WINDOW_COUNTS):
+        assert rows(store.read(table), "client_id", "visits") == [("B", 1), ("C", 1)]
+
+
+@pytest.mark.parametrize(
+    "build", [pages.stream_to_tables, pages.keep_top_pages, pages.keep_client_history]
+)
+def test_a_batch_opens_no_hour_of_history_that_it_does_not_touch(feed, store, monkeypatch, build):
+    def locate(snapshot, table, *args, original=Snapshot.locate, **kwargs):
+        parts, span = original(snapshot, table, *args, **kwargs)
+        opened.update(part.bucket for part in parts if table.bucket_ms == 3_600_000)
+        return parts, span
+
+    job, opened, hours = build(feed.stream), set(), [3_600 * hour for hour in range(12)]
+    feed.view(*[(hour + 600, "A", hour + 600, "P") for hour in hours])
+    job.catch_up(store)
+    monkeypatch.setattr(Snapshot, "locate", locate)
+    feed.view((hours[-1] + 900, "B", hours[-1] + 900, "P"), (hours[-1] + 900, "slow clock", 600, "P"))
+    job.catch_up(store)
+    assert ms(hours[-1]) in opened and not opened & {ms(hour) for hour in hours[1:-1]}
 
 
 @pytest.mark.parametrize("query", ["load_view_files", "stream_client_history"])
@@ -138,10 +223,11 @@ def test_a_stopped_replay_resumes_and_a_finished_one_adds_nothing(
     spark, data_dirs, store, monkeypatch, query
 ):
     def deliver_first_step(feed, step, deliver=Feed.deliver):
-        if step > 0:
+        if delivered:
             raise OSError("lost the machine")
-        deliver(feed, step)
+        delivered.append(deliver(feed, step))
 
+    delivered = []
     arguments = (spark, all_queries()[query], data_dirs["awkward"], store.root)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Feed, "deliver", deliver_first_step)
@@ -153,9 +239,9 @@ def test_a_stopped_replay_resumes_and_a_finished_one_adds_nothing(
 @pytest.mark.parametrize("steps", [1, 6])
 def test_the_number_of_batches_changes_nothing(spark, data_dirs, store, steps):
     archive = read_table(spark, data_dirs["awkward"], "view_messages")
-    feed = Feed(store, "messages", archive, as_messages, steps)
+    feed = Feed(store, "messages", archive, partial(as_messages, steps=steps))
     messages = feed.stream(SCHEMAS["view_messages"])
-    page_job = pages.stream_to_tables(windows.views_by_arrival(messages))
+    page_job = pages.stream_to_tables(messages)
     replay(store, [feed], page_job, sessions.keep_sessions(messages))
     stored = {
         "stream_views_to_tables": stacked(store),
@@ -188,7 +274,7 @@ def test_late_views_revise_a_published_list(feed, store):
     assert published() == [(1, "x", 2), (2, "z", 1)]
 
 
-def test_a_session_is_written_once_nothing_on_time_can_extend_it(feed, store):
+def test_a_session_is_written_once_nothing_on_time_can_extend_it(spark, feed, store):
     job = sessions.keep_sessions(feed.stream)
     feed.view((0, "A", 0, "x"), (1_859, "B", 1_859, "x"))
     job.catch_up(store)
@@ -196,7 +282,8 @@ def test_a_session_is_written_once_nothing_on_time_can_extend_it(feed, store):
     feed.view((1_860, "A", 1_800, "x"), (1_860, "A", 1_801, "y"), (3_700, "A", 3_700, "z"))
     job.catch_up(store)
     assert rows(store.read(sessions.SESSIONS)) == [("A", ms(0), ms(1_801), 3, 2)]
-    assert rows(store.read(sessions.OPEN_SESSIONS), "client_id") == [("A",), ("B",)]
+    state = spark.read.format("statestore").load(f"{store.root}/_checkpoints/sessions")
+    assert set(rows(state, "key.client_id")) == {("A",), ("B",)} and state.count() == 8
 
 
 def test_a_request_waits_for_its_windows_and_is_answered_once(feed, inbox, store):
@@ -217,17 +304,17 @@ def test_a_request_waits_for_its_windows_and_is_answered_once(feed, inbox, store
 def test_a_repeat_fan_is_reported_once_on_the_second_distinct_film(inbox, frame, store):
     edges = inbox("rated_edges")
     directed = frame([(1, 10), (1, 11), (1, 12)], "director_id bigint, movie_id bigint")
-    query = films.report_repeat_fans(edges.stream, directed).start(store, trigger_seconds=0)
+    query = fans.report_repeat_fans(edges.stream, directed).start(store, trigger_seconds=0)
     try:
         for batch in ([(1, 7, 10, 4.0), (2, 7, 11, 3.5)], [(3, 7, 10, 5.0), (4, 7, 12, 4.5)]):
-            assert rows(store.read(films.REPEAT_FANS)) == []
+            assert rows(store.read(fans.REPEAT_FANS)) == []
             edges.put(*batch)
             query.processAllAvailable()
         edges.put((5, 7, 11, 5.0), (6, 7, 12, 5.0))
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(store.read(films.REPEAT_FANS)) == [(1, 7, 4, 12)]
+    assert rows(store.read(fans.REPEAT_FANS)) == [(1, 7, 4, 12)]
 
 
 def test_every_batch_of_ratings_publishes_a_whole_model_version(inbox, store):
@@ -235,12 +322,16 @@ def test_every_batch_of_ratings_publishes_a_whole_model_version(inbox, store):
     job = films.refresh_model(lines.stream)
     history = [(user, item) for user in range(30) for item in range(20)]
     news = [(30, item) for item in range(20)] + [(31, item) for item in range(40, 50)]
+    versions = []
     for batch in (history, news):
         lines.put(*[(100 * user + item, f"{item},{user},{1 + item % 5}") for user, item in batch])
         job.catch_up(store)
-    first, second = (RatingModel.load(store, version) for version in (1, 2))
-    assert first.users.count() == 30 and rows(second.users)[:30] == rows(first.users)
+        versions.append(RatingModel.load(store))
+    first, second = versions
+    assert (first.users.count(), second.users.count()) == (30, 32)
     train = store.read(TRAIN_RATINGS)
     assert rows(second.items, "item_id", "training_rows") == rows(train.groupBy("item_id").count())
     scored_rows, rmse = rating_rmse(compare_predictions(second, train)).first()
     assert scored_rows == train.count() and rmse < 0.1
+    at_once = rating_rmse(compare_predictions(train_als(train), train)).first()
+    assert at_once.rmse == pytest.approx(rmse, rel=1e-3)

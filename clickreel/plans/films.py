@@ -15,12 +15,11 @@ from clickreel.sinks.exports import read_title_scores
 from clickreel.sources import film_lines
 from clickreel.sources.dataset import read_for_parsing
 from clickreel.sources.validation import OnError, accepted
-from clickreel.storage.store import Store
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse the catalogue file into a typed table in which every title has its match key."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     store.apply("catalog", films.ingest_catalog, inputs.text_file(spark, data_dir, "catalog_lines"))
     return store.read(films.CATALOG)
 
@@ -53,14 +52,15 @@ def quarantine_film_lines(
         "ratings": film_lines.parse_ratings(read_for_parsing(spark, data_dir, "rating_lines")),
         "pairs": film_lines.parse_scoring_pairs(read_for_parsing(spark, data_dir, "pair_lines")),
     }
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     store.apply("quarantine", films.quarantine_lines, checked, on_error)
     return store.read(films.QUARANTINE)
 
 
 def index_canonical_titles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Index the canonical list by year and match key, which shows its ambiguous entries."""
-    store, lines = Store(spark, out), inputs.text_file(spark, data_dir, "canonical_lines")
+    store = inputs.store(spark, data_dir, out)
+    lines = inputs.text_file(spark, data_dir, "canonical_lines")
     store.apply("canonical_index", films.index_canonical_titles, lines)
     return store.read(films.CANONICAL_INDEX)
 
@@ -71,7 +71,7 @@ def reconcile_film_titles(
     """Give every catalogue film its canonical title where exactly one entry matches."""
     catalog = inputs.text_file(spark, data_dir, "catalog_lines")
     canonical = inputs.text_file(spark, data_dir, "canonical_lines")
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     store.apply("titles", films.reconcile_titles, catalog, canonical, keep_commas)
     return store.read(films.TITLES)
 
@@ -101,21 +101,25 @@ def split_ratings(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Parse the ratings file and store it, split repeatably into training and test rows."""
-    store, lines = Store(spark, out), inputs.text_file(spark, data_dir, "rating_lines")
+    store = inputs.store(spark, data_dir, out)
+    lines = inputs.text_file(spark, data_dir, "rating_lines")
     store.apply("ratings", films.add_ratings, lines, weights, seed)
     return store.read(films.TRAIN_RATINGS).union(store.read(films.TEST_RATINGS))
 
 
-def sample_user_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export a small titled sample of every user's real ratings."""
-    store, resolved = Store(spark, out), inputs.titles(spark, data_dir)
-    store.apply("rating_samples", films.sample_ratings, inputs.ratings(spark, data_dir), resolved)
+def sample_user_ratings(
+    spark: SparkSession, data_dir: str, out: str | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """Export a small titled sample of the real ratings of every user, or of the given ones."""
+    store = inputs.store(spark, data_dir, out)
+    resolved = inputs.titles(spark, data_dir)
+    store.refresh(films.sample_ratings, inputs.ratings(spark, data_dir), resolved, users)
     return store.read(films.RATING_SAMPLES)
 
 
 def export_title_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every user's rating sample as a reader gets it: the exported ``title (rating)`` lines."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     sample_user_ratings(spark, data_dir, store.root)
     return read_title_scores(spark, store.note(films.RATING_SAMPLE_EXPORT))
 

@@ -11,7 +11,8 @@ from clickreel.graph import costars, fans, network, walks
 from clickreel.jobs import graph_load
 from clickreel.jobs.film_batch import PREDICTED_EDGES, load_predictions
 from clickreel.jobs.graph_load import EXISTING, RATED, USERS, added_by
-from clickreel.operators.joins import lookup
+from clickreel.jobs.graph_questions import answer_questions, stored_answer
+from clickreel.operators.joins import lookup, union_all
 from clickreel.operators.ratings import as_titled_stars
 from clickreel.plans import inputs
 from clickreel.plans.models import fit_on_training_rows
@@ -20,10 +21,21 @@ from clickreel.session import in_parallel
 from clickreel.storage.scratch import materialize
 from clickreel.storage.store import Store
 
+# For each question put to the loaded graph: what its digest is grouped by, and what it counts.
+_DIGESTS = {
+    "director_fans": (["director_id AS person_id", "user_id"], "count(*)"),
+    "director_repeat_fans": (["director_id AS person_id", "user_id"], "sum(liked_movies)"),
+    "costar_liked_movies": (["actor_id AS person_id", "movie_id"], "count(*)"),
+    "costar_untapped_audience": (["actor_id AS person_id", "user_id"], "sum(loved_movies)"),
+    "directors_with_fans": (["director_id AS person_id"], "sum(high_ratings)"),
+    "rated_movie_titles": (["title"], "bigint(NULL)"),
+}
+
 
 def merge_user_vertices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Add every rater whom the graph lacks, provided that they rated one of its films."""
-    store, graph = Store(spark, out), inputs.graph(spark, data_dir)
+    store = inputs.store(spark, data_dir, out)
+    graph = inputs.graph(spark, data_dir)
     store.apply(EXISTING, graph_load.import_users, graph.rated)
     store.apply("raters", graph_load.merge_user_vertices, graph.movies, _stars(spark, data_dir))
     return store.read(USERS).select("user_id", (F.col("load") != EXISTING).alias("is_new"))
@@ -31,7 +43,8 @@ def merge_user_vertices(spark: SparkSession, data_dir: str, out: str | None = No
 
 def append_rating_edges(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the real ratings into the graph as edges, matching films by resolved title."""
-    store, graph = Store(spark, out), inputs.graph(spark, data_dir)
+    store = inputs.store(spark, data_dir, out)
+    graph = inputs.graph(spark, data_dir)
     store.apply(EXISTING, graph_load.import_graph, graph.rated)
     store.apply("real_edges", graph_load.append_rating_edges, graph.movies, _stars(spark, data_dir))
     is_new = (F.col("load") != EXISTING).alias("is_new")
@@ -42,7 +55,7 @@ def load_predictions_into_graph(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Load a 5% sample of the bulk predictions into the graph, and return the new edges."""
-    store = _with_predicted_edges(Store(spark, out), data_dir)
+    store = _with_predicted_edges(inputs.store(spark, data_dir, out), data_dir)
     edges = inputs.graph(spark, data_dir).with_title(added_by(store, RATED, PREDICTED_EDGES))
     users = store.read(USERS).select("user_id", (F.col("load") != EXISTING).alias("new_user"))
     return lookup(edges, users, "user_id").select(
@@ -54,11 +67,32 @@ def predicted_director_fans(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Load predictions into the graph, and find which fans each director gains from them."""
-    store = _with_predicted_edges(Store(spark, out), data_dir)
+    store = _with_predicted_edges(inputs.store(spark, data_dir, out), data_dir)
     before = replace(inputs.graph(spark, data_dir), rated=added_by(store, RATED, EXISTING))
     return fans.gained_fans(before, added_by(store, RATED, PREDICTED_EDGES))
 
 
+def query_loaded_graph(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load predictions, then answer six questions from the stored graph and store the answers.
+
+    Returns the new edges and a digest of each answer, stacked and named by ``question``.
+    """
+    loading = inputs.store(spark, data_dir, out)
+    in_parallel(
+        spark,
+        lambda: _with_predicted_edges(loading, data_dir),
+        lambda: loading.apply("films", graph_load.import_films, inputs.graph(spark, data_dir)),
+    )
+    store = Store(spark, loading.root)
+    store.refresh(answer_questions, _DIGESTS)
+    answers = {"new_edges": added_by(store, RATED, PREDICTED_EDGES)}
+    for question, (keys, matches) in _DIGESTS.items():
+        grouped = stored_answer(store, question).groupBy(*map(F.expr, keys))
+        answers[question] = grouped.agg(F.expr(matches).alias("matches"))
+    stacked = union_all(*[rows.withColumn("question", F.lit(n)) for n, rows in answers.items()])
+    return stacked.select("question", "person_id", "user_id", "movie_id", "title", "stars", "matches")
+
+
 def director_fans(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """For every director, each rating of 4.0 or above on one of their films."""
     return fans.director_fans(inputs.graph(spark, data_dir), name)

@@ -10,12 +10,19 @@ from clickreel.operators.page_queries import valid_requests
 from clickreel.operators.titles import index_canonical_titles, latest_catalog, resolve_titles
 from clickreel.sinks.deliveries import write_numbered_lines
 from clickreel.sources import film_lines
-from clickreel.sources.dataset import read_for_parsing, read_table
+from clickreel.sources.dataset import SCHEMAS, read_for_parsing, read_table
 from clickreel.sources.messages import decode_page_views
 from clickreel.sources.page_records import check_summaries, check_views
 from clickreel.sources.text_files import read_numbered_lines
 from clickreel.sources.validation import accepted
+from clickreel.storage.files import fingerprint
 from clickreel.storage.scratch import temporary_path
+from clickreel.storage.store import Store
+
+
+def store(spark: SparkSession, data_dir: str, out: str | None) -> Store:
+    """The store at ``out``, whose loads are tied to the dataset as it is now."""
+    return Store(spark, out, fingerprint(spark, f"{data_dir}/{{{','.join(SCHEMAS)}}}.parquet"))
 
 
 def views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from clickreel.recommender.search import NEARLY_EXACT
 from clickreel.recommender.segments import taste_segments
 from clickreel.session import in_parallel
 from clickreel.sinks.exports import ExportFormat, read_predictions
+from clickreel.sources.dataset import read_for_parsing
 from clickreel.storage.scratch import materialize
 from clickreel.storage.store import Store
 
@@ -68,7 +69,7 @@ def film_ratings_batch(spark: SparkSession, data_dir: str, out: str | None = Non
     names = ("catalog_lines", "canonical_lines", "rating_lines", "pair_lines")
     files = in_parallel(spark, *[partial(inputs.text_file, spark, data_dir, n) for n in names])
     graph = inputs.graph(spark, data_dir)
-    return run_film_batch(Store(spark, out), FilmInputs(*files, graph.movies, graph.rated))
+    return run_film_batch(inputs.store(spark, data_dir, out), FilmInputs(*files, graph.movies, graph.rated))
 
 
 def train_rating_model(
@@ -78,7 +79,7 @@ def train_rating_model(
     settings: AlsSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Read the ratings file, hold out a fifth, and fit and save the model; returns its factors."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     store.apply("ratings", films.add_ratings, inputs.text_file(spark, data_dir, "rating_lines"))
     store.apply("model", films.train_model, settings=settings)
     return stored_factors(store)
@@ -86,19 +87,19 @@ def train_rating_model(
 
 def evaluate_rating_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The model's error on training and held-out ratings, beside that of a constant."""
-    return evaluation.evaluate_model(*fit_on_training_rows(Store(spark, out), data_dir))
+    return evaluation.evaluate_model(*fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir))
 
 
 def compare_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each held-out rating beside the model's prediction, for error analysis."""
-    trained = fit_on_training_rows(Store(spark, out), data_dir)
+    trained = fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir)
     test = trained.test.select("line_no", "user_id", "item_id", "rating")
     return evaluation.compare_predictions(trained.model, test)
 
 
 def evaluate_film_ranking(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Per user, how well the model's top ten finds the held-out films that they liked."""
-    trained = fit_on_training_rows(Store(spark, out), data_dir)
+    trained = fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir)
     return evaluation.ranking_metrics(trained.model, trained.train, trained.test)
 
 
@@ -107,7 +108,7 @@ def tune_rating_model(spark: SparkSession, data_dir: str, out: str | None = None
     ratings = inputs.ratings(spark, data_dir).select("user_id", "item_id", "rating")
     split = materialize(split_ratings(ratings, TUNING_SPLIT))
     trials = evaluation.run_trials(split, TUNING_GRID)
-    best, store = evaluation.best_trial(trials), Store(spark, out)
+    best, store = evaluation.best_trial(trials), inputs.store(spark, data_dir, out)
     store.apply("model", films.train_model, side(split, "fitting", "validation"), best.settings)
     tested = evaluation.compare_predictions(RatingModel.load(store), side(split, "test"))
     return evaluation.tuning_report(trials, evaluation.rating_rmse(tested))
@@ -117,19 +118,43 @@ def recommend_films(
     spark: SparkSession, data_dir: str, out: str | None = None, users: DataFrame | None = None
 ) -> DataFrame:
     """Export the ten best-scoring films, with titles, of every user or of the given ones."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     trained, titles = in_parallel(
         spark,
         lambda: fit_on_training_rows(store, data_dir),
         lambda: materialize(inputs.titles(spark, data_dir)),
     )
-    store.apply("recommendations", films.recommend_films, trained.model, titles, users)
+    store.refresh(films.recommend_films, trained.model, titles, users)
     return store.read(films.RECOMMENDATIONS)
 
 
+def user_reports_from_saved_model(
+    spark: SparkSession, data_dir: str, out: str | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """From a model saved once, some users' ten best films beside a sample of their real ratings.
+
+    The users default to those for whom the pairs file asks a score.
+    """
+    store = inputs.store(spark, data_dir, out)
+    lines = partial(read_for_parsing, spark, data_dir)
+
+    def train() -> None:
+        store.apply("ratings", films.add_ratings, lines("rating_lines"))
+        store.apply("model", films.train_model)
+
+    def reconcile() -> None:
+        store.apply("titles", films.reconcile_titles, lines("catalog_lines"), lines("canonical_lines"))
+
+    in_parallel(spark, train, reconcile)
+    reports = Store(spark, f"{store.root}/{films.USER_REPORTS}")
+    asked = inputs.scoring_pairs(spark, data_dir) if users is None else users
+    reports.refresh(films.report_on_users, Store(spark, store.root), asked)
+    return films.user_reports(reports)
+
+
 def recommend_unseen_films(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every user's ten best-scoring films among those that they have not rated."""
-    model, split = fit_on_training_rows(Store(spark, out), data_dir)
+    model, split = fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir)
     return lists.recommend_items(model, exclude=split)
 
 
@@ -137,25 +162,25 @@ def approx_film_recommendations(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Nearly every user's ten best films, skipping the parts of the catalogue that rarely win."""
-    model = fit_on_training_rows(Store(spark, out), data_dir).model
+    model = fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir).model
     return lists.recommend_items(model, reach=NEARLY_EXACT)
 
 
 def film_target_audience(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """For every film, the ten users who have not rated it and would like it most."""
-    return lists.target_audience(*fit_on_training_rows(Store(spark, out), data_dir))
+    return lists.target_audience(*fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir))
 
 
 def similar_films_by_factors(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """For every film, ten films that the model places closest to it."""
-    return lists.similar_items(fit_on_training_rows(Store(spark, out), data_dir).model)
+    return lists.similar_items(fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir).model)
 
 
 def user_taste_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The users in eight taste segments, by their factors."""
-    return taste_segments(fit_on_training_rows(Store(spark, out), data_dir).model)
+    return taste_segments(fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir).model)
 
 
 def score_rating_pairs(
@@ -166,7 +191,8 @@ def score_rating_pairs(
     fmt: ExportFormat = "text",
 ) -> DataFrame:
     """Score the pairs file with the saved model, and export the predictions."""
-    store, lines = Store(spark, out), inputs.text_file(spark, data_dir, "pair_lines")
+    store = inputs.store(spark, data_dir, out)
+    lines = inputs.text_file(spark, data_dir, "pair_lines")
     model = fit_on_training_rows(store, data_dir).model
     store.apply("predictions", films.score_pairs, model, lines, user_first, fmt)
     return store.read(films.PREDICTIONS)
@@ -174,14 +200,14 @@ def score_rating_pairs(
 
 def export_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The bulk predictions as a consumer gets them: parsed back from the exported text files."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     score_rating_pairs(spark, data_dir, store.root)
     return read_predictions(spark, store.note(films.PREDICTION_EXPORT))
 
 
 def sample_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The titled 5% of the bulk predictions that a graph load would try to add."""
-    model = fit_on_training_rows(Store(spark, out), data_dir).model
+    model = fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir).model
     predictions = predict_ratings(model, inputs.scoring_pairs(spark, data_dir))
     return rating_ops.sample_predictions(predictions, inputs.titles(spark, data_dir))
 
@@ -192,8 +218,8 @@ def fold_in_new_users(
     """Fit the users who rated before ``cutoff``, then add the others without retraining."""
     ratings = inputs.ratings(spark, data_dir).select("user_id", "item_id", "rating", "day")
     marked = materialize(mark_established(materialize(ratings), cutoff).drop("day"))
-    store = Store(spark, out)
-    store.apply("model", films.train_model, marked.where("established"))
+    store = inputs.store(spark, data_dir, out)
+    store.apply("model", films.train_model, marked.where("established"), given=cutoff)
     store.apply("newcomers", films.add_newcomers, marked.where("NOT established"))
     return store.read(films.NEWCOMERS).withColumnRenamed("training_rows", "used_ratings")
 
@@ -203,6 +229,6 @@ def implicit_page_recommendations(
 ) -> DataFrame:
     """Ten new pages per client, learned from all views but those of the newest delivery."""
     history = inputs.views(spark, data_dir).where(~inputs.in_newest_delivery(spark, data_dir))
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     store.apply("page_model", implicit.train_page_model, history)
     return implicit.recommend_new_pages(store)

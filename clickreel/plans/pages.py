@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickreel.jobs import page_files, page_tables
-from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS
+from clickreel.jobs import page_files, page_tables, retention
+from clickreel.jobs.page_tables import CLIENT_VISITS, MERGED_INCREMENTS, PAGE_POPULARITY, PERIODS
 from clickreel.operators import page_counts, page_queries
 from clickreel.operators.joins import union_all
 from clickreel.operators.page_counts import DEFAULT_LOOKBACK, PAGE_KEY
@@ -24,12 +24,13 @@ from clickreel.plans import inputs
 from clickreel.session import in_parallel
 from clickreel.sinks.deliveries import write_json_files
 from clickreel.sources import json_files
-from clickreel.sources.dataset import read_table
+from clickreel.sources.dataset import SCHEMAS, read_table
 from clickreel.sources.page_records import check_summaries
 from clickreel.sources.validation import OnError, accepted
 from clickreel.storage.scratch import materialize, temporary_path
 from clickreel.storage.store import Commit, Store
-from clickreel.streaming.replay import DEFAULT_STEPS, Feed, as_deliveries, in_steps, replay
+from clickreel.streaming.replay import Feed, as_deliveries, by_delivery, in_steps, replay
+from clickreel.streaming.runner import StreamJob
 
 
 def ingest_page_views(
@@ -50,7 +51,7 @@ def ingest_page_views(
     records = in_parallel(
         spark, lambda: through_files(older, "array"), lambda: through_files(newer, "lines")
     )
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     store.apply("archive", page_files.archive_views, union_all(*records), on_error)
     return store.read(page_files.VIEW_ARCHIVE)
 
@@ -64,7 +65,7 @@ def ingest_page_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_view_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the delivered view files, in order, into counters under each view's own time."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     files = _delivered_files(store, data_dir, "page_views")
     replay(store, [files], page_files.load_view_files(spark, files.path))
     return store.read(CLIENT_VISITS)
@@ -72,7 +73,7 @@ def load_view_files(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def load_summary_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the delivered summary files into the ranking, where a changed count is a second row."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     files = _delivered_files(store, data_dir, "page_summaries")
     replay(store, [files], page_files.load_summary_files(spark, files.path))
     return store.read(PAGE_POPULARITY)
@@ -82,14 +83,17 @@ def recommend_pages_from_files(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Load both kinds of file, then answer the recommendation requests from the stored tables."""
-    store = Store(spark, out)
-    views = _delivered_files(store, data_dir, "page_views", min_steps=1)
-    summaries = _delivered_files(store, data_dir, "page_summaries", min_steps=1)
-    replay(
-        store,
-        [views, summaries],
-        page_files.load_view_files(spark, views.path),
-        page_files.load_summary_files(spark, summaries.path),
+    store = inputs.store(spark, data_dir, out)
+
+    def load(table: str, loader: Callable[[SparkSession, str], StreamJob]) -> None:
+        files = _delivered_files(store, data_dir, table)
+        files.deliver(*files.waiting_steps())
+        loader(spark, files.path).catch_up(store)
+
+    in_parallel(
+        spark,
+        lambda: load("page_views", page_files.load_view_files),
+        lambda: load("page_summaries", page_files.load_summary_files),
     )
     requests = inputs.requests(spark, data_dir, "recommendations")
     return page_tables.recommend_from_store(store, requests)
@@ -103,9 +107,10 @@ def recommend_pages(
     lookback: int = DEFAULT_LOOKBACK,
 ) -> DataFrame:
     """For each request, the pages that are popular now and that its client has not seen lately."""
-    store, views = Store(spark, out), read_table(spark, data_dir, "page_views")
+    store = inputs.store(spark, data_dir, out)
+    views = read_table(spark, data_dir, "page_views")
     requests = inputs.requests(spark, data_dir, "recommendations")
-    store.apply("recommend", page_tables.recommend_from_views, views, requests, windows, lookback)
+    store.refresh(page_tables.recommend_from_views, views, requests, windows, lookback)
     return store.read(page_tables.PAGE_RECOMMENDATIONS)
 
 
@@ -123,11 +128,24 @@ def latest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_page_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rebuild all three page tables for every window of the archive, and return the counters."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     page_tables.backfill(store, inputs.views(spark, data_dir))
     return store.read(CLIENT_VISITS)
 
 
+def expire_page_history(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    retention_ms: int = retention.DEFAULT_RETENTION_MS,
+) -> DataFrame:
+    """Fill the page tables, fold their old periods into an hourly archive, and return all four."""
+    store = inputs.store(spark, data_dir, out)
+    store.apply("backfill", page_tables.rebuild_periods, in_periods(inputs.views(spark, data_dir)))
+    retention.expire_history(store, retention_ms)
+    return page_tables.stacked(store, (*page_tables.PAGE_TABLES, retention.HOURLY_VISITS))
+
+
 def count_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact views and distinct visitors for every page in every sliding window."""
     visits = page_counts.count_client_visits(in_periods(inputs.views(spark, data_dir)))
@@ -136,44 +154,46 @@ def count_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_page_visits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the counters, then look up each request's pages for one client, period and topic."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     store.apply("visits", page_tables.add_visits, in_periods(inputs.views(spark, data_dir)))
     requests = inputs.requests(spark, data_dir, "client_visits")
-    return page_queries.client_page_visits(requests, store.read(CLIENT_VISITS))
+    visits = store.read(CLIENT_VISITS, keys=requests.select("period_ms"))
+    return page_queries.client_page_visits(requests, visits)
 
 
 def answer_top_page_requests(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Store the ranking, then give each request as many top pages as it asks for."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     visits = page_counts.count_client_visits(in_periods(inputs.views(spark, data_dir)))
     store.apply("ranking", page_tables.add_summaries, page_counts.page_popularity(visits))
     requests = inputs.requests(spark, data_dir, "top_pages")
-    answers = page_queries.answer_top_page_requests(requests, store.read(PAGE_POPULARITY))
+    ranking = store.read(PAGE_POPULARITY, keys=requests.select("period_ms"))
+    answers = page_queries.answer_top_page_requests(requests, ranking)
     return answers.select("request_id", "place", "page", "visits")
 
 
 def merge_visit_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the newest delivery into stored counters; show each one's old and added visits."""
-    store, views = Store(spark, out), inputs.views(spark, data_dir)
+    store = inputs.store(spark, data_dir, out)
+    views = inputs.views(spark, data_dir)
     is_newest = inputs.in_newest_delivery(spark, data_dir)
     store.apply("history", page_tables.add_visits, in_periods(views.where(~is_newest)))
-    store.apply("newest", page_tables.add_visits, in_periods(views.where(is_newest)))
-    old = store.read(CLIENT_VISITS, version=store.version - 1)
-    added = store.read_added(CLIENT_VISITS, store.version)
-    return page_counts.explain_merge(old, added)
+    store.apply("newest", page_tables.merge_delivery, in_periods(views.where(is_newest)))
+    now = store.snapshot()
+    return page_counts.explain_merge(now.read(CLIENT_VISITS), now.read(MERGED_INCREMENTS))
 
 
 def upsert_page_summaries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the summary deliveries in order, so that a corrected count replaces the old one."""
-    store = _apply_summary_deliveries(Store(spark, out), data_dir, page_tables.upsert_summaries)
+    store = _apply_summary_deliveries(inputs.store(spark, data_dir, out), data_dir, page_tables.upsert_summaries)
     return store.read(page_tables.LATEST_SUMMARIES).select(*PAGE_KEY, "visits", "file_id")
 
 
 def register_periods(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Index the periods of the summary deliveries, and mark the three newest."""
-    store = _apply_summary_deliveries(Store(spark, out), data_dir, page_tables.add_periods)
+    store = _apply_summary_deliveries(inputs.store(spark, data_dir, out), data_dir, page_tables.add_periods)
     return page_counts.rank_periods(store.read(PERIODS))
 
 
@@ -197,17 +217,20 @@ def label_streamed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_views(windowed, "min_event").select(*columns, "window_start_ms", "period_ms")
 
 
-def _delivered_files(
-    store: Store, data_dir: str, table: str, min_steps: int = DEFAULT_STEPS
-) -> Feed:
-    return Feed(store, table, read_table(store.spark, data_dir, table), as_deliveries, min_steps)
+def _delivered_files(store: Store, data_dir: str, table: str) -> Feed:
+    return Feed(store, table, read_table(store.spark, data_dir, table), as_deliveries)
 
 
 def _apply_summary_deliveries(
     store: Store, data_dir: str, load: Callable[[Commit, DataFrame], None]
 ) -> Store:
-    records = in_steps(read_table(store.spark, data_dir, "page_summaries"), "delivered_at")
-    summaries = accepted(check_summaries(records))
-    for step in range(DEFAULT_STEPS):
-        store.apply(load.__name__, load, summaries.where(F.col("step") == step), batch_id=step)
+    """One commit per delivery, in order."""
+
+    def lay_out(records: DataFrame, path: str) -> None:
+        by_delivery(records).write.partitionBy("step").parquet(path)
+
+    records = read_table(store.spark, data_dir, "page_summaries")
+    feed = Feed(store, load.__name__, records, lay_out)
+    summaries = accepted(check_summaries(feed.stream(SCHEMAS["page_summaries"])))
+    replay(store, [feed], StreamJob(load.__name__, summaries, load))
     return store

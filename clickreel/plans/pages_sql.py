@@ -6,6 +6,7 @@ from clickreel.plans.inputs_sql import (
     RECOMMENDATION_REQUESTS,
     SUMMARIES,
     VIEWS,
+    floored,
 )
 
 RANKED = """
@@ -32,6 +33,11 @@ client_visits AS (
 LOADED_RANKING = f"""{SUMMARIES},
 page_popularity AS (SELECT DISTINCT period_ms, topic, page, visits FROM summaries)"""
 
+STACKED_TABLES = """
+SELECT 'client_visits' AS table_name, * FROM client_visits
+UNION ALL BY NAME SELECT 'page_popularity' AS table_name, * FROM page_popularity
+UNION ALL BY NAME SELECT DISTINCT 'periods' AS table_name, period_ms FROM client_visits"""
+
 INGEST_PAGE_VIEWS = f"WITH {VIEWS} SELECT file_id, client_id, event_ms, topic, page FROM views"
 
 INGEST_PAGE_SUMMARIES = f"WITH {SUMMARIES} SELECT period_ms, topic, page, visits FROM summaries"
@@ -52,6 +58,16 @@ LATEST_PERIODS = f"WITH {COUNTERS}, {RECENT} SELECT * FROM recent"
 
 BACKFILL_PAGE_TABLES = f"WITH {COUNTERS} SELECT * FROM client_visits"
 
+EXPIRE_PAGE_HISTORY = f"""WITH {COUNTERS}, {RECENT},
+expired AS (
+    SELECT period_ms FROM client_visits ANTI JOIN recent USING (period_ms)
+    WHERE period_ms < (SELECT max(period_ms) FROM recent) - 7200000
+)
+SELECT * FROM ({STACKED_TABLES}) ANTI JOIN expired USING (period_ms)
+UNION ALL
+SELECT 'hourly_visits', client_id, {floored("period_ms", 3_600_000)}, topic, page, sum(visits)::BIGINT
+FROM client_visits SEMI JOIN expired USING (period_ms) WHERE period_ms % 120000 = 0 GROUP BY ALL"""
+
 COUNT_UNIQUE_VISITORS = f"""WITH {COUNTERS}
 SELECT period_ms, topic, page, count(*) AS views, count(DISTINCT client_id) AS visitors
 FROM labelled GROUP BY ALL"""

@@ -4,22 +4,11 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickreel.plans import (
-    films,
-    films_sql,
-    graph,
-    graph_sql,
-    models,
-    pages,
-    pages_sql,
-    reports,
-    reports_sql,
-    streams,
-    streams_sql,
-)
+from clickreel.plans import films, graph, models, pages, reports, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -39,9 +28,10 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql() -> dict[str, str]:
     """The DuckDB statement of every query whose exact result SQL can state."""
+    modules = [import_module(f"{m.__name__}_sql") for m in (pages, reports, streams, films, graph)]
     return {
         name: getattr(module, name.upper())
         for name in all_queries()
-        for module in (pages_sql, reports_sql, streams_sql, films_sql, graph_sql)
+        for module in modules
         if hasattr(module, name.upper())
     }

@@ -13,7 +13,6 @@ from clickreel.operators.windows import in_periods
 from clickreel.plans import inputs
 from clickreel.sources.dataset import read_table
 from clickreel.sources.page_records import check_summaries, check_views
-from clickreel.storage.store import Store
 
 
 def audit_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def next_page_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_topic_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a sketch per topic and hour; estimate hourly and cumulative audiences from those."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     store.apply("sketches", page_tables.add_topic_sketches, inputs.views(spark, data_dir))
     return sketches.topic_reach(store.read(page_tables.TOPIC_HOURS))
 

@@ -1,7 +1,7 @@
 """The streaming jobs, run over a dataset's archive as if it were arriving.
 
-Each replays its table in order and in several instalments, stopping and resuming the job between
-them, and returns the stored table that the job leaves behind.
+Each replays its table in order and in several instalments, and returns the stored table that the
+job leaves behind. A replay that was stopped resumes where it was.
 """
 
 from __future__ import annotations
@@ -10,110 +10,118 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickreel.functions.time import SECOND_MS
 from clickreel.jobs import page_tables
+from clickreel.jobs.publication import publication_log
 from clickreel.operators.windows import DEFAULT_WINDOWS, Windows
 from clickreel.plans import inputs
 from clickreel.plans.models import fit_on_training_rows
 from clickreel.recommender.model import stored_factors
 from clickreel.sources.dataset import SCHEMAS, read_for_parsing, read_table
 from clickreel.sources.messages import read_message_stream
-from clickreel.storage.store import Store, Table
-from clickreel.streaming import films, pages, recommendations, sessions
-from clickreel.streaming import windows as windowed
-from clickreel.streaming.replay import Feed, as_messages, as_rows, replay
+from clickreel.storage.store import Store
+from clickreel.streaming import fans, films, pages, recommendations, sessions
+from clickreel.streaming.replay import Feed, as_messages, as_rows, replay, replayed
 from clickreel.streaming.runner import StreamJob
-from clickreel.streaming.windows import views_by_arrival, views_by_event_time
+from clickreel.streaming.windows import DEFAULT_TOLERANCE
 
 
 def stream_views_to_tables(
     spark: SparkSession, data_dir: str, out: str | None = None, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Fill the three page tables from arrival windows, and return them stacked by name."""
-    return page_tables.stacked(_fill_page_tables(Store(spark, out), data_dir, windows))
+    job = partial(pages.stream_to_tables, windows=windows)
+    return page_tables.stacked(_consume(spark, data_dir, out, job))
 
 
 def stream_event_time_tables(
     spark: SparkSession, data_dir: str, out: str | None = None, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Fill the page tables from event-time windows under their start, as a backfill labels them."""
+    job = partial(pages.stream_to_tables, windows=windows, label="window_start", event_time=True)
+    return page_tables.stacked(_consume(spark, data_dir, out, job))
 
-    def job(messages: DataFrame) -> StreamJob:
-        return pages.stream_to_tables(views_by_event_time(messages), windows, "window_start")
 
-    return page_tables.stacked(_consume(Store(spark, out), data_dir, job))
+def stream_publish_by_clock(
+    spark: SparkSession, data_dir: str, out: str | None = None, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
+    """Fill the page tables from a feed that falls silent; returns the log of what was published.
+
+    After the last message the clock runs on, a slide at a time, while the stream stays open.
+    """
+    store = inputs.store(spark, data_dir, out)
+    feed, messages = _feed(store, data_dir, "view_messages", "arrival_time")
+    archive = read_table(spark, data_dir, "view_messages")
+    last_ms = archive.agg(F.max(F.unix_millis("arrival_time"))).first()[0] or 0
+    job = pages.stream_to_tables(messages, windows)
+    with replayed(store, [feed], job):
+        silence_ms = windows.size_ms + DEFAULT_TOLERANCE.disorder_seconds * SECOND_MS
+        for clock_ms in range(last_ms, last_ms + silence_ms + windows.slide_ms, windows.slide_ms):
+            job.tell_time(store, clock_ms)
+        return publication_log(store)
 
 
 def recommend_pages_from_stream(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Fill the page tables from the stream, then answer recommendation requests from them."""
-    store = _fill_page_tables(Store(spark, out), data_dir, DEFAULT_WINDOWS)
+    store = _consume(spark, data_dir, out, pages.stream_to_tables)
     requests = inputs.requests(spark, data_dir, "recommendations")
     return page_tables.recommend_from_store(store, requests)
 
 
 def stream_decode_views(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode the messages into a typed table of views, quarantining those that are not."""
-    return _consume(Store(spark, out), data_dir, pages.decode_to_table).read(pages.VIEWS)
+    return _consume(spark, data_dir, out, pages.decode_to_table).read(pages.VIEWS)
 
 
 def stream_client_visits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each client's page counts per event-time window, without the views that came late."""
-
-    def visits(messages: DataFrame) -> DataFrame:
-        return windowed.stream_client_visits(views_by_event_time(messages))
-
-    table = _aggregate(Store(spark, out), data_dir, visits, pages.WINDOW_VISITS)
+    table = _consume(spark, data_dir, out, pages.keep_window_visits).read(pages.WINDOW_VISITS)
     return table.withColumnRenamed("window_start_ms", "period_ms")
 
 
 def stream_unique_visitors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Exact visitors per page and event-time window, without the views that came late."""
-
-    def visitors(messages: DataFrame) -> DataFrame:
-        return windowed.stream_unique_visitors(views_by_event_time(messages))
-
-    table = _aggregate(Store(spark, out), data_dir, visitors, pages.WINDOW_VISITORS)
+    table = _consume(spark, data_dir, out, pages.keep_window_visitors).read(pages.WINDOW_VISITORS)
     return table.withColumnRenamed("window_start_ms", "period_ms")
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Estimated visitors per page and arrival window, without keeping the clients."""
-
-    def estimates(messages: DataFrame) -> DataFrame:
-        return windowed.stream_sketched_visitors(views_by_arrival(messages))
-
-    return _aggregate(Store(spark, out), data_dir, estimates, pages.ESTIMATED_VISITORS)
+    store = _consume(spark, data_dir, out, pages.keep_estimated_visitors)
+    return store.read(pages.ESTIMATED_VISITORS)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Invalid, redelivered and late messages in every ten seconds of the feed."""
-    table = _aggregate(Store(spark, out), data_dir, windowed.stream_feed_health, pages.FEED_HEALTH)
+    table = _consume(spark, data_dir, out, pages.keep_feed_health).read(pages.FEED_HEALTH)
     return table.withColumnRenamed("window_start_ms", "interval_ms")
 
 
 def stream_top_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ten most visited pages per topic and event-time window, revised by late views."""
-    return _consume(Store(spark, out), data_dir, pages.keep_top_pages).read(pages.TOP_LISTS)
+    return _consume(spark, data_dir, out, pages.keep_top_pages).read(pages.TOP_LISTS)
 
 
 def stream_client_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each client's lifetime views per page, with redelivered messages counted once."""
-    store = _consume(Store(spark, out), data_dir, pages.keep_client_history)
+    store = _consume(spark, data_dir, out, pages.keep_client_history)
     return store.read(pages.CLIENT_HISTORY)
 
 
 def stream_client_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each client's browsing sessions, which a pause of over half an hour ends."""
-    return _consume(Store(spark, out), data_dir, sessions.keep_sessions).read(sessions.SESSIONS)
+    return _consume(spark, data_dir, out, sessions.keep_sessions).read(sessions.SESSIONS)
 
 
 def stream_live_recommendations(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Answer each streamed request from the windows that had ended when it was asked."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     message_feed, messages = _message_feed(store, data_dir)
     request_feed, requests = _feed(store, data_dir, "page_requests", "requested_at")
     replay(store, [message_feed, request_feed], recommendations.answer_live(messages, requests))
@@ -122,15 +130,16 @@ def stream_live_recommendations(
 
 def stream_new_repeat_fans(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The rating edges with which users became repeat fans of directors."""
-    store, directed = Store(spark, out), inputs.graph(spark, data_dir).directed()
+    store = inputs.store(spark, data_dir, out)
+    directed = inputs.graph(spark, data_dir).directed()
     feed, edges = _feed(store, data_dir, "rated_edges", "edge_id")
-    replay(store, [feed], films.report_repeat_fans(edges, directed))
-    return store.read(films.REPEAT_FANS)
+    replay(store, [feed], fans.report_repeat_fans(edges, directed))
+    return store.read(fans.REPEAT_FANS)
 
 
 def stream_score_pairs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save a model, then score streamed pairs with it, or with means where it lacks an id."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     trained = fit_on_training_rows(store, data_dir)
     store.apply("fallbacks", films.save_fallbacks, trained.train)
     feed, lines = _feed(store, data_dir, "pair_lines", "line_no")
@@ -142,14 +151,14 @@ def stream_refresh_rating_model(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """Publish a new model after each batch of streamed ratings, and return the last one."""
-    store = Store(spark, out)
+    store = inputs.store(spark, data_dir, out)
     feed, lines = _feed(store, data_dir, "rating_lines", "line_no")
     replay(store, [feed], films.refresh_model(lines))
     return stored_factors(store)
 
 
 def _feed(store: Store, data_dir: str, table: str, order_by: str) -> tuple[Feed, DataFrame]:
-    rows = read_table(store.spark, data_dir, table)
+    rows = read_for_parsing(store.spark, data_dir, table)
     feed = Feed(store, table, rows, partial(as_rows, order_by=order_by))
     return feed, feed.stream(SCHEMAS[table])
 
@@ -160,18 +169,10 @@ def _message_feed(store: Store, data_dir: str) -> tuple[Feed, DataFrame]:
     return feed, read_message_stream(store.spark, "parquet", {"path": feed.path})
 
 
-def _consume(store: Store, data_dir: str, job: Callable[[DataFrame], StreamJob]) -> Store:
+def _consume(
+    spark: SparkSession, data_dir: str, out: str | None, job: Callable[[DataFrame], StreamJob]
+) -> Store:
+    store = inputs.store(spark, data_dir, out)
     feed, messages = _message_feed(store, data_dir)
     replay(store, [feed], job(messages))
     return store
-
-
-def _aggregate(
-    store: Store, data_dir: str, aggregate: Callable[[DataFrame], DataFrame], table: Table
-) -> DataFrame:
-    _consume(store, data_dir, lambda messages: StreamJob.appending(aggregate(messages), table))
-    return store.read(table)
-
-
-def _fill_page_tables(store: Store, data_dir: str, windows: Windows) -> Store:
-    return _consume(store, data_dir, lambda m: pages.stream_to_tables(views_by_arrival(m), windows))

@@ -1,7 +1,7 @@
 """What the queries in `clickreel.plans.streams` leave behind, in DuckDB's SQL."""
 
 from clickreel.plans.inputs_sql import GRAPH, MESSAGES, RECOMMENDATION_REQUESTS, floored, windowed
-from clickreel.plans.pages_sql import RANKED, UNSEEN_POPULAR_PAGES
+from clickreel.plans.pages_sql import RANKED, STACKED_TABLES, UNSEEN_POPULAR_PAGES
 
 STREAMED_TABLES = f"""{MESSAGES},
 client_visits AS (
@@ -12,11 +12,6 @@ page_popularity AS (
     FROM arrival_windows GROUP BY window_start_ms, period_ms, topic, page
 )"""
 
-STACKED_TABLES = """
-SELECT 'client_visits' AS table_name, * FROM client_visits
-UNION ALL BY NAME SELECT 'page_popularity' AS table_name, * FROM page_popularity
-UNION ALL BY NAME SELECT DISTINCT 'periods' AS table_name, period_ms FROM client_visits"""
-
 STREAM_VIEWS_TO_TABLES = f"WITH {STREAMED_TABLES} {STACKED_TABLES}"
 
 STREAM_EVENT_TIME_TABLES = f"""WITH {MESSAGES},
@@ -28,6 +23,13 @@ page_popularity AS (
     SELECT period_ms, topic, page, count(*) AS visits FROM client_visits GROUP BY ALL
 ) {STACKED_TABLES}"""
 
+STREAM_PUBLISH_BY_CLOCK = f"""WITH {MESSAGES}
+SELECT window_start_ms + 120000 AS window_end_ms, period_ms,
+    max(period_ms) OVER (ORDER BY window_start_ms) AS newest_period_ms, count(*) AS views,
+    count(DISTINCT [client_id, topic, page]) AS counter_rows,
+    count(DISTINCT [topic, page]) AS ranking_rows
+FROM arrival_windows GROUP BY window_start_ms, period_ms"""
+
 RECOMMEND_PAGES_FROM_STREAM = f"WITH {STREAMED_TABLES}, {UNSEEN_POPULAR_PAGES}"
 
 STREAM_DECODE_VIEWS = f"WITH {MESSAGES} SELECT * FROM streamed"

@@ -8,12 +8,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickreel import cli
-from clickreel.jobs import films, page_tables
+from clickreel.cli.films import FILM_FILES
+from clickreel.jobs import films, graph_load, page_tables, retention
+from clickreel.jobs.film_batch import PREDICTED_EDGES
 from clickreel.plans.registry import all_queries
 from clickreel.recommender.model import RatingModel
 from clickreel.sinks.exports import read_predictions
 from clickreel.sources.dataset import SCHEMAS
-from tests.support import instant, ms, payload, rows, table_rows, time_text, view_record
+from tests import datasets
+from tests.support import (
+    assert_same_rows,
+    instant,
+    ms,
+    payload,
+    rows,
+    table_rows,
+    time_text,
+    view_record,
+)
 
 
 @pytest.fixture
@@ -44,7 +56,7 @@ def folder(tmp_path):
 @pytest.fixture
 def film_files(data_dirs, tmp_path):
     tables = ("catalog_lines", "canonical_lines", "rating_lines", "pair_lines")
-    for name, table in zip(cli.FILM_FILES, tables, strict=True):
+    for name, table in zip(FILM_FILES, tables, strict=True):
         lines = table_rows(pq.read_table(f"{data_dirs['sf0.001']}/{table}.parquet"))
         (tmp_path / f"{name}.txt").write_bytes("".join(f"{line}\n" for _, line in lines).encode())
     return tmp_path
@@ -82,14 +94,31 @@ def test_asking_a_store_that_does_not_exist_is_an_error(command):
         command("top-pages", "--period", 1, "--topic", "news")
 
 
-def test_streaming_from_a_folder(command, folder, store):
+def test_streaming_a_finite_folder_publishes_every_window(answer, command, folder, store):
     inbox = folder("inbox", payload("A", 3, "x"))
+    stream = ("stream-views", "--source", "text", "--option", f"path={inbox}", "--once")
     (inbox / "later").write_text(payload("A", 500, "y"))
     for name, second in (("delivery", 5), ("later", 500)):
         os.utime(inbox / name, (ms(second) / 1000,) * 2)
-    source = ("--source", "text", "--option", f"path={inbox}")
-    command("stream-views", *source, "--window", 60, "--slide", 60, "--once")
-    assert rows(store.read(page_tables.PAGE_POPULARITY)) == [(ms(3), "news", "x", 1)]
+    command(*stream, "--window", 60, "--slide", 60)
+    ranking = [(ms(3), "news", "x", 1), (ms(500), "news", "y", 1)]
+    assert rows(store.read(page_tables.PAGE_POPULARITY)) == ranking
+    assert [row[:2] for row in answer("publications")] == [(ms(60), ms(3)), (ms(540), ms(500))]
+    with pytest.raises(SystemExit, match="use another folder"):
+        command(*stream)
+
+
+def test_maintenance_names_the_obsolete_folders_of_earlier_runs(command, folder, store, capsys):
+    seen = [payload(client, second, "x") for client in "AB" for second in (0, 7_800, 9_000)]
+    command("backfill", "--views", folder("views", "\n".join(seen)), "--layout", "lines")
+    command("expire", "--retention", 1)
+    command("compact")
+    capsys.readouterr()
+    command("erase-clients", "--client", "A", "nobody")
+    assert rows(store.read(retention.HOURLY_VISITS)) == [("B", ms(0), "news", "x", 1)]
+    obsolete = capsys.readouterr().out.split()
+    files = [f for f in Path(store.root).glob("*_visits/**/*.parquet") if str(f.parent) not in obsolete]
+    assert {client for file in files for client in pq.read_table(file)[0].to_pylist()} == {"B"}
 
 
 def test_training_in_one_run_and_scoring_in_another(spark, command, film_files, store):
@@ -102,6 +131,9 @@ def test_training_in_one_run_and_scoring_in_another(spark, command, film_files,
     command("score", "--pairs", film_files / "swapped.txt", "--item-first", "--format", "parquet")
     exported = read_predictions(spark, store.note(films.PREDICTION_EXPORT), "parquet")
     assert rows(exported, "user_id", "item_id") == [(user, item)]
+    (film_files / "ratings.txt").write_text("1,1,5\n")
+    with pytest.raises(SystemExit, match="made from"):
+        command("train", "--ratings", film_files / "ratings.txt")
 
 
 def test_a_stopped_film_batch_resumes_without_repeating_outputs(
@@ -114,12 +146,54 @@ def test_a_stopped_film_batch_resumes_without_repeating_outputs(
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(films, "evaluate", stop)
         answer(*batch)
-    commits = store.version
+    commits = store.snapshot().number
     report = answer(*batch)
-    assert store.version == commits + 1
+    assert store.snapshot().number == commits + 1
     assert len(report) == 9 and all(row_count > 0 for _, row_count, _ in report)
 
 
+def test_reports_and_graph_questions_from_a_saved_film_batch(
+    answer, command, data_dirs, film_files, store
+):
+    graph = ("--graph", data_dirs["sf0.001"])
+    answer("film-batch", "--input", film_files, *graph)
+    saved, samples = store.snapshot(), rows(store.read(films.RATING_SAMPLES))
+    lists = rows(store.read(films.RECOMMENDATIONS))
+    for user in (samples[0][0], samples[-1][0]):
+        expected = [(-5, "unknown", 1, None, None, None)]
+        for section, table in (("rated", samples), ("recommended", lists)):
+            expected += [(user, section, *rest) for owner, *rest in table if owner == user]
+        assert_same_rows(answer("user-report", "--user", user, user, -5), expected)
+    assert store.snapshot().number == saved.number
+
+    command("import-films", *graph)
+    loaded = graph_load.added_by(store, graph_load.RATED, PREDICTED_EDGES)
+    fan_edges = {edge_id for _, _, edge_id, *_ in answer("ask-graph", "director_fans")}
+    assert fan_edges & {edge_id for (edge_id,) in rows(loaded, "edge_id")}
+    assert answer("ask-graph", "director_fans", "--person", "Nobody At All") == []
+
+
+def test_films_of_one_named_actor_without_another(spark, tmp_path):
+    people = [(1, "Ana"), (2, "Bo, Jr."), (3, "Bo, Jr."), (4, "Only directs")]
+    credits = [(1, 10), (1, 11), (1, 11), (2, 10), (3, 12)]
+    graph = datasets.write(
+        tmp_path,
+        {
+            "people": people,
+            "movies": [(11, "Alone")],
+            "credits": [(*credit, "ACTS_IN") for credit in credits] + [(4, 10, "DIRECTED")],
+        },
+    )
+    (tmp_path / "asked.csv").write_text('0,Ana,"Bo, Jr."\n1,Ana,Only directs\n2,Ana,Ana\n3,ana,Ana\n')
+    for how in (["--actors", "Ana", "Bo, Jr."], ["--requests", f"{tmp_path}/asked.csv"]):
+        cli.main(["films-without", "--graph", graph, *how, "--out", f"{tmp_path}/{how[0]}"], spark)
+        assert table_rows(pq.read_table(tmp_path / how[0])) == [
+            (0, 1, 2, 11, "Alone"),
+            (0, 1, 3, 10, None),
+            (0, 1, 3, 11, "Alone"),
+        ]
+
+
 def test_a_named_query_prints_its_first_rows(spark, data_dirs, capsys):
     options = ["--data", data_dirs["awkward"], "--person", "Ana"]
     cli.main(["query", "frequent_costars", *options], spark)

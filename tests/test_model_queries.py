@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from clickreel.jobs import films, graph_load
-from clickreel.plans import films_sql
+from clickreel.plans import films_sql, graph_sql
 from clickreel.plans.inputs_sql import GRAPH, PAIRS, RATINGS, TITLES, VIEWS, draw
 from clickreel.recommender.model import RatingModel
 from clickreel.sinks.exports import read_predictions, read_title_scores
@@ -343,3 +343,49 @@ def test_the_batch_reports_every_output(run, learnable):
         ("titles", count("titles"), None),
         ("user_factors", users, None),
     ]
+
+
+@pytest.mark.query("query_loaded_graph", "sf0.01")
+def test_questions_to_the_loaded_graph_see_the_old_and_the_new_edges(run):
+    def asked(question, columns):
+        return f"SELECT {columns} FROM result WHERE question = '{question}'"
+
+    run.assert_equals(
+        f"WITH {NEW_EDGES} SELECT user_id, movie_id FROM new_edges",
+        asked("new_edges", "user_id, movie_id"),
+    )
+    new = asked("new_edges", "NULL, user_id, movie_id, stars")
+    loaded = f"WITH rated_edges AS (FROM main.rated_edges UNION ALL {new})"
+    digests = {
+        "director_fans": ("director_id", "user_id,", "count(*)"),
+        "director_repeat_fans": ("director_id", "user_id,", "max(liked_movies)"),
+        "costar_liked_movies": ("actor_id", "movie_id,", "count(*)"),
+        "costar_untapped_audience": ("actor_id", "user_id,", "max(loved_movies)"),
+        "directors_with_fans": ("director_id", "", "max(high_ratings)"),
+    }
+    for question, (person, other, matches) in digests.items():
+        answer = getattr(graph_sql, question.upper())
+        columns = f"{person} AS person_id, {other} {matches} AS matches"
+        run.assert_equals(
+            f"{loaded} SELECT {columns} FROM ({answer}) GROUP BY ALL",
+            asked(question, f"person_id, {other} matches"),
+        )
+    titles = f"{loaded} FROM ({graph_sql.RATED_MOVIE_TITLES})"
+    run.assert_equals(titles, asked("rated_movie_titles", "title"))
+
+
+@pytest.mark.query("user_reports_from_saved_model", "sf0.01")
+def test_user_reports_hold_best_films_samples_and_unknown_users(run):
+    section = "SELECT {} FROM result WHERE section = '{}'".format
+    asked = f"WITH {PAIRS} SELECT user_id FROM pairs"
+    run.assert_equals(
+        f"FROM ({films_sql.SAMPLE_USER_RATINGS}) WHERE user_id IN ({asked})",
+        section("user_id, place, item_id, title, stars AS rating", "rated"),
+    )
+    (users, items), requested = saved_factors(run), {user for (user,) in table_rows(run.sql(asked))}
+    unknown = table_rows(run.sql(section("user_id, place, item_id, title, stars", "unknown")))
+    assert unknown == [(user, 1, None, None, None) for user in sorted(requested - users.keys())]
+    catalogue = np.array(list(items.values()))
+    best = [np.sort(catalogue @ users[user])[:-11:-1] for user in sorted(requested & users.keys())]
+    scores = table_rows(run.sql(section("user_id, place, stars", "recommended")))
+    assert [score for *_, score in scores] == pytest.approx(np.concatenate(best).tolist())

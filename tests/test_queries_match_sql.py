@@ -1,9 +1,36 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickreel.plans.registry import equivalent_sql
 
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def assert_scales(plan):
+    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inspect_every_execution(spark):
+    """Most of a query's work ends in intermediate tables, whose plans its result does not show."""
+
+    def inspected(action):
+        def run(target, *args, **kwargs):
+            frame = target._df if isinstance(target, DataFrameWriter) else target
+            assert_scales(frame._jdf.queryExecution().sparkPlan().toString())
+            return action(target, *args, **kwargs)
+
+        return run
+
+    actions = {DataFrameWriter: ("parquet", "text"), type(spark.range(0)): ("collect", "toArrow")}
+    with pytest.MonkeyPatch.context() as patch:
+        for kind, names in actions.items():
+            for name in names:
+                patch.setattr(kind, name, inspected(getattr(kind, name)))
+        yield
+
 
 @pytest.mark.parametrize(
     "statement",
@@ -16,5 +43,4 @@ from clickreel.plans.registry import equivalent_sql
 def test_query_equals_its_sql(run, statement):
     run.assert_equals(statement)
     assert run.table.num_rows > 0
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in run.plan
+    assert_scales(run.plan)

@@ -21,7 +21,7 @@ _ROWS_AT_ONCE = 1024
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a sequence into runs whose sizes, apart from the last of each, add up to under ``limit``."""
+    """Cut a sequence into runs whose sizes, but for the last of each, sum to under ``limit``."""
     run = (np.cumsum(sizes) - sizes) // limit
     cuts = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(sizes)]
     return (slice(start, stop) for start, stop in pairwise(cuts))

@@ -156,6 +156,7 @@ def resolve_revisits(index: DataFrame) -> DataFrame:
     """
     own = F.struct("page_id", "payload_bytes", "path", "offset")
     responses = index.where(F.col("record_type") == "response")
-    holders = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.min(own).alias("response"))
+    by_id = responses.groupBy(F.col("record_id").alias("refers_to"))
+    holders = by_id.agg(F.min(own).alias("response"))
     revisits = lookup(index.where(F.col("record_type") == "revisit"), holders, "refers_to", "left")
     return responses.withColumn("response", own).unionByName(revisits)

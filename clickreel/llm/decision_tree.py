@@ -52,7 +52,8 @@ class Tree:
         labels = np.full(len(rows), self.label)
         if self.below and len(rows):
             low = rows[:, self.feature] <= self.threshold
-            labels[low], labels[~low] = self.below.predict(rows[low]), self.above.predict(rows[~low])
+            labels[low] = self.below.predict(rows[low])
+            labels[~low] = self.above.predict(rows[~low])
         return labels
 
 

@@ -75,7 +75,8 @@ def find_contamination(
     def gathered(name: str) -> Column:
         return F.array_sort(F.flatten(F.collect_set(name))).alias(name)
 
-    merged = union_all(*passes).groupBy("key", "n_words").agg(gathered("spans"), gathered("matches"))
+    by_document = union_all(*passes).groupBy("key", "n_words")
+    merged = by_document.agg(gathered("spans"), gathered("matches"))
     n_hit = F.col("n_hit")
     return merged.withColumn("n_hit", _covered(F.col("spans"))).select(
         "key",

@@ -1,4 +1,4 @@
-"""Cutting the nearest-neighbour graph of a sample into parts of equal size with few edges between."""
+"""Cutting a sample's nearest-neighbour graph into parts of equal size with few edges between."""
 
 from __future__ import annotations
 
@@ -67,7 +67,8 @@ def _move_vertices(
     sizes = np.bincount(labels, minlength=parts)
     movers = np.flatnonzero((gains > 0) & (random.random(size) < 0.5))
     for vertex in movers[np.argsort(-gains[movers], kind="stable")]:
-        if sizes[wanted[vertex]] < capacity and sizes[labels[vertex]] * _IMBALANCE > size / parts + 1:
+        can_leave = sizes[labels[vertex]] * _IMBALANCE > size / parts + 1
+        if can_leave and sizes[wanted[vertex]] < capacity:
             sizes[labels[vertex]] -= 1
             sizes[wanted[vertex]] += 1
             labels[vertex] = wanted[vertex]

@@ -31,15 +31,16 @@ IMPLIED_ENDS = {
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 # Where a block lies, from the least to the most promising zone.
-FURNITURE, BESIDE_ARTICLE, NO_CONTAINER, NAMED_CONTAINER, MAIN_CONTAINER, ARTICLE_CONTAINER = range(6)
+FURNITURE, BESIDE_ARTICLE = -2, -1
+NO_CONTAINER, NAMED_CONTAINER, MAIN_CONTAINER, ARTICLE_CONTAINER = range(4)
 FEATURES = (
     "words",
     "link_density",
@@ -214,7 +215,8 @@ class _PageReader:
         if attribute_text and tag not in ("html", "body"):
             attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
             linked |= tag == "a" and "href" in attributes
-            hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+            if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+                hidden = True
             if not verbatim:
                 names = _names(attributes, ("class", "role") + ("id",) * (tag not in _HEADINGS))
 

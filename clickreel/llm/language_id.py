@@ -99,7 +99,7 @@ def train_language_model(
     The languages share that bound equally; allow some hundreds of documents for each. Rows without
     a language or without letters teach nothing.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    rows = labelled.select(text_col, F.col(lang_col).cast("string")).toDF("text", "lang")
     rows = rows.where(F.col("text").rlike(r"\p{L}"))
     sample = stratified_sample(rows, "lang", uniform(F.lit(seed), "text"), max_documents)
     slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))

@@ -29,9 +29,9 @@ def dedup_lines(
     """Every row with its repeated lines cut from the text and numbered in ``removed_lines``.
 
     A line goes if any earlier line of the corpus, by id and then by line number from 0, is at most
-    ``max_edits`` inserted, deleted or replaced characters away. Lines end at "\\n". Blank lines stay,
-    as do null texts and documents that lose every line. Null ids come last, and rows equal in id
-    and text get equal results. A column called ``removed_lines`` is replaced.
+    ``max_edits`` inserted, deleted or replaced characters away. Lines end at a line feed. Blank
+    lines stay, as do null texts and documents that lose every line. Null ids come last, and rows
+    equal in id and text get equal results. A column called ``removed_lines`` is replaced.
 
     A line that may have a partner has about ``(2 * length) ** max_edits`` variants, so bounds above
     one suit short lines only.
@@ -84,7 +84,8 @@ def repeated_lines(
     exact = marked.where(is_copy).select("place", "earlier")
     if max_edits == 0:
         return exact
-    suspects = lines.join(join_side(_sharing_a_segment(marked.where(~is_copy))), "place", "left_semi")
+    places = join_side(_sharing_a_segment(marked.where(~is_copy)))
+    suspects = lines.join(places, "place", "left_semi")
     return exact.union(_near_repeats(suspects.distinct(), max_edits))
 
 
@@ -117,7 +118,7 @@ def _sharing_a_segment(distinct: DataFrame) -> DataFrame:
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """(place, earlier) for each of some distinct lines that has an earlier one within the bound.
 
-    Each variant is reduced, map side first, to the earliest line for each number of closings. A line
+    Each variant is reduced, map side first, to the earliest line per number of closings. A line
     then meets only that one, so a variant shared by many lines never produces their pairs.
     """
     ordered = lines.repartitionByRange(parallelism(lines.sparkSession), "place")
@@ -128,7 +129,9 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 
     turn = F.col("turn")
     earliest = [F.min(F.when(F.col("closed") <= n, turn)) for n in range(max_edits + 1)]
-    shared = variants.groupBy("variant").agg(F.array(*earliest).alias("earliest"), F.max(turn).alias("last"))
+    shared = variants.groupBy("variant").agg(
+        F.array(*earliest).alias("earliest"), F.max(turn).alias("last")
+    )
     shared = shared.where(F.col("earliest")[max_edits] < F.col("last")).drop("last")
     met = variants.join(join_side(shared), "variant")
     met = met.select("turn", F.col("earliest")[F.col("spare")].alias("partner"))

@@ -167,7 +167,7 @@ def _rate(mixture: Mixture) -> Column:
 
 
 def _rake(state: DataFrame, mixture: Mixture, sweeps: int) -> DataFrame:
-    """Scale the weights to each margin in turn, then note in ``miss`` how far off they still are."""
+    """Scale the weights to each margin in turn, then note in ``miss`` how far off they are."""
     drawn = F.sum(F.col("tokens") * _rate(mixture))
     margins = [
         (F.col(f"target_{number}"), drawn.over(Window.partitionBy(F.col("cell")[name])))

@@ -121,7 +121,8 @@ def build_index(
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("vector") == length)
     draw = uniform(F.lit(options.seed), "id")
-    sample = usable.where(draw * count < options.sample_rows).orderBy(draw).limit(options.sample_rows)
+    sample = usable.where(draw * count < options.sample_rows)
+    sample = sample.orderBy(draw).limit(options.sample_rows)
     router = _fit_router(_matrix(sample.toArrow()["vector"], length), count, options)
     partitions = len(router.bias)
     filed = _routed(usable, replace(router, probes=1), np.zeros(partitions), least_rows=0)

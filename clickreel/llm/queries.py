@@ -38,7 +38,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text and its length in code points."""
     extracted = extract_main_text(read_texts(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", length)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +122,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, from a model that never saw a third of the labels."""
     model = stages.toxicity_model(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
     scored = read_texts(spark, data_dir, "documents").select(
-        "doc_id", stages.held_out_from_toxicity().alias("held_out"), model.score("text").alias("score")
+        "doc_id",
+        stages.held_out_from_toxicity().alias("held_out"),
+        model.score("text").alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

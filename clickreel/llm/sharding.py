@@ -68,7 +68,8 @@ def _prefix_sums(units: DataFrame) -> DataFrame:
     Range bounds come from sampling, so the partition numbers are stored before anything relies on
     them. A recomputation after a lost executor then cannot disagree with the totals.
     """
-    ranged = materialize(units.repartitionByRange("unit").withColumn("part", F.spark_partition_id()))
+    ranges = units.repartitionByRange("unit")
+    ranged = materialize(ranges.withColumn("part", F.spark_partition_id()))
     ranged = with_totals_before(ranged, "part", bytes_before=F.col("size"), rows_before=F.lit(1))
     part = Window.partitionBy("part")
     return ranged.withColumns(

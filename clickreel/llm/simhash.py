@@ -86,7 +86,8 @@ def _classes(
 ) -> DataFrame:
     """(key, fingerprint, first) per row, where ``first`` is the first key of its class."""
     key = document_key(id_col, text_col).alias("key")
-    prints = materialize(docs.select(key, fingerprint(text_col, shingle_words).alias("fingerprint")))
+    hashed = fingerprint(text_col, shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(key, hashed))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("first_equal")))
     links = near_links(distinct.select("fingerprint"), max_distance)
     groups = connected_groups(links, "fingerprint", "neighbour").toDF("fingerprint", "group")

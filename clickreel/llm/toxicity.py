@@ -151,7 +151,7 @@ class _Bags:
         self.numbers, self.vocabulary = number_words(spellings)
 
     def highest(self, values: np.ndarray, least: float) -> np.ndarray:
-        """For each text, a row of the two highest values of its words, which are at least ``least``."""
+        """For each text, a row of the two highest values of its words, at least ``least`` each."""
         places = np.flatnonzero((values > least)[self.numbers])
         places = places[np.lexsort((-values[self.numbers[places]], self.owners[places]))]
         owners = self.owners[places]

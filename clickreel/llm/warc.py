@@ -35,7 +35,6 @@ from clickreel.llm.warc_format import (
 )
 from clickreel.session import parallelism
 from clickreel.storage.files import Folder
-from clickreel.storage.scratch import materialize
 
 CAPTURE_SCHEMA = (
     "page_id long, url string, date string, record_type string, record_id string, "
@@ -213,7 +212,7 @@ def fetch_records(places: DataFrame) -> DataFrame:
 
 
 def dealt_paths(files: DataFrame) -> DataFrame:
-    """The ``path`` column, dealt out evenly since each of its short rows stands for a whole file."""
+    """The ``path`` column, dealt out evenly since each short row stands for a whole file."""
     return files.select("path").repartitionByRange(parallelism(files.sparkSession), "path")
 
 

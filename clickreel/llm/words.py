@@ -59,7 +59,7 @@ class Words:
         return np.repeat(np.arange(len(counts)), counts)
 
     def spellings(self, firsts: np.ndarray | slice = slice(None)) -> pa.Array:
-        """Each word in UTF-32; or, from each word in ``firsts``, all up to the next run together."""
+        """Each word in UTF-32; or each of ``firsts`` run together with all before the next."""
         lengths = self.stops - self.starts
         offsets = np.append((np.cumsum(lengths) - lengths)[firsts], len(self.letters))
         buffers = [None, pa.py_buffer(offsets * _CODE_BYTES), pa.py_buffer(self.letters)]
@@ -114,7 +114,7 @@ class FramedWords:
 
 
 def _scramble(codes: np.ndarray, place: int, bits: int) -> np.ndarray:
-    """Spread codes over ``bits`` bits, differently for each place, with MurmurHash3's multipliers."""
+    """Spread codes over ``bits`` bits, differently for each place, by MurmurHash3's multipliers."""
     mixed = (codes + np.uint32((place + 1) << 21)) * np.uint32(0x85EBCA6B)
     mixed ^= mixed >> np.uint32(13)
     return (mixed * np.uint32(0xC2B2AE35)) >> np.uint32(32 - bits)

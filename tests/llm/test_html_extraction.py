@@ -19,7 +19,7 @@ from clickreel.llm.html_extraction import (
 from clickreel.llm.html_layouts import labelled_pages
 from tests.support import rows
 
-PROSE = " ".join(["The river rose through the night and by morning the lower town was flooded."] * 3)
+PROSE = " ".join(["The river rose through the night and by morning the town was flooded."] * 3)
 NOISE = " ".join(["Readers have plenty to say about this and none of it is part of the story."] * 6)
 MENU = "<ul>" + "<li><a href='/x'>Section</a>" * 5 + "</ul>"
 BODY = f"<h1>Flood</h1><p>{PROSE}</p><p>{PROSE} Again.</p>"
@@ -61,7 +61,7 @@ def test_only_the_article_is_kept(tree, page):
         ("a<script>var t = '</p><p>x';</script><style>p{}</style><!-- <p>c -->b", "ab"),
         ("one<br>line<br> <br/>two", "one line\ntwo"),
         ("<ul><li>x<li><a href=y>only a link</a></ul></div></span>z", "x\nonly a link\nz"),
-        ("<pre>x = 1 <span class=comment># one</span></pre><svg><text>t</text></svg>", "x = 1 # one"),
+        ("<pre>x <span class=comment># one</span></pre><svg><text>t</text></svg>", "x # one"),
         ("cut off <a href='x", "cut off"),
     ],
 )
@@ -70,7 +70,7 @@ def test_blocks_are_decoded_and_tidied(tree, markup, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <!-- p a nav script = ' & &# 9999999999 ; x /".split() + [" "])))
+@given(st.lists(st.sampled_from("<,>,</,<!--,p,a,nav,script,=,',&,&#,99999999,;,x,/, ".split(","))))
 def test_any_markup_gives_trimmed_blocks(tree, pieces):
     (text,) = main_texts(["".join(pieces)], tree)
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -78,7 +78,7 @@ def test_any_markup_gives_trimmed_blocks(tree, pieces):
 
 def test_the_tree_labels_fresh_fillings_of_its_layouts(tree):
     pages, wanted = zip(*labelled_pages(seed=7))
-    lines = [{line for text in texts for line in text.split("\n")} for texts in (wanted, main_texts(pages, tree))]
+    lines = [set("\n".join(texts).split("\n")) for texts in (wanted, main_texts(pages, tree))]
     assert len(lines[0] & lines[1]) > 0.96 * len(lines[0] | lines[1])
 
 
@@ -98,7 +98,8 @@ def test_a_tree_can_be_trained_on_one_s_own_pages(frame):
 
 def test_odd_rows_and_empty_tables(frame, with_clashes):
     pages = [None, "", f"<nav>{MENU}</nav>", BODY, BODY, "<article>" + "<div><b>deep" * 30_000]
-    table = with_clashes(frame([(n, h, "stale") for n, h in enumerate(pages)], "n int, html string, text string"))
+    numbered = [(n, page, "stale") for n, page in enumerate(pages)]
+    table = with_clashes(frame(numbered, "n int, html string, text string"))
     expected = ["", "", "", WANTED, WANTED, "\n".join(["deep"] * 30_000)]
     assert rows(extract_main_text(table), "n", "text") == list(enumerate(expected))
     assert rows(extract_main_text(table.limit(0))) == []
@@ -110,5 +111,6 @@ def test_the_report_gives_each_supplied_page_s_article(spark, corpus_dir, suppli
         plain = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, plain))
 
-    expected = [(n, article(page), len(article(page))) for n, page in supplied("pages", "html").items()]
-    assert rows(queries.page_main_texts(spark, corpus_dir), "page_id", "text", "n_chars") == sorted(expected)
+    articles = {n: article(page) for n, page in supplied("pages", "html").items()}
+    expected = [(n, text, len(text)) for n, text in sorted(articles.items())]
+    assert rows(queries.page_main_texts(spark, corpus_dir).drop("url")) == expected

@@ -66,7 +66,7 @@ def test_odd_texts(model, docs, with_clashes):
 
 @pytest.mark.parametrize(
     ("examples", "expected"),
-    [([], "und"), ([(None, "en"), ("42", "en"), ("abc", None)], "und"), ([("abc", "xx")] * 2, "xx")],
+    [([], "und"), ([(None, "en"), ("42", "en"), ("a", None)], "und"), ([("abc", "xx")] * 2, "xx")],
     ids=["no rows", "nothing usable", "one language"],
 )
 def test_training_on_next_to_nothing(frame, with_clashes, examples, expected):
@@ -75,7 +75,8 @@ def test_training_on_next_to_nothing(frame, with_clashes, examples, expected):
 
 
 def test_the_report_is_accurate_on_held_out_documents(spark, corpus_dir, supplied):
-    langs, report = supplied("documents", "lang"), queries.document_languages(spark, corpus_dir).collect()
+    langs = supplied("documents", "lang")
+    report = queries.document_languages(spark, corpus_dir).collect()
     assert {row.doc_id: row.held_out for row in report} == {
         n: zlib.crc32(str(n).encode()) % 5 == 0 for n in langs
     }

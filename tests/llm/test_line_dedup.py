@@ -38,7 +38,9 @@ def test_variants_meet_exactly_within_the_bound(one, other, bound):
         return [(set(keys.tolist()), *rest) for keys, *rest in Neighbourhoods(bound).of(line)]
 
     theirs = variants(other)
-    meet = any(a & b and closed <= spare for a, _, spare in variants(one) for b, closed, _ in theirs)
+    meet = any(
+        a & b and closed <= spare for a, _, spare in variants(one) for b, closed, _ in theirs
+    )
     assert meet == within_edits(one, other, bound) == (levenshtein(one, other) <= bound)
 
 

@@ -75,7 +75,7 @@ def test_contradictory_margins_end_with_a_warning_and_favour_the_last(frame, cap
 
 
 def test_odd_rows_and_empty_tables(frame, either_join):
-    odd = [(None, None, None, None), (1, "", "", "en"), (1, "", "", "en"), (2, "x " * 10**5, "a", None)]
+    odd = [(None, None, None, None), *[(1, "", "", "en")] * 2, (2, "x " * 100_000, "a", None)]
     everything = Mixture({"source": Margin("source"), "topic": Margin(topic_of())}, token_share=1)
     assert rows(mix(frame(odd, SCHEMA), everything)) == rows(frame(odd, SCHEMA))
     assert rows(mix(frame([], SCHEMA), everything)) == []

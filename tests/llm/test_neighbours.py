@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from clickreel.llm import queries
 from clickreel.llm.graph_partition import balanced_parts, nearest_rows
@@ -66,7 +65,8 @@ def test_equal_vectors_spread_over_tiles_and_tie_to_smaller_ids(frame):
     vectors = clustered(1_500)
     vectors[::3] = vectors[0]
     table = frame(list(enumerate(vectors.tolist())), VECTORS)
-    found = build_index(table, IndexOptions(tile_rows=64)).search(table.where("vec_id IN (3, 900)"), 3)
+    index = build_index(table, IndexOptions(tile_rows=64))
+    found = index.search(table.where("vec_id IN (3, 900)"), 3)
     assert [n for *_, n in rows(found, "query_id", "rank", "vec_id")] == [0, 6, 9, 0, 3, 6]
 
 
@@ -85,6 +85,7 @@ def test_empty_tables(frame):
 
 
 def test_the_report_reaches_its_recall_on_the_supplied_embeddings(spark, corpus_dir, supplied):
-    vectors = np.array([vector for _, vector in sorted(supplied("embeddings", "embedding").items())])
+    embeddings = supplied("embeddings", "embedding")
+    vectors = np.array([embeddings[n] for n in range(len(embeddings))])
     found = rows(queries.nearest_embeddings(spark, corpus_dir))
     assert recall(found, vectors, range(0, len(vectors), 50)) >= 0.9

@@ -17,7 +17,8 @@ def dataset(frame, tmp_path):
     def write(documents, labels, benchmark):
         frame(documents, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
         frame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-        frame(benchmark, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        items = frame(benchmark, "item_id bigint, text string")
+        items.write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
 
     return write

@@ -106,7 +106,7 @@ def test_exactly_one_row_of_a_class_stays(docs, with_clashes, either_join):
     assert kept.columns == given.columns
     assert rows(kept, "doc_id", "text", "key") == [
         (*row, "mine")
-        for row in [(5, "a b c"), (5, "other"), (8, ""), (None, "also nameless"), (None, "nameless")]
+        for row in [ODD[0], (5, "other"), (8, ""), (None, "also nameless"), (None, "nameless")]
     ]
 
 

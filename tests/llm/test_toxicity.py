@@ -32,7 +32,8 @@ def sentence(rng, toxic):
 def model(frame):
     rng = random.Random(1)
     labels = [int(n % 4 == 0) for n in range(400)]
-    return train_toxicity_model(frame([(sentence(rng, label), label) for label in labels], LABELLED))
+    examples = [(sentence(rng, label), label) for label in labels]
+    return train_toxicity_model(frame(examples, LABELLED))
 
 
 def plain_kernel(one, other):
@@ -59,19 +60,20 @@ def test_the_kernel_equals_enumerating_subsequences():
 def test_with_every_word_a_landmark_the_machine_meets_its_margins():
     words, signs = spell(INSULTS + HARMLESS), np.repeat([1, -1], [len(INSULTS), len(HARMLESS)])
     margins = KernelMachine.fit(words, signs, np.full(len(signs), 1e4), words).margins(words)
-    assert (margins[signs > 0] > 0.99).all() and (margins[signs < 0] == string_kernel.LOWEST_MARGIN).all()
+    assert (margins[signs > 0] > 0.99).all()
+    assert (margins[signs < 0] == string_kernel.LOWEST_MARGIN).all()
 
 
 @pytest.mark.parametrize(
     "insult",
-    ["halfwit", "HALFWIT!!", "h a l f w i t", "b.l.o.c.k.h.e.a.d", "scoun-drel", "nincoompoop", "scouxndrel"],
+    "halfwit,HALFWIT!,h a l f w i t,b.l.o.c.k.h.e.a.d,scoun-drel,nincoompoop,scouxndrel".split(","),
 )
 def test_disguised_insults_are_caught(model, insult):
     assert model.score_texts([f"what a quiet {insult} you are"])[0] >= THRESHOLD
 
 
 def test_words_that_only_resemble_insults_pass(model):
-    assert model.score_texts(["half the block with a sound income", "unseen vocabulary"]).max() < 0.3
+    assert model.score_texts(["half the block with a sound income", "unseen words"]).max() < 0.3
 
 
 def test_sentences_get_labels_from_their_documents():
@@ -86,8 +88,9 @@ def test_sentences_get_labels_from_their_documents():
 
 def test_the_end_of_a_very_long_text_counts_and_odd_rows_stay(model, docs, with_clashes):
     long = "good morning my friend " * 100_000
-    clean = [(1, None), (2, ""), (3, "?!"), (4, long), (5, "z" * 100_000), (None, "fine"), (None, "fine")]
-    kept = drop_toxic(with_clashes(docs([*clean, (6, long + "halfwit"), (None, "blockhead")])), model)
+    clean = [(1, None), (2, ""), (3, "?!"), (4, long), (5, "z" * 100_000), *[(None, "fine")] * 2]
+    toxic = [(6, long + "halfwit"), (None, "blockhead")]
+    kept = drop_toxic(with_clashes(docs(clean + toxic)), model)
     assert rows(kept) == rows(with_clashes(docs(clean)))
 
 
@@ -102,7 +105,8 @@ def test_without_both_labels_everything_scores_zero(frame, examples):
 
 
 def test_the_report_separates_held_out_documents(spark, corpus_dir, supplied):
-    labels, report = supplied("labels", "toxic"), queries.document_toxicity(spark, corpus_dir).collect()
+    labels = supplied("labels", "toxic")
+    report = queries.document_toxicity(spark, corpus_dir).collect()
     assert {row.doc_id: row.held_out for row in report} == {
         n: zlib.crc32(str(n).encode()) % 3 == 1 for n in supplied("documents", "text")
     }

@@ -55,7 +55,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a file of pairs with the store's model and export the predictions."""
     store, lines = filled_store(spark, args), read_lines(spark, args.pairs)
-    store.refresh(films.score_pairs, RatingModel.load(store), lines, not args.item_first, args.format)
+    model = RatingModel.load(store)
+    store.refresh(films.score_pairs, model, lines, not args.item_first, args.format)
     export, unscored = store.note(films.PREDICTION_EXPORT), store.note("unscored_pairs")
     log.info("predictions are in %s; %d pairs have an unknown id", export, unscored)
 
@@ -115,7 +116,8 @@ def register(commands: Commands) -> None:
     command.add_argument("question", choices=QUESTIONS, metavar="question", help="%(choices)s")
     command.add_argument("--person", help="limit the answer to the people of this name")
 
-    asked = commands.add(films_without, _graph, out_option).add_mutually_exclusive_group(required=True)
+    command = commands.add(films_without, _graph, out_option)
+    asked = command.add_mutually_exclusive_group(required=True)
     asked.add_argument("--actors", nargs=2, metavar=("ACTOR", "EXCLUDED"))
     asked.add_argument("--requests", help="CSV file of request id, actor and excluded actor")
 

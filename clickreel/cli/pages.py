@@ -70,7 +70,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Fold old periods into the hourly archive, and print the folders that can now be deleted."""
     retention_ms, windows = round(args.retention * HOUR_MS), Windows(args.window, args.slide)
-    _print(retention.expire_history(filled_store(spark, args), retention_ms, windows, args.lookback))
+    store = filled_store(spark, args)
+    _print(retention.expire_history(store, retention_ms, windows, args.lookback))
 
 
 def erase_clients(spark: SparkSession, args: Namespace) -> None:

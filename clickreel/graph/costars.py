@@ -134,7 +134,8 @@ def answer_name_requests(graph: FilmGraph, requests: DataFrame) -> DataFrame:
     actors = matching(graph.people.toDF("actor_id", "actor_name"), graph.acts_in(), "actor_id")
     actors, names = materialize(actors), ["actor_name", "excluded_name"]
     questions = lookup(requests.select(names).distinct(), actors, "actor_name")
-    pairs = materialize(lookup(questions, actors.toDF("excluded_id", "excluded_name"), "excluded_name"))
+    excluded = actors.toDF("excluded_id", "excluded_name")
+    pairs = materialize(lookup(questions, excluded, "excluded_name"))
     answers = lookup(movies_without_actor(graph, pairs), pairs, ["actor_id", "excluded_id"])
     return lookup(requests, answers, names).select(
         "request_id", "actor_id", "excluded_id", "movie_id", "title"

@@ -165,7 +165,8 @@ def spanning_times(times: DataFrame) -> Column:
     """A filter that Parquet can apply and all these ``ts_text`` pass: a range per spelt hour."""
     hours = times.groupBy(F.substring_index("ts_text", ":", 1))
     ranges = hours.agg(F.min("ts_text"), F.max("ts_text")).collect()
-    return reduce(or_, [F.col("ts_text").between(low, high) for _, low, high in ranges], F.lit(False))
+    within = [F.col("ts_text").between(low, high) for _, low, high in ranges]
+    return reduce(or_, within, F.lit(False))
 
 
 def recommend_from_views(

@@ -136,7 +136,8 @@ def _withdraw(commit: Commit, entries: DataFrame) -> None:
         return
     entries = materialize(entries)
     counts, periods = materialize(_as_published(commit, entries)), entries.select("period_ms")
-    sharing = matching(commit.read(PUBLICATIONS), periods, "period_ms").join(entries, _WINDOW, "anti")
+    others = commit.read(PUBLICATIONS).join(entries, _WINDOW, "anti")
+    sharing = matching(others, periods, "period_ms")
     taken = counts.withColumn("visits", -F.col("visits"))
     commit.rewrite(
         CLIENT_VISITS, periods, lambda rows: merge_visit_counts(rows, taken).where("visits > 0")
@@ -153,7 +154,8 @@ def forget_periods(commit: Commit, periods: DataFrame) -> None:
     entries = materialize(matching(commit.read(PUBLICATIONS), periods, "period_ms"))
 
     def unpublished(counts: DataFrame) -> DataFrame:
-        return lookup(counts, entries, _WINDOW, "left").where("batch_no > coalesce(last_batch_no, 0)")
+        logged = lookup(counts, entries, _WINDOW, "left")
+        return logged.where("batch_no > coalesce(last_batch_no, 0)")
 
     commit.rewrite(WINDOW_COUNTS, entries.select(_WINDOW), unpublished)
     commit.retract(PUBLICATIONS, entries.select(_WINDOW))

@@ -89,7 +89,8 @@ def _erase(commit: Commit, clients: DataFrame) -> None:
 
     touched = seen.select("period_ms")
     remaining = [commit.read(table, keys=touched) for table in (CLIENT_VISITS, PAGE_POPULARITY)]
-    commit.retract(PERIODS, materialize(touched.subtract(union_all(*remaining).select("period_ms"))))
+    emptied = touched.subtract(union_all(*remaining).select("period_ms"))
+    commit.retract(PERIODS, materialize(emptied))
 
 
 def _remove_clients(commit: Commit, table: Table, clients: DataFrame) -> None:

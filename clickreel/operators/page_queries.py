@@ -66,7 +66,8 @@ def _requested_lists(requests: DataFrame, page_popularity: DataFrame) -> DataFra
     """
     group = ["period_ms", "topic"]
     asked = materialize(requests.select(_LIST_KEY).distinct())
-    ranked = top_of_each(page_popularity, asked.groupBy(group).agg(F.max("n").alias("k")), _most_visited())
+    longest = asked.groupBy(group).agg(F.max("n").alias("k"))
+    ranked = top_of_each(page_popularity, longest, _most_visited())
     places = ranked.withColumn("digits", F.length(F.bin("place")))
     lists = asked.withColumn("digits", F.explode(F.sequence(F.lit(1), F.length(F.bin("n")))))
     met = lookup(splittable(places), lists, [*group, "digits"])

@@ -37,7 +37,8 @@ def top_of_each(rows: DataFrame, limits: DataFrame, order: Order) -> DataFrame:
     short, long = limits.agg(F.max(F.when(is_short, k)), F.max(F.when(~is_short, k))).first()
     ranked = top_k(lookup(rows, limits.where(is_short), group), group, order, short or 1)
     if long:
-        ranked = ranked.unionByName(top_k(lookup(rows, limits.where(~is_short), group), group, order, long))
+        in_long_lists = lookup(rows, limits.where(~is_short), group)
+        ranked = ranked.unionByName(top_k(in_long_lists, group, order, long))
     return ranked.where(F.col("place") <= k).drop("k")
 
 

@@ -90,7 +90,8 @@ def query_loaded_graph(spark: SparkSession, data_dir: str, out: str | None = Non
         grouped = stored_answer(store, question).groupBy(*map(F.expr, keys))
         answers[question] = grouped.agg(F.expr(matches).alias("matches"))
     stacked = union_all(*[rows.withColumn("question", F.lit(n)) for n, rows in answers.items()])
-    return stacked.select("question", "person_id", "user_id", "movie_id", "title", "stars", "matches")
+    columns = ("question", "person_id", "user_id", "movie_id", "title", "stars", "matches")
+    return stacked.select(*columns)
 
 
 def director_fans(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:

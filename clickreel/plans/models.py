@@ -69,7 +69,8 @@ def film_ratings_batch(spark: SparkSession, data_dir: str, out: str | None = Non
     names = ("catalog_lines", "canonical_lines", "rating_lines", "pair_lines")
     files = in_parallel(spark, *[partial(inputs.text_file, spark, data_dir, n) for n in names])
     graph = inputs.graph(spark, data_dir)
-    return run_film_batch(inputs.store(spark, data_dir, out), FilmInputs(*files, graph.movies, graph.rated))
+    store = inputs.store(spark, data_dir, out)
+    return run_film_batch(store, FilmInputs(*files, graph.movies, graph.rated))
 
 
 def train_rating_model(
@@ -87,7 +88,8 @@ def train_rating_model(
 
 def evaluate_rating_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The model's error on training and held-out ratings, beside that of a constant."""
-    return evaluation.evaluate_model(*fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir))
+    trained = fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir)
+    return evaluation.evaluate_model(*trained)
 
 
 def compare_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -143,7 +145,8 @@ def user_reports_from_saved_model(
         store.apply("model", films.train_model)
 
     def reconcile() -> None:
-        store.apply("titles", films.reconcile_titles, lines("catalog_lines"), lines("canonical_lines"))
+        catalog, canonical = lines("catalog_lines"), lines("canonical_lines")
+        store.apply("titles", films.reconcile_titles, catalog, canonical)
 
     in_parallel(spark, train, reconcile)
     reports = Store(spark, f"{store.root}/{films.USER_REPORTS}")
@@ -168,14 +171,16 @@ def approx_film_recommendations(
 
 def film_target_audience(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """For every film, the ten users who have not rated it and would like it most."""
-    return lists.target_audience(*fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir))
+    trained = fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir)
+    return lists.target_audience(*trained)
 
 
 def similar_films_by_factors(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """For every film, ten films that the model places closest to it."""
-    return lists.similar_items(fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir).model)
+    trained = fit_on_training_rows(inputs.store(spark, data_dir, out), data_dir)
+    return lists.similar_items(trained.model)
 
 
 def user_taste_segments(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -187,13 +187,15 @@ def merge_visit_counts(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def upsert_page_summaries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the summary deliveries in order, so that a corrected count replaces the old one."""
-    store = _apply_summary_deliveries(inputs.store(spark, data_dir, out), data_dir, page_tables.upsert_summaries)
+    store = inputs.store(spark, data_dir, out)
+    _apply_summary_deliveries(store, data_dir, page_tables.upsert_summaries)
     return store.read(page_tables.LATEST_SUMMARIES).select(*PAGE_KEY, "visits", "file_id")
 
 
 def register_periods(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Index the periods of the summary deliveries, and mark the three newest."""
-    store = _apply_summary_deliveries(inputs.store(spark, data_dir, out), data_dir, page_tables.add_periods)
+    store = inputs.store(spark, data_dir, out)
+    _apply_summary_deliveries(store, data_dir, page_tables.add_periods)
     return page_counts.rank_periods(store.read(PERIODS))
 
 
@@ -223,7 +225,7 @@ def _delivered_files(store: Store, data_dir: str, table: str) -> Feed:
 
 def _apply_summary_deliveries(
     store: Store, data_dir: str, load: Callable[[Commit, DataFrame], None]
-) -> Store:
+) -> None:
     """One commit per delivery, in order."""
 
     def lay_out(records: DataFrame, path: str) -> None:
@@ -233,4 +235,3 @@ def _apply_summary_deliveries(
     feed = Feed(store, load.__name__, records, lay_out)
     summaries = accepted(check_summaries(feed.stream(SCHEMAS["page_summaries"])))
     replay(store, [feed], StreamJob(load.__name__, summaries, load))
-    return store

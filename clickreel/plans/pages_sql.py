@@ -65,7 +65,8 @@ expired AS (
 )
 SELECT * FROM ({STACKED_TABLES}) ANTI JOIN expired USING (period_ms)
 UNION ALL
-SELECT 'hourly_visits', client_id, {floored("period_ms", 3_600_000)}, topic, page, sum(visits)::BIGINT
+SELECT 'hourly_visits', client_id, {floored("period_ms", 3_600_000)}, topic, page,
+    sum(visits)::BIGINT
 FROM client_visits SEMI JOIN expired USING (period_ms) WHERE period_ms % 120000 = 0 GROUP BY ALL"""
 
 COUNT_UNIQUE_VISITORS = f"""WITH {COUNTERS}

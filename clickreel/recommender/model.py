@@ -164,14 +164,18 @@ def fit(indexed: IndexedRatings, settings: AlsSettings = DEFAULT_SETTINGS) -> Ra
     fitted = _alternate(indexed, settings)
     user_factors = users.with_factors(fitted.userFactors, rank)
     item_factors = items.with_factors(fitted.itemFactors, rank)
-    item_factors = _solve_copied(indexed.ratings, items, item_factors, users, user_factors, settings)
-    user_factors = _solve_copied(indexed.ratings, users, user_factors, items, item_factors, settings)
+    solve_copied = partial(_solve_copied, indexed.ratings, settings=settings)
+    item_factors = solve_copied(items, item_factors, users, user_factors)
+    user_factors = solve_copied(users, user_factors, items, item_factors)
     return RatingModel(user_factors, item_factors, rank)
 
 
 def _alternate(indexed: IndexedRatings, settings: AlsSettings) -> ALSModel:
-    count, cores = indexed.users.rating_count, indexed.ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(min(cores, math.ceil(count / _MIN_BLOCK_RATINGS)), math.ceil(count / _MAX_BLOCK_RATINGS))
+    count = indexed.users.rating_count
+    cores = indexed.ratings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(
+        min(cores, math.ceil(count / _MIN_BLOCK_RATINGS)), math.ceil(count / _MAX_BLOCK_RATINGS)
+    )
     als = ALS(
         userCol=indexed.users.name,
         itemCol=indexed.items.name,

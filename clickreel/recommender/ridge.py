@@ -48,7 +48,7 @@ def implicit_least_squares(
     regularisation: float,
     confidence: float,
 ) -> DataFrame:
-    """Like `least_squares` for positive implicit feedback, where all of ``others`` count as unliked.
+    """Like `least_squares` for positive implicit feedback, where all ``others`` count as unliked.
 
     A rating adds its confidence on top of that background, towards a preference of 1.
     """
@@ -76,7 +76,9 @@ def _symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
     return matrices
 
 
-def _solver(rank: int, regularisation: float, background: np.ndarray | float) -> Callable[..., Column]:
+def _solver(
+    rank: int, regularisation: float, background: np.ndarray | float
+) -> Callable[..., Column]:
     @F.arrow_udf("factors array<float>, fit_rmse double")
     def solve(sums: pa.Array, counts: pa.Array) -> pa.Array:
         rows = counts.to_numpy()[:, None, None]

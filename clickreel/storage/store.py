@@ -108,7 +108,8 @@ class Snapshot:
         parts = [part for part in self.parts if part.table == table.name]
         if parts and keys is not None and (time := table.time_column) in keys.columns:
             keys = keys if span is None else keys.where(F.col(time).between(*span))
-            buckets, *span = keys.agg(F.collect_set(table.bucket()), F.min(time), F.max(time)).first()
+            extent = keys.agg(F.collect_set(table.bucket()), F.min(time), F.max(time))
+            buckets, *span = extent.first()
             buckets = set(buckets)
             return [part for part in parts if part.bucket in buckets], tuple(span)
         if span is not None:
@@ -168,7 +169,7 @@ class Store:
         given: object = None,
         **kwargs: Any,
     ) -> bool:
-        """Call ``write(commit, *args, **kwargs)`` and publish what it wrote, once per load and batch.
+        """Call ``write(commit, *args, **kwargs)`` and publish the result, once per load and batch.
 
         A retry returns False without calling it. It must have the same source and the same plain
         arguments, or `ChangedLoadError` is raised. DataFrames are taken to follow from the source;
@@ -219,7 +220,7 @@ class Store:
         for table in tables:
             for write in Folder(self.spark, f"{self.root}/{table.name}").names():
                 path = f"{self.root}/{table.name}/{write}"
-                obsolete = [part for part in _part_paths(self.spark, table, path) if part not in current]
+                obsolete = set(_part_paths(self.spark, table, path)) - current
                 if path not in self._own_folders:
                     left += obsolete
                     continue

@@ -63,8 +63,9 @@ def in_arrival_order(job: StreamJob, messages: DataFrame, tolerance: Tolerance)
 
     def write(commit: Commit, batch: DataFrame) -> None:
         seen = Observation()
-        watched = batch.observe(seen, F.min(arrival).alias("oldest"), F.max(arrival).alias("newest"))
-        output = materialize(watched.where(arrival.isNull()).select(job.stream.columns), commit.spark)
+        extremes = F.min(arrival).alias("oldest"), F.max(arrival).alias("newest")
+        output = batch.observe(seen, *extremes).where(arrival.isNull()).select(job.stream.columns)
+        output = materialize(output, commit.spark)
         if (oldest := seen.get["oldest"]) is not None:
             before = commit.store.note(note, oldest)
             if before - oldest >= tolerance.disorder_seconds * SECOND_MS:

@@ -139,14 +139,19 @@ def decode_to_table(messages: DataFrame) -> StreamJob:
 
 
 def keep_window_visits(
-    messages: DataFrame, windows: Windows = DEFAULT_WINDOWS, tolerance: Tolerance = DEFAULT_TOLERANCE
+    messages: DataFrame,
+    windows: Windows = DEFAULT_WINDOWS,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
 ) -> StreamJob:
     """Append closed event-time windows to `WINDOW_VISITS`, and count the messages dropped."""
-    return _by_event_time(messages, windowed.stream_client_visits, WINDOW_VISITS, windows, tolerance)
+    aggregate = windowed.stream_client_visits
+    return _by_event_time(messages, aggregate, WINDOW_VISITS, windows, tolerance)
 
 
 def keep_window_visitors(
-    messages: DataFrame, windows: Windows = DEFAULT_WINDOWS, tolerance: Tolerance = DEFAULT_TOLERANCE
+    messages: DataFrame,
+    windows: Windows = DEFAULT_WINDOWS,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
 ) -> StreamJob:
     """Append closed event-time windows to `WINDOW_VISITORS`, and count the messages dropped."""
     aggregate = windowed.stream_unique_visitors
@@ -174,7 +179,9 @@ def _by_event_time(
 
 
 def keep_estimated_visitors(
-    messages: DataFrame, windows: Windows = DEFAULT_WINDOWS, tolerance: Tolerance = DEFAULT_TOLERANCE
+    messages: DataFrame,
+    windows: Windows = DEFAULT_WINDOWS,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
 ) -> StreamJob:
     """Append closed arrival windows to `ESTIMATED_VISITORS`."""
     views = windowed.views_by_arrival(messages, tolerance)

@@ -74,7 +74,8 @@ def answer_live(
         F.timestamp_millis(F.lit(END_OF_FEED_MS - 365 * DAY_MS)).alias("time"),
         F.lit("end").alias("dropped"),
     )
-    visits = stream_client_visits(union_all(views_by_arrival(messages, tolerance), last_window), windows)
+    views = union_all(views_by_arrival(messages, tolerance), last_window)
+    visits = stream_client_visits(views, windows)
     questions = (
         valid_requests(requests, "recommendations")
         .withColumn("as_of_ms", F.unix_millis("requested_at") - windows.size_ms)

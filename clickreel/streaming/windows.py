@@ -47,7 +47,8 @@ DEFAULT_TOLERANCE = Tolerance()
 
 def views_by_arrival(messages: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """All valid views, with their arrival as the watermarked ``time``; none is late."""
-    timed = check_messages(messages).withColumnsRenamed({"arrival_time": "time", "reason": "dropped"})
+    names = {"arrival_time": "time", "reason": "dropped"}
+    timed = check_messages(messages).withColumnsRenamed(names)
     return _without_dropped(timed.withWatermark("time", f"{tolerance.disorder_seconds} seconds"))
 
 

@@ -117,7 +117,8 @@ def test_maintenance_names_the_obsolete_folders_of_earlier_runs(command, folder,
     command("erase-clients", "--client", "A", "nobody")
     assert rows(store.read(retention.HOURLY_VISITS)) == [("B", ms(0), "news", "x", 1)]
     obsolete = capsys.readouterr().out.split()
-    files = [f for f in Path(store.root).glob("*_visits/**/*.parquet") if str(f.parent) not in obsolete]
+    files = Path(store.root).glob("*_visits/**/*.parquet")
+    files = [file for file in files if str(file.parent) not in obsolete]
     assert {client for file in files for client in pq.read_table(file)[0].to_pylist()} == {"B"}
 
 
@@ -184,7 +185,8 @@ def test_films_of_one_named_actor_without_another(spark, tmp_path):
             "credits": [(*credit, "ACTS_IN") for credit in credits] + [(4, 10, "DIRECTED")],
         },
     )
-    (tmp_path / "asked.csv").write_text('0,Ana,"Bo, Jr."\n1,Ana,Only directs\n2,Ana,Ana\n3,ana,Ana\n')
+    asked = ['0,Ana,"Bo, Jr."', "1,Ana,Only directs", "2,Ana,Ana", "3,ana,Ana"]
+    (tmp_path / "asked.csv").write_text("\n".join(asked))
     for how in (["--actors", "Ana", "Bo, Jr."], ["--requests", f"{tmp_path}/asked.csv"]):
         cli.main(["films-without", "--graph", graph, *how, "--out", f"{tmp_path}/{how[0]}"], spark)
         assert table_rows(pq.read_table(tmp_path / how[0])) == [

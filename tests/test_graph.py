@@ -116,7 +116,7 @@ def test_one_large_cast_is_paired_by_many_tasks(spark):
 
 
 def test_a_named_actor_s_costars_are_never_paired_with_each_other(spark, build):
-    """Pairing these six casts would take fifteen thousand million rows even with three set aside."""
+    """Pairing these six casts would take fifteen thousand million rows, with three set aside."""
     crowds = spark.range(600_000).selectExpr("id DIV 6", "id % 6", "'ACTS_IN'")
     small = build([], [], [], people=[(5, "Ana")])
     found = costars.frequent_costars(replace(small, credits=small.credits.union(crowds)), "Ana")

@@ -23,7 +23,8 @@ def view(client, second, page, topic="news"):
 def test_the_backtest_offers_unseen_pages_to_the_next_minute_s_audience(answer):
     seen = [view("a", 10, "x"), view("b", 20, "y"), view("a", 120, "y"), view("c", 179, "z")]
     # The window [0, 120) offers a the page y, which a views, and c both pages, which c does not.
-    assert answer(reports.backtest_page_recommendations, page_views=seen) == [(ms(0), "news", 2, 3, 1)]
+    backtest = answer(reports.backtest_page_recommendations, page_views=seen)
+    assert backtest == [(ms(0), "news", 2, 3, 1)]
 
 
 def test_a_page_trends_only_while_it_gains_visitors(answer):
@@ -37,7 +38,8 @@ def test_a_page_trends_only_while_it_gains_visitors(answer):
 
 
 def test_a_client_counts_once_in_every_subtotal(answer):
-    seen = [view("a", 0, "x"), view("a", 1, "x", "sport"), view("a", 3_600, "x"), view("b", 3_600, "y")]
+    seen = [view("a", 0, "x"), view("a", 1, "x", "sport")]
+    seen += [view("a", 3_600, "x"), view("b", 3_600, "y")]
     assert answer(reports.topic_audience_rollup, page_views=seen) == [
         ("all", None, None, 4, 2, 3),
         ("hour", ms(0), None, 2, 1, 2),

@@ -106,7 +106,8 @@ def test_the_newest_time_texts_filter_the_scan(spark, frame, data_dirs):
     texts = ["2024-03-01T02:58:10", "2024-03-01T02:59:59", "2024-3-1T2:58:7"]
     newest = page_tables.spanning_times(frame([(text,) for text in texts], "ts_text string"))
     records = read_table(spark, data_dirs["sf0.001"], "page_views")
-    assert "PushedFilters: [Or(And(GreaterThanOrEqual(ts_text" in executed_plan(records.where(newest))
+    plan = executed_plan(records.where(newest))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(ts_text" in plan
     assert 0 < records.where(newest).count() < records.count() / 5
 
 
@@ -121,7 +122,8 @@ def test_a_used_folder_gives_the_fresh_answer_or_a_clear_error(spark, data_dirs,
     assert split[0] == split[1]
     with pytest.raises(ChangedLoadError):
         films.split_ratings(spark, str(tmp_path), store.root, weights=(0.5, 0.5))
-    shutil.copyfile(f"{data_dirs['sf0.01']}/rating_lines.parquet", tmp_path / "rating_lines.parquet")
+    larger = data_dirs["sf0.01"]
+    shutil.copyfile(f"{larger}/rating_lines.parquet", tmp_path / "rating_lines.parquet")
     with pytest.raises(ChangedLoadError):
         films.split_ratings(spark, str(tmp_path), store.root)
 

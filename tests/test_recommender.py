@@ -68,7 +68,7 @@ def test_a_hot_item_is_spread_over_several_indices_without_losing_a_rating(frame
 
 
 @pytest.mark.parametrize("confidence", [None, 10.0], ids=["explicit", "implicit"])
-def test_an_id_with_copies_solves_the_normal_equations_of_all_its_ratings(frame, planted, confidence):
+def test_an_id_with_copies_solves_its_whole_normal_equations(frame, planted, confidence):
     train = planted.drop("split_name").union(frame([(0, 0, 3.0)] * 5_000, RATINGS))
     indexed = index_ratings(train, max_ratings=500)
     for number in ("user_index", "item_index"):
@@ -83,7 +83,8 @@ def test_an_id_with_copies_solves_the_normal_equations_of_all_its_ratings(frame,
         matrix = everything.T @ everything + (x.T * confidence * y) @ x
         target = x.T @ (1 + confidence * y)
     expected = np.linalg.solve(matrix + 0.01 * len(y) * np.eye(3), target)
-    np.testing.assert_allclose(model.users.where("user_id = 0").first().factors, expected, rtol=1e-4)
+    factors = model.users.where("user_id = 0").first().factors
+    np.testing.assert_allclose(factors, expected, rtol=1e-4)
 
 
 def test_large_ratings_are_fitted_as_they_are(planted):

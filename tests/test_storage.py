@@ -47,7 +47,8 @@ def test_loads_merge_and_a_repeated_load_is_skipped(spark, store, add):
 
 def test_a_load_with_other_arguments_or_from_other_input_is_refused(spark, store, add):
     store.apply("monday", add, (1, 1))
-    for source, increment, given in [("", (1, 1000), None), ("other", (1, 1), None), ("", (1, 1), 7)]:
+    changes = [("", (1, 1000), None), ("other", (1, 1), None), ("", (1, 1), 7)]
+    for source, increment, given in changes:
         with pytest.raises(ChangedLoadError, match="monday"):
             Store(spark, store.root, source).apply("monday", add, increment, given=given)
     assert rows(store.read(COUNTERS)) == [(1, 1)]

@@ -162,7 +162,10 @@ def test_messages_in_any_order_end_in_the_same_tables_and_log(spark, data_dirs,
         feed.put(*[tuple(message.values()) for message in portion])
         job.catch_up(store)
     job.tell_time(store, END_OF_FEED_MS)
-    stored = {"stream_views_to_tables": stacked(store), "stream_publish_by_clock": publication_log(store)}
+    stored = {
+        "stream_views_to_tables": stacked(store),
+        "stream_publish_by_clock": publication_log(store),
+    }
     for query, table in stored.items():
         Run(table.toArrow(), "", data_dirs["sf0.001"], store).assert_equals(equivalent_sql()[query])
 
@@ -174,7 +177,7 @@ def test_a_silent_feed_is_published_by_the_real_clock_after_a_restart(spark, fee
     assert rows(store.read(CLIENT_VISITS)) == []
     with ThreadPoolExecutor() as pool:
         live, deadline = pool.submit(job.run, store, 1), time.monotonic() + 120
-        while publication_log(store).count() < 2 and time.monotonic() < deadline and not live.done():
+        while publication_log(store).count() < 2 and time.monotonic() < deadline:
             time.sleep(0.5)
         for query in spark.streams.active:
             query.stop()
@@ -213,7 +216,8 @@ def test_a_batch_opens_no_hour_of_history_that_it_does_not_touch(feed, store, mo
     feed.view(*[(hour + 600, "A", hour + 600, "P") for hour in hours])
     job.catch_up(store)
     monkeypatch.setattr(Snapshot, "locate", locate)
-    feed.view((hours[-1] + 900, "B", hours[-1] + 900, "P"), (hours[-1] + 900, "slow clock", 600, "P"))
+    now = hours[-1] + 900
+    feed.view((now, "B", now, "P"), (now, "slow clock", 600, "P"))
     job.catch_up(store)
     assert ms(hours[-1]) in opened and not opened & {ms(hour) for hour in hours[1:-1]}
 

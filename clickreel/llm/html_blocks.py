@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -18,6 +18,8 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 SILENT_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+# Elements that only change how text looks, and that pages often nest wrongly.
+FORMATTING_TAGS = frozenset("b big em font i s small strike strong tt u".split())
 # Start tags, and the open elements that they close without an end tag.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -89,6 +91,14 @@ class _Context(NamedTuple):
     verbatim: bool = False
 
 
+class _Element(NamedTuple):
+    """An open element, with the stack position of the innermost block at or around it."""
+
+    tag: str
+    context: _Context
+    block: int
+
+
 class Block(NamedTuple):
     """A run of text between block-level tags, decoded and with its white space collapsed."""
 
@@ -138,8 +148,8 @@ class _PageReader:
         self._blocks: list[Block] = []
         self._pieces: list[tuple[str, _Context]] = []
         self._regions: list[_Region] = []
-        self._stack = [("", _Context())]
-        self._open = Counter()
+        self._stack = [_Element("", _Context(), 0)]
+        self._open: dict[str, list[int]] = defaultdict(list)
         self._after_break = False
 
     def read(self, html: str) -> list[Block]:
@@ -165,7 +175,7 @@ class _PageReader:
         return self._blocks
 
     def _text(self, text: str) -> None:
-        context = self._stack[-1][1]
+        context = self._stack[-1].context
         if text and not context.hidden:
             if "&" in text:
                 text = unescape(_OVERLONG_REFERENCE.sub("�", text))
@@ -194,23 +204,26 @@ class _PageReader:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self._close("p")
-            while self._stack[-1][0] in IMPLIED_ENDS.get(tag, ()):
-                self._close(self._stack[-1][0])
+            while self._stack[-1].tag in IMPLIED_ENDS.get(tag, ()):
+                self._close(self._stack[-1].tag)
         if attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
-        self._stack.append((tag, self._inside(tag, attributes)))
-        self._open[tag] += 1
+        block = len(self._stack) if tag in BLOCK_TAGS else self._stack[-1].block
+        self._open[tag].append(len(self._stack))
+        self._stack.append(_Element(tag, self._inside(tag, attributes), block))
 
     def _close(self, tag: str) -> None:
-        while self._open.get(tag):
-            closed, _ = self._stack.pop()
-            self._open[closed] -= 1
-            if closed == tag:
-                return
+        """End the innermost such element and all within it; mere formatting cannot end a block."""
+        if not self._open.get(tag):
+            return
+        position = self._open[tag][-1]
+        if tag not in FORMATTING_TAGS or position > self._stack[-1].block:
+            while len(self._stack) > position:
+                self._open[self._stack.pop().tag].pop()
 
     def _inside(self, tag: str, attribute_text: str) -> _Context:
         """The context within a newly opened element."""
-        region, container, heading, linked, hidden, verbatim = self._stack[-1][1]
+        region, container, heading, linked, hidden, verbatim = self._stack[-1].context
         names = set()
         if attribute_text and tag not in ("html", "body"):
             attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}

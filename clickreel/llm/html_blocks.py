@@ -50,6 +50,7 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "page_link_density",
     "heading",
     "zone",
 )
@@ -124,8 +125,9 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple]]:
     blocks = _PageReader().read(html)
     best = _article_container([block for block in blocks if not block.in_furniture()])
     measures = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
+    linked = sum(block.link_density for block in blocks) / max(1, len(blocks))
     rows = [
-        (*own, *before, *after, bool(block.context.heading), block.zone(best))
+        (*own, *before, *after, linked, bool(block.context.heading), block.zone(best))
         for block, before, own, after in zip(blocks, measures, measures[1:], measures[2:])
     ]
     return [block.text for block in blocks], rows

@@ -30,8 +30,10 @@ BARE_LAYOUTS = (
     "{line}<div>{menu}</div><div>{article}</div><div>{teasers}{line}{menu}</div>{line}",
     "{menu}{article}{menu}",
     "<nav>{menu}</nav>{article}<div class=comments>{talk}</div><footer>{blurb}</footer>",
-    "{article}",
+    "<body>{article}</body>",
 )
+# Nothing but paragraphs, without even a heading.
+PLAIN_LAYOUT = "{article}"
 
 
 def labelled_pages(fillings: int = 16, seed: int = 42) -> list[tuple[str, str]]:
@@ -39,7 +41,7 @@ def labelled_pages(fillings: int = 16, seed: int = 42) -> list[tuple[str, str]]:
     filler = _Filler(Random(seed))
     return [
         filler.page(layout, marked=layout in MARKED_LAYOUTS)
-        for layout in MARKED_LAYOUTS + NAMED_LAYOUTS + BARE_LAYOUTS
+        for layout in (*MARKED_LAYOUTS, *NAMED_LAYOUTS, *BARE_LAYOUTS, PLAIN_LAYOUT)
         for _ in range(fillings)
     ]
 
@@ -51,7 +53,8 @@ class _Filler:
     def page(self, layout: str, marked: bool) -> tuple[str, str]:
         """A marked article may hold anything, even lists of links; an unmarked one is prose."""
         texts = [self._words(1, 12)]
-        blocks = [f"<h1>{texts[0]}</h1>"]
+        title_tag = "p" if layout == PLAIN_LAYOUT else "h1"
+        blocks = [f"<{title_tag}>{texts[0]}</{title_tag}>"]
         for _ in range(self._random.choice((1, 2, 4, 8, 16))):
             texts.append(self._words(*self._random.choice(((1, 4), (5, 20), (20, 60), (40, 150)))))
             share = self._random.choice((0, 0, 0, 0.1, 0.3, 0.7, 1) if marked else (0, 0, 0.1, 0.4))

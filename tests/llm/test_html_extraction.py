@@ -62,6 +62,7 @@ def test_only_the_article_is_kept(tree, page):
         ("one<br>line<br> <br/>two", "one line\ntwo"),
         ("<ul><li>x<li><a href=y>only a link</a></ul></div></span>z", "x\nonly a link\nz"),
         ("<pre>x <span class=comment># one</span></pre><svg><text>t</text></svg>", "x # one"),
+        ("<b>bold<div>block</b> on</div>after", "bold\nblock on\nafter"),
         ("cut off <a href='x", "cut off"),
     ],
 )

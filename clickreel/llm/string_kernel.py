@@ -75,13 +75,17 @@ class KernelMachine:
     def fit(
         cls, words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array
     ) -> KernelMachine:
-        """Separate words of sign 1 from those of sign -1; ``costs`` weigh their squared slacks."""
+        """Separate words of sign 1 from those of sign -1; ``costs`` weigh their squared slacks.
+
+        The origin, where words unlike any landmark lie, counts as a weighty word of sign -1.
+        """
         basis = Subsequences(landmarks)
         spectrum, axes = np.linalg.eigh(basis.kernel(basis))
         usable = spectrum > 1e-5 * spectrum[-1]
         whitening = axes[:, usable] / np.sqrt(spectrum[usable])
         embedded = Subsequences(words).kernel(basis) @ whitening
-        plane = _max_margin(np.column_stack([embedded, np.ones(len(words))]), signs, costs)
+        points = np.column_stack([np.pad(embedded, ((0, 1), (0, 0))), np.ones(len(words) + 1)])
+        plane = _max_margin(points, np.append(signs, -1), np.append(costs, costs.sum()))
         features, rows = np.unique(basis.features, return_inverse=True)
         weights = np.bincount(rows, basis.values * (whitening @ plane[:-1])[basis.words])
         return cls(features, weights, float(plane[-1]))

@@ -24,6 +24,7 @@ from clickreel.session import parallelism
 from clickreel.storage.scratch import materialize
 
 _GRAPH_DEGREE = 10
+_ROWS_PER_PART = 64
 _STEPS, _RATE = 60, 0.05
 _HELD_OUT_SHARE = 8
 _ROUTED_AT_ONCE = 4096
@@ -35,16 +36,16 @@ _FOUND = "query_id long, vec_id long, score double"
 class IndexOptions:
     """How an index is fitted and searched.
 
-    The router is fitted on at most ``sample_rows`` vectors. ``partitions`` defaults to a quarter of
-    the root of the row count, at most one per 32 sampled vectors. A query visits as many partitions
-    as held-out vectors needed to find ``target_recall`` of their neighbours: few for clustered
+    The router is fitted on at most ``sample_rows`` vectors. ``partitions`` defaults to the root of
+    the row count, at most one per 64 of ``sample_rows``. A query visits as many partitions as
+    held-out vectors needed to find ``target_recall`` of their neighbours: few for clustered
     vectors, most for structureless ones. A task compares about ``tile_rows`` vectors with a quarter
     as many queries at a time, however large a partition or a group of equal vectors is.
     """
 
     sample_rows: int = 8192
     partitions: int | None = None
-    target_recall: float = 0.98
+    target_recall: float = 0.96
     tile_rows: int = 4096
     seed: int = 42
 
@@ -148,7 +149,7 @@ def _fit_router(sample: np.ndarray, count: int, options: IndexOptions) -> Router
     """Learn the graph's parts on most of the distinct directions; set the probes on the rest."""
     random = np.random.default_rng(options.seed)
     units = random.permutation(np.unique(_units(sample).astype(np.float32), axis=0))
-    parts = options.partitions or min(round(math.sqrt(count) / 4), len(units) // 32)
+    parts = options.partitions or min(math.isqrt(count), options.sample_rows // _ROWS_PER_PART)
     parts = min(parts, len(units) // _GRAPH_DEGREE)
     if parts < 2:
         return Router(np.zeros((sample.shape[1], 1)), np.zeros(1), probes=1)

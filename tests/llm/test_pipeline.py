@@ -5,6 +5,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from clickreel.llm.mixing import with_draws
+from clickreel.llm.stages import production_mixture
 from clickreel.llm.tables import read_corpus_table
 from clickreel.storage.scratch import materialize
 from tests.support import rows
@@ -47,11 +49,13 @@ def test_each_stage_removes_its_planted_cases_and_no_others(spark, dataset, with
         gone = set(rows(before)) - set(rows(docs, *before.columns))
         assert docs.count() == before.count() - len(gone)
         lost[name] = {row[0] for row in gone}
-    assert 50 < len(lost.pop("mixing")) < 95
-    assert lost == {
+        if name == "mixing":
+            undrawn = with_draws(before, production_mixture()).where("draw.copies = 0")
+    assert lost["mixing"] and lost == {
         "toxicity": toxic,
         "near_duplicates": {300, 301, 303},
         "decontamination": {1},
+        "mixing": {doc_id for (doc_id,) in rows(undrawn, "doc_id")},
         "sharding": set(),
     }
 

@@ -103,14 +103,15 @@ def director_fan_suggestions(graph: FilmGraph, n: int = 10) -> DataFrame:
 
 def gained_fans(before: FilmGraph, new_edges: DataFrame) -> DataFrame:
     """Per director and user with a new edge on their films: whether they were and are a fan."""
-    films = before.directed()
-    gained = (
+    films = materialize(before.directed())
+    gained = materialize(
         lookup(new_edges, films, "movie_id")
         .groupBy(FAN)
         .agg(F.count("*").alias("new_edges"), F.max("stars").alias("best_stars"))
     )
     old_likes = matching(before.rated_at_least(), new_edges, "user_id")
-    old_fans = lookup(old_likes, films, "movie_id").select(FAN).distinct()
+    old_likes = old_likes.select("user_id", "movie_id").distinct()
+    old_fans = Filmographies.of(films).join(old_likes, gained).select(FAN).distinct()
     return (
         gained.join(old_fans.withColumn("was_fan", F.lit(True)), FAN, "left")
         .fillna(False, "was_fan")

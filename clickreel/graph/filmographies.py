@@ -41,13 +41,15 @@ class Filmographies:
         marked = directed.join(aside.withColumn("aside", F.lit(True)), _CREDIT, "left")
         return cls(marked.fillna(False, "aside"), any_aside=True)
 
-    def join(self, ratings: DataFrame) -> DataFrame:
+    def join(self, ratings: DataFrame, fans: DataFrame | None = None) -> DataFrame:
         """Repeat each of the distinct (user_id, movie_id) rows for the film's directors.
 
         A director and user have all their rows, or none if their only film is the one set aside.
+        If distinct ``fans`` are given, it is those pairs that have all their rows.
         """
         ordinary = lookup(ratings, self.films.where("NOT aside"), "movie_id")
         if not self.any_aside:
             return ordinary
-        to_check = lookup(ordinary.select(FAN).distinct(), self.films.where("aside"), "director_id")
+        fans = ordinary.select(FAN).distinct() if fans is None else fans.select(FAN)
+        to_check = lookup(fans, self.films.where("aside"), "director_id")
         return union_all(ordinary, lookup(to_check, ratings, ["user_id", "movie_id"]))

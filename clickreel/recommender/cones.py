@@ -14,6 +14,7 @@ import numpy as np
 
 _LEAF_SIZE = 128
 _MAX_LEAVES = 512
+_SCORES_AT_ONCE = 1 << 21
 # When vectors are grouped, a tenth more length counts about as much as 16 degrees of direction.
 _LENGTH_WEIGHT = 3.0
 # Caps within rounding error of the worst kept score can only tie with it.
@@ -54,7 +55,7 @@ class Cones(NamedTuple):
 
     def likeliest(self, queries: np.ndarray) -> np.ndarray:
         """For each query, the cone whose axis scores best."""
-        return (queries @ (self.axes.T * self.lengths)).argmax(axis=1)
+        return _best_columns(queries, self.axes.T * self.lengths)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -71,9 +72,13 @@ def nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
         return np.hstack([unit(rows), _LENGTH_WEIGHT * np.log(lengths + _TIE)])
 
     centres = located(pivots)
-    offsets = (centres**2).sum(axis=1) / 2
-    pieces = np.array_split(located(vectors), len(vectors) // 4096 + 1)
-    return np.concatenate([(piece @ centres.T - offsets).argmax(axis=1) for piece in pieces])
+    return _best_columns(located(vectors), centres.T, (centres**2).sum(axis=1) / 2)
+
+
+def _best_columns(rows: np.ndarray, columns: np.ndarray, less: np.ndarray | int = 0) -> np.ndarray:
+    """Where each row of ``rows @ columns - less`` is greatest, without holding all of it."""
+    pieces = np.array_split(rows, len(rows) * columns.shape[1] // _SCORES_AT_ONCE + 1)
+    return np.concatenate([(piece @ columns - less).argmax(axis=1) for piece in pieces])
 
 
 class Shard:

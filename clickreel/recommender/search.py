@@ -33,7 +33,6 @@ EXACT = 1.0
 NEARLY_EXACT = 0.6
 
 MAX_SHARD_TARGETS = 200_000
-_MAX_SHARDS = 2_048
 _QUERIES_PER_TASK = 50_000
 _QUERIES_PER_BATCH = 10_000
 
@@ -67,7 +66,7 @@ def best_matches(
         return queries.sparkSession.createDataFrame([], _MATCHES)
     if count <= max_shard_targets:
         return _search_broadcast(queries, targets, excluded, k, reach)
-    shard_size = max(max_shard_targets // 4, math.ceil(count / _MAX_SHARDS))
+    shard_size = math.ceil(max_shard_targets / 4)
     sharded = _cut_into_shards(targets, shard_size, pivot_count=math.ceil(count / shard_size / 2))
     return _search_shards(queries, sharded, excluded, k, reach)
 
@@ -132,7 +131,7 @@ def _squared_length() -> Column:
 
 
 def _enclose_shards(targets: DataFrame) -> tuple[np.ndarray, Cones]:
-    """The shards' names and cones; there are never many more than `_MAX_SHARDS`."""
+    """The shards' names and cones; a model's 2^31 ids at most make some tens of thousands."""
 
     def enclose(members: pa.Table) -> pa.Table:
         cone = Cones.around([_matrix(members["vector"])])

@@ -10,14 +10,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickreel.llm.frames import document_key, join_side, uniform, unused_name
-from clickreel.storage.scratch import materialize_observed
+from clickreel.operators.joins import lookup
+from clickreel.session import in_parallel
+from clickreel.storage.scratch import materialize, materialize_observed
 
 log = logging.getLogger(__name__)
 
@@ -112,15 +114,11 @@ def calibrate(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -
     if not count:
         return cells.withColumn("rate", F.lit(0.0))
 
-    def placed(table: DataFrame) -> DataFrame:
-        """Few cells are raked in one task, which spares each step its shuffle."""
-        return table.coalesce(1) if count <= _CELLS_FOR_ONE_TASK else table
-
-    budget = mixture.token_share * total
-    state = _with_targets(placed(cells), mixture, budget)
+    budget, few = mixture.token_share * total, count <= _CELLS_FOR_ONE_TASK
+    state = _with_targets(cells.coalesce(1) if few else cells, mixture, budget)
     state = state.withColumn("weight", F.lit(float(mixture.token_share)))
     for done in range(0, mixture.max_sweeps, _SWEEPS_PER_PLAN):
-        raked = _rake(placed(state), mixture, min(_SWEEPS_PER_PLAN, mixture.max_sweeps - done))
+        raked = _rake(state, mixture, min(_SWEEPS_PER_PLAN, mixture.max_sweeps - done), few)
         state, (miss,) = materialize_observed(raked, F.max("miss"))
         if miss <= mixture.tolerance * budget:
             break
@@ -142,42 +140,68 @@ def _wish(margin: Margin, value: Column) -> Column:
 
 
 def _with_targets(cells: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
-    """Add ``target_<n>``: the tokens to draw with the cell's value of the n-th margin.
+    """Add ``target_<n>``: the tokens to draw with the cell's value of the n-th margin."""
+    steps = [partial(_targets, cells, mixture, name, budget) for name in mixture.margins]
+    targets = zip(mixture.margins, in_parallel(cells.sparkSession, *steps))
+    for number, (name, values) in enumerate(targets):
+        cells = _beside(cells, name, values.withColumnRenamed("target", f"target_{number}"))
+    return cells
+
+
+def _targets(cells: DataFrame, mixture: Mixture, name: str, budget: float) -> DataFrame:
+    """(value, target) for one margin: its wishes, scaled to the budget and cut to the supply.
 
-    The wishes are scaled up until, cut to what each value can supply, they fill the budget. Values
-    run out in order of supply per wish, and the scale is the largest that any such prefix needs.
+    Whenever more values run out, the scale is raised so that the others still fill the budget.
     """
-    result = cells
-    for number, (name, margin) in enumerate(mixture.margins.items()):
-        values = cells.groupBy(F.col("cell")[name].alias("value"))
-        values = values.agg(F.sum("tokens").alias("tokens"))
-        supply, wish = F.col("tokens") * float(mixture.max_rate), F.col("wish")
-        values = values.withColumn("wish", _wish(margin, F.col("value")))
-        exhausted = F.sum(supply).over(Window.orderBy(supply / wish, "value")) - supply
-        others = F.sum(wish).over(Window.orderBy(F.desc(supply / wish), F.desc("value")))
-        values = values.withColumn("scale", (budget - exhausted) / others)
-        target = F.least(supply, wish * F.max("scale").over(Window.partitionBy()))
-        targets = values.select("value", target.alias(f"target_{number}"))
-        result = result.join(targets, F.col("cell")[name].eqNullSafe(F.col("value"))).drop("value")
-    return result
+    values = cells.groupBy(_value(name)).agg(F.sum("tokens").alias("tokens"))
+    supply = F.col("tokens") * float(mixture.max_rate)
+    wish, scale = _wish(mixture.margins[name], F.col("value.text")), 0.0
+    while True:
+        runs_out = supply <= wish * scale
+        taken, wished = F.when(runs_out, supply).otherwise(0), F.when(~runs_out, wish)
+        (needed,) = values.agg((budget - F.sum(taken)) / F.sum(wished)).first()
+        if needed is None or needed <= scale:
+            return values.select("value", F.least(supply, wish * scale).alias("target"))
+        scale = needed
+
+
+def _value(name: str) -> Column:
+    """A cell's value of one margin, wrapped so that null joins like any other."""
+    return F.struct(F.col("cell")[name].alias("text")).alias("value")
+
+
+def _beside(cells: DataFrame, name: str, values: DataFrame) -> DataFrame:
+    return lookup(cells.select("*", _value(name)), values, "value").drop("value")
 
 
 def _rate(mixture: Mixture) -> Column:
     return F.least("weight", F.lit(float(mixture.max_rate)))
 
 
-def _rake(state: DataFrame, mixture: Mixture, sweeps: int) -> DataFrame:
-    """Scale the weights to each margin in turn, then note in ``miss`` how far off they are."""
+def _rake(state: DataFrame, mixture: Mixture, sweeps: int, few: bool) -> DataFrame:
+    """Scale the weights to each margin in turn, then note in ``miss`` how far off they are.
+
+    A ``few`` cells are raked in one task, which spares each step its shuffle. More are summed on
+    the map side and joined back, so that no task gets all cells of a dominant language.
+    """
     drawn = F.sum(F.col("tokens") * _rate(mixture))
-    margins = [
-        (F.col(f"target_{number}"), drawn.over(Window.partitionBy(F.col("cell")[name])))
-        for number, name in enumerate(mixture.margins)
-    ]
-    for target, reached in margins * sweeps:
-        weight = F.greatest(F.col("weight") * target / reached, F.lit(_SMALLEST_WEIGHT))
-        state = state.withColumn("weight", F.least(weight, F.lit(_LARGEST_WEIGHT)))
-    misses = [F.abs(target - reached) for target, reached in margins]
-    return state.withColumn("miss", F.array_max(F.array(*misses)))
+
+    def with_reached(cells: DataFrame, name: str) -> DataFrame:
+        if few:
+            return cells.withColumn("reached", drawn.over(Window.partitionBy(F.col("cell")[name])))
+        cells = materialize(cells.drop("reached"))
+        return _beside(cells, name, cells.groupBy(_value(name)).agg(drawn.alias("reached")))
+
+    state = (state.coalesce(1) if few else state).withColumn("miss", F.lit(0.0))
+    margins = [(name, F.col(f"target_{number}")) for number, name in enumerate(mixture.margins)]
+    for name, target in margins * sweeps:
+        weight = F.greatest(F.col("weight") * target / F.col("reached"), F.lit(_SMALLEST_WEIGHT))
+        weight = F.least(weight, F.lit(_LARGEST_WEIGHT))
+        state = with_reached(state, name).withColumn("weight", weight)
+    for name, target in margins:
+        miss = F.greatest("miss", F.abs(target - F.col("reached")))
+        state = with_reached(state, name).withColumn("miss", miss)
+    return state
 
 
 def with_draws(

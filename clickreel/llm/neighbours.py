@@ -29,6 +29,7 @@ _STEPS, _RATE = 60, 0.05
 _HELD_OUT_SHARE = 8
 _ROUTED_AT_ONCE = 4096
 _ROUNDING = 1e-9
+_RESULT = ["query_id", "rank", "vec_id", "score"]
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -80,21 +81,18 @@ class VectorIndex:
         The score is the cosine of the original vectors in double precision, and ties go to the
         smaller id. A row with the query's own id is no candidate. A query visits further partitions
         if the usual ones hold too few rows. Queries are screened like the indexed vectors, and
-        rows that repeat an id share one list, in which an id appears once.
+        those that share an id share one list.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
         queries = _usable(queries, id_col, vector_col)
-        queries = queries.where(F.size("vector") == len(self.router.weights))
+        queries = queries.where(F.size("vector") == len(self.router.weights)).distinct()
         routed = materialize(_routed(queries, self.router, self.sizes, least_rows=k + 1))
         visits = routed.select("id", "vector", F.explode("partitions").alias("partition"))
-        found = self._compare_in_tiles(visits, k)
-        scores = found.repartition("query_id").groupBy("query_id", "vec_id")
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = scores.agg(F.max("score").alias("score")).select(
-            "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
-        )
-        return ranked.where(F.col("rank") <= k)
+        rank = F.dense_rank().over(nearest_first)
+        ranked = self._compare_in_tiles(visits, k).withColumn("rank", rank)
+        return ranked.where(F.col("rank") <= k).select(_RESULT).distinct()
 
     def _compare_in_tiles(self, visits: DataFrame, k: int) -> DataFrame:
         """Cut each partition's rows and visitors into blocks, and compare every pair of blocks."""
@@ -115,18 +113,19 @@ def build_index(
     """Fit a router on a bounded sample and file every usable vector under a partition.
 
     A row takes no part if its id or vector is null, if the vector is zero or has a null or
-    non-finite component, or if its length is not the most common one. An empty index finds nothing.
+    non-finite component, or if its length is not the most common one. A repeated row is filed
+    once, and an empty index finds nothing.
     """
     usable = _usable(vectors, id_col, vector_col)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("vector") == length)
-    draw = uniform(F.lit(options.seed), "id")
-    sample = usable.where(draw * count < options.sample_rows)
+    draw = uniform(F.lit(options.seed), "id", "vector")
+    sample = usable.where(draw * count < options.sample_rows).distinct()
     sample = sample.orderBy(draw).limit(options.sample_rows)
     router = _fit_router(_matrix(sample.toArrow()["vector"], length), count, options)
     partitions = len(router.bias)
-    filed = _routed(usable, replace(router, probes=1), np.zeros(partitions), least_rows=0)
+    filed = _routed(usable.distinct(), replace(router, probes=1), np.zeros(partitions), 0)
     rows = materialize(filed.select("id", "vector", F.col("partitions")[0].alias("partition")))
     return VectorIndex(rows, router, _sizes(rows, partitions), options)
 
@@ -209,7 +208,7 @@ def _tiled(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column])
     (own_name, own_blocks), (other_name, other_blocks) = own, other
     blocked = rows.where(other_blocks > 0).select(
         *[F.col(name).alias(name) for name in ("id", "vector", "partition")],
-        F.pmod(F.xxhash64("id"), own_blocks).cast("int").alias(own_name),
+        F.pmod(F.hash("id", "vector"), own_blocks).cast("int").alias(own_name),
         F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other_name),
     )
     tile = ["partition", *sorted([own_name, other_name])]
@@ -228,13 +227,12 @@ def _best_in_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         vectors, asked = _matrix(rows["vector"], length), _matrix(queries["vector"], length)
         norms = np.sqrt((vectors * vectors).sum(axis=1))
         rough = _units(asked) @ (vectors / norms[:, None]).T
-        enough = min(len(ids), k + 1 + len(ids) - len(np.unique(ids)))
-        for query_id, query, close in zip(queries["id"].to_pylist(), asked, rough):
-            near = np.flatnonzero(close >= np.partition(close, -enough)[-enough] - _ROUNDING)
-            near = near[ids[near] != query_id]
+        rough[queries["id"].to_numpy()[:, None] == ids] = -np.inf
+        floors = np.partition(rough, -min(k, len(ids)))[:, -min(k, len(ids))] - _ROUNDING
+        for query_id, query, close, floor in zip(queries["id"].to_pylist(), asked, rough, floors):
+            near = np.flatnonzero(close > floor)
             scores = (vectors[near] * query).sum(axis=1) / (norms[near] * np.sqrt((query**2).sum()))
-            order = np.lexsort((ids[near], -scores))
-            best = order[np.sort(np.unique(ids[near][order], return_index=True)[1])[:k]]
+            best = np.lexsort((ids[near], -scores))[:k]
             found["query_id"] += [query_id] * len(best)
             found["vec_id"] += ids[near][best].tolist()
             found["score"] += scores[best].tolist()

@@ -25,10 +25,13 @@ class SuffixArray:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(place in the shard, place in the probe, length) of matches that extend no further.
 
-        A match must cover ``widths[i]`` tokens from some ``starts[i]`` of the probe, whose phrases
-        each end in a negative token. Occurrences of successive windows lie on one diagonal, so the
-        first and last of each run give a match without comparing the words between them.
+        A match must cover ``widths[i]`` tokens from some ``starts[i]`` of the probe, in which a
+        negative token ends a phrase or stands for a word that the shard lacks. Occurrences of
+        successive windows lie on one diagonal, so the first and last of each run give a match.
         """
+        absent = np.append(0, np.cumsum(probe < 0))
+        possible = absent[starts + widths] == absent[starts]
+        starts, widths = starts[possible], widths[possible]
         low, high = self._search(probe, starts, widths)
         counts = high - low
         firsts, lasts = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]

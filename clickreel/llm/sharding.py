@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickreel.llm.frames import document_key, unused_name, with_totals_before
 from clickreel.operators.joins import lookup
+from clickreel.session import parallelism
 from clickreel.storage.scratch import materialize, materialize_observed
 
 
@@ -72,7 +73,7 @@ def _prefix_sums(units: DataFrame) -> DataFrame:
     ranged = materialize(ranges.withColumn("part", F.spark_partition_id()))
     ranged = with_totals_before(ranged, "part", bytes_before=F.col("size"), rows_before=F.lit(1))
     part = Window.partitionBy("part")
-    return ranged.withColumns(
+    return ranged.repartitionById(parallelism(units.sparkSession), "part").withColumns(
         {
             "rank": F.col("rows_before") + F.row_number().over(part.orderBy("unit", "key")),
             "unit_end": F.col("bytes_before") + F.sum("size").over(part.orderBy("unit")),

@@ -12,7 +12,7 @@ from clickreel.llm.frames import join_side
 
 
 def stratified_sample(rows: DataFrame, label: str, draw: Column, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` labelled rows, in which every label has about an equal say.
+    """At most ``max_rows`` distinct labelled rows, in which every label has about an equal say.
 
     ``draw`` is a repeatable number in [0, 1). Each label's count sets a threshold for it, so that
     little more than the sample itself ever leaves the scan.
@@ -21,7 +21,7 @@ def stratified_sample(rows: DataFrame, label: str, draw: Column, max_rows: int)
     counts = join_side(rows.groupBy(label).agg(F.count("*").alias("label_rows")))
     turn = draw * F.col("label_rows")
     quota = max_rows / max(1, counts.count())
-    chosen = rows.join(counts, label).where(turn < quota)
+    chosen = rows.join(counts, label).where(turn < quota).distinct()
     return chosen.orderBy(turn, *rows.columns).limit(max_rows).select(rows.columns)
 
 

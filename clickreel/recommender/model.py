@@ -263,9 +263,8 @@ def predict_with_fallback(
 
 def stored_factors(store: Store) -> DataFrame:
     """Both sides of a store's model as (side, entity_id, training_rows, factors), if it has one."""
-    version = store.version
-    users, items = (store.read(table, version=version) for table in (USER_FACTORS, ITEM_FACTORS))
-    return stack_sides(users, items, "training_rows", "factors")
+    now = store.snapshot()
+    return stack_sides(now.read(USER_FACTORS), now.read(ITEM_FACTORS), "training_rows", "factors")
 
 
 def stack_sides(users: DataFrame, items: DataFrame, *columns: str) -> DataFrame:

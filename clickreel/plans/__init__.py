@@ -2,9 +2,9 @@
 
 Each is a function of ``(spark, data_dir)`` that wires sources, operators and jobs together and
 returns a DataFrame. Those that write tables take an optional ``out`` folder and otherwise use a
-new one under ``spark.checkpoint.dir``. Running again with the same ``out`` finishes what was
-stopped and counts nothing twice. With other data or settings, a query either answers afresh or
-raises `ChangedLoadError`; it never returns the earlier result.
+new one under ``spark.checkpoint.dir``. A folder belongs to one query: running it again there
+finishes what was stopped and counts nothing twice. With other data or settings, it either answers
+afresh or raises `ChangedLoadError`; it never returns the earlier result.
 
 The ``*_sql`` modules state the same results in DuckDB's SQL, as an executable specification that
 the tests hold the queries to.

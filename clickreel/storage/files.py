@@ -74,29 +74,39 @@ class Folder:
             self._system.delete(self._as_path(self._path, name), False)
 
 
-class OwnFolder(Folder):
-    """A uniquely named folder that only this run writes to, and that it may therefore clear."""
+class OwnFolders:
+    """Uniquely named folders that only this run writes to, and that it may therefore clear."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
-        self.path = f"{parent}/{prefix}{uuid4().hex}"
-        super().__init__(spark, self.path)
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def new(self, parent: str) -> str:
+        """The path of one more such folder, which does not exist yet."""
+        path = f"{parent}/{uuid4().hex}"
+        self._paths.add(path)
+        return path
 
-    def remove(self, name: str = "") -> None:
-        """Remove one entry, or the whole folder."""
-        self._system.delete(self._as_path(self._path, name) if name else self._path, True)
+    def remove(self, path: str) -> bool:
+        """Remove one of these folders or an entry of one; for any other path, return False."""
+        if path not in self._paths and path.rpartition("/")[0] not in self._paths:
+            return False
+        folder = Folder(self._spark, path)
+        return folder._system.delete(folder._path, True)
 
 
-class TemporaryFolder(OwnFolder):
-    """A folder of this run's own that goes at the latest when the run exits."""
+class TemporaryFolder(Folder):
+    """A uniquely named folder that this run creates, and removes at the latest when it exits."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, parent, "tmp-")
+        self.path = f"{parent}/tmp-{uuid4().hex}"
+        super().__init__(spark, self.path)
         self.create()
         self._system.deleteOnExit(self._path)
 
-    def close(self) -> None:
-        """Remove the folder and everything written into it now."""
-        self.remove()
+    def remove(self) -> None:
+        """Remove the folder and everything written into it."""
+        self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 
 

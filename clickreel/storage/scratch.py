@@ -62,7 +62,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scoped_folder.reset(token)
-        folder.close()
+        folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

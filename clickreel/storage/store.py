@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from clickreel.functions.time import HOUR_MS, floor_ms
 from clickreel.operators.joins import lookup, matching
-from clickreel.storage.files import Folder, OwnFolder
+from clickreel.storage.files import Folder, OwnFolders
 from clickreel.storage.scratch import output_path, scratch_scope
 
 Span = tuple[int, int]
@@ -132,7 +132,7 @@ class Store:
         self.root = root.rstrip("/") if root else output_path(spark, "store")
         self._markers = Folder(spark, f"{self.root}/_commits")
         self._known = Snapshot(spark, self.root)
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._own_folders = OwnFolders(spark)
         self._lock = threading.RLock()
 
     def snapshot(self) -> Snapshot:
@@ -204,11 +204,9 @@ class Store:
             # The marker before this one stays, for a reader who has just found its name.
             self._markers.withdraw(f"{after.number - 1}.json")
 
-    def new_folder(self, name: str) -> OwnFolder:
+    def new_folder(self, name: str) -> str:
         """An unused folder for one write to the table or export of this name."""
-        folder = OwnFolder(self.spark, f"{self.root}/{name}")
-        self._own_folders[folder.path] = folder
-        return folder
+        return self._own_folders.new(f"{self.root}/{name}")
 
     def purge(self, *tables: Table) -> list[str]:
         """Remove the files that this run wrote to the tables and that are no longer part of them.
@@ -216,17 +214,14 @@ class Store:
         Files of earlier runs are never removed. Returns the folders of those that are obsolete, for
         the store's owner to delete. Call this only while no load is running.
         """
-        current, left = {f"{self.root}/{part.folder}" for part in self.snapshot().parts}, []
-        for table in tables:
-            for write in Folder(self.spark, f"{self.root}/{table.name}").names():
-                path = f"{self.root}/{table.name}/{write}"
-                obsolete = set(_part_paths(self.spark, table, path)) - current
-                if path not in self._own_folders:
-                    left += obsolete
-                    continue
-                for part in obsolete:
-                    self._own_folders[path].remove(part[len(path) + 1 :])
-        return sorted(left)
+        written = {
+            path
+            for table in tables
+            for write in Folder(self.spark, f"{self.root}/{table.name}").names()
+            for path in _part_paths(self.spark, table, f"{self.root}/{table.name}/{write}")
+        }
+        obsolete = written - {f"{self.root}/{part.folder}" for part in self.snapshot().parts}
+        return [path for path in sorted(obsolete) if not self._own_folders.remove(path)]
 
 
 def _part_paths(spark: SparkSession, table: Table, write: str) -> list[str]:
@@ -278,10 +273,10 @@ class Commit:
             # Merging deals every bucket out over all tasks, each of which would write a file.
             rows = rows.hint("rebalance", "bucket") if table.merge else rows
             rows = rows.sortWithinPartitions("bucket", table.time_column)
-        rows.write.parquet(folder.path, partitionBy="bucket" if table.time_column else None)
+        rows.write.parquet(folder, partitionBy="bucket" if table.time_column else None)
         parts = [
             Part(table.name, path[len(self.store.root) + 1 :], bucket)
-            for path in _part_paths(self.spark, table, folder.path)
+            for path in _part_paths(self.spark, table, folder)
             for bucket in [int(path.rpartition("=")[2]) if table.time_column else None]
         ]
         self.added += parts
@@ -314,7 +309,7 @@ class Commit:
 
     def export_path(self, name: str) -> str:
         """An unused path for exported files, which ``store.note(name)`` gives once published."""
-        self.notes[name] = self.store.new_folder(name).path
+        self.notes[name] = self.store.new_folder(name)
         return self.notes[name]
 
     def _rewrite(

@@ -1,8 +1,8 @@
 """For every query vector, the targets with the highest dot product, without scoring all pairs.
 
-Targets that pass a size check are broadcast as one shard, and the queries stream past it. More
-targets than that are cut into shards of like direction and length. Each query then visits its most
-promising shard, and afterwards only those whose enclosing cone could still beat what it found.
+Targets are cut into shards of like direction and length. Each query visits its most promising
+shard, and afterwards only those whose enclosing cone could still beat what it found. An exact
+search, whose result cannot depend on that, broadcasts the targets instead if they are few enough.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def best_matches(
     count = targets.count()
     if count == 0:
         return queries.sparkSession.createDataFrame([], _MATCHES)
-    if count <= max_shard_targets:
+    if reach == EXACT and count <= max_shard_targets:
         return _search_broadcast(queries, targets, excluded, k, reach)
     shard_size = math.ceil(max_shard_targets / 4)
     sharded = _cut_into_shards(targets, shard_size, pivot_count=math.ceil(count / shard_size / 2))

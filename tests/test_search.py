@@ -6,7 +6,6 @@ import pytest
 from clickreel.recommender.cones import Shard, unit
 from clickreel.recommender.search import EXACT, NEARLY_EXACT, best_matches
 
-BOTH_WAYS = pytest.mark.parametrize("limit", [10_000, 200], ids=["broadcast", "sharded"])
 ID_STEP = 3_000_000_007
 
 
@@ -29,7 +28,7 @@ def search(frame):
     return lists
 
 
-@BOTH_WAYS
+@pytest.mark.parametrize("limit", [10_000, 200], ids=["broadcast", "sharded"])
 def test_exact_search_with_copies_zero_vectors_and_exclusions(search, limit):
     rng = np.random.default_rng(1)
     targets = rng.normal(1, 1, (900, 6)) * rng.lognormal(0, 0.5, (900, 1))
@@ -46,7 +45,7 @@ def test_exact_search_with_copies_zero_vectors_and_exclusions(search, limit):
         np.testing.assert_allclose(found, -np.sort(-scores[query, allowed[query]])[:10], atol=1e-5)
 
 
-@BOTH_WAYS
+@pytest.mark.parametrize("limit", [100_000, 200], ids=["one shard", "many shards"])
 @pytest.mark.parametrize("scaled", [lambda vectors: vectors, unit], ids=["dot product", "cosine"])
 def test_approximate_search_finds_nearly_all_true_matches(search, limit, scaled):
     rng = np.random.default_rng(2)

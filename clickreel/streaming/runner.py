@@ -103,7 +103,10 @@ class StreamJob:
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that a query copies when it starts; a session's own choices are respected."""
-    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    settings = {
+        "spark.sql.streaming.multipleWatermarkPolicy": "min",
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(parallelism(spark))
     if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:

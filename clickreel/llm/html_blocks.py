@@ -1,9 +1,9 @@
-"""Flattening a web page into text blocks, each with the measures that a classifier needs."""
+"""Flattening a web page into text blocks, each with what its enclosing elements say about it."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -14,6 +14,8 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Those of them that group paragraphs into parts of a page.
+BOX_TAGS = frozenset("article center div main section td".split())
 # Elements without content, those whose content is not markup, and those that show no running text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -40,21 +42,10 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
-# Where a block lies, from the least to the most promising zone.
-FURNITURE, BESIDE_ARTICLE = -2, -1
+# How clearly the elements around a block announce an article.
 NO_CONTAINER, NAMED_CONTAINER, MAIN_CONTAINER, ARTICLE_CONTAINER = range(4)
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "page_link_density",
-    "heading",
-    "zone",
-)
 
+_CONTAINER_TAGS = {"main": MAIN_CONTAINER, "article": ARTICLE_CONTAINER}
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*>?",
@@ -69,24 +60,28 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 
-@dataclass
-class _Region:
-    """An element that looks like furniture. One that holds the page itself is only a wrapper."""
+@dataclass(eq=False, repr=False)
+class Box:
+    """An element that groups blocks or names itself furniture; its ``label`` is its class."""
+
+    parent: Box | None = None
+    tag: str = ""
+    label: str = ""
+    named_furniture: bool = False
+    depth: int = 0
 
-    parent: _Region | None
-    depth: int
-    may_wrap: bool
-    words: int = 0
-    has_title: bool = False
-    is_furniture: bool = True
+    @property
+    def may_wrap(self) -> bool:
+        """Whether such an element, whatever its name, is known to enclose whole pages."""
+        return self.tag == "form" or self.tag not in FURNITURE_TAGS
 
 
 class _Context(NamedTuple):
     """What the open elements say about the text inside them."""
 
-    region: _Region | None = None
+    box: Box
     container: int = NO_CONTAINER
-    heading: str = ""
+    in_title: bool = False
     linked: bool = False
     hidden: bool = False
     verbatim: bool = False
@@ -108,39 +103,14 @@ class Block(NamedTuple):
     link_density: float
     context: _Context
 
-    def in_furniture(self) -> bool:
-        """Whether an enclosing element names itself a menu, advert, comment or the like."""
-        return bool(self.context.region and self.context.region.is_furniture)
-
-    def zone(self, article_container: int) -> int:
-        """Where the block lies on a page whose article has this kind of container."""
-        if self.in_furniture():
-            return FURNITURE
-        container = self.context.container
-        return container if container >= article_container else BESIDE_ARTICLE
-
-
-def page_blocks(html: str) -> tuple[list[str], list[tuple]]:
-    """The texts of a page's blocks in page order, and a row of FEATURES for each."""
-    blocks = _PageReader().read(html)
-    best = _article_container([block for block in blocks if not block.in_furniture()])
-    measures = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    linked = sum(block.link_density for block in blocks) / max(1, len(blocks))
-    rows = [
-        (*own, *before, *after, linked, bool(block.context.heading), block.zone(best))
-        for block, before, own, after in zip(blocks, measures, measures[1:], measures[2:])
-    ]
-    return [block.text for block in blocks], rows
-
-
-def _article_container(blocks: list[Block]) -> int:
-    """The most specific kind of container that holds the title or a quarter of the plain words."""
-    plain = Counter()
-    for block in blocks:
-        plain[block.context.container] += block.words * (1 - block.link_density)
-    titled = [block.context.container for block in blocks if block.context.heading == "h1"]
-    filled = [kind for kind, words in plain.items() if 4 * words >= plain.total()]
-    return max([NO_CONTAINER, *titled, *filled])
+    def plain_words(self) -> float:
+        """The words outside links."""
+        return self.words * (1 - self.link_density)
+
+
+def read_page(html: str) -> tuple[list[Block], list[Box]]:
+    """A page's blocks and its boxes, both in page order; the first box is the page itself."""
+    return _PageReader().read(html)
 
 
 class _PageReader:
@@ -149,12 +119,12 @@ class _PageReader:
     def __init__(self) -> None:
         self._blocks: list[Block] = []
         self._pieces: list[tuple[str, _Context]] = []
-        self._regions: list[_Region] = []
-        self._stack = [_Element("", _Context(), 0)]
+        self._boxes = [Box()]
+        self._stack = [_Element("", _Context(self._boxes[0]), 0)]
         self._open: dict[str, list[int]] = defaultdict(list)
         self._after_break = False
 
-    def read(self, html: str) -> list[Block]:
+    def read(self, html: str) -> tuple[list[Block], list[Box]]:
         position = 0
         while match := _MARKUP.search(html, position):
             self._text(html[position : match.start()])
@@ -173,8 +143,7 @@ class _PageReader:
                 self._start(tag, attributes)
         self._text(html[position:])
         self._end_block()
-        self._settle_regions()
-        return self._blocks
+        return self._blocks, self._boxes
 
     def _text(self, text: str) -> None:
         context = self._stack[-1].context
@@ -199,7 +168,7 @@ class _PageReader:
         if words:
             linked = sum([len(text.split()) for text, context in pieces if context.linked])
             contexts = [context for text, context in pieces if text.strip()]
-            outermost = min(contexts, key=lambda c: c.region.depth if c.region else 0)
+            outermost = min(contexts, key=lambda context: context.box.depth)
             density = min(1.0, linked / len(words))
             self._blocks.append(Block(" ".join(words), len(words), density, outermost))
 
@@ -225,51 +194,32 @@ class _PageReader:
 
     def _inside(self, tag: str, attribute_text: str) -> _Context:
         """The context within a newly opened element."""
-        region, container, heading, linked, hidden, verbatim = self._stack[-1].context
-        names = set()
+        box, container, in_title, linked, hidden, verbatim = self._stack[-1].context
+        attributes, names = {}, set()
         if attribute_text and tag not in ("html", "body"):
             attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
-            linked |= tag == "a" and "href" in attributes
             if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
                 hidden = True
             if not verbatim:
                 names = _names(attributes, ("class", "role") + ("id",) * (tag not in _HEADINGS))
 
         signs = FURNITURE_WORDS & names | FURNITURE_TAGS & {tag}
-        if tag == "main":
-            region, container = None, max(container, MAIN_CONTAINER)
-        elif signs and not (signs == {"header"} and container == ARTICLE_CONTAINER):
-            may_wrap = tag == "form" or tag not in FURNITURE_TAGS
-            region = _Region(region, 1 + (region.depth if region else 0), may_wrap)
-            self._regions.append(region)
-        if tag == "article":
-            container = ARTICLE_CONTAINER
-        elif CONTENT_WORDS & names:
-            container = max(container, NAMED_CONTAINER)
+        if tag == "main" or signs == {"header"} and container >= MAIN_CONTAINER:
+            signs = set()
+        if signs or tag in BOX_TAGS:
+            parent = self._boxes[0] if tag == "main" else box
+            box = Box(parent, tag, attributes.get("class", ""), bool(signs), box.depth + 1)
+            self._boxes.append(box)
+        named = NAMED_CONTAINER if CONTENT_WORDS & names else NO_CONTAINER
         return _Context(
-            region,
-            container,
-            tag if tag in _HEADINGS else heading,
-            linked,
+            box,
+            max(container, _CONTAINER_TAGS.get(tag, named)),
+            in_title or tag == "h1",
+            linked or tag == "a" and "href" in attributes,
             hidden or tag in SILENT_TAGS,
             verbatim or tag in ("pre", "code"),
         )
 
-    def _settle_regions(self) -> None:
-        """Clear the forms and layout boxes that hold the title and most of the page's words."""
-        for block in self._blocks:
-            if region := block.context.region:
-                region.words += block.words
-                region.has_title |= block.context.heading == "h1"
-        for region in reversed(self._regions):
-            if region.parent:
-                region.parent.words += region.words
-                region.parent.has_title |= region.has_title
-        total = sum(block.words for block in self._blocks)
-        for region in self._regions:
-            wraps = region.may_wrap and region.has_title and 2 * region.words > total
-            region.is_furniture = not wraps or bool(region.parent and region.parent.is_furniture)
-
 
 def _names(attributes: dict[str, str], keys: tuple[str, ...]) -> set[str]:
     """The words by which an element is named, without classes such as "has-sidebar"."""

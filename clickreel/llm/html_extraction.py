@@ -1,7 +1,8 @@
 """The main text of web pages: flat text blocks, kept or dropped by a decision tree.
 
 The tree first asks what the enclosing elements call themselves. Where that leaves doubt, it goes by
-the word counts and link densities of a block and its neighbours (Kohlschütter et al., 2010).
+the word counts and link densities of a block and its neighbours (Kohlschütter et al., 2010), and by
+how near the block is to the bulk of the page's prose.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from clickreel.llm.batches import map_texts
 from clickreel.llm.decision_tree import Tree
-from clickreel.llm.html_blocks import FEATURES, page_blocks
+from clickreel.llm.html_features import FEATURES, describe_page
 from clickreel.llm.html_layouts import labelled_pages
 
-_MAX_DEPTH, _MIN_LEAF = 5, 6
+_MAX_DEPTH, _MIN_LEAF = 6, 6
 
 
 def train_block_tree(
@@ -44,7 +45,7 @@ def _grow(pages: Iterable[tuple[str, str]]) -> Tree:
     rows, labels = [], []
     for html, main_text in pages:
         wanted = {" ".join(line.split()) for line in main_text.split("\n")}
-        texts, features = page_blocks(html)
+        texts, features = describe_page(html)
         rows += features
         labels += [text in wanted for text in texts]
     zone = FEATURES.index("zone")
@@ -70,7 +71,7 @@ def extract_main_text(
 
 def main_texts(pages: Sequence[str], tree: Tree) -> list[str]:
     """What ``extract_main_text`` gives, for pages in memory."""
-    parsed = [page_blocks(html) for html in pages]
-    verdicts = tree.predict(_matrix([row for _, rows in parsed for row in rows]))
-    by_page = np.split(verdicts, np.cumsum([len(texts) for texts, _ in parsed], dtype=int))
+    parsed = [describe_page(html) for html in pages]
+    wanted = tree.predict(_matrix([row for _, rows in parsed for row in rows]))
+    by_page = np.split(wanted, np.cumsum([len(texts) for texts, _ in parsed], dtype=int))
     return ["\n".join(compress(texts, kept)) for (texts, _), kept in zip(parsed, by_page)]

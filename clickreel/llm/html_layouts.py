@@ -1,84 +1,101 @@
 """The default labelled table for main-text extraction: common page layouts with filler words.
 
 The classifier sees only lengths, links and structure, so the wording does not matter. Each layout
-is filled several times with blocks of varying lengths, and its ``{article}`` is the main text.
+is filled several times with blocks of varying lengths; its title and text are the main text.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import count
 from random import Random
 
 # Layouts that mark their article exactly, name the part of the page that holds it, or do neither.
 MARKED_LAYOUTS = (
-    "<header>{line}</header><nav>{menu}</nav><div class=ad>{blurb}</div><article>{article}"
+    "<header>{line}</header><nav>{menu}</nav><div class=ad>{blurb}</div><article>{title}{text}"
     "</article><aside>{blurb}{teasers}</aside><footer>{blurb}</footer>",
-    "<div>{menu}</div>{blurb}<main>{line}<article>{article}<div class=share>{menu}</div>"
+    "<div>{menu}</div>{blurb}<main>{line}<article>{title}{text}<div class=share>{menu}</div>"
     "<section id=comments>{talk}</section></article>{teasers}{talk}</main>{blurb}",
-    "<article>{article}</article>",
 )
 NAMED_LAYOUTS = (
-    "<div class=cookie-notice>{blurb}</div>{menu}{line}<main>{article}<form>{line}</form>"
+    "<div class=cookie-notice>{blurb}</div>{menu}{line}<main>{title}{text}<form>{line}</form>"
     "<div class=related>{teasers}</div></main>{talk}{line}",
-    "<header>{line}</header><main>{menu}{article}{teasers}</main>{blurb}",
-    "<div id=header>{line}{menu}</div><div class=post>{article}</div><div class=comments>{talk}"
-    "</div><div id=sidebar>{blurb}{teasers}</div><div id=footer>{line}</div>",
-    "<div>{menu}</div>{blurb}<div id=content>{menu}{article}{teasers}</div>{talk}{menu}{line}",
+    "<header>{line}{menu}</header><main>{line}{menu}{title}{text}{menu}{line}{teasers}</main>",
+    "<div id=header>{line}{menu}</div><div class=post>{title}{text}</div><div class=comments>"
+    "{talk}</div><div id=sidebar>{blurb}{teasers}</div><div id=footer>{line}</div>",
+    "{menu}<div id=content>{line}{menu}{title}{text}{menu}{line}{teasers}</div>{talk}{menu}{line}",
+    "<div class=story>{title}{menu}{text}{teasers}{text}</div>",
+    "<main>{title}{menu}{text}{teasers}{text}</main>",
 )
 BARE_LAYOUTS = (
-    "<table><tr><td>{line}{menu}<td>{article}<td>{teasers}</table>{menu}{line}",
-    "{line}<div>{menu}</div><div>{article}</div><div>{teasers}{line}{menu}</div>{line}",
-    "{menu}{article}{menu}",
-    "<nav>{menu}</nav>{article}<div class=comments>{talk}</div><footer>{blurb}</footer>",
-    "<body>{article}</body>",
+    "<table><tr><td>{line}{menu}<td>{title}{text}<td>{teasers}</table>{menu}{line}",
+    "{line}{menu}{line}{menu}{title}{text}{menu}{line}{teasers}{line}{menu}{line}",
+    "<nav>{menu}</nav>{title}{text}<div class=comments>{talk}</div><footer>{blurb}</footer>",
+    "<div class=a>{blurb}</div><div class=b>{line}{menu}</div><div class=c>{title}{text}</div>"
+    "<div class=d>{blurb}{teasers}</div><div class=e>{talk}</div><div class=f>{line}</div>",
+    "<div>{blurb}{menu}</div><div><div>{title}</div><div>{text}</div><div>{talk}</div></div>",
+    "<div>{menu}</div><div>{title}<section>{text}</section><section>{text}</section></div>{line}",
+    "{menu}{text}{menu}",
+    "{text}",
 )
-# Nothing but paragraphs, without even a heading.
-PLAIN_LAYOUT = "{article}"
+
+_PARAGRAPH_WORDS = ((1, 4), (5, 20), (20, 60), (40, 150))
+_LINKED_SHARES = (0, 0, 0, 0, 0, 0.1, 0.1, 0.3, 0.7, 1)
 
 
 def labelled_pages(fillings: int = 16, seed: int = 42) -> list[tuple[str, str]]:
     """(html, main_text) for ``fillings`` pages of each layout."""
-    filler = _Filler(Random(seed))
-    return [
-        filler.page(layout, marked=layout in MARKED_LAYOUTS)
-        for layout in (*MARKED_LAYOUTS, *NAMED_LAYOUTS, *BARE_LAYOUTS, PLAIN_LAYOUT)
-        for _ in range(fillings)
-    ]
+    random, layouts = Random(seed), MARKED_LAYOUTS + NAMED_LAYOUTS + BARE_LAYOUTS
+    return [_Filler(random).fill(layout) for layout in layouts for _ in range(fillings)]
 
 
 class _Filler:
+    """Makes up the parts of one page, and remembers those that are its main text."""
+
     def __init__(self, random: Random) -> None:
-        self._random, self._serial = random, count()
-
-    def page(self, layout: str, marked: bool) -> tuple[str, str]:
-        """A marked article may hold anything, even lists of links; an unmarked one is prose."""
-        texts = [self._words(1, 12)]
-        title_tag = "p" if layout == PLAIN_LAYOUT else "h1"
-        blocks = [f"<{title_tag}>{texts[0]}</{title_tag}>"]
-        for _ in range(self._random.choice((1, 2, 4, 8, 16))):
-            texts.append(self._words(*self._random.choice(((1, 4), (5, 20), (20, 60), (40, 150)))))
-            share = self._random.choice((0, 0, 0, 0.1, 0.3, 0.7, 1) if marked else (0, 0, 0.1, 0.4))
-            tag = "h2" if len(texts[-1]) < 30 and self._random.random() < 0.3 else "p"
-            blocks.append(f"<{tag}>{self._linked(texts[-1], share)}</{tag}>")
-        html = layout.format(
-            article="".join(blocks),
-            line=f"<p>{self._words(2, 10)}</p>",
-            blurb=f"<p>{self._linked(self._words(5, 60), self._random.choice((0, 0.1)))}</p>",
-            menu=self._list(1, 3, share=1),
-            teasers=self._list(4, 14, share=self._random.choice((0.8, 1))),
-            talk=self._list(2, 90, share=0),
-        )
-        return html, "\n".join(texts)
+        self._random, self._serial, self._main = random, count(), []
+
+    def fill(self, layout: str) -> tuple[str, str]:
+        parts = {
+            "title": lambda: self._main_block("h1", self._words(1, 12), 0),
+            "text": self._text,
+            "line": lambda: f"<p>{self._words(1, 8)}</p>",
+            "blurb": lambda: f"<p>{self._words(5, 60)}</p>",
+            "menu": lambda: self._links(1, 3),
+            "teasers": lambda: self._links(4, 14),
+            "talk": self._talk,
+        }
+        return re.sub(r"{(\w+)}", lambda name: parts[name[1]](), layout), "\n".join(self._main)
+
+    def _text(self) -> str:
+        """Paragraphs and subheadings, of which those that are mostly links stand among others."""
+        blocks, size, share = [], self._random.choice((1, 2, 4, 8, 16)), 1
+        for number in range(size):
+            words = self._words(*self._random.choice(_PARAGRAPH_WORDS))
+            share = 0 if share > 0.5 or number == size - 1 else self._random.choice(_LINKED_SHARES)
+            tag = "h2" if len(words) < 30 and self._random.random() < 0.3 else "p"
+            blocks.append(self._main_block(tag, words, share))
+        return "".join(blocks)
+
+    def _main_block(self, tag: str, words: str, linked_share: float) -> str:
+        self._main.append(words)
+        return f"<{tag}>{_linked(words, linked_share)}</{tag}>"
+
+    def _links(self, fewest: int, most: int) -> str:
+        items = [self._words(fewest, most) for _ in range(self._random.randint(2, 7))]
+        share = self._random.choice((0.8, 1, 1))
+        return "<ul>" + "".join(f"<li>{_linked(item, share)}" for item in items) + "</ul>"
+
+    def _talk(self) -> str:
+        comment = "<div><div>{}</div><p>{}</p></div>".format
+        turns = range(self._random.randint(1, 6))
+        return "".join(comment(self._words(1, 4), self._words(2, 90)) for _ in turns)
 
     def _words(self, fewest: int, most: int) -> str:
         return f"w{next(self._serial)}" + " word" * (self._random.randint(fewest, most) - 1)
 
-    def _list(self, fewest: int, most: int, share: float) -> str:
-        items = [self._words(fewest, most) for _ in range(self._random.randint(2, 7))]
-        return "<ul>" + "".join(f"<li>{self._linked(item, share)}" for item in items) + "</ul>"
 
-    @staticmethod
-    def _linked(text: str, share: float) -> str:
-        words = text.split()
-        cut = int(share * len(words))
-        return f'<a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}'
+def _linked(text: str, share: float) -> str:
+    words = text.split()
+    cut = round(share * len(words))
+    return f'<a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}'

@@ -37,6 +37,10 @@ LAYOUTS = {
     f"{NOISE}</div><div class='entry has-ads'>{BODY}</div><div id='sidebar'>{NOISE}</div>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div class='post'>{BODY}</div></form>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{MENU}</table><p>All rights reserved",
+    "meaningless names": f"<div class=x1>{NOISE}</div><div class=x2>{MENU}</div><div class=x3>"
+    f"{BODY}</div><div class=x4>{f'<div><b>Sam</b><p>{NOISE}</div>' * 5}</div><div>Legal</div>",
+    "sections": f"<div>{MENU}</div><div><h1>Flood</h1><section><p>{PROSE}</section><section>"
+    f"<p>{PROSE} Again.</section></div><div class=z><p>{NOISE}</div>",
     "hidden": f"<article>{BODY}<p hidden>{NOISE}<p style='display: none'>{NOISE}</article>",
     "upper case": f"<NAV>{MENU}</NAV><ARTICLE><HEADER><H1>Flood</H1></HEADER>{BODY[14:]}",
 }
@@ -52,6 +56,16 @@ def test_only_the_article_is_kept(tree, page):
     assert main_texts([f"<html><head><title>Flood news</title></head>{page}"], tree) == [WANTED]
 
 
+def test_neighbours_decide_a_short_line_and_a_lone_link(tree):
+    line, link = "<p>Read on</p>", "<p><a href=x>A source</a></p>"
+    among_menus = f"{MENU}{line}{link}{MENU}<p>{PROSE}<p>{PROSE}"
+    among_prose = f"<p>{PROSE}{line}<p>{PROSE}{link}<p>{PROSE}"
+    assert main_texts([among_menus, among_prose], tree) == [
+        f"{PROSE}\n{PROSE}",
+        f"{PROSE}\nRead on\n{PROSE}\nA source\n{PROSE}",
+    ]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [

@@ -25,7 +25,7 @@ from clickreel.llm.words import FramedWords, Words, letter_alphabet, number_word
 UNDETERMINED = "und"
 CHAIN_WORDS = 512
 
-_VERDICT = "lang string, score double, spans array<struct<start: long, stop: long, lang: string>>"
+_FINDING = "lang string, score double, spans array<struct<start: long, stop: long, lang: string>>"
 _HASH_BITS = 15
 _NGRAMS = [range(1), range(2), range(3)]
 _AFFIXES = [range(4), range(5)]
@@ -57,14 +57,14 @@ class LanguageModel:
         of CHAIN_WORDS words.
         """
         slice_bytes = SLICE_BYTES * 4 // max(4, len(self.languages))
-        return map_texts(text, self.label_texts, _VERDICT, slice_bytes)
+        return map_texts(text, self.label_texts, _FINDING, slice_bytes)
 
     def label_texts(self, texts: Sequence[str]) -> list[tuple[str, float, list]]:
         """What ``identify`` gives, for texts in memory."""
         words = Words.split(texts, self.alphabet)
-        verdicts = [(UNDETERMINED, 0.0, []) for _ in texts]
+        findings = [(UNDETERMINED, 0.0, []) for _ in texts]
         if not self.languages or not len(words.starts):
-            return verdicts
+            return findings
         numbers, vocabulary = number_words(words.spellings())
         potentials = _Features(vocabulary, self).potentials(self.weights).take(numbers, axis=0)
         counts = words.per_text()
@@ -75,15 +75,15 @@ class LanguageModel:
         shares = np.add.reduceat(chances, firsts, axis=0, dtype=np.float64)
         shares /= shares.sum(axis=1, keepdims=True)
         for text, share in zip(worded, shares):
-            verdicts[text] = (self.languages[share.argmax()], round(share.max(), 6), [])
+            findings[text] = (self.languages[share.argmax()], round(share.max(), 6), [])
 
         labels, owners = chances.argmax(axis=1), words.text_numbers()
         opens = np.union1d(firsts, np.flatnonzero(np.diff(labels)) + 1)
         for first, last in zip(opens, np.append(opens[1:], len(labels)) - 1):
             base = words.text_starts[owners[first]]
             span = (words.starts[first] - base, words.stops[last] - base)
-            verdicts[owners[first]][2].append((*span, self.languages[labels[first]]))
-        return verdicts
+            findings[owners[first]][2].append((*span, self.languages[labels[first]]))
+        return findings
 
 
 def train_language_model(

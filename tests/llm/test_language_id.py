@@ -58,10 +58,10 @@ def test_neighbours_decide_a_word_that_two_languages_share(model):
 def test_odd_texts(model, docs, with_clashes):
     texts = [None, "", "12 + ½ ?!", "the " * 300_000, "t" * 200_000, "und", "und", "日本語"]
     found = rows(with_clashes(docs(texts)).select("doc_id", model.identify("text")))
-    verdicts = [verdict for _, verdict in found]
-    assert [tuple(verdict) for verdict in verdicts[:3]] == [("und", 0.0, [])] * 3
-    assert verdicts[3].lang == "en" and verdicts[5] == verdicts[6] and verdicts[5].lang == "de"
-    assert all(v.lang in model.languages and 0 < v.score <= 1 for v in verdicts[3:])
+    findings = [finding for _, finding in found]
+    assert [tuple(finding) for finding in findings[:3]] == [("und", 0.0, [])] * 3
+    assert findings[3].lang == "en" and findings[5] == findings[6] and findings[5].lang == "de"
+    assert all(v.lang in model.languages and 0 < v.score <= 1 for v in findings[3:])
 
 
 @pytest.mark.parametrize(

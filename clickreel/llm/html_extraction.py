@@ -19,7 +19,9 @@ from clickreel.llm.decision_tree import Tree
 from clickreel.llm.html_features import FEATURES, describe_page
 from clickreel.llm.html_layouts import labelled_pages
 
-_MAX_DEPTH, _MIN_LEAF = 6, 6
+_MAX_DEPTH = 6
+# A leaf needs this share of the labelled blocks, so that no rule rests on a few odd pages.
+_LEAF_SHARE = 0.002
 
 
 def train_block_tree(
@@ -48,8 +50,8 @@ def _grow(pages: Iterable[tuple[str, str]]) -> Tree:
         texts, features = describe_page(html)
         rows += features
         labels += [text in wanted for text in texts]
-    zone = FEATURES.index("zone")
-    return Tree.grow_by(zone, _matrix(rows), np.array(labels, bool), _MAX_DEPTH, _MIN_LEAF)
+    zone, min_leaf = FEATURES.index("zone"), 1 + int(_LEAF_SHARE * len(rows))
+    return Tree.grow_by(zone, _matrix(rows), np.array(labels, bool), _MAX_DEPTH, min_leaf)
 
 
 def _matrix(rows: list[tuple]) -> np.ndarray:

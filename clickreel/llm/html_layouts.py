@@ -36,6 +36,7 @@ BARE_LAYOUTS = (
     "<div>{blurb}{menu}</div><div><div>{title}</div><div>{text}</div><div>{talk}</div></div>",
     "<div>{menu}</div><div>{title}<section>{text}</section><section>{text}</section></div>{line}",
     "{menu}{text}{menu}",
+    "{title}{text}{teasers}{text}",
     "{text}",
 )
 
@@ -43,7 +44,7 @@ _PARAGRAPH_WORDS = ((1, 4), (5, 20), (20, 60), (40, 150))
 _LINKED_SHARES = (0, 0, 0, 0, 0, 0.1, 0.1, 0.3, 0.7, 1)
 
 
-def labelled_pages(fillings: int = 16, seed: int = 42) -> list[tuple[str, str]]:
+def labelled_pages(fillings: int = 24, seed: int = 42) -> list[tuple[str, str]]:
     """(html, main_text) for ``fillings`` pages of each layout."""
     random, layouts = Random(seed), MARKED_LAYOUTS + NAMED_LAYOUTS + BARE_LAYOUTS
     return [_Filler(random).fill(layout) for layout in layouts for _ in range(fillings)]

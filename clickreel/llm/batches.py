@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _ROWS_AT_ONCE = 1024
 

@@ -1,6 +1,6 @@
 """Finding benchmark passages in training documents with suffix arrays.
 
-Every task cuts its documents into shards of a few megabytes, builds a suffix array over each
+Every task cuts its documents into shards of about a megabyte, builds a suffix array over each
 shard's words and binary-searches it for every suffix of the benchmark. The texts never move.
 """
 

@@ -13,10 +13,8 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from clickreel.llm.batches import bounded_slices
-from clickreel.llm.words import FramedWords
+from clickreel.llm.words import FramedWords, vocabulary_slices
 
 SUBSEQUENCE_LENGTHS = (3, 4)
 MAX_SKIPPED = 2
@@ -31,7 +29,6 @@ _PATTERNS = [
 ]
 _PATTERN_WEIGHTS = [DECAY ** (pattern[-1] + 1 - len(pattern)) for pattern in _PATTERNS]
 _NEWTON_STEPS = 30
-_SPELLING_BYTES_AT_ONCE = 1 << 18
 
 
 class Subsequences:
@@ -99,7 +96,7 @@ class KernelMachine:
         table = np.zeros(1 << HASH_BITS, np.float32)
         table[self.features] = self.weights
         margins = np.full(len(words), LOWEST_MARGIN)
-        for part in bounded_slices(pc.binary_length(words).to_numpy(), _SPELLING_BYTES_AT_ONCE):
+        for part in vocabulary_slices(words):
             close = np.flatnonzero(_upper_bounds(words[part], table) + self.bias > LOWEST_MARGIN)
             exact = Subsequences(words[part].take(close))
             values = np.bincount(exact.words, exact.values * table[exact.features], len(close))

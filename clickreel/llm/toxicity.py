@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickreel.llm.batches import map_texts
+from clickreel.llm.batches import SLICE_BYTES, bounded_slices, map_texts
 from clickreel.llm.frames import uniform
 from clickreel.llm.string_kernel import LOWEST_MARGIN, KernelMachine
-from clickreel.llm.words import FramedWords, Words, letter_alphabet, number_words, spell
+from clickreel.llm.words import FramedWords, Words, letter_alphabet, spell, vocabulary_slices
 
 THRESHOLD = 0.7
 
@@ -133,22 +133,32 @@ def label_sentences(
     return [sentences[n] for n in known], toxic[owners[known]]
 
 
+def _candidates(texts: Sequence[str], alphabet: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The words of some texts and the text of each; pieces of a disguised word are also joined."""
+    words = Words.split(texts, alphabet)
+    owners, single = words.text_numbers(), words.stops - words.starts == 1
+    after, before = words.stops[:-1], words.starts[1:] - 1
+    spaced = np.isin(words.characters[[after, (after + before) // 2, before]], _WHITE_SPACE)
+    close = (owners[1:] == owners[:-1]) & (before - after < _WIDEST_GAP)
+    joined = close & (~spaced.any(axis=0) | single[1:] & single[:-1])
+    firsts = np.flatnonzero(np.append(True, ~joined)[: len(owners)])
+    several = np.diff(firsts, append=len(owners)) > 1
+    spellings = pa.concat_arrays([words.spellings(), words.spellings(firsts).filter(several)])
+    return np.append(owners, owners[firsts[several]]).astype(np.int32), spellings
+
+
 class _Bags:
-    """Texts as bags of words; pieces that may be one disguised word are also added as one."""
+    """Texts as bags of numbered words."""
 
     def __init__(self, texts: Sequence[str], alphabet: np.ndarray) -> None:
-        words = Words.split(texts, alphabet)
-        owners, single = words.text_numbers(), words.stops - words.starts == 1
-        after, before = words.stops[:-1], words.starts[1:] - 1
-        spaced = np.isin(words.characters[[after, (after + before) // 2, before]], _WHITE_SPACE)
-        close = (owners[1:] == owners[:-1]) & (before - after < _WIDEST_GAP)
-        joined = close & (~spaced.any(axis=0) | single[1:] & single[:-1])
-        firsts = np.flatnonzero(np.append(True, ~joined)[: len(owners)])
-        several = np.diff(firsts, append=len(owners)) > 1
-        spellings = pa.concat_arrays([words.spellings(), words.spellings(firsts).filter(several)])
-        self.size = len(texts)
-        self.owners = np.append(owners, owners[firsts[several]])
-        self.numbers, self.vocabulary = number_words(spellings)
+        owners, spellings = [], []
+        for part in bounded_slices(np.array([*map(len, texts), 0]), SLICE_BYTES):
+            own, spelled = _candidates(texts[part], alphabet)
+            owners.append(own + part.start)
+            spellings.append(spelled.dictionary_encode())
+        merged = pa.concat_arrays(spellings)
+        self.size, self.owners = len(texts), np.concatenate(owners)
+        self.numbers, self.vocabulary = merged.indices.to_numpy(), merged.dictionary
 
     def highest(self, values: np.ndarray, least: float) -> np.ndarray:
         """For each text, a row of the two highest values of its words, at least ``least`` each."""
@@ -174,26 +184,43 @@ def _evidence(bags: _Bags, sources: np.ndarray, toxic: np.ndarray) -> np.ndarray
     source and once beside each neighbour, so that repetition and near copies prove nothing. It
     counts only for its best group, so that it casts no suspicion on words with the same ending.
     """
-    size, words, source = len(bags.vocabulary), bags.numbers.astype(np.int64), sources[bags.owners]
+    uses = _independent_uses(bags, sources, toxic)
+    chance = (2 * uses[0].sum() + 1) / (2 * uses[0].sum() + uses[1].sum() + 2)
+    parts = list(vocabulary_slices(bags.vocabulary))
+    hits, misses = np.zeros((2, 1 << _CLUE_BITS), np.int32)
+    for part in parts:
+        clues, words = _clues(bags.vocabulary, part)
+        np.add.at(hits, clues, uses[0][words])
+        np.add.at(misses, clues, uses[1][words])
+
+    best = np.zeros(len(bags.vocabulary), np.int64)
+    for part in parts:
+        clues, words = _clues(bags.vocabulary, part)
+        clues, words = clues[uses[0][words] > 0], words[uses[0][words] > 0]
+        ratios = _log_ratio(hits[clues], misses[clues], chance)
+        np.maximum.at(best, words, (1024 * ratios).astype(np.int64) << _CLUE_BITS | clues)
+    suspects = np.flatnonzero(best)
+    clues, chosen = np.unique(best[suspects] % (1 << _CLUE_BITS), return_inverse=True)
+    ratios = _log_ratio(np.bincount(chosen, uses[0][suspects]), misses[clues], chance)
+    return np.bincount(suspects, ratios[chosen], len(best))
+
+
+def _independent_uses(bags: _Bags, sources: np.ndarray, toxic: np.ndarray) -> list[np.ndarray]:
+    """Each word's uses in toxic and in clean sources, once per source and beside each neighbour."""
+    size, words, source = len(bags.vocabulary), bags.numbers, sources[bags.owners]
     counted = np.arange(len(words))
     for context in (source, np.roll(words, 1), np.roll(words, -1)):
-        keys = (context * size + words) * 2 + toxic[source]
-        counted = counted[np.unique(keys[counted], return_index=True)[1]]
-    in_toxic = toxic[source[counted]]
-    uses = [np.bincount(words[counted[side]], minlength=size) for side in (in_toxic, ~in_toxic)]
-    chance = (2 * in_toxic.sum() + 1) / (len(counted) + in_toxic.sum() + 2)
+        keys = (context[counted] * np.int64(size) + words[counted]) * 2 + toxic[source[counted]]
+        counted = counted[np.unique(keys, return_index=True)[1]]
+    sides = toxic[source[counted]], ~toxic[source[counted]]
+    return [np.bincount(words[counted[side]], minlength=size).astype(np.int32) for side in sides]
+
 
-    framed = FramedWords(bags.vocabulary)
+def _clues(vocabulary: pa.Array, part: slice) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed letter groups in a slice of a vocabulary, and the word that each comes from."""
+    framed = FramedWords(vocabulary[part])
     clues = np.concatenate(list(framed.hashed(_CLUES, _CLUE_BITS)))
-    clues, owners = clues[clues > 0], np.tile(framed.owners, len(_CLUES))[clues > 0]
-    hits, misses = (np.bincount(clues, count[owners]) for count in uses)
-    suspect = uses[0][owners] > 0
-    clues, owners = clues[suspect], owners[suspect]
-    best_first = np.lexsort((clues, -_log_ratio(hits[clues], misses[clues], chance)))
-    suspects, best = np.unique(owners[best_first], return_index=True)
-    clues = clues[best_first[best]]
-    own_hits = np.bincount(clues, uses[0][suspects])
-    return np.bincount(suspects, _log_ratio(own_hits[clues], misses[clues], chance), size)
+    return clues[clues > 0], np.tile(framed.owners, len(_CLUES))[clues > 0] + part.start
 
 
 def _log_ratio(hits: np.ndarray, misses: np.ndarray, chance: float) -> np.ndarray:

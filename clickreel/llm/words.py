@@ -8,10 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from clickreel.llm.batches import ranges
+from clickreel.llm.batches import bounded_slices, ranges
 
 _CODE_BYTES = 4
+_LETTERS_AT_ONCE = 1 << 16
 _WORD_START, _WORD_END = 1, 2
 
 
@@ -77,6 +79,11 @@ def spell(words: Sequence[str]) -> pa.Array:
     return pa.array([word.encode("utf-32-le") for word in words], pa.large_binary())
 
 
+def vocabulary_slices(vocabulary: pa.Array) -> Iterator[slice]:
+    """Runs of words that are short enough for arrays over their letters to stay in the cache."""
+    return bounded_slices(pc.binary_length(vocabulary).to_numpy(), _LETTERS_AT_ONCE * _CODE_BYTES)
+
+
 class FramedWords:
     """A vocabulary laid out in one array, each word between a start mark and an end mark."""
 

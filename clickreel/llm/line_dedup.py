@@ -6,7 +6,7 @@ Stiller, 2007). Equal lines are collapsed first, so a line repeated a billion ti
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +78,7 @@ def repeated_lines(
     digest = F.unhex(F.md5("line")).alias("digest")
     digests = materialize(lines.select("place", digest, _segments(max_edits).alias("segments")))
     groups = digests.groupBy("digest").agg(F.min("place").alias("earlier"), F.count("*").alias("n"))
-    repeats = materialize(groups.where(F.col("n") > 1).drop("n"))
-    marked = lookup(digests, repeats, "digest", "left")
+    marked = digests.join(join_side(groups.where(F.col("n") > 1).drop("n")), "digest", "left")
     is_copy = F.coalesce(F.col("earlier") < F.col("place"), F.lit(False))
     exact = marked.where(is_copy).select("place", "earlier")
     if max_edits == 0:
@@ -112,7 +111,8 @@ def _sharing_a_segment(distinct: DataFrame) -> DataFrame:
     """The places of the lines that can have a partner; the variants of the rest would meet none."""
     segments = distinct.select("place", F.explode("segments").alias("segment"))
     shared = segments.groupBy("segment").count().where(F.col("count") > 1)
-    return lookup(segments, shared, "segment", "left_semi").select("place").distinct()
+    sharing = segments.join(join_side(shared.select("segment"), 16), "segment", "left_semi")
+    return sharing.select("place").distinct()
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -165,7 +165,7 @@ def _variant_batch(groups: list[tuple[np.ndarray, int, int, int]]) -> pa.RecordB
     return pa.record_batch(columns, names=["variant", "turn", "closed", "spare"])
 
 
-def _is_within(max_edits: int):
+def _is_within(max_edits: int) -> Callable[..., Column]:
     def check(lines: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(lines.to_pylist(), others.to_pylist())
         return pa.array([within_edits(*pair, max_edits) for pair in pairs], pa.bool_())

@@ -75,25 +75,25 @@ def _records(
         records = reader.schema(f"{fields}, file_id bigint").json(path).select("*", file)
     else:
         file_id = F.regexp_extract("file", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
-        names = StructType.fromDDL(fields).names
-        as_text = ", ".join(f"{name} string" for name in names)
-        rows = reader.schema(f"{as_text}, {_UNREAD} string").json(
+        lenient = fields.replace(URL_TYPE, "variant")
+        rows = reader.schema(f"{lenient}, {_UNREAD} string").json(
             path, multiLine=True, columnNameOfCorruptRecord=_UNREAD
         )
-        records = rows.select(F.inline(_elements(names, as_text)), file)
-        records = records.withColumns({"url": F.from_json("url", URL_TYPE), "file_id": file_id})
-        records = records.select(*names, "file_id", "file")
+        rows = rows.withColumn("url", F.try_variant_get("url", "$", URL_TYPE))
+        records = rows.select(F.inline(_elements(fields)), file).withColumn("file_id", file_id)
     return records.withColumnRenamed("timestamp", "ts_text")
 
 
-def _elements(names: list[str], schema: str) -> Column:
+def _elements(fields: str) -> Column:
     """A row's own record or, for a file that Spark's reader gave up, all that can be saved of it.
 
     One element that is not an object makes the reader return the file's text instead. That is
     parsed element by element, with null for a bad one; a file that is not JSON is one null record.
-    Fields are read as text first, since a field of the wrong type would attach the file's text to
-    every one of its rows.
+    ``url`` is read as a variant, since one of the wrong type would attach that text to every row.
     """
+    own = F.struct(*StructType.fromDDL(fields).names)
     elements = F.from_json(F.btrim(_UNREAD, F.lit(_BYTE_ORDER_MARK)), "array<string>")
-    saved = F.transform(elements, lambda element: F.from_json(element, schema))
-    return F.coalesce(saved, F.array(F.struct(*names)))
+    all_objects = F.forall(elements, lambda element: element.startswith("{").eqNullSafe(True))
+    given_up = F.col(_UNREAD).isNotNull() & (F.to_json(own) == "{}") & ~all_objects
+    saved = F.transform(elements, lambda element: F.from_json(element, fields))
+    return F.when(given_up, saved).otherwise(F.array(own))

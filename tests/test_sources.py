@@ -44,6 +44,14 @@ def test_a_bad_record_fails_the_read_or_is_dropped_alone(spark, tmp_path, bad):
         ingest_page_views(spark, str(tmp_path))
 
 
+def test_a_url_with_a_repeated_key_costs_no_other_record(spark, tmp_path):
+    records = [view_record("a", 1, "p"), view_record("b", 1, "twice"), {}, view_record("c", 1, "p")]
+    text = json.dumps(records).replace('"twice"', '"once", "page": "twice"')
+    (tmp_path / "views.json").write_text(f"\ufeff{text}")
+    kept = ingest_page_views(spark, str(tmp_path), on_error="drop")
+    assert rows(kept, "client_id") == [("a",), ("c",)]
+
+
 def test_summary_counts_may_be_numbers_or_text(spark, tmp_path):
     base = {"timestamp": time_text(0), "url": {"topic": "t", "page": "p"}}
     records = [{**base, "visits": visits} for visits in (3, " 4", "n/a", 2.5, None)]

@@ -7,6 +7,7 @@ it is due, and published again if a straggler adds to it, so no view depends on
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import get_args
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from clickreel.functions.time import DAY_MS
 from clickreel.jobs.page_tables import CLIENT_VISITS, PAGE_POPULARITY, PERIODS
 from clickreel.operators.joins import lookup, matching, union_all
 from clickreel.operators.page_counts import PAGE_KEY, merge_visit_counts
-from clickreel.operators.windows import Label, Windows, label_views
+from clickreel.operators.windows import Label, Windows, window_min_timestamp
 from clickreel.session import in_parallel
 from clickreel.storage.scratch import materialize, materialize_observed
 from clickreel.storage.store import Commit, Store, Table
@@ -47,6 +48,10 @@ class Publisher:
     label: Label
     delay_ms: int
 
+    def __post_init__(self) -> None:
+        if self.label not in get_args(Label):
+            raise ValueError(f"unknown label {self.label!r}")
+
     def add_views(self, commit: Commit, windowed: DataFrame, clock_ms: int) -> None:
         """Count views that have a ``window_start_ms``, and publish the windows that are due."""
         commit.notes[_BATCHES] = commit.store.note(_BATCHES, 0) + 1
@@ -80,29 +85,33 @@ class Publisher:
 
     def _publish(self, commit: Commit, due: DataFrame) -> None:
         """Add whole windows to the three tables and the log, in place of earlier versions."""
-        counts, _ = in_parallel(
+        stored, published = in_parallel(
+            commit.spark,
+            lambda: commit.read(WINDOW_COUNTS, keys=due),
+            lambda: commit.read(PUBLICATIONS, keys=due),
+        )
+        time_column = "first_event_ms" if self.label == "min_event" else _WINDOW
+        counts, labels, _ = in_parallel(
             commit.spark,
-            lambda: materialize(_summed(commit.read(WINDOW_COUNTS, keys=due))),
-            lambda: _withdraw(commit, commit.read(PUBLICATIONS, keys=due)),
+            lambda: materialize(_summed(stored)),
+            lambda: materialize(window_min_timestamp(stored, time_column)),
+            lambda: _withdraw(commit, published),
         )
-        labelled = label_views(counts, self.label, "first_event_ms")
+        labelled = lookup(counts, labels, _WINDOW)
         pages = _per_page(labelled)
-
-        def log_and_register() -> None:
-            entries = pages.groupBy(_WINDOW, "period_ms").agg(
-                (F.col(_WINDOW) + self.windows.size_ms).alias("window_end_ms"),
-                F.sum("views").alias("views"),
-                F.sum("visits").alias("counter_rows"),
-                F.count("*").alias("ranking_rows"),
-                F.max("batch_no").alias("last_batch_no"),
-            )
-            commit.append(PERIODS, commit.append(PUBLICATIONS, entries))
-
+        entries = pages.groupBy(_WINDOW, "period_ms").agg(
+            (F.col(_WINDOW) + self.windows.size_ms).alias("window_end_ms"),
+            F.sum("views").alias("views"),
+            F.sum("visits").alias("counter_rows"),
+            F.count("*").alias("ranking_rows"),
+            F.max("batch_no").alias("last_batch_no"),
+        )
         in_parallel(
             commit.spark,
             lambda: commit.append(CLIENT_VISITS, labelled),
             lambda: commit.append(PAGE_POPULARITY, pages),
-            log_and_register,
+            lambda: commit.append(PERIODS, labels),
+            lambda: commit.append(PUBLICATIONS, entries),
         )
 
 

@@ -9,6 +9,11 @@ from clickreel.storage.scratch import materialize_observed
 
 BROADCAST_BYTES = 16 << 20
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def document_key(id_col: str, text_col: str) -> Column:
     """A short stand-in for a row that is never null and sorts by id, with null ids last.
@@ -22,6 +27,15 @@ def document_key(id_col: str, text_col: str) -> Column:
     )
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """``document_key`` with a hash of all other columns, so that only equal rows share it.
+
+    They are hashed as JSON, because Spark's hashes refuse maps and cannot tell where a null stands.
+    """
+    others = F.to_json(F.struct("*").dropFields(text_col), _EXACT_TIMES)
+    return document_key(id_col, text_col).withField("others_hash", F.xxhash64(others))
+
+
 def uniform(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``values``."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

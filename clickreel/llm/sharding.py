@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickreel.llm.frames import document_key, unused_name, with_totals_before
+from clickreel.llm.frames import document_key, row_key, unused_name, with_totals_before
 from clickreel.operators.joins import lookup
 from clickreel.session import parallelism
-from clickreel.storage.scratch import materialize, materialize_observed
+from clickreel.storage.scratch import materialize, materialize_counted, materialize_observed
 
 
 def assign_shards(
@@ -24,11 +24,15 @@ def assign_shards(
     A null text counts as empty, null ids come last, and a repeated row gets a slot of its own. If
     there are few documents, or one outweighs a shard, some shards stay empty. No text is shuffled.
     """
+    return _places(docs, shards, document_key(id_col, text_col), text_col)
+
+
+def _places(docs: DataFrame, shards: int, key: Column, text_col: str) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     content = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     sized = docs.select(
-        document_key(id_col, text_col).alias("key"),
+        key.alias("key"),
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.monotonically_increasing_id().alias("row"),
@@ -86,14 +90,22 @@ def with_shards(
 ) -> DataFrame:
     """The documents with the ``shard`` and ``slot`` of ``assign_shards``, replacing such columns.
 
-    Rows that repeat both an id and a text come back as as many copies of one of them.
+    Every row comes back once with its own columns. The texts are shuffled once. Rows that are equal
+    in all columns are reduced to one on the map side, which then fills each of their slots.
     """
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    places = assign_shards(docs, shards, id_col, text_col).select(
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    places = _places(keyed, shards, F.col(key), text_col).select(
         F.col("key").alias(key), F.struct("shard", "slot").alias(place)
     )
-    keyed = docs.withColumn(key, document_key(id_col, text_col)).repartition(key)
-    placed = keyed.dropDuplicates([key]).join(places, key)
+    counts = places.groupBy(key).count()
+    repeats, repeated = materialize_counted(counts.where(F.col("count") > 1).select(key))
+    single = lookup(places, repeats, key, "left_anti")
+    # Without the hint, texts that compress well could pass for small enough to broadcast.
+    placed = lookup(keyed.hint("merge"), single, key)
+    if repeated:
+        once = lookup(keyed, repeats, key, "left_semi").dropDuplicates([key])
+        placed = placed.unionByName(lookup(places, once, key))
     columns = {name: F.col(place)[name] for name in ("shard", "slot")}
     return placed.withColumns(columns).drop(key, place)
 

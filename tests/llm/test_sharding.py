@@ -56,6 +56,17 @@ def test_odd_rows_each_get_a_slot_and_keep_their_columns(docs, with_clashes):
     assert_balanced_and_gapless(rows(sized), 4)
 
 
+def test_rows_that_share_an_id_and_a_text_keep_their_other_columns(frame, either_join):
+    twins = [(1, "a", "en", None), (1, "a", None, "en"), (1, "a", "de", "web")]
+    twins += [(None, "b", "en", source) for source in ("web", "news")]
+    twins += [(2, "hot", "en", "web")] * 40
+    given = frame(twins, "doc_id bigint, text string, lang string, source string")
+    sharded = with_shards(given.selectExpr("*", "map('from', source) AS `tags.all`"), 4)
+    assert sharded.columns == [*given.columns, "tags.all", "shard", "slot"]
+    assert rows(sharded, "doc_id", "text", "lang", "`tags.all`.from") == rows(given)
+    assert_balanced_and_gapless(rows(sharded.selectExpr("length(text) + 1", "shard", "slot")), 4)
+
+
 def test_no_documents_give_no_shards(docs):
     assert rows(with_shards(docs([]), 4)) == []
     with pytest.raises(ValueError):

@@ -21,7 +21,7 @@ from clickreel.llm.frames import document_key, without_keys
 from clickreel.llm.sharding import with_shards
 from clickreel.llm.suffix_array import SuffixArray
 from clickreel.llm.words import Words, code_points, number_words
-from clickreel.operators.joins import union_all
+from clickreel.operators.joins import lookup, union_all
 from clickreel.storage.scratch import materialize
 
 _FINDINGS = (
@@ -62,30 +62,19 @@ def find_contamination(
     verbatim match with its word offsets, the earliest among equals. Words are runs of anything but
     ASCII punctuation, space and control characters, with A to Z lower-cased.
 
-    A null text has no words and is clean. Rows equal in id and text give one row, while other rows
-    are judged on their own, with or without an id. An item without an id hits but is not listed.
+    Every row, repeated or without an id, gives one row and is judged on its own. A null text has no
+    words and is clean. An item without an id hits but is not listed.
     """
-    key = document_key(id_col, text_col).alias("key")
-    passes = []
-    for block in _blocks(benchmark, rule.block_bytes):
-        probe = _Probe(block.collect(), rule.window_words)
-        found = docs.select(key, map_texts(text_col, probe.search, _FINDINGS).alias("found"))
-        passes.append(materialize(found.select("key", "found.*")))
-
-    def gathered(name: str) -> Column:
-        return F.array_sort(F.flatten(F.collect_set(name))).alias(name)
-
-    by_document = union_all(*passes).groupBy("key", "n_words")
-    merged = by_document.agg(gathered("spans"), gathered("matches"))
-    n_hit = F.col("n_hit")
-    return merged.withColumn("n_hit", _covered(F.col("spans"))).select(
+    blocks = _blocks(benchmark, rule.block_bytes)
+    found = _findings(docs, document_key(id_col, text_col), text_col, blocks, rule)
+    return found.select(
         "key",
-        "n_words",
-        "n_hit",
-        ((n_hit > 0) & (rule.words_per_hit * n_hit >= F.col("n_words"))).alias("contaminated"),
-        F.array_distinct(F.array_compact("matches.item_id")).alias("item_ids"),
-        "spans",
-        "matches",
+        "found.n_words",
+        _covered(F.col("found.spans")).alias("n_hit"),
+        _is_contaminated(F.col("found"), rule).alias("contaminated"),
+        F.array_sort(F.array_distinct(F.array_compact("found.matches.item_id"))).alias("item_ids"),
+        "found.spans",
+        F.array_sort("found.matches").alias("matches"),
     )
 
 
@@ -96,10 +85,46 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that ``find_contamination`` leaves clean, with all their columns unchanged."""
-    found = find_contamination(docs, benchmark, rule, id_col, text_col)
-    affected = found.where("contaminated").select("key")
-    return without_keys(docs, document_key(id_col, text_col), affected)
+    """The rows that ``find_contamination`` leaves clean, with all their columns unchanged.
+
+    With a benchmark of one block this is a plain filter: one scan, and no shuffle at any size.
+    """
+    blocks, key = _blocks(benchmark, rule.block_bytes), document_key(id_col, text_col)
+    if len(blocks) == 1:
+        return docs.where(~_is_contaminated(_search(text_col, blocks[0], rule), rule))
+    found = _findings(docs, key, text_col, blocks, rule)
+    affected = found.where(_is_contaminated(F.col("found"), rule))
+    return without_keys(docs, key, affected.select("key"))
+
+
+def _search(text_col: str, block: DataFrame, rule: OverlapRule) -> Column:
+    """A text's word count, sorted hit spans and longest matches, against one block of items."""
+    return map_texts(text_col, _Probe(block.collect(), rule.window_words).search, _FINDINGS)
+
+
+def _findings(
+    docs: DataFrame, key: Column, text_col: str, blocks: list[DataFrame], rule: OverlapRule
+) -> DataFrame:
+    """(key, found) for every row, with what ``_search`` finds in all the blocks together."""
+    passes = (
+        docs.select(key.alias("key"), _search(text_col, block, rule).alias("found"))
+        for block in blocks
+    )
+    if len(blocks) == 1:
+        return next(passes)
+
+    def gathered(name: str) -> Column:
+        return F.array_sort(F.flatten(F.collect_set(f"found.{name}"))).alias(name)
+
+    stored = [materialize(found) for found in passes]
+    by_document = union_all(*stored).groupBy("key")
+    n_words = F.max("found.n_words").alias("n_words")
+    whole = F.struct(n_words, gathered("spans"), gathered("matches")).alias("found")
+    return lookup(stored[0].select("key"), by_document.agg(whole), "key")
+
+
+def _is_contaminated(found: Column, rule: OverlapRule) -> Column:
+    return rule.words_per_hit * _covered(found["spans"]) >= F.greatest(found["n_words"], F.lit(1))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:

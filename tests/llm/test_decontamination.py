@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from clickreel.llm import queries
 from clickreel.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
 from clickreel.llm.suffix_array import SuffixArray
-from tests.support import rows
+from tests.support import executed_plan, rows
 
 ITEMS = "item_id bigint, text string"
 
@@ -85,6 +85,22 @@ def test_one_word_in_twenty_contaminates(docs, frame, with_clashes, either_join)
     assert rows(drop_contaminated(given_docs, items)) == expected
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 4], ids=["one block", "several blocks"])
+def test_hits_of_all_items_add_up_for_every_repeated_row(docs, frame, either_join, block_bytes):
+    both, one = "left right" + " x" * 38, "left" + " x" * 39
+    given_docs = docs([(1, both), (1, both), (None, both), (2, one), (2, one)])
+    items, rule = frame([(1, "left"), (2, "right")], ITEMS), OverlapRule(block_bytes=block_bytes)
+    found = rows(find_contamination(given_docs, items, rule), "key.id", "n_hit", "contaminated")
+    assert found == [(1, 2, True)] * 2 + [(2, 1, False)] * 2 + [(None, 2, True)]
+    assert rows(drop_contaminated(given_docs, items, rule)) == [(2, one)] * 2
+
+
+def test_one_block_takes_one_search_and_no_shuffle(docs, frame):
+    for operator in (find_contamination, drop_contaminated):
+        plan = executed_plan(operator(docs(["a b"]), frame([(1, "a")], ITEMS)))
+        assert "Exchange" not in plan and plan.count("over_slices") == 1
+
+
 def test_a_very_long_run_of_one_word_and_an_item_without_an_id(docs, frame):
     items = frame([(None, "la " * 40), (8, "la " * 13 + "end")], ITEMS)
     found = find_contamination(docs(["la " * 300_000 + "stop"]), items)

@@ -120,7 +120,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, from a model that never saw a third of the labels."""
-    model = stages.toxicity_model(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    model = stages.toxicity_model(spark, data_dir)
     scored = read_texts(spark, data_dir, "documents").select(
         "doc_id",
         stages.held_out_from_toxicity().alias("held_out"),

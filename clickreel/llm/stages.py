@@ -1,8 +1,8 @@
 """The steps from raw documents to shards, with their production settings.
 
-Each takes (spark, docs, data_dir), where the folder holds the tables ``labels`` and ``benchmark``.
-All but the last return a subset of the rows with their columns unchanged. What happens to null,
-empty and repeated rows is stated by the operator that each one calls.
+Each takes (spark, docs, data_dir), where the folder holds ``benchmark``, and ``labels`` for some of
+its ``documents``. All but the last return a subset of the rows with their columns unchanged. What
+happens to null, empty and repeated rows is stated by the operator that each one calls.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ def held_out_from_toxicity() -> Column:
     return in_fold(1, 3)
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The model trained on those of ``docs`` that have a label and are not held out."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model trained on the folder's documents that have a label and are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out_from_toxicity())
     labels = join_side(labels.select("doc_id", "toxic"))
     return train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
@@ -50,7 +51,7 @@ def production_mixture() -> Mixture:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects; without labels, none are."""
-    return drop_toxic(docs, toxicity_model(spark, docs, data_dir))
+    return drop_toxic(docs, toxicity_model(spark, data_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from clickreel.llm.mixing import with_draws
-from clickreel.llm.stages import production_mixture
+from clickreel.llm.stages import production_mixture, remove_toxic
 from clickreel.llm.tables import read_corpus_table
 from clickreel.storage.scratch import materialize
 from tests.support import rows
@@ -60,6 +60,14 @@ def test_each_stage_removes_its_planted_cases_and_no_others(spark, dataset, with
     }
 
 
+def test_documents_that_came_after_the_labelling_are_judged_too(spark, dataset, docs):
+    phrases = ["what a fine day on the quiet river", "blockhead"]
+    labelled = [(n, f"{phrases[n % 2]} {n}", "en", "web", 0) for n in range(80)]
+    folder = dataset(labelled, [(n, n % 2) for n in range(80)], [])
+    later = docs([(500, "what a blockhead"), (501, "a quiet day")])
+    assert rows(remove_toxic(spark, later, folder)) == [(501, "a quiet day")]
+
+
 def test_an_empty_corpus_passes_through(spark, dataset):
     result = corpus_pipeline.run(spark, dataset([], [], []))
     assert rows(result) == [] and result.columns[-2:] == ["shard", "slot"]

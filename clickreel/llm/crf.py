@@ -6,6 +6,8 @@ import numpy as np
 
 from clickreel.llm.batches import ranges
 
+_SETTLED = 1e-6
+
 
 def forward_backward(
     potentials: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
@@ -17,9 +19,8 @@ def forward_backward(
     by step, longest chain first, so that one matrix product advances all chains.
     """
     longest_first = np.argsort(-lengths, kind="stable")
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    step_starts = np.cumsum(running) - running
-    chain_starts = (np.cumsum(lengths) - lengths)[longest_first]
+    running = _running(lengths)
+    step_starts, chain_starts = _starts(running), _starts(lengths)[longest_first]
     by_step = chain_starts[ranges(0, running)] + np.repeat(np.arange(len(running)), running)
     steps = [
         (slice(before, before + count), slice(start, start + count))
@@ -44,3 +45,59 @@ def forward_backward(
     marginals = np.empty_like(local)
     marginals[by_step] = forward * backward
     return marginals, pairs * passing
+
+
+def pieces_of(lengths: np.ndarray, limit: int) -> np.ndarray:
+    """The lengths of the successive pieces of at most ``limit`` that make up these chains."""
+    counts = -(-lengths // limit)
+    return np.minimum(np.repeat(lengths, counts) - limit * ranges(0, counts), limit)
+
+
+def marginals_in_pieces(
+    potentials: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, limit: int
+) -> np.ndarray:
+    """The label probabilities of ``forward_backward``, without a step for each word of a book.
+
+    Chains are cut into pieces of at most ``limit`` that advance side by side. The messages that
+    cross each cut are folded into the positions beside it, so the cuts change no probability.
+    """
+    pieces = pieces_of(lengths, limit)
+    stops = np.cumsum(pieces)
+    starts = stops - pieces
+    continues, resumes = ~np.isin(stops, np.cumsum(lengths)), ~np.isin(starts, _starts(lengths))
+    passing = np.exp(transitions - transitions.max()).astype(potentials.dtype)
+    linked = potentials.copy()
+    linked[starts] *= _incoming(potentials, pieces, continues, passing)
+    linked[stops - 1] *= _incoming(potentials[::-1], pieces[::-1], resumes[::-1], passing.T)[::-1]
+    return forward_backward(linked, pieces, transitions)[0]
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
+
+
+def _incoming(
+    potentials: np.ndarray, pieces: np.ndarray, continues: np.ndarray, passing: np.ndarray
+) -> np.ndarray:
+    """The forward message that reaches each piece from all the earlier ones of its chain.
+
+    A piece is run again whenever its own message has changed. A chain soon forgets how it began,
+    so two sweeps usually settle all messages, and one per piece always does.
+    """
+    incoming, starts = np.ones((len(pieces), len(passing)), potentials.dtype), _starts(pieces)
+    stale = np.flatnonzero(continues)
+    while len(stale):
+        stale = stale[np.argsort(-pieces[stale], kind="stable")]
+        messages, places = incoming[stale], starts[stale]
+        for step, count in enumerate(_running(pieces[stale])):
+            reached = (messages[:count] * potentials[places[:count] + step]) @ passing
+            messages[:count] = reached / reached.sum(axis=1, keepdims=True)
+        changed = np.abs(messages / incoming[stale + 1] - 1).max(axis=1) > _SETTLED
+        incoming[stale + 1] = messages
+        stale = stale[changed & continues[stale + 1]] + 1
+    return incoming
+
+
+def _running(lengths: np.ndarray) -> np.ndarray:
+    """For each step, the number of chains that are long enough to take it."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]

@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickreel.llm.batches import SLICE_BYTES, map_texts, ranges
-from clickreel.llm.crf import forward_backward
+from clickreel.llm.crf import forward_backward, marginals_in_pieces, pieces_of
 from clickreel.llm.frames import uniform
 from clickreel.llm.training import adam, softmax, stratified_sample
 from clickreel.llm.words import FramedWords, Words, letter_alphabet, number_words
 
 UNDETERMINED = "und"
-CHAIN_WORDS = 512
 
 _FINDING = "lang string, score double, spans array<struct<start: long, stop: long, lang: string>>"
 _HASH_BITS = 15
@@ -34,6 +33,7 @@ _LEXICON_WORDS, _LEXICON_COUNT = 50_000, 3
 _MEAN_RUN_WORDS, _TRAINING_CHAIN_WORDS = 12, 48
 _STEPS, _RATE, _PENALTY = 30, 0.1, 0.5
 _LEAST_POTENTIAL = 1e-12
+_PIECE_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,7 @@ class LanguageModel:
         ``lang`` is the language with the largest expected share of the words, the first by name
         among equals, and ``score`` is that share. ``spans`` give the language of every run of words
         by code point offsets. A text that is null or has no letter is "und" with score 0, as is
-        every text if there was nothing to learn from. A long text is labelled in successive chains
-        of CHAIN_WORDS words.
+        every text if there was nothing to learn from. A text is one chain, however long it is.
         """
         slice_bytes = SLICE_BYTES * 4 // max(4, len(self.languages))
         return map_texts(text, self.label_texts, _FINDING, slice_bytes)
@@ -68,7 +67,7 @@ class LanguageModel:
         numbers, vocabulary = number_words(words.spellings())
         potentials = _Features(vocabulary, self).potentials(self.weights).take(numbers, axis=0)
         counts = words.per_text()
-        chances, _ = forward_backward(potentials, _chains(counts, CHAIN_WORDS), self.transitions)
+        chances = marginals_in_pieces(potentials, counts, self.transitions, _PIECE_WORDS)
 
         worded = np.flatnonzero(counts)
         firsts = (np.cumsum(counts) - counts)[worded]
@@ -133,7 +132,7 @@ def _fit(texts: list[str], langs: list[str], seed: int) -> LanguageModel:
 
     spliced = _shuffled_runs(len(numbers), np.random.default_rng(seed))
     numbers, labels = numbers[spliced], labels[spliced]
-    lengths = _chains(np.array([len(numbers)]), _TRAINING_CHAIN_WORDS)
+    lengths = pieces_of(np.array([len(numbers)]), _TRAINING_CHAIN_WORDS)
     follows = np.flatnonzero(ranges(0, lengths))
     switches = np.bincount(labels[follows - 1] * size + labels[follows], minlength=size * size)
     features = _Features(vocabulary, model)
@@ -156,12 +155,6 @@ def _shuffled_runs(size: int, random: np.random.Generator) -> np.ndarray:
     return ranges(starts[order], np.diff(starts, append=size)[order])
 
 
-def _chains(counts: np.ndarray, limit: int) -> np.ndarray:
-    """The lengths of the chains of at most ``limit`` words that make up texts of these lengths."""
-    pieces = -(-counts // limit)
-    return np.minimum(np.repeat(counts, pieces) - limit * ranges(0, pieces), limit)
-
-
 class _Features:
     """The feature numbers of a vocabulary; number 0 stands for none and keeps the weight 0."""
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from clickreel.llm import queries
-from clickreel.llm.crf import forward_backward
+from clickreel.llm.crf import forward_backward, marginals_in_pieces
 from clickreel.llm.language_id import train_language_model
 from clickreel.llm.tables import read_corpus_table
 from tests.support import rows
@@ -37,6 +37,17 @@ def test_forward_backward_equals_summing_over_all_labellings():
     np.testing.assert_allclose(found[1], pairs)
 
 
+@pytest.mark.parametrize("limit", [1, 4, 64])
+@pytest.mark.parametrize("stickiness", [0, 12], ids=["short memory", "long memory"])
+def test_cutting_chains_into_pieces_changes_no_probability(limit, stickiness):
+    rng, lengths = np.random.default_rng(2), np.array([0, 3, 200, 0, 1, 64, 129, 0])
+    potentials = rng.uniform(0.5, 1, (lengths.sum(), 3))
+    transitions = rng.normal(size=(3, 3)) + stickiness * np.eye(3)
+    whole, _ = forward_backward(potentials, lengths[lengths > 0], transitions)
+    in_pieces = marginals_in_pieces(potentials, lengths, transitions, limit)
+    np.testing.assert_allclose(in_pieces, whole, atol=1e-5)
+
+
 def test_words_of_code_switched_text_get_their_own_languages(model, docs, supplied):
     texts, langs = supplied("documents", "text"), supplied("documents", "lang")
     words = [(word, langs[n]) for n in range(1, 400, 2) for word in texts[n].split()[20:32]]

@@ -1,8 +1,10 @@
 """Films whose fans overlap most, by exact Jaccard similarity.
 
-Shared fans are a sparse matrix product, computed tile by tile. Items are hashed into blocks, a
-user's likes travel as one short list per block, and each tile's task adds up its counts in place.
-Only the best few neighbours per item leave a task, and no user or item is confined to one.
+Shared fans are a sparse matrix product in two parts. A fixed number of popular items take most of
+the likes, and their pairs repeat from user to user, so those are added up in tiles: a user's likes
+travel as a few short lists, however large the catalogue is. A pair with any other item is dropped
+before the shuffle unless it could make a list. Two items are at most as similar as the ratio of
+their fan counts, which must reach a similarity that the item's list is already known to have.
 
 The few users who like a large part of the catalogue would still make that product dense, so they
 stay out of it. Each item instead carries a bit mask of which of them like it. Among items with the
@@ -17,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickreel.operators.joins import both_directions, lookup, union_all
+from clickreel.operators.joins import both_directions, lookup, union_all, with_group_size
 from clickreel.operators.ranking import top_k
 from clickreel.operators.ratings import HIGH_RATING
 from clickreel.recommender.lists import DEFAULT_LIST_LENGTH
@@ -25,17 +27,27 @@ from clickreel.session import parallelism
 from clickreel.storage.scratch import materialize, materialize_counted
 
 PROLIFIC_LIKES = 2_000
+POPULAR_ITEMS = 2_048
 _MASK_BITS = 10
-_ITEMS_PER_BLOCK = 16_384
+_BLOCKS = 11
+_ITEMS_PER_LIST = 1_024
 _LIKES_PER_TASK = 100_000
 _TILES_PER_TASK = 8
 _PROFILE = ("id", "fans", "mask")
+# Flat grouping columns keep an aggregation in Spark's fast hash map.
+_ITEM, _OTHER = ([f"{side}_{field}" for field in _PROFILE] for side in ("item", "other"))
 
 
 def similar_by_fans(
-    ratings: DataFrame, n: int = DEFAULT_LIST_LENGTH, prolific_likes: int = PROLIFIC_LIKES
+    ratings: DataFrame,
+    n: int = DEFAULT_LIST_LENGTH,
+    prolific_likes: int = PROLIFIC_LIKES,
+    popular_items: int = POPULAR_ITEMS,
 ) -> DataFrame:
-    """Each item's ``n`` most similar items among those that share a fan with it."""
+    """Each item's ``n`` most similar items among those that share a fan with it.
+
+    ``prolific_likes`` and ``popular_items`` divide the work and never change the result.
+    """
     liked = ratings.where(F.col("rating") >= HIGH_RATING)
     likes, like_count = materialize_counted(liked.select("user_id", "item_id").distinct())
     prolific = _prolific_users(likes, prolific_likes)
@@ -45,10 +57,16 @@ def similar_by_fans(
         F.count("*").alias("fans"),
         F.bit_or(F.coalesce(*bits, F.lit(0))).alias("mask"),
     )
-    items, item_count = materialize_counted(likes.groupBy("item_id").agg(profile.alias("item")))
+    items = materialize(likes.groupBy("item_id").agg(profile.alias("item")))
     ordinary = lookup(likes.where(~F.col("user_id").isin(prolific)), items, "item_id")
     tasks = max(parallelism(likes.sparkSession), like_count // _LIKES_PER_TASK)
-    best = _best(both_directions(_count_shared(ordinary, item_count, tasks), "item", "other"), n)
+    rare_fans = _most_fans_after(items, popular_items)
+    popular = _count_in_tiles(ordinary.where(F.col("item.fans") > rare_fans), tasks)
+    best = _best(both_directions(popular, "item", "other"), n)
+    if rare_fans:
+        best = materialize(best)
+        rare = _best(_count_promising(ordinary, best, rare_fans, n, tasks), n)
+        best = _ranked(union_all(best, rare).drop("place"), n)
     if prolific:
         # A pair found both ways has its whole count in the product's row, which is the greater.
         both_ways = union_all(best, _best(_pairs_through_masks(items, len(prolific), n), n))
@@ -64,26 +82,80 @@ def _prolific_users(likes: DataFrame, more_than: int) -> list[int]:
     return [row.user_id for row in counts.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)]
 
 
-def _count_shared(likes: DataFrame, item_count: int, tasks: int) -> DataFrame:
-    """(item, other, counted) once for each two items that share a fan in ``likes``."""
-    blocks = max(math.ceil(item_count / _ITEMS_PER_BLOCK), math.isqrt(2 * _TILES_PER_TASK * tasks))
-    block = F.pmod(F.hash("item_id"), F.lit(blocks)).alias("row")
+def _most_fans_after(items: DataFrame, skipped: int) -> int:
+    """The fan count of the first item after the ``skipped`` most popular, or 0 if there is none."""
+    first = items.select("item.fans").orderBy(F.desc("fans")).offset(skipped).first()
+    return first.fans if first else 0
+
+
+def _count_in_tiles(likes: DataFrame, tasks: int) -> DataFrame:
+    """(item, other, counted) once for each two items that share a fan in ``likes``.
+
+    More tasks do not cut the lists shorter. They share a tile by users, and their sums are added.
+    """
+    block = F.pmod(F.hash("item_id"), F.lit(_BLOCKS)).alias("row")
     lists = materialize(likes.groupBy("user_id", block).agg(F.collect_list("item").alias("items")))
-    # Flat grouping columns keep the aggregation in Spark's fast hash map.
-    item, other = ([f"{side}_{field}" for field in _PROFILE] for side in ("item", "other"))
+    shares = math.ceil(tasks * _TILES_PER_TASK / math.comb(_BLOCKS + 1, 2))
+    share = [F.pmod(F.xxhash64("user_id"), F.lit(shares))] if shares > 1 else []
     return (
         lookup(lists, lists.toDF("user_id", "column", "others"), "user_id")
         .where(F.col("row") <= F.col("column"))
-        .repartition(tasks, "row", "column")
-        .select("row", "column", "others", F.inline("items").alias(*item))
-        .select("*", F.inline("others").alias(*other))
+        .repartition(tasks, "row", "column", *share)
+        .select("row", "column", "others", F.inline("items").alias(*_ITEM))
+        .select("*", F.inline("others").alias(*_OTHER))
         .where((F.col("row") < F.col("column")) | (F.col("item_id") < F.col("other_id")))
-        .groupBy("row", "column", *item, *other)
+        .groupBy("row", "column", *_ITEM, *_OTHER)
         .agg(F.count("*").alias("counted"))
         .select(_profile("item"), _profile("other"), "counted")
     )
 
 
+def _count_promising(
+    likes: DataFrame, known: DataFrame, rare_fans: int, n: int, tasks: int
+) -> DataFrame:
+    """(item, other, counted) where either is rare and the other could make the item's list.
+
+    A user with many likes has several lists, which meet those likes in different tasks.
+    """
+    sized = materialize(with_group_size(likes, "user_id", "liked"))
+    parts = F.ceil(F.col("liked") / _ITEMS_PER_LIST)
+    by_list = sized.groupBy("user_id", F.pmod(F.xxhash64("item_id"), parts).alias("part"))
+    lists = materialize(by_list.agg(F.collect_list("item").alias("others")))
+    asking = lookup(sized, _floors(lists, known, n), "item_id", "left").select(
+        "user_id",
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        F.coalesce("floor", F.lit(0.0)).alias("floor"),
+        *[F.col("item")[field].alias(name) for field, name in zip(_PROFILE, _ITEM)],
+    )
+    fewer, more = F.least("item_fans", "other_fans"), F.greatest("item_fans", "other_fans")
+    return (
+        asking.repartition(tasks, "user_id", "part")
+        .join(lists, ["user_id", "part"])
+        .select(*_ITEM, "floor", F.inline("others").alias(*_OTHER))
+        .where((F.col("item_id") != F.col("other_id")) & (fewer <= rare_fans))
+        .where(fewer / more >= F.col("floor"))
+        .groupBy(*_ITEM, *_OTHER)
+        .agg(F.count("*").alias("counted"))
+        .select(_profile("item"), _profile("other"), "counted")
+    )
+
+
+def _floors(lists: DataFrame, known: DataFrame, n: int) -> DataFrame:
+    """(item_id, floor): a similarity that ``n`` other items are certain to reach, or null.
+
+    It is that of the last place in ``known``, or what one shared fan gives with the rarest items
+    of a list that holds the item.
+    """
+    rarest = lists.select("others", F.get(F.sort_array("others.fans"), n).alias("fans"))
+    through_one_fan = rarest.select("fans", F.explode("others").alias("item")).select(
+        F.col("item.id").alias("item_id"),
+        _jaccard(F.lit(1), F.col("item.fans"), F.col("fans")).alias("similarity"),
+    )
+    last_places = known.where(F.col("place") == n).select("item_id", "similarity")
+    by_item = union_all(through_one_fan, last_places).groupBy("item_id")
+    return by_item.agg(F.max("similarity").alias("floor"))
+
+
 def _profile(side: str) -> Column:
     return F.struct([F.col(f"{side}_{field}").alias(field) for field in _PROFILE]).alias(side)
 

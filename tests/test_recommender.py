@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from clickreel.operators.ratings import sample_user_ratings, side, split_ratings
-from clickreel.recommender import evaluation, lists
+from clickreel.recommender import evaluation, lists, overlap
 from clickreel.recommender.model import (
     AlsSettings,
     RatingModel,
@@ -145,12 +145,7 @@ def test_there_are_no_more_segments_than_distinct_tastes(fixed_model):
     assert rows(taste_segments(alike), "segment", "centre", "distance") == [(0, [0, 1], 0)] * 2
 
 
-@pytest.mark.parametrize("prolific_likes", [1_000, 30, 1], ids=["none", "a few", "more than fit"])
-def test_fan_overlap_is_exact_however_many_users_count_as_prolific(frame, prolific_likes):
-    rng, fans = random.Random(5), defaultdict(set)
-    for user, likes in enumerate([110, 70, 40] + [6] * 12 + [2] * 30):
-        for item in rng.sample(range(120), likes):
-            fans[item].add(user)
+def most_similar(fans, n):
     expected = []
     for item, own in fans.items():
         others = [
@@ -158,7 +153,31 @@ def test_fan_overlap_is_exact_however_many_users_count_as_prolific(frame, prolif
             for other, theirs in fans.items()
             if other != item and own & theirs
         ]
-        best = enumerate(sorted(others)[:4], 1)
+        best = enumerate(sorted(others)[:n], 1)
         expected += [(item, place, other, shared, -score) for place, (score, other, shared) in best]
+    return sorted(expected)
+
+
+@pytest.mark.parametrize("prolific_likes", [1_000, 30, 1], ids=["none", "a few", "more than fit"])
+def test_fan_overlap_is_exact_however_many_users_count_as_prolific(frame, prolific_likes):
+    rng, fans = random.Random(5), defaultdict(set)
+    for user, likes in enumerate([110, 70, 40] + [6] * 12 + [2] * 30):
+        for item in rng.sample(range(120), likes):
+            fans[item].add(user)
     ratings = frame([(user, item, 4.0) for item in fans for user in fans[item]], RATINGS)
-    assert_same_rows(rows(similar_by_fans(ratings, 4, prolific_likes)), sorted(expected))
+    assert_same_rows(rows(similar_by_fans(ratings, 4, prolific_likes)), most_similar(fans, 4))
+
+
+@pytest.mark.parametrize(("popular_items", "prolific_likes"), [(0, 1_000), (25, 100)])
+def test_pruning_rare_items_and_splitting_users_loses_no_neighbour(
+    frame, monkeypatch, popular_items, prolific_likes
+):
+    monkeypatch.setattr(overlap, "_ITEMS_PER_LIST", 16)
+    monkeypatch.setattr(overlap, "_TILES_PER_TASK", 40)
+    rng, fans, appeal = random.Random(8), defaultdict(set), [1 / (n + 1) for n in range(400)]
+    for user, likes in enumerate([900, 120, 60] + [12] * 80 + [2] * 60):
+        for item in rng.choices(range(400), appeal, k=likes):
+            fans[item].add(user)
+    ratings = frame([(user, item, 5.0) for item in fans for user in fans[item]], RATINGS)
+    found = similar_by_fans(ratings, 4, prolific_likes, popular_items)
+    assert_same_rows(rows(found), most_similar(fans, 4))

@@ -32,6 +32,7 @@ TOPIC_PHRASES = {
 }
 
 _SWEEPS_PER_PLAN = 4
+_STEPS_DOWN = 4
 _CELLS_FOR_ONE_TASK = 100_000
 _SMALLEST_WEIGHT, _LARGEST_WEIGHT = 1e-100, 1e100
 
@@ -178,24 +179,38 @@ def _rate(mixture: Mixture) -> Column:
     return F.least("weight", F.lit(float(mixture.max_rate)))
 
 
+def _step(target: Column) -> Column:
+    """The factor for a value's weights: its target over the tokens ``reached``, if none is capped.
+
+    Capped cells do not follow their weight, so the ``movable`` tokens must close the whole gap.
+    Lowering a weight can free its cell and overshoot, so a step down is limited.
+    """
+    reached = F.col("reached")
+    by_movable = 1 + F.try_divide(target - reached, "movable")
+    return F.greatest(by_movable, F.least(target / reached, (target / reached) ** _STEPS_DOWN))
+
+
 def _rake(state: DataFrame, mixture: Mixture, sweeps: int, few: bool) -> DataFrame:
     """Scale the weights to each margin in turn, then note in ``miss`` how far off they are.
 
     A ``few`` cells are raked in one task, which spares each step its shuffle. More are summed on
     the map side and joined back, so that no task gets all cells of a dominant language.
     """
-    drawn = F.sum(F.col("tokens") * _rate(mixture))
+    drawn, uncapped = F.col("tokens") * _rate(mixture), F.col("weight") < mixture.max_rate
+    sums = {"reached": F.sum(drawn), "movable": F.sum(F.when(uncapped, drawn))}
 
     def with_reached(cells: DataFrame, name: str) -> DataFrame:
         if few:
-            return cells.withColumn("reached", drawn.over(Window.partitionBy(F.col("cell")[name])))
-        cells = materialize(cells.drop("reached"))
-        return _beside(cells, name, cells.groupBy(_value(name)).agg(drawn.alias("reached")))
+            alike = Window.partitionBy(F.col("cell")[name])
+            return cells.withColumns({label: total.over(alike) for label, total in sums.items()})
+        cells = materialize(cells.drop(*sums))
+        totals = [total.alias(label) for label, total in sums.items()]
+        return _beside(cells, name, cells.groupBy(_value(name)).agg(*totals))
 
     state = (state.coalesce(1) if few else state).withColumn("miss", F.lit(0.0))
     margins = [(name, F.col(f"target_{number}")) for number, name in enumerate(mixture.margins)]
     for name, target in margins * sweeps:
-        weight = F.greatest(F.col("weight") * target / F.col("reached"), F.lit(_SMALLEST_WEIGHT))
+        weight = F.greatest(F.col("weight") * _step(target), F.lit(_SMALLEST_WEIGHT))
         weight = F.least(weight, F.lit(_LARGEST_WEIGHT))
         state = with_reached(state, name).withColumn("weight", weight)
     for name, target in margins:

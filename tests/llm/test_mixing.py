@@ -56,6 +56,17 @@ def test_a_scarce_source_is_taken_whole_and_the_others_make_up_for_it(corpus):
     assert sum(t * rate for _, t, rate in cells) == pytest.approx(sum(t for _, t, _ in cells) / 2)
 
 
+def test_targets_are_met_in_few_sweeps_when_a_capped_cell_holds_most_of_a_source(frame, caplog):
+    tokens = {("web", "en"): 9_000, ("web", "de"): 1_000, ("books", "de"): 950, ("books", "en"): 50}
+    table = frame([(1, "a " * (size - 1), *cell) for cell, size in tokens.items()], SCHEMA)
+    sources, langs = {"web": 3_420, "books": 980}, {"en": 2_650, "de": 1_750}
+    margins = {"lang": Margin("lang", langs), "source": Margin("source", sources)}
+    cells = calibrate(table, Mixture(margins, token_share=0.4, max_sweeps=8)).collect()
+    drawn = {(cell.source, cell.lang): size * rate for cell, size, rate in cells}
+    assert [drawn[cell] for cell in tokens] == pytest.approx([2_620, 800, 950, 30], abs=1)
+    assert "still off" not in caplog.text
+
+
 def test_the_sample_meets_the_targets_and_is_repeatable(corpus, with_clashes):
     mixture, given = Mixture(BOTH, token_share=1.5, max_rate=10), with_clashes(corpus)
     sample = mix(given, mixture)

@@ -107,6 +107,10 @@ def calibrate(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -
     counted = docs.select(
         mixture.cell().alias("cell"), (token_count() if tokens is None else tokens).alias("tokens")
     )
+    return _calibrated(counted, mixture)
+
+
+def _calibrated(counted: DataFrame, mixture: Mixture) -> DataFrame:
     cells = counted.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
     wanted = [_wish(m, F.col("cell")[name]) > 0 for name, m in mixture.margins.items()]
     cells, (count, total) = materialize_observed(
@@ -232,18 +236,34 @@ def with_draws(
     The draw hashes the seed, id and text, so it is the same on any cluster and after any retry,
     and repeated rows share it. A column that is already called ``output`` is replaced.
     """
-    name = unused_name(docs, "calibrated")
     rates = calibrate(docs, mixture, token_count(text_col) if tokens is None else tokens)
+    luck = uniform(F.lit(mixture.seed), document_key(id_col, text_col))
+    return _with_draw(docs, rates, mixture.cell(), luck, output)
+
+
+def list_draws(
+    docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """(key, tokens, draw) per row, with the draws of ``with_draws``, from one scan of the texts."""
+    key, tokens = document_key(id_col, text_col), token_count(text_col)
+    counted = materialize(docs.select(key, mixture.cell(), tokens).toDF("key", "cell", "tokens"))
+    rates, luck = _calibrated(counted, mixture), uniform(F.lit(mixture.seed), "key")
+    return _with_draw(counted, rates, F.col("cell"), luck, "draw").drop("cell")
+
+
+def _with_draw(
+    docs: DataFrame, rates: DataFrame, cell: Column, luck: Column, output: str
+) -> DataFrame:
+    name = unused_name(docs, "calibrated")
     rates = rates.select(F.struct("cell", "rate").alias(name))
     rates = join_side(rates, F.octet_length(F.to_json(name)) + 64)
     rate = F.coalesce(F.col(name)["rate"], F.lit(0.0))
-    luck = uniform(F.lit(mixture.seed), document_key(id_col, text_col))
     draw = F.struct(
-        F.coalesce(F.col(name)["cell"], mixture.cell()).alias("cell"),
+        F.coalesce(F.col(name)["cell"], cell).alias("cell"),
         rate.alias("rate"),
         F.ceil(rate - luck).cast("int").alias("copies"),
     )
-    joined = docs.join(rates, mixture.cell() == F.col(name)["cell"], "left")
+    joined = docs.join(rates, cell == F.col(name)["cell"], "left")
     return joined.withColumn(output, draw).drop(name)
 
 

@@ -11,7 +11,7 @@ from clickreel.llm.decontamination import find_contamination
 from clickreel.llm.html_extraction import extract_main_text
 from clickreel.llm.language_id import train_language_model
 from clickreel.llm.line_dedup import dedup_lines
-from clickreel.llm.mixing import token_count, with_draws
+from clickreel.llm.mixing import list_draws
 from clickreel.llm.neighbours import build_index
 from clickreel.llm.sharding import assign_shards
 from clickreel.llm.simhash import near_duplicate_classes
@@ -88,11 +88,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated sampling probability, and whether the mixture takes it."""
-    drawn = with_draws(read_texts(spark, data_dir, "documents"), stages.production_mixture())
+    drawn = list_draws(read_texts(spark, data_dir, "documents"), stages.production_mixture())
     return drawn.select(
-        "doc_id",
+        F.col("key.id").alias("doc_id"),
         "draw.cell.*",
-        token_count().alias("n_tokens"),
+        F.col("tokens").alias("n_tokens"),
         F.col("draw.rate").alias("probability"),
         (F.col("draw.copies") > 0).alias("selected"),
     )

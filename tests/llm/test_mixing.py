@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from clickreel.llm import mixing, queries
-from clickreel.llm.mixing import Margin, Mixture, calibrate, mix, topic_of
+from clickreel.llm.mixing import Margin, Mixture, calibrate, list_draws, mix, topic_of, with_draws
 from tests.support import rows
 
 SCHEMA = "doc_id bigint, text string, source string, lang string"
@@ -77,6 +77,13 @@ def test_the_sample_meets_the_targets_and_is_repeatable(corpus, with_clashes):
     assert drawn_shares(cells, 1) == pytest.approx(LANGS, abs=0.015)
 
 
+def test_listed_draws_are_those_of_the_sample(corpus, frame, with_clashes):
+    odd = frame([(None, None, None, None), (1, "", "web", "en"), (1, "", "web", "en")], SCHEMA)
+    given, mixture = with_clashes(corpus.union(odd)), Mixture({"lang": Margin("lang", LANGS)})
+    listed = rows(list_draws(given, mixture), "key.id", "draw.rate", "draw.copies")
+    assert listed == rows(with_draws(given, mixture), "doc_id", "draw.rate", "draw.copies")
+
+
 def test_contradictory_margins_end_with_a_warning_and_favour_the_last(frame, caplog):
     tied = frame([(1, "a", "web", "en"), (2, "b", "books", "de"), (3, "c", "spam", "en")], SCHEMA)
     margins = {**BOTH, "source": Margin("source", {"web": 9, "books": 1})}

@@ -15,7 +15,7 @@ from clickreel.functions.parsing import parse_time_ms
 from clickreel.functions.time import DAY_MS
 from clickreel.operators import page_counts, page_queries
 from clickreel.operators.joins import union_all
-from clickreel.operators.page_counts import DEFAULT_LOOKBACK
+from clickreel.operators.page_counts import DEFAULT_LOOKBACK, HOUR, in_page_ranges
 from clickreel.operators.sketches import merge_topic_hours, sketch_topic_hours
 from clickreel.operators.windows import DEFAULT_WINDOWS, Windows, in_periods
 from clickreel.sources.page_records import check_views
@@ -28,12 +28,14 @@ CLIENT_VISITS = Table(
     "client_id string, period_ms bigint, topic string, page string, visits bigint",
     merge=page_counts.merge_visit_counts,
     time_column="period_ms",
+    key=("topic", "page", "client_id", "period_ms"),
 )
 PAGE_POPULARITY = Table(
     "page_popularity",
     "period_ms bigint, topic string, page string, visits bigint",
     merge=page_counts.merge_page_summaries,
     time_column="period_ms",
+    key=("topic", "page", "period_ms"),
 )
 PERIODS = Table(
     "periods",
@@ -113,9 +115,10 @@ def backfill(
 
 def rebuild_periods(commit: Commit, labelled_views: DataFrame) -> None:
     """Replace, in all three tables, the periods that these views fall into."""
-    counters = page_counts.count_client_visits(labelled_views)
-    visits = commit.append(CLIENT_VISITS, counters, merged=True)
-    ranking = commit.append(PAGE_POPULARITY, page_counts.page_popularity(visits), merged=True)
+    counters = page_counts.count_client_visits(in_page_ranges(labelled_views), HOUR)
+    visits = commit.append(CLIENT_VISITS, counters, merged=True, placed=True)
+    popularity = page_counts.page_popularity(in_page_ranges(visits), HOUR)
+    ranking = commit.append(PAGE_POPULARITY, popularity, merged=True, placed=True)
     covered = commit.append(PERIODS, ranking)
     for table in PAGE_TABLES:
         commit.retract(table, covered)

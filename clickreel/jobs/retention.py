@@ -19,9 +19,15 @@ from clickreel.jobs.page_tables import (
     PERIODS,
 )
 from clickreel.jobs.publication import PUBLICATIONS, WINDOW_COUNTS, forget_periods
-from clickreel.operators.joins import lookup, matching, union_all
-from clickreel.operators.page_counts import DEFAULT_LOOKBACK, PAGE_KEY, page_popularity
+from clickreel.operators.joins import union_all
+from clickreel.operators.page_counts import (
+    DEFAULT_LOOKBACK,
+    PAGE_KEY,
+    recount_pages,
+    register_periods,
+)
 from clickreel.operators.page_queries import newest_periods
+from clickreel.operators.sieve import Sieve
 from clickreel.operators.windows import DEFAULT_WINDOWS, Windows
 from clickreel.storage.scratch import materialize
 from clickreel.storage.store import Commit, Store, Table
@@ -73,29 +79,36 @@ def erase_clients(store: Store, clients: DataFrame) -> list[str]:
     A period that is left with nothing leaves the index. Erased counters remain only in the obsolete
     folders that `Store.purge` has to leave, which are returned and must then be deleted.
     """
-    store.refresh(_erase, clients.select("client_id").distinct())
+    store.refresh(_erase, clients.select("client_id"))
     return store.purge(*_MAINTAINED)
 
 
 def _erase(commit: Commit, clients: DataFrame) -> None:
-    clients = materialize(clients)
-    seen = materialize(commit.read(CLIENT_VISITS, keys=clients).select(PAGE_KEY).distinct())
-    for table in (CLIENT_VISITS, *_OTHER_COUNTERS):
-        _remove_clients(commit, table, clients)
-
-    ranked = materialize(commit.read(PAGE_POPULARITY, keys=seen).select(PAGE_KEY))
-    commit.retract(PAGE_POPULARITY, ranked)
-    commit.append(PAGE_POPULARITY, page_popularity(commit.read(CLIENT_VISITS, keys=ranked)), True)
-
-    touched = seen.select("period_ms")
-    remaining = [commit.read(table, keys=touched) for table in (CLIENT_VISITS, PAGE_POPULARITY)]
-    emptied = touched.subtract(union_all(*remaining).select("period_ms"))
-    commit.retract(PERIODS, materialize(emptied))
-
-
-def _remove_clients(commit: Commit, table: Table, clients: DataFrame) -> None:
-    theirs = matching(commit.read(table), clients, "client_id")
-    commit.rewrite(table, theirs, lambda rows: lookup(rows, clients, "client_id", "anti"))
+    listed = Sieve(clients)
+    seen = materialize(listed.matching(commit.read(CLIENT_VISITS)).select(PAGE_KEY))
+    touched = materialize(register_periods(seen))
+    _remove_clients(commit, CLIENT_VISITS, touched, listed)
+    for table in _OTHER_COUNTERS:
+        _remove_clients(commit, table, listed.matching(commit.read(table)), listed)
+
+    visits = commit.read(CLIENT_VISITS, keys=touched)
+    commit.rewrite(
+        PAGE_POPULARITY, touched, lambda ranking: recount_pages(ranking, seen, visits), placed=True
+    )
+
+    remaining = register_periods(visits, commit.read(PAGE_POPULARITY, keys=touched))
+    commit.retract(PERIODS, materialize(touched.subtract(remaining)))
+
+
+def _remove_clients(commit: Commit, table: Table, times: DataFrame, clients: Sieve) -> None:
+    def without_them(rows: DataFrame) -> DataFrame:
+        in_place, moved = clients.others(rows)
+        if table.time_column:
+            moved = moved.withColumn("bucket", table.bucket()).hint("rebalance", "bucket")
+        return union_all(in_place, moved.drop("bucket"))
+
+    # Folding the parts of several loads scatters their buckets, which must then be gathered again.
+    commit.rewrite(table, times, without_them, placed=commit.preview().is_compact(table))
 
 
 def compact_page_tables(store: Store) -> list[str]:

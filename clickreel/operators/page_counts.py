@@ -6,22 +6,35 @@ and ``periods`` lists the periods that have been published.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickreel.functions.time import DAY_MS, floor_ms
+from clickreel.functions.time import DAY_MS, HOUR_MS, floor_ms
 from clickreel.operators.joins import union_all
+from clickreel.operators.partitions import in_ranges
 from clickreel.operators.ranking import running_total
 
 PAGE_KEY = ["period_ms", "topic", "page"]
 COUNTER_KEY = ["client_id", *PAGE_KEY]
+HOUR = "hour_ms"
 
 DEFAULT_LOOKBACK = 3
 
 
-def count_client_visits(labelled_views: DataFrame) -> DataFrame:
-    """Views per client, period, topic and page; repeated views count."""
-    return labelled_views.groupBy(*COUNTER_KEY).agg(F.count("*").alias("visits"))
+def in_page_ranges(rows: DataFrame) -> DataFrame:
+    """Add each row's `HOUR`, and give every task a bounded range of an hour's pages.
+
+    Counts by page and period that are taken ``within`` the hour then need no further shuffle, and
+    neither does writing them by the hour. A hot page is cut between its periods. ``rows`` is read
+    three times.
+    """
+    hourly = rows.withColumn(HOUR, floor_ms("period_ms", HOUR_MS))
+    return in_ranges(hourly, [HOUR, "topic", "page", "period_ms"])
+
+
+def count_client_visits(labelled_views: DataFrame, *within: str) -> DataFrame:
+    """Views per client, period, topic, page and any columns ``within``; repeated views count."""
+    return labelled_views.groupBy(*COUNTER_KEY, *within).agg(F.count("*").alias("visits"))
 
 
 def count_unique_visitors(client_visits: DataFrame) -> DataFrame:
@@ -34,9 +47,31 @@ def count_unique_visitors(client_visits: DataFrame) -> DataFrame:
     )
 
 
-def page_popularity(client_visits: DataFrame) -> DataFrame:
+def page_popularity(client_visits: DataFrame, *within: str) -> DataFrame:
     """The ranking rows that follow from counters: ``visits`` is the number of distinct clients."""
-    return client_visits.groupBy(*PAGE_KEY).agg(F.count("*").alias("visits"))
+    return client_visits.groupBy(*PAGE_KEY, *within).agg(F.count("*").alias("visits"))
+
+
+def recount_pages(ranking: DataFrame, changed: DataFrame, client_visits: DataFrame) -> DataFrame:
+    """The ranking in page ranges, with those of its pages that are in ``changed`` counted anew.
+
+    Such a page gets one row, however many it had, or none if it has no counter.
+    """
+    sides = union_all(
+        ranking.select(*PAGE_KEY, "visits", F.lit(True).alias("ranked")),
+        changed.select(*PAGE_KEY, F.lit(0).alias("counters")),
+        client_visits.select(*PAGE_KEY, F.lit(1).alias("counters")),
+    )
+    tallies = in_page_ranges(sides).groupBy(*PAGE_KEY, HOUR, "visits", "ranked").agg(
+        F.sum("counters").alias("clients"), F.min("counters").alias("least")
+    )
+    page = Window.partitionBy(*PAGE_KEY, HOUR)
+    judged = tallies.withColumns(
+        {"stale": F.min("least").over(page).eqNullSafe(0), "listed": F.max("ranked").over(page)}
+    )
+    return judged.where("if(stale, listed AND clients > 0, ranked)").select(
+        *PAGE_KEY, F.coalesce("clients", "visits").alias("visits")
+    )
 
 
 def merge_visit_counts(*counters: DataFrame) -> DataFrame:

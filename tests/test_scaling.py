@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from clickreel.operators import partitions
+from clickreel.jobs import page_tables, retention
+from clickreel.operators import page_counts, partitions, sieve
 from clickreel.plans.registry import all_queries
-from tests.support import executed_plan
+from tests.support import executed_plan, ms, rows
 
 
 @pytest.fixture
@@ -49,3 +50,36 @@ def test_tasks_grow_with_the_rows(spark):
 def test_walks_broadcast_neither_the_graph_nor_the_walkers(plans_of):
     joins = re.findall("BroadcastHashJoin.*", "\n".join(plans_of("graph_walk_recommendations")))
     assert [join for join in joins if "_slice" not in join] == []
+
+
+@pytest.mark.parametrize("words", [1, 1_000], ids=["saturated", "sparse"])
+def test_a_sieve_is_exact_however_full_its_filter(frame, monkeypatch, words):
+    monkeypatch.setattr(sieve, "_WORDS", words)
+    everyone = [("",), *((f"c{n:03}",) for n in range(299))]
+    listed = sieve.Sieve(frame([*everyone[::2], ("",), (None,), ("unknown",)], "id string"))
+    table = frame([*everyone, (None,)], "id string")
+    in_place, moved = listed.others(table)
+    assert rows(listed.matching(table)) == everyone[::2]
+    assert rows(in_place.union(moved)) == [*everyone[1::2], (None,)]
+    assert (moved.count() > in_place.count()) == (words == 1)
+
+
+def test_only_changed_pages_that_are_ranked_get_recounted(frame):
+    def pages(*counts):
+        return frame([(0, "news", *count) for count in counts], page_tables.PAGE_POPULARITY.schema)
+
+    ranking = pages(("kept", 7), ("kept", 8), ("cut", 5), ("cut", 6), ("gone", 1), ("told", 0))
+    changed = pages(("cut", 1), ("cut", 1), ("gone", 1), ("unranked", 1))
+    counters = pages(("kept", 1), ("cut", 4), ("cut", 4), ("unranked", 1))
+    recounted = page_counts.recount_pages(ranking, changed, counters)
+    assert rows(recounted, "page", "visits") == [("cut", 2), ("kept", 7), ("kept", 8), ("told", 0)]
+
+
+def test_erasing_leaves_the_counters_of_other_clients_in_place(frame, store, writes):
+    schema = "client_id string, event_ms bigint, topic string, page string"
+    page_tables.backfill(store, frame([(client, ms(90), "news", "p") for client in "ab"], schema))
+    writes.clear()
+    retention.erase_clients(store, frame([("a",)], "client_id string"))
+    (plan,) = [plan for path, plan in writes if "/client_visits/" in path]
+    assert shuffles(plan.partition("FileScan")[0]) == []
+    assert rows(store.read(page_tables.CLIENT_VISITS), "client_id") == [("b",), ("b",)]

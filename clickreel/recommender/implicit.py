@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ def train_page_model(
     """
     visits = views.groupBy("client_id", "topic", "page").agg(F.log1p(F.count("*")).alias("rating"))
     indexed = index_ratings(materialize(visits), ["client_id"], ["topic", "page"])
+    # ALS reads these rows twice and the history once more, each of which would repeat the joins.
+    indexed = replace(indexed, ratings=materialize(indexed.ratings))
     model = fit(indexed, settings)
     in_parallel(
         commit.spark,

@@ -2,12 +2,14 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from clickreel.jobs import page_tables, retention
 from clickreel.operators import page_counts, partitions, sieve
 from clickreel.plans.registry import all_queries
+from clickreel.recommender import search
 from tests.support import executed_plan, ms, rows
 
 
@@ -83,3 +85,24 @@ def test_erasing_leaves_the_counters_of_other_clients_in_place(frame, store, wri
     (plan,) = [plan for path, plan in writes if "/client_visits/" in path]
     assert shuffles(plan.partition("FileScan")[0]) == []
     assert rows(store.read(page_tables.CLIENT_VISITS), "client_id") == [("b",), ("b",)]
+
+
+def test_visits_are_numbered_once_for_the_page_model_and_its_history(plans_of):
+    (plan,) = plans_of("implicit_page_recommendations", "page_history")
+    assert "Join" not in plan
+
+
+def test_a_query_travels_once_per_bundle_of_shards(frame, monkeypatch):
+    vectors = np.random.default_rng(4).normal(0, 1, (400, 8))
+    table = frame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+    sent, visit = [], search._visit_shards
+
+    def counted(probes, *args):
+        sent.append(probes.count())
+        return visit(probes, *args)
+
+    monkeypatch.setattr(search, "_visit_shards", counted)
+    found = rows(search.best_matches(table, table, 3, max_shard_targets=40))
+    best = np.argsort(-vectors @ vectors.T, axis=1)[:, :3]
+    assert [target for _, _, target, _ in found] == best.ravel().tolist()
+    assert sum(sent) <= 4 * len(vectors)

@@ -67,13 +67,15 @@ PAGE_RECOMMENDATIONS = Table(
 
 def add_visits(commit: Commit, labelled_views: DataFrame) -> None:
     """Add one to a stored counter for each view, under the view's ``period_ms``."""
-    commit.append(CLIENT_VISITS, page_counts.count_client_visits(labelled_views), merged=True)
+    counters = page_counts.count_client_visits(in_page_ranges(labelled_views), HOUR)
+    commit.append(CLIENT_VISITS, counters, merged=True, placed=True)
 
 
 def merge_delivery(commit: Commit, labelled_views: DataFrame) -> None:
     """Like `add_visits`, and keep what this delivery added in `MERGED_INCREMENTS`."""
-    increments = commit.replace(MERGED_INCREMENTS, page_counts.count_client_visits(labelled_views))
-    commit.append(CLIENT_VISITS, increments, merged=True)
+    counters = page_counts.count_client_visits(in_page_ranges(labelled_views), HOUR)
+    increments = commit.replace(MERGED_INCREMENTS, counters)
+    commit.append(CLIENT_VISITS, increments, merged=True, placed=True)
 
 
 def add_periods(commit: Commit, labelled: DataFrame) -> None:

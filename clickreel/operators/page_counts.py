@@ -80,13 +80,17 @@ def merge_visit_counts(*counters: DataFrame) -> DataFrame:
 
 
 def explain_merge(merged: DataFrame, added: DataFrame) -> DataFrame:
-    """Counters that include ``added``, each with its ``old_visits`` and ``added_visits``."""
-    sides = union_all(merged, added.withColumnRenamed("visits", "added_visits"))
-    visits, added_visits = (F.coalesce(F.sum(n), F.lit(0)) for n in ("visits", "added_visits"))
-    return sides.groupBy(*COUNTER_KEY).agg(
-        (visits - added_visits).alias("old_visits"),
+    """Counters that include ``added``, each with its ``old_visits`` and ``added_visits``.
+
+    Both hold one row per counter, without nulls. Freshly merged counters stay where they are.
+    """
+    increments = added.select(*COUNTER_KEY, F.col("visits").alias("added_visits"))
+    added_visits = F.coalesce("added_visits", F.lit(0))
+    return merged.join(increments.hint("shuffle_hash"), COUNTER_KEY, "left").select(
+        *COUNTER_KEY,
+        (F.col("visits") - added_visits).alias("old_visits"),
         added_visits.alias("added_visits"),
-        visits.alias("visits"),
+        "visits",
     )
 
 

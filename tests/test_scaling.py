@@ -106,3 +106,8 @@ def test_a_query_travels_once_per_bundle_of_shards(frame, monkeypatch):
     best = np.argsort(-vectors @ vectors.T, axis=1)[:, :3]
     assert [target for _, _, target, _ in found] == best.ravel().tolist()
     assert sum(sent) <= 4 * len(vectors)
+
+
+def test_merged_counters_are_shuffled_once_to_be_folded_and_explained(plans_of):
+    plan = plans_of("merge_visit_counts")[-1]
+    assert shuffles(plan.partition("FileScan")[0]) == [True]

@@ -32,7 +32,7 @@ def read_records(
 ) -> DataFrame:
     """The raw records of JSON files, each with its ``file``.
 
-    ``file_id`` comes from a ``file_id=<n>`` folder in the path, and is null without one.
+    ``file_id`` comes from a ``file_id=<n>`` folder or file name, and is null without one.
     """
     return _records(spark.read, path, fields, layout)
 
@@ -74,7 +74,7 @@ def _records(
     if layout == "lines":
         records = reader.schema(f"{fields}, file_id bigint").json(path).select("*", file)
     else:
-        file_id = F.regexp_extract("file", r"/file_id=(-?\d+)/", 1).try_cast("bigint")
+        file_id = F.regexp_extract("file", r"/file_id=(-?\d+)[/.]", 1).try_cast("bigint")
         lenient = fields.replace(URL_TYPE, "variant")
         rows = reader.schema(f"{lenient}, {_UNREAD} string").json(
             path, multiLine=True, columnNameOfCorruptRecord=_UNREAD

@@ -10,7 +10,10 @@ from clickreel.jobs import page_tables, retention
 from clickreel.operators import page_counts, partitions, sieve
 from clickreel.plans.registry import all_queries
 from clickreel.recommender import search
-from tests.support import executed_plan, ms, rows
+from clickreel.sources import json_files
+from clickreel.sources.dataset import SCHEMAS
+from clickreel.streaming.replay import as_deliveries
+from tests.support import executed_plan, instant, ms, rows, time_text
 
 
 @pytest.fixture
@@ -111,3 +114,18 @@ def test_a_query_travels_once_per_bundle_of_shards(frame, monkeypatch):
 def test_merged_counters_are_shuffled_once_to_be_folded_and_explained(plans_of):
     plan = plans_of("merge_visit_counts")[-1]
     assert shuffles(plan.partition("FileScan")[0]) == [True]
+
+
+@pytest.fixture
+def deliveries(frame, tmp_path):
+    """A folder with two deliveries of three files, each of a hundred views."""
+    url = {"topic": "news", "page": "p"}
+    records = [(n % 6, instant(n % 2), f"c{n}", time_text(n), url) for n in range(600)]
+    as_deliveries(frame(records, SCHEMAS["page_views"]), str(tmp_path / "waiting"))
+    return tmp_path / "waiting"
+
+
+def test_the_files_of_a_delivery_share_one_folder(spark, deliveries):
+    assert sum(path.is_dir() for path in deliveries.rglob("*")) == 2
+    reading = json_files.read_records(spark, str(deliveries), json_files.VIEW_FIELDS)
+    assert rows(reading, "file_id", "client_id") == sorted((n % 6, f"c{n}") for n in range(600))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickreel.graph.fans import REPEAT_FAN_MOVIES
@@ -15,34 +20,75 @@ from clickreel.storage.scratch import materialize
 from clickreel.storage.store import Table
 from clickreel.streaming.runner import StreamJob
 
+# Tasks get this code with their closures, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPEAT_FANS = Table(
     "repeat_fans", "director_id bigint, user_id bigint, edge_id bigint, movie_id bigint"
 )
 
+STATE_GROUPS = 16_384
+
+# ``absent`` has a bit for each id that is null; pandas would round a column with nulls to floats.
+_LIKE = ["absent", *FAN, "movie_id", "is_new", "edge_id"]
+_FILM, _IS_NEW, _EDGE = range(3, 6)
+
 
-def report_repeat_fans(edges: DataFrame, directed: DataFrame) -> StreamJob:
+def report_repeat_fans(
+    edges: DataFrame, directed: DataFrame, state_groups: int = STATE_GROUPS
+) -> StreamJob:
     """Append to `REPEAT_FANS` the edge with which a user likes a director's second film.
 
     Spark's state holds at most two film ids per director and user, so a batch reads no history.
+    A call into Python costs as much as a thousand likes, so users are hashed into ``state_groups``
+    that advance together. Choose enough to keep each at some thousands of fans.
     """
-
-    def advance(
-        fan: tuple[int, int], chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        liked = list(state.get[0]) if state.exists else []
-        missing, earliest = REPEAT_FAN_MOVIES - len(liked), []
-        for chunk in chunks if missing else ():
-            likes = earliest + list(zip(chunk["edge_id"].tolist(), chunk["movie_id"].tolist()))
-            firsts = {film: edge for edge, film in sorted(likes, reverse=True) if film not in liked}
-            earliest = sorted((edge, film) for film, edge in firsts.items())[:missing]
-        if earliest:
-            state.update((liked + [film for _, film in earliest],))
-            if len(earliest) == missing:
-                yield pd.DataFrame([(*fan, *earliest[-1])], columns=[*FAN, "edge_id", "movie_id"])
-
     likes = edges.where(has_stars()).join(materialize(directed), "movie_id")
-    fans = likes.select(*FAN, "edge_id", "movie_id").groupBy(FAN)
-    new_fans = fans.applyInPandasWithState(
-        advance, REPEAT_FANS.schema, "liked array<bigint>", "append", GroupStateTimeout.NoTimeout
+    bits = {name: 1 << n for n, name in enumerate(FAN)}
+    keyed = likes.select(
+        F.pmod(F.xxhash64("user_id"), F.lit(state_groups)).alias("group"),
+        sum(F.isnull(name).cast("int") * bit for name, bit in bits.items()).alias("absent"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in FAN],
+        "movie_id",
+        F.lit(1).alias("is_new"),
+        "edge_id",
+    )
+    schema = ", ".join(f"{name} bigint" for name in _LIKE)
+    reported = keyed.groupBy("group").applyInPandasWithState(
+        _advance, schema, "liked binary", "append", GroupStateTimeout.NoTimeout
     )
-    return StreamJob.appending(new_fans, REPEAT_FANS)
+    absent = F.col("absent")
+    ids = {name: F.when(absent.bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+    job = StreamJob.appending(reported.withColumns(ids), REPEAT_FANS)
+    return replace(job, settings=state_groups)
+
+
+def _advance(
+    _: tuple[int], chunks: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    known = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, _IS_NEW)
+    likes = np.zeros((len(known), len(_LIKE)), np.int64)
+    likes[:, :_IS_NEW] = known
+    for chunk in chunks:
+        # The group's own number comes first.
+        likes, places = _first_likes(np.vstack([likes, chunk.to_numpy(np.int64)[:, 1:]]))
+    is_new = likes[:, _IS_NEW] == 1
+    if is_new.any():
+        state.update((likes[:, :_IS_NEW].astype("<i8").tobytes(),))
+        if len(decisive := likes[is_new & (places == REPEAT_FAN_MOVIES)]):
+            yield pd.DataFrame(decisive, columns=_LIKE)
+
+
+def _first_likes(likes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each fan's earliest likes of different films, as many as count, and their places from 1."""
+    fan = list(range(_FILM))
+    likes, places = _numbered(likes, [*fan, _FILM], [_IS_NEW, _EDGE])
+    likes, places = _numbered(likes[places == 1], fan, [_IS_NEW, _EDGE, _FILM])
+    return likes[places <= REPEAT_FAN_MOVIES], places[places <= REPEAT_FAN_MOVIES]
+
+
+def _numbered(rows: np.ndarray, key: list[int], order: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows[np.lexsort(rows[:, key + order].T[::-1])]
+    opens = np.concatenate([[True], (rows[1:, key] != rows[:-1, key]).any(axis=1)])
+    positions = np.arange(len(rows))
+    return rows, positions - np.maximum.accumulate(positions * opens) + 1

@@ -321,6 +321,20 @@ def test_a_repeat_fan_is_reported_once_on_the_second_distinct_film(inbox, frame,
     assert rows(store.read(fans.REPEAT_FANS)) == [(1, 7, 4, 12)]
 
 
+def test_fans_who_share_a_state_group_advance_together_and_stay_apart(inbox, frame, store):
+    edges, big = inbox("rated_edges"), 2**62 + 1
+    directed = frame([(1, 10), (1, 11), (2, 11), (2, 12)], "director_id bigint, movie_id bigint")
+    job = fans.report_repeat_fans(edges.stream, directed, state_groups=1)
+    for batch in (
+        [(4, big, 11), (3, big, 10), (2, 0, 10), (1, big, 11), (5, None, 12)],
+        [(9, big, 12), (8, big, 12), (7, 0, 10), (6, None, 11), (10, big, 10)],
+    ):
+        edges.put(*[(*edge, 5.0) for edge in batch])
+        job.catch_up(store)
+    expected = [(1, big, 3, 10), (2, big, 8, 12), (2, None, 6, 11)]
+    assert rows(store.read(fans.REPEAT_FANS)) == expected
+
+
 def test_every_batch_of_ratings_publishes_a_whole_model_version(inbox, store):
     lines = inbox("rating_lines")
     job = films.refresh_model(lines.stream)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clickreel.functions.time import DAY_MS, floor_ms
 from clickreel.operators import page_counts
-from clickreel.operators.joins import lookup, matching, splittable, union_all
+from clickreel.operators.joins import lookup, splittable, union_all
 from clickreel.operators.page_counts import DEFAULT_LOOKBACK, latest_periods
 from clickreel.operators.ranking import number_rows, running_total, top_k, top_of_each
+from clickreel.operators.sieve import Sieve
 from clickreel.storage.scratch import materialize
 
 DEFAULT_LIST_LENGTH = 10
@@ -34,6 +35,11 @@ def valid_requests(requests: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def requested_periods(requests: DataFrame) -> DataFrame:
+    """The periods that requests name, written out so that Spark sees how few they are."""
+    return materialize(page_counts.register_periods(requests))
+
+
 def top_pages(
     page_popularity: DataFrame,
     n: int = DEFAULT_LIST_LENGTH,
@@ -77,7 +83,7 @@ def _requested_lists(requests: DataFrame, page_popularity: DataFrame) -> DataFra
 def client_page_visits(requests: DataFrame, client_visits: DataFrame) -> DataFrame:
     """Give each (client_id, period_ms, topic) request its pages and visits, in page order."""
     question = ["client_id", "period_ms", "topic"]
-    asked = materialize(matching(client_visits, requests, question))
+    asked = materialize(Sieve(requests.select(question)).matching(client_visits))
     numbered = number_rows(asked, question, ["page"], "place")
     return lookup(requests, numbered, question).select(
         "request_id", F.col("place").cast("int"), "page", "visits"

@@ -157,7 +157,7 @@ def client_page_visits(spark: SparkSession, data_dir: str, out: str | None = Non
     store = inputs.store(spark, data_dir, out)
     store.apply("visits", page_tables.add_visits, in_periods(inputs.views(spark, data_dir)))
     requests = inputs.requests(spark, data_dir, "client_visits")
-    visits = store.read(CLIENT_VISITS, keys=requests.select("period_ms"))
+    visits = store.read(CLIENT_VISITS, keys=page_queries.requested_periods(requests))
     return page_queries.client_page_visits(requests, visits)
 
 

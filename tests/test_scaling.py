@@ -129,3 +129,9 @@ def test_the_files_of_a_delivery_share_one_folder(spark, deliveries):
     assert sum(path.is_dir() for path in deliveries.rglob("*")) == 2
     reading = json_files.read_records(spark, str(deliveries), json_files.VIEW_FIELDS)
     assert rows(reading, "file_id", "client_id") == sorted((n % 6, f"c{n}") for n in range(600))
+
+
+def test_counters_are_shuffled_once_and_sifted_before_they_meet_requests(plans_of):
+    stored, *later = plans_of("client_page_visits")
+    assert shuffles(stored) == [True]
+    assert any("LeftSemi" in plan and "_bits" in plan for plan in later)

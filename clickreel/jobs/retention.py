@@ -27,6 +27,7 @@ from clickreel.operators.page_counts import (
     register_periods,
 )
 from clickreel.operators.page_queries import newest_periods
+from clickreel.operators.partitions import in_ranges
 from clickreel.operators.sieve import Sieve
 from clickreel.operators.windows import DEFAULT_WINDOWS, Windows
 from clickreel.storage.scratch import materialize
@@ -67,7 +68,8 @@ def _expire(commit: Commit, retention_ms: int, windows: Windows, lookback: int)
     if stray := expired.where(period % windows.slide_ms != 0).first():
         raise ValueError(f"period {stray.period_ms} is not the start of a window")
     disjoint = commit.read(CLIENT_VISITS, keys=expired.where(period % windows.size_ms == 0))
-    commit.append(HOURLY_VISITS, disjoint.withColumn("period_ms", floor_ms("period_ms", HOUR_MS)))
+    hourly = disjoint.withColumn("period_ms", floor_ms("period_ms", HOUR_MS))
+    commit.append(HOURLY_VISITS, in_ranges(hourly, [*PAGE_KEY, "client_id"]), placed=True)
     for table in reversed(PAGE_TABLES):
         commit.retract(table, expired)
     forget_periods(commit, expired)

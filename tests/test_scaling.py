@@ -135,3 +135,13 @@ def test_counters_are_shuffled_once_and_sifted_before_they_meet_requests(plans_o
     stored, *later = plans_of("client_page_visits")
     assert shuffles(stored) == [True]
     assert any("LeftSemi" in plan and "_bits" in plan for plan in later)
+
+
+def test_the_hourly_archive_is_summed_and_written_from_one_shuffle(frame, store, writes):
+    schema = "client_id string, event_ms bigint, topic string, page string"
+    views = [("a", ms(second), "news", "p") for second in (10, 200, 20_000, 20_100)]
+    page_tables.backfill(store, frame(views, schema))
+    retention.expire_history(store)
+    (plan,) = [plan for path, plan in writes if "/hourly_visits/" in path]
+    assert shuffles(plan, "(?:client_id|bucket)") == [True]
+    assert rows(store.read(retention.HOURLY_VISITS)) == [("a", ms(0), "news", "p", 2)]

@@ -145,3 +145,8 @@ def test_the_hourly_archive_is_summed_and_written_from_one_shuffle(frame, store,
     (plan,) = [plan for path, plan in writes if "/hourly_visits/" in path]
     assert shuffles(plan, "(?:client_id|bucket)") == [True]
     assert rows(store.read(retention.HOURLY_VISITS)) == [("a", ms(0), "news", "p", 2)]
+
+
+@pytest.mark.parametrize("table", ["client_visits", "page_popularity"])
+def test_a_backfill_counts_and_writes_each_table_from_one_shuffle(plans_of, table):
+    assert [shuffles(plan) for plan in plans_of("backfill_page_tables", table)] == [[True]]

@@ -130,7 +130,8 @@ def run_trials(split: DataFrame, candidates: Sequence[AlsSettings]) -> list[Tria
     indexed = replace(indexed, ratings=materialize(indexed.ratings))
 
     def run(settings: AlsSettings) -> Trial:
-        compared = compare_predictions(fit(indexed, settings), side(split, "validation"))
+        model = fit(indexed, settings, concurrent=len(candidates))
+        compared = compare_predictions(model, side(split, "validation"))
         return Trial(settings, *rating_rmse(compared).first())
 
     return in_parallel(split.sparkSession, *[partial(run, settings) for settings in candidates])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from clickreel.jobs import page_tables, retention
 from clickreel.operators import page_counts, partitions, sieve
 from clickreel.plans.registry import all_queries
-from clickreel.recommender import search
+from clickreel.recommender import evaluation, model, search
 from clickreel.sources import json_files
 from clickreel.sources.dataset import SCHEMAS
 from clickreel.streaming.replay import as_deliveries
@@ -150,3 +150,19 @@ def test_the_hourly_archive_is_summed_and_written_from_one_shuffle(frame, store,
 @pytest.mark.parametrize("table", ["client_visits", "page_popularity"])
 def test_a_backfill_counts_and_writes_each_table_from_one_shuffle(plans_of, table):
     assert [shuffles(plan) for plan in plans_of("backfill_page_tables", table)] == [[True]]
+
+
+def test_trials_that_run_side_by_side_share_their_blocks(spark, frame, monkeypatch):
+    blocks, als = [], model.ALS
+
+    def recorded(**settings):
+        blocks.append(settings["numUserBlocks"])
+        return als(**settings)
+
+    monkeypatch.setattr(model, "ALS", recorded)
+    monkeypatch.setattr(model, "_MIN_BLOCK_RATINGS", 1)
+    ratings = [(n % 9, n % 7, n % 5, "fitting" if n % 4 else "validation") for n in range(63)]
+    split = frame(ratings, "user_id bigint, item_id bigint, rating bigint, split_name string")
+    candidates = [model.AlsSettings(rank=rank, iterations=1) for rank in range(1, 5)]
+    assert [trial.scored_rows for trial in evaluation.run_trials(split, candidates)] == [16] * 4
+    assert sum(blocks) < 2 * spark.sparkContext.defaultParallelism + len(candidates)

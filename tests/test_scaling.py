@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -166,3 +167,11 @@ def test_trials_that_run_side_by_side_share_their_blocks(spark, frame, monkeypat
     candidates = [model.AlsSettings(rank=rank, iterations=1) for rank in range(1, 5)]
     assert [trial.scored_rows for trial in evaluation.run_trials(split, candidates)] == [16] * 4
     assert sum(blocks) < 2 * spark.sparkContext.defaultParallelism + len(candidates)
+
+
+def test_a_shard_returns_no_match_below_those_already_found():
+    shard = search.Shard(np.arange(4), np.array([[1.0], [2.0], [3.0], [4.0]]))
+    no_bans = pa.array([None], pa.list_(pa.int64()))
+    probe = pa.record_batch({"query_id": [9], "vector": [[1.0]], "floor": [3.0], "banned": no_bans})
+    (found,) = search._match(shard, [probe], 4, search.EXACT)
+    assert found["score"].to_pylist() == [4.0, 3.0]

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickreel.session import parallelism
+from clickreel.operators.partitions import by_key
 from clickreel.sources.json_files import Layout
 from clickreel.sources.text_files import LINE_ESCAPES
 
 
 def write_json_files(
-    records: DataFrame, path: str, layout: Layout = "array", within: Sequence[str] = ()
+    records: DataFrame,
+    path: str,
+    layout: Layout = "array",
+    within: Sequence[str] = (),
+    compression: str | None = None,
 ) -> None:
     """Write one JSON file per ``delivered_at`` and ``file_id`` of view or summary records.
 
@@ -26,15 +30,15 @@ def write_json_files(
     record = F.struct(*[name for name in renamed.columns if name not in file])
     objects = renamed.select(*file, record.alias("record"))
     if layout == "lines":
-        objects.select(*file, F.to_json("record")).write.partitionBy(*file).text(path)
+        objects.select(*file, F.to_json("record")).write.partitionBy(*file).text(path, compression)
     else:
         lines = _as_array_lines(objects, file)
-        lines.write.option("maxRecordsPerFile", 0).partitionBy(*file).text(path)
+        lines.write.option("maxRecordsPerFile", 0).partitionBy(*file).text(path, compression)
 
 
 def _as_array_lines(objects: DataFrame, file: list[str]) -> DataFrame:
     """Punctuate each file's objects so that its lines, in order, are one JSON array."""
-    gathered = objects.repartition(parallelism(objects.sparkSession), *file)
+    gathered = by_key(objects, file)
     in_file = Window.partitionBy(*file).orderBy("position")
     opening = F.when(F.lag("position").over(in_file).isNull(), "[").otherwise(",")
     closing = F.when(F.lead("position").over(in_file).isNull(), "]").otherwise("")

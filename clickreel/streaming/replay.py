@@ -58,19 +58,20 @@ def by_delivery(records: DataFrame) -> DataFrame:
 
 
 def as_deliveries(records: DataFrame, path: str) -> None:
-    """Lay out view or summary records as their JSON array files, one delivery per step.
+    """Lay out view or summary records as gzipped JSON array files, one delivery per step.
 
     Spark writes each file into a folder of its own. A stream would list those with a task apiece
     whenever it looks for news, so the files of a delivery are put side by side.
     """
     spark = records.sparkSession
     written = TemporaryFolder(spark, path.rpartition("/")[0])
-    write_json_files(by_delivery(records), f"{written.path}/files", within=["step"])
-    for step in Folder(spark, f"{written.path}/files").find("step=*"):
+    files = f"{written.path}/files"
+    write_json_files(by_delivery(records), files, within=["step"], compression="gzip")
+    for step in Folder(spark, files).find("step=*"):
         Folder(spark, f"{path}/{step}").create()
-        delivery = Folder(spark, f"{written.path}/files/{step}")
+        delivery = Folder(spark, f"{files}/{step}")
         for file in delivery.find("delivered_ms=*/file_id=*/part-*"):
-            delivery.move(file, f"{path}/{step}", f"{file.split('/')[1]}.json")
+            delivery.move(file, f"{path}/{step}", f"{file.split('/')[1]}.json.gz")
     written.remove()
 
 

@@ -1,5 +1,7 @@
 """What jobs shuffle, broadcast and hold in one task, seen in the plans of their writes."""
 
+import gzip
+import json
 import re
 
 import numpy as np
@@ -175,3 +177,8 @@ def test_a_shard_returns_no_match_below_those_already_found():
     probe = pa.record_batch({"query_id": [9], "vector": [[1.0]], "floor": [3.0], "banned": no_bans})
     (found,) = search._match(shard, [probe], 4, search.EXACT)
     assert found["score"].to_pylist() == [4.0, 3.0]
+
+
+def test_each_replayed_file_is_one_compressed_array(deliveries):
+    arrays = [json.loads(gzip.decompress(file.read_bytes())) for file in deliveries.glob("*/file*")]
+    assert [len(array) for array in arrays] == [100] * 6

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from clickreel.graph.costars import costar_pairs
 from clickreel.operators.components import connected_groups
 from clickreel.operators.iteration import iterate
-from clickreel.operators.joins import lookup, union_all, with_group_size
+from clickreel.operators.joins import lookup, shuffled_lookup, union_all, with_group_size
 from clickreel.storage.scratch import materialize, materialize_counted, materialize_observed
 
 _LEVELS_PER_TABLE = 10
+_IDS_PER_LIST = 1_024
 _HUB = ["hub_id", "private"]
 
 
@@ -94,13 +95,17 @@ def influence(acts_in: DataFrame, iterations: int = 20, damping: float = 0.85) -
         base.append((1 - damping + damping * unlinked * base[-1]) * base[0])
     linked = actors.where("weight > 0")
     spokes = materialize(_spokes(credits.where(costars > 0), linked))
+    outward = _as_lists(spokes, ["actor_id", "weight", "private"], "hub_id", "hubs")
+    inward = _as_lists(spokes, [*_HUB, "times"], "actor_id", "cast")
     given = F.sum(F.col("influence") / F.col("weight")).alias("shares")
     received = F.sum(F.col("shares") * F.col("times"))
 
     def spread(ranks: DataFrame, number: int) -> DataFrame:
-        hubs = lookup(spokes, ranks, "actor_id").groupBy(_HUB).agg(given)
+        giving = shuffled_lookup(outward, ranks, "actor_id").withColumn("hub_id", F.explode("ids"))
+        hubs = giving.groupBy(_HUB).agg(given)
+        getting = shuffled_lookup(inward, hubs, _HUB).withColumn("actor_id", F.explode("ids"))
         rank = (base[number + 1] + damping * received).alias("influence")
-        return lookup(spokes, hubs, _HUB).groupBy("actor_id").agg(rank)
+        return getting.groupBy("actor_id").agg(rank)
 
     start = linked.select("actor_id", F.lit(base[0]).alias("influence"))
     alone = actors.where("weight = 0").select("actor_id", F.lit(base[-1]).alias("influence"))
@@ -110,12 +115,17 @@ def influence(acts_in: DataFrame, iterations: int = 20, damping: float = 0.85) -
 def _spokes(credits: DataFrame, actors: DataFrame) -> DataFrame:
     """The hubs to which each actor gives a share, and how many ``times`` they get its sum back."""
     to_films = lookup(credits, actors, "actor_id").selectExpr(
-        "actor_id", "weight", "movie_id AS hub_id", "false AS private", "1 AS times"
+        "actor_id", "weight", "movie_id", "false", "1", "films", "`cast`"
     )
-    to_self = actors.selectExpr(
-        "actor_id", "weight", "actor_id AS hub_id", "true AS private", "-films AS times"
-    )
-    return union_all(to_films, to_self)
+    to_self = actors.selectExpr("actor_id", "weight", "actor_id", "true", "-films", "1", "1")
+    return to_films.union(to_self).toDF("actor_id", "weight", *_HUB, "times", "hubs", "cast")
+
+
+def _as_lists(spokes: DataFrame, key: list[str], member: str, size: str) -> DataFrame:
+    """Each key's members, of which there are ``size``, in lists of ``ids`` of bounded length."""
+    piece = F.pmod(F.hash(member), F.ceil(F.col(size) / _IDS_PER_LIST)).alias("piece")
+    lists = spokes.groupBy(*key, piece).agg(F.collect_list(member).alias("ids"))
+    return materialize(lists.drop("piece"))
 
 
 def communities(acts_in: DataFrame, min_shared: int = 2, iterations: int = 10) -> DataFrame:

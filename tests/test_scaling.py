@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from clickreel.graph import network
 from clickreel.jobs import page_tables, retention
 from clickreel.operators import page_counts, partitions, sieve
 from clickreel.plans.registry import all_queries
@@ -182,3 +183,14 @@ def test_a_shard_returns_no_match_below_those_already_found():
 def test_each_replayed_file_is_one_compressed_array(deliveries):
     arrays = [json.loads(gzip.decompress(file.read_bytes())) for file in deliveries.glob("*/file*")]
     assert [len(array) for array in arrays] == [100] * 6
+
+
+def test_influence_passes_along_lists_of_credits_and_never_through_the_driver(
+    frame, writes, monkeypatch
+):
+    monkeypatch.setattr(network, "_IDS_PER_LIST", 2)
+    credits = [(actor, film) for actor in range(8) for film in range(5)]
+    ranks = network.influence(frame(credits, "actor_id bigint, movie_id bigint"), iterations=2)
+    assert [rank for _, rank in rows(ranks)] == pytest.approx([1 / 8] * 8)
+    _, rounds = writes[-1]
+    assert "explode(ids" in rounds and "Broadcast" not in rounds

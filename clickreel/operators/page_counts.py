@@ -52,6 +52,12 @@ def page_popularity(client_visits: DataFrame, *within: str) -> DataFrame:
     return client_visits.groupBy(*PAGE_KEY, *within).agg(F.count("*").alias("visits"))
 
 
+def rank_views(labelled_views: DataFrame) -> DataFrame:
+    """The ranking rows of views, from one shuffle into page ranges; see `in_page_ranges`."""
+    counters = count_client_visits(in_page_ranges(labelled_views), HOUR)
+    return page_popularity(counters, HOUR).drop(HOUR)
+
+
 def recount_pages(ranking: DataFrame, changed: DataFrame, client_visits: DataFrame) -> DataFrame:
     """The ranking in page ranges, with those of its pages that are in ``changed`` counted anew.
 

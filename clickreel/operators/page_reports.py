@@ -13,9 +13,11 @@ from clickreel.operators.page_counts import (
     count_client_visits,
     latest_page_summaries,
     page_popularity,
+    rank_views,
     register_periods,
 )
 from clickreel.operators.page_queries import DEFAULT_LIST_LENGTH, top_pages
+from clickreel.operators.partitions import by_key
 from clickreel.operators.ranking import top_k, with_next
 from clickreel.operators.windows import DEFAULT_WINDOWS, Windows, in_periods
 from clickreel.sources.page_records import REASONS
@@ -76,12 +78,10 @@ def backtest_recommendations(
     """
     if windows.size_ms % windows.slide_ms:
         raise ValueError("the window length must be a multiple of the slide")
-    sightings = materialize(
-        views.select(
-            "client_id", "topic", "page", floor_ms("event_ms", windows.slide_ms).alias("event_ms")
-        ).distinct()
-    )
-    popularity = page_popularity(count_client_visits(in_periods(sightings, windows)))
+    slide = floor_ms("event_ms", windows.slide_ms).alias("event_ms")
+    sightings = views.select("client_id", "topic", "page", slide)
+    sightings = materialize(by_key(sightings, sightings.columns).distinct())
+    popularity = rank_views(in_periods(sightings, windows))
     listed = materialize(top_pages(popularity, n).drop("visits"))
     lengths = listed.groupBy("period_ms", "topic").agg(F.count("*").alias("length"))
     audiences = (
@@ -105,10 +105,11 @@ def _audience_members(
     related = related.withColumn("period_ms", F.col("event_ms") - F.col("offset"))
     place, is_next = F.col("place"), F.col("offset") == windows.size_ms
     seen = _count_places(F.when(~is_next, place), n)
+    member = ["period_ms", "topic", "client_id"]
+    relevant = lookup(related, listed, PAGE_KEY, "left").where(place.isNotNull() | is_next)
     return (
-        lookup(related, listed, PAGE_KEY, "left")
-        .where(place.isNotNull() | is_next)
-        .groupBy("period_ms", "topic", "client_id")
+        by_key(relevant, member, sightings.count() * len(offsets))
+        .groupBy(member)
         .agg(
             F.bool_or(is_next).alias("in_audience"),
             seen.alias("seen"),

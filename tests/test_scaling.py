@@ -194,3 +194,8 @@ def test_influence_passes_along_lists_of_credits_and_never_through_the_driver(
     assert [rank for _, rank in rows(ranks)] == pytest.approx([1 / 8] * 8)
     _, rounds = writes[-1]
     assert "explode(ids" in rounds and "Broadcast" not in rounds
+
+
+def test_a_backtest_groups_clients_and_pages_in_tasks_of_bounded_size(plans_of):
+    plans = "\n".join(plans_of("backtest_page_recommendations"))
+    assert shuffles(plans, "(?:client_id|page)") == [True] * 3

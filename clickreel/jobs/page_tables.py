@@ -90,6 +90,12 @@ def add_summaries(commit: Commit, summaries: DataFrame) -> None:
     add_periods(commit, commit.append(PAGE_POPULARITY, summaries))
 
 
+def add_ranking(commit: Commit, labelled_views: DataFrame) -> None:
+    """Like `add_summaries`, for the visitor counts that follow from views."""
+    ranking = page_counts.rank_views(labelled_views)
+    add_periods(commit, commit.append(PAGE_POPULARITY, ranking, merged=True, placed=True))
+
+
 def upsert_summaries(commit: Commit, summaries: DataFrame) -> None:
     """Apply delivered counts so that a correction replaces the count before it."""
     commit.append(LATEST_SUMMARIES, summaries)

@@ -12,6 +12,7 @@ from clickreel.jobs.page_tables import CLIENT_VISITS, MERGED_INCREMENTS, PAGE_PO
 from clickreel.operators import page_counts, page_queries
 from clickreel.operators.joins import union_all
 from clickreel.operators.page_counts import DEFAULT_LOOKBACK, PAGE_KEY
+from clickreel.operators.partitions import in_ranges
 from clickreel.operators.windows import (
     DEFAULT_WINDOWS,
     Windows,
@@ -166,11 +167,10 @@ def answer_top_page_requests(
 ) -> DataFrame:
     """Store the ranking, then give each request as many top pages as it asks for."""
     store = inputs.store(spark, data_dir, out)
-    visits = page_counts.count_client_visits(in_periods(inputs.views(spark, data_dir)))
-    store.apply("ranking", page_tables.add_summaries, page_counts.page_popularity(visits))
+    store.apply("ranking", page_tables.add_ranking, in_periods(inputs.views(spark, data_dir)))
     requests = inputs.requests(spark, data_dir, "top_pages")
-    ranking = store.read(PAGE_POPULARITY, keys=requests.select("period_ms"))
-    answers = page_queries.answer_top_page_requests(requests, ranking)
+    ranking = store.read(PAGE_POPULARITY, keys=page_queries.requested_periods(requests))
+    answers = page_queries.answer_top_page_requests(requests, in_ranges(ranking, PAGE_KEY))
     return answers.select("request_id", "place", "page", "visits")
 
 

@@ -199,3 +199,9 @@ def test_influence_passes_along_lists_of_credits_and_never_through_the_driver(
 def test_a_backtest_groups_clients_and_pages_in_tasks_of_bounded_size(plans_of):
     plans = "\n".join(plans_of("backtest_page_recommendations"))
     assert shuffles(plans, "(?:client_id|page)") == [True] * 3
+
+
+def test_top_pages_are_counted_and_cut_in_tasks_of_bounded_size(plans_of):
+    stored, *_, answers = plans_of("answer_top_page_requests")
+    assert shuffles(stored) == [True]
+    assert shuffles(answers, "page") == [True]

@@ -9,8 +9,10 @@ from clickreel.functions.time import HOUR_MS, SECOND_MS, floor_ms
 from clickreel.operators.joins import lookup
 from clickreel.operators.page_counts import (
     DEFAULT_LOOKBACK,
+    HOUR,
     PAGE_KEY,
     count_client_visits,
+    in_page_ranges,
     latest_page_summaries,
     page_popularity,
     rank_views,
@@ -137,8 +139,8 @@ def trending_pages(
     period, visits, none = F.col("period_ms"), F.col("visits"), F.lit(0).cast("bigint")
     roles = F.array(counted(period, visits, none), counted(period + lag_ms, none, visits))
     gains = (
-        popularity.select("topic", "page", F.inline(roles))
-        .groupBy(PAGE_KEY)
+        in_page_ranges(materialize(popularity).select("topic", "page", F.inline(roles)))
+        .groupBy(*PAGE_KEY, HOUR)
         .agg(F.sum("now").alias("visitors"), F.sum("earlier").alias("earlier_visitors"))
         .withColumn("gain", F.col("visitors") - F.col("earlier_visitors"))
         .where(F.col("gain") > 0)

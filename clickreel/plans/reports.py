@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickreel.jobs import page_tables
 from clickreel.operators import page_reports, sketches
 from clickreel.operators.joins import union_all
-from clickreel.operators.page_counts import count_client_visits, page_popularity
+from clickreel.operators.page_counts import rank_views
 from clickreel.operators.windows import in_periods
 from clickreel.plans import inputs
 from clickreel.sources.dataset import read_table
@@ -42,8 +42,7 @@ def backtest_page_recommendations(spark: SparkSession, data_dir: str) -> DataFra
 
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's ten fastest-rising pages in every window."""
-    visits = count_client_visits(in_periods(inputs.views(spark, data_dir)))
-    return page_reports.trending_pages(page_popularity(visits))
+    return page_reports.trending_pages(rank_views(in_periods(inputs.views(spark, data_dir))))
 
 
 def topic_audience_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

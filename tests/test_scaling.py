@@ -205,3 +205,7 @@ def test_top_pages_are_counted_and_cut_in_tasks_of_bounded_size(plans_of):
     stored, *_, answers = plans_of("answer_top_page_requests")
     assert shuffles(stored) == [True]
     assert shuffles(answers, "page") == [True]
+
+
+def test_trends_are_counted_and_compared_in_tasks_of_bounded_size(plans_of):
+    assert shuffles("\n".join(plans_of("trending_pages")), "page") == [True] * 2

@@ -22,7 +22,8 @@ from tests.support import executed_plan, instant, ms, rows, time_text
 
 @pytest.fixture
 def writes(monkeypatch):
-    """The (path, plan) of every Parquet table that the test writes."""
+    """The (path, plan) of every Parquet table that the test writes, spread like large ones."""
+    monkeypatch.setattr(partitions, "_FEWEST_ROWS_PER_TASK", 1)
     seen, write = [], DataFrameWriter.parquet
 
     def recorded(writer, path, *args, **kwargs):
